@@ -34,8 +34,15 @@ def stand_in_matrix(name: str, rows: int, cols: int) -> np.ndarray:
 
 
 def dense_table(spark: SparkSession, name: str, matrix: np.ndarray, trainable: bool = True) -> DataFrame:
-    m = np.atleast_2d(np.asarray(matrix, dtype=float))
-    rows = [(name, i, [float(x) for x in m[i]], trainable) for i in range(m.shape[0])]
+    return dense_tables(spark, {name: matrix}, trainable)
+
+
+def dense_tables(spark: SparkSession, matrices: Mapping[str, np.ndarray], trainable: bool = True) -> DataFrame:
+    """Several small dense layers as one weight table."""
+    rows = []
+    for name, matrix in matrices.items():
+        m = np.atleast_2d(np.asarray(matrix, dtype=float))
+        rows.extend((name, i, [float(x) for x in m[i]], trainable) for i in range(m.shape[0]))
     return spark.createDataFrame(rows, WEIGHT_SCHEMA)
 
 
@@ -62,6 +69,18 @@ def dense_matrix(weights: DataFrame, name: str) -> np.ndarray:
     return np.array([r["vec"] for r in rows], dtype=float)
 
 
+def dense_matrices(weights: DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
+    """Several small dense layers read in one pass."""
+    rows = weights.where(F.col("name").isin(*names)).select("name", "row", "vec").collect()
+    grouped: dict[str, list] = {n: [] for n in names}
+    for r in rows:
+        grouped[r["name"]].append((r["row"], r["vec"]))
+    missing = [n for n, v in grouped.items() if not v]
+    if missing:
+        raise KeyError(f"model has no tables {missing}")
+    return {n: np.array([v for _, v in sorted(rs)], dtype=float) for n, rs in grouped.items()}
+
+
 def weight_stats(weights: DataFrame, step: int = 0, bins: int = 10) -> DataFrame:
     """Per table: n, mean, population std, min, max and a `bins`-bin equal-width histogram (last bin closed)."""
     x = weights.select("name", F.explode("vec").alias("x"))

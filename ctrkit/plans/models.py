@@ -39,8 +39,9 @@ def stand_in_model(spark: SparkSession, feature_space: int, path: str, dense: di
     """Build and save a stand-in model: 'embedding' (V x width), 'linear' (V x 1) and the given dense tables."""
     tables = [W.stand_in_table(spark, "embedding", feature_space, width),
               W.stand_in_table(spark, "linear", feature_space, 1)]
-    for name, (rows, cols) in dense.items():
-        tables.append(W.dense_table(spark, name, W.stand_in_matrix(name, rows, cols)))
+    if dense:
+        tables.append(W.dense_tables(spark, {name: W.stand_in_matrix(name, rows, cols)
+                                             for name, (rows, cols) in dense.items()}))
     weights = tables[0]
     for t in tables[1:]:
         weights = weights.unionByName(t)
@@ -204,10 +205,8 @@ MLP_TABLES = {"dense_0": (N_SEARCH * D, 4), "bias_0": (1, 4), "dense_1": (4, 1),
 
 
 def mlp_logit(x, weights: DataFrame):
-    w0 = W.dense_matrix(weights, "dense_0")
-    b0 = W.dense_matrix(weights, "bias_0")[0]
-    w1 = W.dense_matrix(weights, "dense_1")
-    b1 = W.dense_matrix(weights, "bias_1")[0]
+    P = W.dense_matrices(weights, list(MLP_TABLES))
+    w0, b0, w1, b1 = P["dense_0"], P["bias_0"][0], P["dense_1"], P["bias_1"][0]
     hidden = [feat.relu(feat._dot(x, F.array(*[F.lit(float(v)) for v in w0[:, k]])) + float(b0[k]))
               for k in range(w0.shape[1])]
     out = F.lit(float(b1[0]))
@@ -325,3 +324,161 @@ def parameter_counts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_dir(spark, "parameter_counts", out_dir)
     return W.parameter_counts(_mobile_model(spark, data_dir, out_dir))
 
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Scoring with NumPy kernels on Arrow batches
+
+
+def _dense(name: str, rows: int, cols: int, bias: bool = True) -> dict[str, tuple[int, int]]:
+    out = {f"{name}_w": (rows, cols)}
+    if bias:
+        out[f"{name}_b"] = (1, cols)
+    return out
+
+
+def _mlp_tables(prefix: str, widths: list[int]) -> dict:
+    out = {}
+    for i in range(len(widths) - 1):
+        out.update(_dense(f"{prefix}{i}", widths[i], widths[i + 1]))
+    return out
+
+
+def _model_specs() -> dict[str, tuple[dict, dict]]:
+    """(config, dense tables) of each scoring model over the 11 search fields with width 4."""
+    Dx = N_SEARCH * D
+    specs: dict[str, tuple[dict, dict]] = {}
+    t = {}
+    for layer in range(2):
+        t.update(_dense(f"cross{layer}", Dx, Dx))
+    t.update(_mlp_tables("deep", [Dx, 16, 16]))
+    t.update(_dense("head", Dx + 16, 1))
+    specs["cross"] = ({"cross_layers": 2, "deep_layers": 2, "stacked": False}, t)
+    t = {}
+    for layer in range(2):
+        t[f"gate{layer}_w"] = (Dx, 4)
+        t[f"bias{layer}"] = (1, Dx)
+        for e in range(4):
+            t[f"v{layer}_{e}"], t[f"c{layer}_{e}"], t[f"u{layer}_{e}"] = (Dx, 8), (8, 8), (Dx, 8)
+    t.update(_mlp_tables("deep", [Dx, 16, 16]))
+    t.update(_dense("head", Dx + 16, 1))
+    specs["cross_mixture"] = ({"cross_layers": 2, "experts": 4, "deep_layers": 2}, t)
+    t = {}
+    for blk in range(3):
+        for n in ("q", "k", "v", "r"):
+            t[f"{n}{blk}"] = (D if blk == 0 else 8, 8)
+    t.update(_dense("head", N_SEARCH * 8, 1))
+    specs["attention"] = ({"fields": N_SEARCH, "width": D, "heads": 2, "units": 8, "blocks": 3}, t)
+    t = {"log_w": (N_SEARCH, 5)}
+    t.update(_mlp_tables("deep", [5 * D, 64, 64, 64]))
+    t.update(_dense("head", 64, 1))
+    specs["log_network"] = ({"fields": N_SEARCH, "width": D, "deep_layers": 3}, t)
+    n_pairs = N_SEARCH * (N_SEARCH - 1) // 2
+    t = {"gates": (1, n_pairs)}
+    t.update(_mlp_tables("deep", [Dx, 16, 16, 16]))
+    t.update(_dense("deep_out", 16, 1))
+    t.update({"head_w": (1, 1), "head_b": (1, 1)})
+    specs["gated_pairs"] = ({"fields": N_SEARCH, "width": D, "deep_layers": 3}, t)
+    t = {"y0": (N_SEARCH, 3), "lcb0": (N_SEARCH, 4), "res0": (N_SEARCH, 8), "y1": (8, 3), "lcb1": (8, 4)}
+    t.update(_dense("fmb0_0", N_SEARCH * 3, 16))
+    t.update(_dense("fmb0_out", 16, 4 * D))
+    t.update(_dense("fmb1_0", 8 * 3, 16))
+    t.update(_dense("fmb1_out", 16, 4 * D))
+    t.update(_mlp_tables("head_mlp", [8 * D, 32, 32]))
+    t.update(_dense("head", 32, 1))
+    specs["stacked_fm"] = ({"fields": N_SEARCH, "width": D, "layers": 2, "fmb": 4}, t)
+    t = {}
+    for tok in range(4):
+        t.update(_dense(f"tok{tok}", Dx // 4, 8))
+        for blk in range(2):
+            t[f"ff{blk}_{tok}_a"], t[f"ff{blk}_{tok}_b"] = (8, 16), (16, 8)
+    t.update(_dense("top", 8, 16))
+    t.update(_dense("head", 16, 1))
+    specs["token_mixer"] = ({"tokens": 4, "hidden": 8, "blocks": 2}, t)
+    t = {}
+    for blk in range(2):
+        for v in range(4):
+            t.update(_dense(f"b{blk}v{v}_0", 16, 16))
+            t.update(_dense(f"b{blk}v{v}_1", 16, 16))
+    t.update(_dense("top", 16, 16))
+    t.update(_dense("head", 16, 1))
+    specs["static_sparse"] = ({"blocks": 2, "views": 4, "view_width": 16}, t)
+    t = {}
+    for v in range(4):
+        t[f"in{v}"], t[f"val{v}"] = (Dx, 16), (Dx, 16)
+    t.update(_dense("head", 16, 1))
+    specs["dynamic_sparse"] = ({"views": 4, "alpha": 0.1, "steps": 5}, t)
+    t = {}
+    for v in range(4):
+        t[f"in{v}"] = (Dx, 16)
+        t.update(_dense(f"d{v}", 8, 16))
+    t.update(_dense("head", 16, 1))
+    specs["topk_sparse"] = ({"views": 4, "k": 8}, t)
+    return specs
+
+
+def score_model(spark: SparkSession, data_dir: str, model: str, out_dir: str | None = None,
+                gate_mask: list[int] | None = None) -> DataFrame:
+    """Score every search example with a stored model of the given kind (see `_model_specs`)."""
+    from ctrkit.operators.scoring import score_batches
+
+    out_dir = output_dir(spark, f"score_{model}", out_dir)
+    config, tables = _model_specs()[model]
+    ex, V, weights, x = _flat(spark, data_dir, out_dir, tables)
+    params = W.dense_matrices(weights, list(tables))
+    if model == "gated_pairs":
+        n_pairs = tables["gates"][1]
+        params["mask"] = np.array([gate_mask or [1] * n_pairs], dtype=float)
+        lin = feat.linear_term(ex, _table(weights, "linear"), V)
+        x = x.join(lin, "row_id", "left")
+    return score_batches(x, model, params, config)
+
+
+def score_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored cross network (two cross layers in parallel with a deep net)."""
+    return score_model(spark, data_dir, "cross")
+
+
+def score_cross_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored low-rank mixture-of-experts cross network (4 experts, rank 8)."""
+    return score_model(spark, data_dir, "cross_mixture")
+
+
+def score_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored multi-head self-attention model over field embeddings (3 blocks, 2 heads)."""
+    return score_model(spark, data_dir, "attention")
+
+
+def score_log_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored logarithmic-neuron network (5 neurons, 3 x 64 deep layers)."""
+    return score_model(spark, data_dir, "log_network")
+
+
+def score_gated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model with gated field-pair interactions plus the wide term and a deep net."""
+    return score_model(spark, data_dir, "gated_pairs")
+
+
+def score_stacked_fm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored stack of two factorisation-machine interaction layers."""
+    return score_model(spark, data_dir, "stacked_fm")
+
+
+def score_token_mixer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored token-mixing network (4 tokens, width 8, 2 blocks)."""
+    return score_model(spark, data_dir, "token_mixer")
+
+
+def score_static_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model over static pseudo-random views (2 blocks of 4 views x 16)."""
+    return score_model(spark, data_dir, "static_sparse")
+
+
+def score_dynamic_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model whose views are sparsified by competitive subtraction (4 views, 5 steps)."""
+    return score_model(spark, data_dir, "dynamic_sparse")
+
+
+def score_topk_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model whose views keep their top 8 entries."""
+    return score_model(spark, data_dir, "topk_sparse")
