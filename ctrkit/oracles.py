@@ -31,4 +31,5 @@ REFERENCE_SQL: dict[str, str] = {
     "metrics_report": plans_sql.METRICS_REPORT_SQL,
     "run_summary": plans_sql.RUN_SUMMARY_SQL,
     "best_step": plans_sql.BEST_STEP_SQL,
+    "derive_label": plans_sql.DERIVE_LABEL_SQL,
 }

@@ -232,3 +232,24 @@ SELECT run_id, any_value(model) AS model,
        count(*)::INTEGER AS epochs_used
 FROM u GROUP BY run_id
 """
+
+
+def _num_sql(x: str) -> str:
+    from ctrkit.sources.reference_sql import null_token_sql
+
+    return f"coalesce({decimal_sql(null_token_sql(x))}, 0.0)"
+
+
+def _trunc_sql(x: str) -> str:
+    return f"coalesce(TRY_CAST(trunc({_num_sql(x)}) AS INTEGER), 0)"
+
+
+DERIVE_LABEL_SQL = f"""
+SELECT 'display' AS source, CAST(row_id AS VARCHAR) AS row_ref, {_trunc_sql('raw_label')} AS label
+FROM ({READ_DISPLAY_LOG_SQL})
+UNION ALL
+SELECT 'mobile', id, CASE WHEN {_trunc_sql('raw_label')} <> 0 THEN 1 ELSE 0 END FROM ({READ_MOBILE_AD_LOG_SQL})
+UNION ALL
+SELECT 'search', CAST(row_id AS VARCHAR), CASE WHEN {_num_sql('raw_clicks')} > 0 THEN 1 ELSE 0 END
+FROM ({READ_SEARCH_AD_LOG_SQL})
+"""

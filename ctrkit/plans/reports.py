@@ -113,3 +113,19 @@ def dataset_info(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return out.select("dataset", F.col("rows").cast("long"), F.col("min_width").cast("int"),
                       F.col("max_width").cast("int"), F.col("min_id").cast("long"), F.col("max_id").cast("long"),
                       "min_value", "max_value", F.col("feature_space").cast("long"))
+
+
+def derive_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer training label of every parsed row of the display, mobile and search logs, by each log's rule."""
+    from ctrkit.functions.labels import display_label, mobile_label, search_label
+    from ctrkit.sources.logs import read_display_log, read_mobile_ad_log, read_search_ad_log
+
+    d = read_display_log(spark, data_dir).select(F.lit("display").alias("source"),
+                                                  F.col("row_id").cast("string").alias("row_ref"),
+                                                  display_label(F.col("raw_label")).alias("label"))
+    m_ = read_mobile_ad_log(spark, data_dir).select(F.lit("mobile").alias("source"), F.col("id").alias("row_ref"),
+                                                    mobile_label(F.col("raw_label")).alias("label"))
+    s = read_search_ad_log(spark, data_dir).select(F.lit("search").alias("source"),
+                                                   F.col("row_id").cast("string").alias("row_ref"),
+                                                   search_label(F.col("raw_clicks")).alias("label"))
+    return d.unionByName(m_).unionByName(s)
