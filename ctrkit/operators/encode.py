@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ctrkit.spec import LayoutPolicy
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+KEY_SEP = "\u0001"
 
 
 def layout_rows(layout: DataFrame) -> list[dict]:
@@ -39,17 +40,32 @@ def encode_categorical(
     presence_values: 0.0 for a missing value and 1.0 otherwise; when False every value is 1.0.
     """
     rows = {r["field"]: r for r in layout_rows(layout) if r["kind"] == "categorical"}
+    kept = {name: int(rows[name]["size"]) - policy.reserved for name in fields}
+    small = [n for n in fields if kept[n] <= broadcast_rows]
+    # All small fields share one broadcast of their vocabulary rows, keyed by "field_pos<sep>value"; every join
+    # probes the same broadcast relation, which is built once and reused.
+    shared = None
+    if small and sum(kept[n] for n in small) <= broadcast_rows:
+        small_pos = [int(rows[n]["field_pos"]) for n in small]
+        shared = F.broadcast(vocab.where(F.col("field_pos").isin(*small_pos)).select(
+            F.concat_ws(KEY_SEP, F.col("field_pos").cast("string"), F.col("value")).alias("_vkey"),
+            F.col("feature_id").alias("_vid")))
     out = df
     ids: list[Column] = []
     vals: list[Column] = []
     for i, name in enumerate(fields):
         info = rows[name]
-        kept = int(info["size"]) - policy.reserved
-        slice_ = vocab.where(F.col("field_pos") == info["field_pos"]).select(
-            F.col("value").alias(f"_v{i}"), F.col("feature_id").alias(f"_id{i}"))
-        if kept <= broadcast_rows:
-            slice_ = F.broadcast(slice_)
-        out = out.join(slice_, out[name] == slice_[f"_v{i}"], "left").drop(f"_v{i}")
+        if shared is not None and name in small:
+            probe = F.concat_ws(KEY_SEP, F.lit(str(info["field_pos"])), F.col(name))
+            right = shared.alias(f"_s{i}")
+            out = out.join(right, probe == F.col(f"_s{i}._vkey"), "left").select(
+                *out.columns, F.col(f"_s{i}._vid").alias(f"_id{i}"))
+        else:
+            slice_ = vocab.where(F.col("field_pos") == info["field_pos"]).select(
+                F.col("value").alias(f"_v{i}"), F.col("feature_id").alias(f"_id{i}"))
+            if kept[name] <= broadcast_rows:
+                slice_ = F.broadcast(slice_)
+            out = out.join(slice_, out[name] == slice_[f"_v{i}"], "left").drop(f"_v{i}")
         value = F.col(name)
         missing = value.isNull()
         if policy.missing_values:

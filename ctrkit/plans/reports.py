@@ -12,7 +12,7 @@ from ctrkit.session import load_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "score_log").select("model", "label", "score", "loss", "batch_id")
+    return load_table(spark, data_dir, "score_log", spread=True).select("model", "label", "score", "loss", "batch_id")
 
 
 def auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:

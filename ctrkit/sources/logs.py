@@ -32,7 +32,7 @@ def parse_display_lines(lines: DataFrame) -> DataFrame:
 
 def read_display_log(spark: SparkSession, data_dir: str, check_empty: bool = True) -> DataFrame:
     """Headerless tab-separated display log: one row per non-empty line, keyed by its line number."""
-    out = parse_display_lines(load_table(spark, data_dir, "display_log"))
+    out = parse_display_lines(load_table(spark, data_dir, "display_log", spread=True))
     return require_rows(out, "display_log") if check_empty else out
 
 
@@ -44,12 +44,12 @@ def normalize_nulls(df: DataFrame) -> DataFrame:
 
 
 def normalize_mobile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_nulls(load_table(spark, data_dir, "mobile_ad_log").select(*MOBILE_COLUMNS))
+    return normalize_nulls(load_table(spark, data_dir, "mobile_ad_log", spread=True).select(*MOBILE_COLUMNS))
 
 
 def read_mobile_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headed mobile-ad log: the label text at position 1 as raw_label, the 23 other columns as they are."""
-    raw = load_table(spark, data_dir, "mobile_ad_log")
+    raw = load_table(spark, data_dir, "mobile_ad_log", spread=True)
     cols = [null_if_token(F.col(c)).alias("raw_label" if c == "click" else c) for c in MOBILE_COLUMNS]
     return raw.select(*cols)
 
@@ -73,7 +73,7 @@ def parse_search_lines(lines: DataFrame) -> DataFrame:
 
 def read_search_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headerless multi-file search-ad log; each file's separator is detected from its first line."""
-    return parse_search_lines(load_table(spark, data_dir, "search_ad_log"))
+    return parse_search_lines(load_table(spark, data_dir, "search_ad_log", spread=True))
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -82,7 +82,7 @@ def read_search_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop common lines split into columns: line_no, key, bag, the token list and a malformed reason."""
-    raw = load_table(spark, data_dir, "shop_common")
+    raw = load_table(spark, data_dir, "shop_common", spread=True)
     parts = split_all(F.col("line"), ",")
     df = raw.select("line_no", parts.alias("_parts"))
     tokens = bag_tokens(field(F.col("_parts"), 2))
@@ -95,7 +95,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop sample lines, stripped and split: line_no, sample_set, click/purchase text, key, tokens, reason."""
-    raw = load_table(spark, data_dir, "shop_samples")
+    raw = load_table(spark, data_dir, "shop_samples", spread=True)
     parts = split_all(strip_blanks(F.col("line")), ",")
     df = raw.select("line_no", "sample_set", parts.alias("_parts"))
     df = df.select(
