@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ctrkit.operators import metrics as m
 from ctrkit.operators.split import shuffle_batches
-from ctrkit.session import cut_lineage
+from ctrkit.session import cut_lineage, run_dir
 
 BIAS_ID = -1
 WEIGHTS_SCHEMA = "id bigint, w double, m double, v double"
@@ -83,18 +83,22 @@ def fit(examples: DataFrame, cfg: FitConfig = FitConfig(), weights: DataFrame |
     `on_epoch(epoch, weights)` runs after each epoch and may return False to stop early.
     """
     spark = examples.sparkSession
-    exploded = cut_lineage(explode_examples(examples, value))
+    exploded = explode_examples(examples, value)
+    work = run_dir(spark, "fit")
     w = weights if weights is not None else empty_weights(spark)
     step = 0
     for epoch in range(cfg.epochs):
         order = shuffle_batches(examples.select("row_id").withColumn("role", F.lit("train")), "row_id", "role",
-                                batch_size=cfg.batch_size, seed=cfg.seed, epoch=epoch)
-        order = cut_lineage(order.select("row_id", "batch"))
+                                batch_size=cfg.batch_size, seed=cfg.seed, epoch=epoch).select("row_id", "batch")
+        # The epoch's rows are written once, partitioned by batch, so each step reads only its own folder.
+        path = f"{work}/epoch={epoch}"
+        exploded.join(order, "row_id").write.partitionBy("batch").parquet(path)
+        rows_by_batch = spark.read.parquet(path)
         # One driver-side entry per batch: the loop below runs once per batch anyway.
         sizes = {r["batch"]: r["count"] for r in order.groupBy("batch").count().collect()}
         for b in sorted(sizes):
             step += 1
-            rows = exploded.join(order.where(F.col("batch") == b).select("row_id"), "row_id")
+            rows = rows_by_batch.where(F.col("batch") == b).drop("batch")
             w = adam_step(rows, w, step, cfg, sizes[b])
         if on_epoch is not None and on_epoch(epoch, w) is False:
             break

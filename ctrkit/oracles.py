@@ -32,4 +32,6 @@ REFERENCE_SQL: dict[str, str] = {
     "run_summary": plans_sql.RUN_SUMMARY_SQL,
     "best_step": plans_sql.BEST_STEP_SQL,
     "derive_label": plans_sql.DERIVE_LABEL_SQL,
+    "label_distribution": plans_sql.LABEL_DISTRIBUTION_SQL,
+    "run_log_roundtrip": plans_sql.RUN_LOG_ROUNDTRIP_SQL,
 }

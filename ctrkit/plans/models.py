@@ -259,18 +259,21 @@ def score_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _report(scored: DataFrame) -> DataFrame:
-    ex = m.auc_exact(scored).withColumnRenamed("auc", "auc_exact")
-    bn = m.auc_binned(scored).select("model", F.col("auc").alias("auc_binned"))
-    ll = m.log_loss(scored).select("model", "log_loss")
-    th = m.threshold_metrics(scored).where(F.col("rule") == "ge").select("model", "accuracy")
-    pos = scored.groupBy("model").agg(F.count_if(F.col("label") == 1).cast("long").alias("positives"))
-    out = ex.join(bn, "model").join(ll, "model").join(th, "model").join(pos, "model")
-    # A single model row, or one row of nulls when there is nothing to score.
+    """One row: n, positives, both AUCs, log loss and accuracy of one scored set (each metric is a one-row
+    aggregate, read back and assembled; null when undefined)."""
     spark = scored.sparkSession
-    base = spark.createDataFrame([("linear",)], "model string")
-    return base.join(out, "model", "left").select(
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("positives", F.lit(0)).cast("long")
-        .alias("positives"), "auc_exact", "auc_binned", "log_loss", "accuracy")
+    scored = cut_lineage(scored)
+
+    def one(df, col):
+        r = df.first()
+        return r[col] if r is not None else None
+
+    n = one(m.log_loss(scored), "n") or 0
+    row = (int(n), int(scored.where(F.col("label") == 1).count()), one(m.auc_exact(scored), "auc"),
+           one(m.auc_binned(scored), "auc"), one(m.log_loss(scored), "log_loss"),
+           one(m.threshold_metrics(scored).where(F.col("rule") == "ge"), "accuracy") if n else None)
+    return spark.createDataFrame([row], "n bigint, positives bigint, auc_exact double, auc_binned double, "
+                                        "log_loss double, accuracy double")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

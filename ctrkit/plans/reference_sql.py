@@ -253,3 +253,26 @@ UNION ALL
 SELECT 'search', CAST(row_id AS VARCHAR), CASE WHEN {_num_sql('raw_clicks')} > 0 THEN 1 ELSE 0 END
 FROM ({READ_SEARCH_AD_LOG_SQL})
 """
+
+
+_SHOP_SAMPLES = ("SELECT sample_set, string_split(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), ',') AS p "
+                 "FROM shop_samples")
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH d AS ({DERIVE_LABEL_SQL}),
+s AS (SELECT 'shop_' || sample_set AS dataset, CAST(p[2] AS INTEGER) AS label FROM ({_SHOP_SAMPLES})
+      WHERE len(p) >= 6 AND len(regexp_split_to_array(p[6], '[\\x01\\x02\\x03]')) >= 3
+        AND NOT (p[2] = '0' AND p[3] = '1')),
+a AS (SELECT source AS dataset, label FROM d UNION ALL SELECT dataset, label FROM s)
+SELECT dataset, count(*)::BIGINT AS rows, count(*) FILTER (WHERE label = 0)::BIGINT AS label0,
+       count(*) FILTER (WHERE label = 1)::BIGINT AS label1,
+       count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1))::BIGINT AS other,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE label = 1) / count(*) END AS positive_ratio
+FROM a GROUP BY dataset
+"""
+
+RUN_LOG_ROUNDTRIP_SQL = """
+SELECT run_id, epoch, round(coalesce(train_loss, 0.0), 6) AS train_loss, round(coalesce(train_auc, 0.0), 6) AS train_auc,
+       round(coalesce(val_loss, 0.0), 6) AS val_loss, round(coalesce(val_auc, 0.0), 6) AS val_auc, logged_at
+FROM train_history
+"""
