@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ctrkit.operators.ordering import positions
+from ctrkit.session import cut_lineage
 from ctrkit.spec import LayoutPolicy
 
 VOCAB_SCHEMA = "field_pos int, field string, value string, cnt bigint, feature_id bigint"
@@ -60,16 +61,18 @@ def fit_vocabulary(df: DataFrame, fields: Sequence[str], policy: LayoutPolicy,
     if policy.missing_values:
         counts = counts.where(~F.col("value").isin(*policy.missing_values))
     kept = counts.where(_keep_condition(policy, fields))
-    ranked = positions(kept, ["field_pos"], [F.col("cnt").desc(), F.col("value").asc()], name="_pos")
+    # Ranked kept values are pinned once; the layout (one row per field) and the ids both derive from them, so
+    # the raw table is counted only once per fit.
+    ranked = cut_lineage(positions(kept, ["field_pos"], [F.col("cnt").desc(), F.col("value").asc()], name="_pos"))
 
     field_rows = spark.createDataFrame([(i, f) for i, f in enumerate(fields)], "field_pos int, field string")
-    per_field = kept.groupBy("field_pos").agg(F.count(F.lit(1)).alias("_k"))
+    per_field = ranked.groupBy("field_pos").agg(F.count(F.lit(1)).alias("_k"))
     layout = layout_from_sizes(
         field_rows.join(per_field, "field_pos", "left").select(
             "field_pos", "field", F.lit("categorical").alias("kind"),
             (F.coalesce("_k", F.lit(0)) + F.lit(policy.reserved)).cast("long").alias("size")),
         policy)
-    vocab = ranked.join(layout.select("field_pos", "offset"), "field_pos").select(
+    vocab = ranked.join(F.broadcast(layout.select("field_pos", "offset")), "field_pos").select(
         F.col("field_pos").cast("int"), "field", "value", "cnt",
         (F.col("offset") + F.col("_pos") + F.lit(1 + policy.kept_shift)).cast("long").alias("feature_id"))
     return vocab, layout
