@@ -1,10 +1,15 @@
 """Distributed mini-batch training of the wide (logistic) click model, with Adam and optional L2.
 
+Each epoch is one Spark job, however many batches it holds. Examples are dealt to shards by a seeded hash of
+their key (`shard_rows` examples per shard on average, so a shard's work is bounded whatever the table size);
+every shard runs sequential mini-batch Adam over its own examples in seeded order, starting from the current
+weights of the features it touches, and the epoch ends with per-feature averaging of the shard models
+(iterative parameter mixing). With one shard this is plain sequential mini-batch Adam.
+
 Weights live in a table (id, w, m, v) keyed by feature id, so the model can be as large as the feature space:
-every step is a join of the batch's (example, id, value) rows to the weights, a per-example aggregation for
-the logits, a per-id aggregation for the gradient, and an update of the touched rows only (sparse Adam). Each
-step's weights are checkpointed to the shared folder, so a lost executor costs at most one step and the plan
-never grows. Batches come from the seeded, partition-independent shuffle of `split.shuffle_batches`.
+a shard receives only the rows of the features its examples use (a join on (shard, id)), and the mixing is a
+pre-aggregated group-by on id. Each epoch's weights are checkpointed to the shared folder, so a lost executor
+costs at most one epoch and the plan never grows.
 """
 
 from __future__ import annotations
@@ -12,27 +17,33 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ctrkit.functions.hashing import portable_hash
 from ctrkit.operators import metrics as m
-from ctrkit.operators.split import shuffle_batches
-from ctrkit.session import cut_lineage, run_dir
+from ctrkit.session import cut_lineage
 
 BIAS_ID = -1
 WEIGHTS_SCHEMA = "id bigint, w double, m double, v double"
+SHARD_SCHEMA = "shard int, id bigint, w double, m double, v double, steps int"
+# Weight tables up to this many rows are broadcast when scoring; larger ones are joined by a shuffle.
+BROADCAST_WEIGHT_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class FitConfig:
     epochs: int = 3
-    batch_size: int = 4096
+    batch_size: int = 1024
     learning_rate: float = 0.01
     l2: float = 0.0
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-7
     seed: int = 0
+    shard_rows: int = 200_000
 
 
 def explode_examples(examples: DataFrame, value: str = "feat_value") -> DataFrame:
@@ -47,33 +58,82 @@ def empty_weights(spark) -> DataFrame:
     return spark.createDataFrame([(BIAS_ID, 0.0, 0.0, 0.0)], WEIGHTS_SCHEMA)
 
 
-def logits(exploded: DataFrame, weights: DataFrame) -> DataFrame:
-    """(row_id, label, logit) for every example of `exploded`."""
-    j = exploded.join(weights.select("id", "w"), "id", "left")
-    return j.groupBy("row_id", "label").agg(F.sum(F.coalesce(F.col("w"), F.lit(0.0)) * F.col("val")).alias("logit"))
-
-
-def adam_step(batch: DataFrame, weights: DataFrame, step: int, cfg: FitConfig, n_rows: int) -> DataFrame:
-    """One sparse Adam step on the batch's mean cross-entropy (+ l2/2 |w|^2 on touched rows)."""
-    scored = logits(batch, weights).select("row_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit"))) -
-                                                      F.col("label").cast("double")).alias("_err"))
-    n_rows = max(int(n_rows), 1)
-    grads = batch.join(scored, "row_id").groupBy("id").agg((F.sum(F.col("_err") * F.col("val")) / n_rows)
-                                                           .alias("g"))
-    cur = weights.alias("c")
-    upd = grads.join(cur, "id", "left").select(
-        "id", F.coalesce("w", F.lit(0.0)).alias("w0"), F.coalesce("m", F.lit(0.0)).alias("m0"),
-        F.coalesce("v", F.lit(0.0)).alias("v0"), "g")
-    g = F.col("g") + F.when(F.col("id") != BIAS_ID, F.lit(cfg.l2) * F.col("w0")).otherwise(F.lit(0.0))
-    m1 = F.lit(cfg.beta1) * F.col("m0") + F.lit(1 - cfg.beta1) * g
-    v1 = F.lit(cfg.beta2) * F.col("v0") + F.lit(1 - cfg.beta2) * g * g
-    c1 = 1 - cfg.beta1 ** step
-    c2 = 1 - cfg.beta2 ** step
-    upd = upd.select("id", "w0", m1.alias("m"), v1.alias("v"))
-    upd = upd.select("id", (F.col("w0") - F.lit(cfg.learning_rate) * (F.col("m") / c1) /
-                            (F.sqrt(F.col("v") / c2) + F.lit(cfg.eps))).alias("w"), "m", "v")
-    untouched = weights.join(grads.select("id"), "id", "left_anti")
-    return cut_lineage(untouched.unionByName(upd))
+def shard_order(examples: DataFrame, shards: int, seed: int, epoch: int, key: str = "row_id") -> DataFrame:
+    """(key, shard, order): the seeded shard of each example and its position key within the shard."""
+    h = portable_hash(f"{seed}/{epoch}", F.col(key))
+    return examples.select(key, F.pmod(h, F.lit(shards)).cast("int").alias("shard"), h.alias("order"))
+
+
+def adam_shard(rows: pd.DataFrame, start: pd.DataFrame, cfg: FitConfig, t0: int) -> pd.DataFrame:
+    """Sequential mini-batch Adam over one shard's rows (row_id, label, id, val, order), starting from the
+    shard's weight slice (id, w, m, v). Batches are `batch_size` consecutive examples in (order, row_id)
+    order; the gradient is the batch mean of (p - y) * val plus l2 * w on every touched non-bias id."""
+    shard = int(start["shard"].iloc[0]) if len(start) else int(rows["shard"].iloc[0])
+    ids = start["id"].to_numpy(np.int64)
+    ix = np.argsort(ids, kind="stable")
+    ids = ids[ix]
+    w = start["w"].to_numpy(np.float64)[ix].copy()
+    mo = start["m"].to_numpy(np.float64)[ix].copy()
+    vo = start["v"].to_numpy(np.float64)[ix].copy()
+    if len(rows) == 0:
+        return pd.DataFrame({"shard": [], "id": [], "w": [], "m": [], "v": [], "steps": []})
+    srt = np.lexsort((rows["row_id"].to_numpy(), rows["order"].to_numpy()))
+    row_id = rows["row_id"].to_numpy()[srt]
+    loc = np.searchsorted(ids, rows["id"].to_numpy(np.int64)[srt])
+    val = rows["val"].to_numpy(np.float64)[srt]
+    label = rows["label"].to_numpy(np.float64)[srt]
+    new_ex = np.empty(len(row_id), dtype=bool)
+    new_ex[0] = True
+    new_ex[1:] = row_id[1:] != row_id[:-1]
+    ex = np.cumsum(new_ex) - 1
+    first = np.flatnonzero(new_ex)
+    y = label[first]
+    n_ex = len(first)
+    not_bias = ids != BIAS_ID
+    b = cfg.batch_size
+    t = t0
+    for s in range(0, n_ex, b):
+        e = min(s + b, n_ex)
+        lo = first[s]
+        hi = first[e] if e < n_ex else len(row_id)
+        r_ex = ex[lo:hi] - s
+        r_loc = loc[lo:hi]
+        r_val = val[lo:hi]
+        nb = e - s
+        z = np.bincount(r_ex, weights=w[r_loc] * r_val, minlength=nb)
+        err = 1.0 / (1.0 + np.exp(-z)) - y[s:e]
+        touched, inv = np.unique(r_loc, return_inverse=True)
+        g = np.bincount(inv, weights=err[r_ex] * r_val, minlength=len(touched)) / nb
+        g = g + cfg.l2 * w[touched] * not_bias[touched]
+        t += 1
+        mo[touched] = cfg.beta1 * mo[touched] + (1 - cfg.beta1) * g
+        vo[touched] = cfg.beta2 * vo[touched] + (1 - cfg.beta2) * g * g
+        c1 = 1 - cfg.beta1 ** t
+        c2 = 1 - cfg.beta2 ** t
+        w[touched] = w[touched] - cfg.learning_rate * (mo[touched] / c1) / (np.sqrt(vo[touched] / c2) + cfg.eps)
+    return pd.DataFrame({"shard": np.full(len(ids), shard, dtype=np.int32), "id": ids, "w": w, "m": mo, "v": vo,
+                         "steps": np.full(len(ids), t - t0, dtype=np.int32)})
+
+
+def epoch_step(exploded: DataFrame, order: DataFrame, weights: DataFrame, cfg: FitConfig, t0: int) -> DataFrame:
+    """One epoch: shard-local Adam from the current weights; returns the shard models (SHARD_SCHEMA)."""
+    rows = exploded.join(order, "row_id").select("shard", "order", "row_id", "label", "id", "val")
+    # The distinct (shard, id) pairs carry each shard's slice of the weights; a hot id costs one row per shard.
+    used = rows.select(F.col("shard").alias("shard"), F.col("id").alias("id")).distinct()
+    start = used.join(weights, "id", "left").select(
+        "shard", "id", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("w", "m", "v")])
+
+    def run(r: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
+        return adam_shard(r, s, cfg, t0)
+
+    return rows.groupBy("shard").cogroup(start.groupBy("shard")).applyInPandas(run, SHARD_SCHEMA)
+
+
+def mix(shard_models: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per-feature mean of the shard models that touched the feature; untouched features keep their weights."""
+    mixed = shard_models.groupBy("id").agg(*[F.avg(c).alias(c) for c in ("w", "m", "v")])
+    kept = weights.join(mixed.select("id"), "id", "left_anti")
+    return kept.unionByName(mixed)
 
 
 def fit(examples: DataFrame, cfg: FitConfig = FitConfig(), weights: DataFrame | None = None,
@@ -83,32 +143,35 @@ def fit(examples: DataFrame, cfg: FitConfig = FitConfig(), weights: DataFrame |
     `on_epoch(epoch, weights)` runs after each epoch and may return False to stop early.
     """
     spark = examples.sparkSession
+    n = examples.count()
+    shards = max(1, math.ceil(n / max(cfg.shard_rows, 1)))
     exploded = explode_examples(examples, value)
-    work = run_dir(spark, "fit")
     w = weights if weights is not None else empty_weights(spark)
-    step = 0
+    t0 = 0
     for epoch in range(cfg.epochs):
-        order = shuffle_batches(examples.select("row_id").withColumn("role", F.lit("train")), "row_id", "role",
-                                batch_size=cfg.batch_size, seed=cfg.seed, epoch=epoch).select("row_id", "batch")
-        # The epoch's rows are written once, partitioned by batch, so each step reads only its own folder.
-        path = f"{work}/epoch={epoch}"
-        exploded.join(order, "row_id").write.partitionBy("batch").parquet(path)
-        rows_by_batch = spark.read.parquet(path)
-        # One driver-side entry per batch: the loop below runs once per batch anyway.
-        sizes = {r["batch"]: r["count"] for r in order.groupBy("batch").count().collect()}
-        for b in sorted(sizes):
-            step += 1
-            rows = rows_by_batch.where(F.col("batch") == b).drop("batch")
-            w = adam_step(rows, w, step, cfg, sizes[b])
+        order = shard_order(examples, shards, cfg.seed, epoch)
+        shard_models = cut_lineage(epoch_step(exploded, order, w, cfg, t0))
+        t0 += int(shard_models.agg(F.max("steps")).first()[0] or 0)
+        w = cut_lineage(mix(shard_models, w))
         if on_epoch is not None and on_epoch(epoch, w) is False:
             break
     return w
 
 
+def logits(exploded: DataFrame, weights: DataFrame) -> DataFrame:
+    """(row_id, label, logit) for every example of `exploded`. The weight table is broadcast when its row count
+    is under `BROADCAST_WEIGHT_ROWS`; otherwise it is a shuffle join, hot ids left to adaptive skew splitting."""
+    small = weights.count() <= BROADCAST_WEIGHT_ROWS
+    side = weights.select("id", "w")
+    j = exploded.join(F.broadcast(side) if small else side, "id", "left")
+    return j.groupBy("row_id", "label").agg(F.sum(F.coalesce(F.col("w"), F.lit(0.0)) * F.col("val")).alias("logit"))
+
+
 def evaluate(examples: DataFrame, weights: DataFrame, value: str = "feat_value") -> dict:
     """Loss and binned AUC of the weights on `examples`; null metrics when undefined."""
     scored = logits(explode_examples(examples, value), weights).select(
         F.lit("m").alias("model"), "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))).alias("score"))
+    scored = cut_lineage(scored)
     auc = m.auc_binned(scored).first()
     ll = m.log_loss(scored).first()
     return {"n": int(auc["n"]) if auc else 0, "auc": auc["auc"] if auc else None,
