@@ -2,7 +2,8 @@
 
 The embedding lookup is an equi-join of (example, field) rows to the embedding table on feature id: broadcast
 when the table's size (feature space x width, known from the layout) is within `broadcast_bytes`, a shuffle
-join otherwise, where adaptive execution splits hot ids (missing and fallback ids are hot by nature). Every
+join otherwise, where adaptive execution splits hot ids (missing and fallback ids are hot by nature). When the
+table broadcasts, the flattened vectors are built by one map-side join per field, with no shuffle at all. Every
 other operator here works on one example's vectors in place.
 """
 
@@ -37,13 +38,70 @@ def flatten_fields(per_field: DataFrame, key: str = "row_id") -> DataFrame:
     return grouped.select(key, F.flatten(F.transform("_e", lambda s: s["vec"])).alias("x"))
 
 
-def linear_term(examples: DataFrame, weights: DataFrame, feature_space: int,
+def _scaled_by(value: Column):
+    """A one-argument element function for `transform` (a second argument would be taken as the index)."""
+    return lambda v: v * value
+
+
+def attach_lookup(examples: DataFrame, table: DataFrame, width: int, n_fields: int, name: str) -> DataFrame:
+    """`examples` plus column `name`: each field's table row times its value, concatenated in field order.
+
+    One broadcast hash join per field position against the same broadcast table, so the example rows are never
+    exploded or shuffled; Spark builds the broadcast once and reuses it. Only for tables within the budget."""
+    emb = F.broadcast(table.select(F.col("row").alias("_fid"), F.col("vec").alias("_vec")))
+    out = examples
+    zeros = F.array_repeat(F.lit(0.0), width)
+    for p in range(n_fields):
+        side = emb.alias(f"_e{p}")
+        out = out.join(side, F.get(F.col("feat_index"), p) == F.col(f"_e{p}._fid"), "left").select(
+            *out.columns, F.col(f"_e{p}._vec").alias(f"_raw{p}"))
+    vecs = [F.transform(F.coalesce(F.col(f"_raw{p}"), zeros), _scaled_by(F.get(F.col("feat_value"), p)))
+            for p in range(n_fields)]
+    return out.select(*examples.columns, F.flatten(F.array(*vecs)).alias(name))
+
+
+def fits_broadcast(feature_space: int, width: int, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    return feature_space * width * 8 <= broadcast_bytes
+
+
+def lookup_flat(examples: DataFrame, table: DataFrame, feature_space: int, width: int, n_fields: int,
                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, key: str = "row_id") -> DataFrame:
-    """(key, linear) = sum over fields of w[feat_index] * feat_value."""
+    """(key, x): every field's table row times its value, concatenated in field order (field-major).
+
+    Within the broadcast budget this is `n_fields` map-side joins and no shuffle; beyond it, the distributed
+    lookup join followed by one regrouping by key."""
+    if not fits_broadcast(feature_space, width, broadcast_bytes):
+        return flatten_fields(lookup(examples, table, feature_space, width, broadcast_bytes, key), key)
+    ex = examples.select(key, "feat_index", "feat_value")
+    return attach_lookup(ex, table, width, n_fields, "x").select(key, "x")
+
+
+def linear_term(examples: DataFrame, weights: DataFrame, feature_space: int, n_fields: int | None = None,
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, key: str = "row_id") -> DataFrame:
+    """(key, linear) = sum over fields of w[feat_index] * feat_value; map-side when the weights broadcast and
+    the field count is given, else a lookup join and a sum per key."""
+    if n_fields is not None and fits_broadcast(feature_space, 1, broadcast_bytes):
+        ex = examples.select(key, "feat_index", "feat_value")
+        return attach_lookup(ex, weights, 1, n_fields, "_w").select(key, _sum(F.col("_w")).alias("linear"))
     per = lookup(examples, weights, feature_space, 1, broadcast_bytes, key)
     return per.groupBy(key).agg(F.sum(F.get(F.col("vec"), 0)).alias("linear"))
 
 
+def lookup_flat_linear(examples: DataFrame, embedding: DataFrame, linear: DataFrame, feature_space: int,
+                       width: int, n_fields: int, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                       key: str = "row_id") -> DataFrame:
+    """(key, x, linear) in one pass over the examples when both tables broadcast; otherwise the two lookups
+    are joined on the key."""
+    if fits_broadcast(feature_space, width + 1, broadcast_bytes):
+        ex = examples.select(key, "feat_index", "feat_value")
+        ex = attach_lookup(ex, embedding, width, n_fields, "x")
+        ex = attach_lookup(ex, linear, 1, n_fields, "_w")
+        return ex.select(key, "x", _sum(F.col("_w")).alias("linear"))
+    x = lookup_flat(examples, embedding, feature_space, width, n_fields, broadcast_bytes, key)
+    lin = linear_term(examples, linear, feature_space, n_fields, broadcast_bytes, key)
+    return x.join(lin, key, "left")
+
+
 def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda a, b: a + b)
 

@@ -19,7 +19,7 @@ from ctrkit.operators import weights as W
 from ctrkit.plans import mobile, search, shop
 from ctrkit.plans.common import output_dir
 from ctrkit.session import cut_lineage
-from ctrkit.spec import SEARCH_FIELDS
+from ctrkit.spec import MOBILE_FIELDS, SEARCH_FIELDS, SHOP_FIELDS
 
 D = 4  # embedding width of the stand-in models
 N_SEARCH = len(SEARCH_FIELDS)
@@ -73,12 +73,13 @@ def linear_term(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = output_dir(spark, "linear_term", out_dir)
     ex, V = prepared_search(spark, data_dir, out_dir)
     weights = stand_in_model(spark, V, f"{out_dir}/model", {})
-    return feat.linear_term(ex, _table(weights, "linear"), V)
+    return feat.linear_term(ex, _table(weights, "linear"), V, N_SEARCH)
 
 
 def _flat(spark, data_dir, out_dir, dense=None):
-    ex, V, weights, per_field = _embedded(spark, data_dir, out_dir, dense)
-    return ex, V, weights, feat.flatten_fields(per_field)
+    ex, V = prepared_search(spark, data_dir, out_dir)
+    weights = stand_in_model(spark, V, f"{out_dir}/model", dense or {})
+    return ex, V, weights, feat.lookup_flat(ex, _table(weights, "embedding"), V, D, N_SEARCH)
 
 
 def fm_interaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -230,15 +231,23 @@ def score_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def score_deepfm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored wide + factorisation + deep model: logit = linear + fm + Dense(MLP(x)), no global bias."""
     out_dir = output_dir(spark, "score_deepfm", out_dir)
-    ex, V, weights, x = _flat(spark, data_dir, out_dir, MLP_TABLES)
-    lin = feat.linear_term(ex, _table(weights, "linear"), V)
-    deep = x.select("row_id", (feat.fm_term(F.col("x"), N_SEARCH, D) + mlp_logit(F.col("x"), weights)).alias("_d"))
-    out = deep.join(lin, "row_id", "left").select("row_id", (F.col("_d") + F.coalesce("linear", F.lit(0.0))).alias("logit"))
+    ex, V = prepared_search(spark, data_dir, out_dir)
+    weights = stand_in_model(spark, V, f"{out_dir}/model", MLP_TABLES)
+    x = feat.lookup_flat_linear(ex, _table(weights, "embedding"), _table(weights, "linear"), V, D, N_SEARCH)
+    logit = F.coalesce(F.col("linear"), F.lit(0.0)) + feat.fm_term(F.col("x"), N_SEARCH, D) + \
+        mlp_logit(F.col("x"), weights)
+    out = x.select("row_id", logit.alias("logit"))
     return out.select("row_id", "logit", sigmoid(F.col("logit")).alias("probability"))
 
 
-def _linear_probabilities(examples: DataFrame, weights: DataFrame, V: int, key: str) -> DataFrame:
-    lin = feat.linear_term(examples, _table(weights, "linear"), V, key=key)
+def _linear_probabilities(examples: DataFrame, weights: DataFrame, V: int, key: str, n_fields: int) -> DataFrame:
+    table = _table(weights, "linear")
+    if feat.fits_broadcast(V, 1):
+        # Map-side: the label stays on the row, no join back by key.
+        ex = feat.attach_lookup(examples.select(key, "label", "feat_index", "feat_value"), table, 1, n_fields, "_w")
+        logit = F.aggregate(F.col("_w"), F.lit(0.0), lambda a, b: a + b)
+        return ex.select(key, "label", sigmoid(logit).alias("score"))
+    lin = feat.linear_term(examples, table, V, key=key)
     scored = examples.select(key, "label").join(lin, key, "left")
     logit = F.coalesce(F.col("linear"), F.lit(0.0))
     return scored.select(key, "label", sigmoid(logit).alias("score"))
@@ -253,7 +262,8 @@ def score_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     weights = stand_in_model(spark, V, f"{out_dir}/model", {})
     keyed = hold.withColumn("_k", F.monotonically_increasing_id())
     keyed = cut_lineage(keyed)
-    scored = _linear_probabilities(keyed, W.load_model(spark, f"{out_dir}/model")[0], V, "_k").withColumn(
+    scored = _linear_probabilities(keyed, W.load_model(spark, f"{out_dir}/model")[0], V, "_k",
+                                    len(MOBILE_FIELDS)).withColumn(
         "model", F.lit("linear"))
     return _report(scored)
 
@@ -284,7 +294,7 @@ def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     stand_in_model(spark, V, f"{out_dir}/model", {})
     weights = W.load_model(spark, f"{out_dir}/model")[0]
     test = ex.where(F.col("sample_set") == "test")
-    scored = _linear_probabilities(test, weights, V, "row_id").withColumn("model", F.lit("linear"))
+    scored = _linear_probabilities(test, weights, V, "row_id", len(SHOP_FIELDS)).withColumn("model", F.lit("linear"))
     rep = _report(scored)
     return rep.select("n", "positives", F.col("log_loss").alias("loss"), F.col("auc_binned").alias("auc"))
 
@@ -427,13 +437,16 @@ def score_model(spark: SparkSession, data_dir: str, model: str, out_dir: str | N
 
     out_dir = output_dir(spark, f"score_{model}", out_dir)
     config, tables = _model_specs()[model]
-    ex, V, weights, x = _flat(spark, data_dir, out_dir, tables)
+    if model == "gated_pairs":
+        ex, V = prepared_search(spark, data_dir, out_dir)
+        weights = stand_in_model(spark, V, f"{out_dir}/model", tables)
+        x = feat.lookup_flat_linear(ex, _table(weights, "embedding"), _table(weights, "linear"), V, D, N_SEARCH)
+    else:
+        ex, V, weights, x = _flat(spark, data_dir, out_dir, tables)
     params = W.dense_matrices(weights, list(tables))
     if model == "gated_pairs":
         n_pairs = tables["gates"][1]
         params["mask"] = np.array([gate_mask or [1] * n_pairs], dtype=float)
-        lin = feat.linear_term(ex, _table(weights, "linear"), V)
-        x = x.join(lin, "row_id", "left")
     return score_batches(x, model, params, config)
 
 

@@ -66,3 +66,21 @@ def test_lookup_matches_numpy(spark):
     for budget in (1 << 30, 0):  # broadcast and shuffle join
         got = {(r.row_id, r.field_pos): r.vec for r in feat.lookup(ex, table, 5, 2, budget).collect()}
         assert got[(1, 1)] == [1.5, -1.5] and got[(2, 0)] == [0.0, -0.0] and got[(2, 1)] == [4.0, -4.0]
+
+
+def test_flat_lookup_and_linear_agree_across_join_strategies(spark):
+    table = spark.createDataFrame([(i, [float(i), -float(i)]) for i in range(5)], "row bigint, vec array<double>")
+    lin = spark.createDataFrame([(i, [0.5 * i]) for i in range(5)], "row bigint, vec array<double>")
+    # id 7 is outside the table: it looks up zeros, as an unseen feature would
+    ex = spark.createDataFrame([(1, [0, 3], [1.0, 0.5]), (2, [4, 2], [0.0, 2.0]), (3, [7, 1], [1.0, 1.0])],
+                               "row_id bigint, feat_index array<bigint>, feat_value array<double>")
+    want_x = {1: [0.0, -0.0, 1.5, -1.5], 2: [0.0, -0.0, 4.0, -4.0], 3: [0.0, 0.0, 1.0, -1.0]}
+    want_lin = {1: 0.75, 2: 2.0, 3: 0.5}
+    for budget in (1 << 30, 0):  # per-field broadcast joins, then the shuffle join with regrouping
+        x = {r.row_id: r.x for r in feat.lookup_flat(ex, table, 5, 2, 2, budget).collect()}
+        assert x == want_x
+        li = {r.row_id: r.linear for r in feat.linear_term(ex, lin, 5, 2, budget).collect()}
+        assert li == pytest.approx(want_lin)
+        both = {r.row_id: (r.x, r.linear) for r in feat.lookup_flat_linear(ex, table, lin, 5, 2, 2, budget).collect()}
+        assert {k: v[0] for k, v in both.items()} == want_x
+        assert {k: v[1] for k, v in both.items()} == pytest.approx(want_lin)
