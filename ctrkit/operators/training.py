@@ -180,3 +180,140 @@ def evaluate(examples: DataFrame, weights: DataFrame, value: str = "feat_value")
 
 def is_better(a: float | None, best: float | None) -> bool:
     return a is not None and not math.isnan(a) and (best is None or a > best)
+
+
+# Factorisation machine: logit = sum_i w_i x_i + 1/2 sum_c ((sum_i f_ic x_i)^2 - sum_i f_ic^2 x_i^2), the wide
+# part plus the pairwise factor part of the wide-and-factorisation models. Parameters are kept in long form,
+# one row per (feature id, slot): slot 0 is the linear weight, slots 1..k the factor components, so mixing is
+# the same pre-aggregated group-by and the table never holds arrays. The bias has no factors.
+FM_SCHEMA = "id bigint, slot int, w double, m double, v double"
+FM_SHARD_SCHEMA = "shard int, id bigint, slot int, w double, m double, v double, steps int"
+
+
+def fm_initial(seed: int, scale: float = 0.01):
+    """Seeded starting value of a factor component, uniform in [-scale, scale]: a function of (id, slot) only,
+    so every shard that first meets a feature starts it alike."""
+    h = portable_hash(f"fm-init/{seed}", F.concat_ws("/", F.col("id").cast("string"), F.col("slot").cast("string")))
+    return (F.pmod(h, F.lit(20001)) - F.lit(10000)).cast("double") / F.lit(10000.0) * F.lit(scale)
+
+
+def empty_fm(spark) -> DataFrame:
+    return spark.createDataFrame([(BIAS_ID, 0, 0.0, 0.0, 0.0)], FM_SCHEMA)
+
+
+def _fm_batches(rows: pd.DataFrame):
+    """Rows sorted into example order: (local ids, values, example index, first row of each example, labels)."""
+    srt = np.lexsort((rows["row_id"].to_numpy(), rows["order"].to_numpy()))
+    row_id = rows["row_id"].to_numpy()[srt]
+    new_ex = np.empty(len(row_id), dtype=bool)
+    new_ex[0] = True
+    new_ex[1:] = row_id[1:] != row_id[:-1]
+    first = np.flatnonzero(new_ex)
+    return srt, np.cumsum(new_ex) - 1, first
+
+
+def adam_shard_fm(rows: pd.DataFrame, start: pd.DataFrame, cfg: FitConfig, t0: int, k: int) -> pd.DataFrame:
+    """Sequential mini-batch Adam of a factorisation machine over one shard, from its slice (id, slot, w, m, v)."""
+    if len(rows) == 0:
+        return pd.DataFrame({c: [] for c in ("shard", "id", "slot", "w", "m", "v", "steps")})
+    shard = int(rows["shard"].iloc[0])
+    st = start.sort_values(["id", "slot"], kind="stable")
+    ids = st["id"].to_numpy(np.int64)[::k + 1]
+    # (n_ids, k + 1) arrays: column 0 linear, columns 1..k factors
+    P = st["w"].to_numpy(np.float64).reshape(-1, k + 1).copy()
+    M = st["m"].to_numpy(np.float64).reshape(-1, k + 1).copy()
+    V = st["v"].to_numpy(np.float64).reshape(-1, k + 1).copy()
+    srt, ex, first = _fm_batches(rows)
+    loc = np.searchsorted(ids, rows["id"].to_numpy(np.int64)[srt])
+    val = rows["val"].to_numpy(np.float64)[srt]
+    y = rows["label"].to_numpy(np.float64)[srt][first]
+    n_ex = len(first)
+    has_factor = (ids != BIAS_ID).astype(np.float64)
+    b = cfg.batch_size
+    t = t0
+    for s in range(0, n_ex, b):
+        e = min(s + b, n_ex)
+        lo, hi = first[s], (first[e] if e < n_ex else len(loc))
+        r_ex, r_loc, r_val = ex[lo:hi] - s, loc[lo:hi], val[lo:hi]
+        nb = e - s
+        fx = P[r_loc, 1:] * r_val[:, None]
+        S = np.stack([np.bincount(r_ex, weights=fx[:, c], minlength=nb) for c in range(k)], axis=1)
+        Q = np.bincount(r_ex, weights=(fx * fx).sum(axis=1), minlength=nb)
+        z = np.bincount(r_ex, weights=P[r_loc, 0] * r_val, minlength=nb) + 0.5 * ((S * S).sum(axis=1) - Q)
+        err = (1.0 / (1.0 + np.exp(-z)) - y[s:e])[r_ex]
+        g_rows = np.empty((len(r_loc), k + 1))
+        g_rows[:, 0] = err * r_val
+        g_rows[:, 1:] = err[:, None] * (r_val[:, None] * S[r_ex] - P[r_loc, 1:] * (r_val * r_val)[:, None])
+        touched, inv = np.unique(r_loc, return_inverse=True)
+        G = np.stack([np.bincount(inv, weights=g_rows[:, c], minlength=len(touched)) for c in range(k + 1)],
+                     axis=1) / nb
+        G[:, 1:] *= has_factor[touched][:, None]
+        G = G + cfg.l2 * P[touched] * has_factor[touched][:, None]
+        t += 1
+        M[touched] = cfg.beta1 * M[touched] + (1 - cfg.beta1) * G
+        V[touched] = cfg.beta2 * V[touched] + (1 - cfg.beta2) * G * G
+        c1, c2 = 1 - cfg.beta1 ** t, 1 - cfg.beta2 ** t
+        P[touched] = P[touched] - cfg.learning_rate * (M[touched] / c1) / (np.sqrt(V[touched] / c2) + cfg.eps)
+    n = len(ids)
+    return pd.DataFrame({"shard": np.full(n * (k + 1), shard, dtype=np.int32), "id": np.repeat(ids, k + 1),
+                         "slot": np.tile(np.arange(k + 1, dtype=np.int32), n), "w": P.ravel(), "m": M.ravel(),
+                         "v": V.ravel(), "steps": np.full(n * (k + 1), t - t0, dtype=np.int32)})
+
+
+def _fm_runner(cfg: FitConfig, t0: int, k: int):
+    """The cogroup function with this epoch's settings bound (it must take exactly the two groups)."""
+    def run(r: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
+        return adam_shard_fm(r, s, cfg, t0, k)
+    return run
+
+
+def fit_fm(examples: DataFrame, cfg: FitConfig = FitConfig(), k: int = 4, params: DataFrame | None = None,
+           value: str = "feat_value", on_epoch=None) -> DataFrame:
+    """Train a factorisation machine of width k on `examples`; returns the parameter table (FM_SCHEMA). Same
+    epoch plan as `fit`: seeded shards, shard-local Adam in a cogrouped `applyInPandas`, per-(id, slot) mean."""
+    spark = examples.sparkSession
+    n = examples.count()
+    shards = max(1, math.ceil(n / max(cfg.shard_rows, 1)))
+    exploded = explode_examples(examples, value)
+    p = params if params is not None else empty_fm(spark)
+    t0 = 0
+    for epoch in range(cfg.epochs):
+        order = shard_order(examples, shards, cfg.seed, epoch)
+        rows = exploded.join(order, "row_id").select("shard", "order", "row_id", "label", "id", "val")
+        used = rows.select(F.col("shard").alias("shard"), F.col("id").alias("id")).distinct()
+        slots = used.select("shard", "id", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("slot"))
+        init = F.when((F.col("slot") == 0) | (F.col("id") == BIAS_ID), F.lit(0.0)).otherwise(fm_initial(cfg.seed))
+        start = slots.join(p, ["id", "slot"], "left").select(
+            "shard", "id", "slot", F.coalesce("w", init).alias("w"), F.coalesce("m", F.lit(0.0)).alias("m"),
+            F.coalesce("v", F.lit(0.0)).alias("v"))
+
+        shard_models = cut_lineage(rows.groupBy("shard").cogroup(start.groupBy("shard"))
+                                   .applyInPandas(_fm_runner(cfg, t0, k), FM_SHARD_SCHEMA))
+        t0 += int(shard_models.agg(F.max("steps")).first()[0] or 0)
+        mixed = shard_models.groupBy("id", "slot").agg(*[F.avg(c).alias(c) for c in ("w", "m", "v")])
+        p = cut_lineage(p.join(mixed.select("id", "slot"), ["id", "slot"], "left_anti").unionByName(mixed))
+        if on_epoch is not None and on_epoch(epoch, p) is False:
+            break
+    return p
+
+
+def fm_logits(exploded: DataFrame, params: DataFrame) -> DataFrame:
+    """(row_id, label, logit) of a factorisation machine: per (example, slot) sums of w * val and of its square,
+    then one more group-by per example. The parameter table is broadcast when small."""
+    small = params.count() <= BROADCAST_WEIGHT_ROWS
+    side = params.select("id", "slot", "w")
+    j = exploded.join(F.broadcast(side) if small else side, "id", "left")
+    t = F.coalesce(F.col("w"), F.lit(0.0)) * F.col("val")
+    per = j.groupBy("row_id", "label", "slot").agg(F.sum(t).alias("s"), F.sum(t * t).alias("q"))
+    part = F.when(F.col("slot") == 0, F.col("s")).otherwise(F.lit(0.5) * (F.col("s") * F.col("s") - F.col("q")))
+    return per.groupBy("row_id", "label").agg(F.sum(F.coalesce(part, F.lit(0.0))).alias("logit"))
+
+
+def evaluate_fm(examples: DataFrame, params: DataFrame, value: str = "feat_value") -> dict:
+    scored = fm_logits(explode_examples(examples, value), params).select(
+        F.lit("m").alias("model"), "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))).alias("score"))
+    scored = cut_lineage(scored)
+    auc = m.auc_binned(scored).first()
+    ll = m.log_loss(scored).first()
+    return {"n": int(auc["n"]) if auc else 0, "auc": auc["auc"] if auc else None,
+            "loss": ll["log_loss"] if ll else None}

@@ -25,23 +25,32 @@ def _display_examples(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
                      (F.col("label") > 0).cast("int").alias("label"), "fold")
 
 
-def fit_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: T.FitConfig = T.FitConfig()):
-    """Fit the wide model on training folds 3..10 by mini-batch Adam; returns validation and test metrics per
-    epoch as rows (epoch, split, n, auc, loss). The final weights are written to `weights`."""
+MODELS = ("wide", "fm")
+
+
+def fit_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: T.FitConfig = T.FitConfig(),
+              models: tuple[str, ...] = MODELS, k: int = 4):
+    """Fit the wide model and a factorisation machine of width k on training folds 3..10 by mini-batch Adam;
+    returns validation and test metrics per model and epoch as rows (model, epoch, split, n, auc, loss). Each
+    model's final parameters are written to `<model>/weights`."""
     out_dir = output_dir(spark, "fit_model", out_dir)
     ex = _display_examples(spark, data_dir, out_dir)
     train, val, test = (role_rows(ex, r) for r in ("train", "validation", "test"))
     rows = []
-
-    def record(epoch, w):
-        for name, part in (("validation", val), ("test", test)):
-            r = T.evaluate(part, w)
-            rows.append((epoch + 1, name, r["n"], r["auc"], r["loss"]))
-        return True
-
-    w = T.fit(train, cfg, on_epoch=record)
-    write_read(w, f"{out_dir}/weights")
-    return spark.createDataFrame(rows, "epoch int, split string, n bigint, auc double, loss double")
+    for model in models:
+        if model not in MODELS:
+            raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
+        evaluate = T.evaluate if model == "wide" else T.evaluate_fm
+
+        def record(epoch, w, model=model, evaluate=evaluate):
+            for name, part in (("validation", val), ("test", test)):
+                r = evaluate(part, w)
+                rows.append((model, epoch + 1, name, r["n"], r["auc"], r["loss"]))
+            return True
+
+        w = T.fit(train, cfg, on_epoch=record) if model == "wide" else T.fit_fm(train, cfg, k=k, on_epoch=record)
+        write_read(w, f"{out_dir}/{model}/weights")
+    return spark.createDataFrame(rows, "model string, epoch int, split string, n bigint, auc double, loss double")
 
 
 def early_stopping(spark: SparkSession, ex: DataFrame, out_dir: str, cfg: T.FitConfig, patience: int = 3,

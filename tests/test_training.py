@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from ctrkit.functions.hashing import portable_hash_py
 from ctrkit.operators import training as T
 
 
@@ -87,3 +88,84 @@ def test_evaluate_scores_every_example(spark):
     r = T.evaluate(df, w)
     assert r["n"] == 120
     assert 0.0 < r["loss"] < 1.0
+
+
+def _fm_start(seed: int, i: int, slot: int) -> float:
+    if slot == 0 or i == T.BIAS_ID:
+        return 0.0
+    return (portable_hash_py(f"fm-init/{seed}", f"{i}/{slot}") % 20001 - 10000) / 10000 * 0.01
+
+
+def _brute_force_fm(examples, order, cfg, state, t0, k):
+    """Sequential Adam of a factorisation machine; state maps (id, slot) to [w, m, v]."""
+    t = t0
+    for s in range(0, len(order), cfg.batch_size):
+        batch = [examples[r] for r in order[s:s + cfg.batch_size]]
+        grads = {}
+        for ids, vals, y in batch:
+            feats = list(zip(ids, vals)) + [(T.BIAS_ID, 1.0)]
+            sums = [sum(state[(i, c)][0] * v for i, v in feats) for c in range(1, k + 1)]
+            z = sum(state[(i, 0)][0] * v for i, v in feats)
+            z += 0.5 * sum(sums[c - 1] ** 2 - sum((state[(i, c)][0] * v) ** 2 for i, v in feats)
+                           for c in range(1, k + 1))
+            err = 1 / (1 + math.exp(-z)) - y
+            for i, v in feats:
+                grads[(i, 0)] = grads.get((i, 0), 0.0) + err * v
+                for c in range(1, k + 1):
+                    g = err * (v * sums[c - 1] - state[(i, c)][0] * v * v) if i != T.BIAS_ID else 0.0
+                    grads[(i, c)] = grads.get((i, c), 0.0) + g
+        t += 1
+        for key, g in grads.items():
+            w, mo, vo = state[key]
+            g = g / len(batch) + (cfg.l2 * w if key[0] != T.BIAS_ID else 0.0)
+            mo = cfg.beta1 * mo + (1 - cfg.beta1) * g
+            vo = cfg.beta2 * vo + (1 - cfg.beta2) * g * g
+            w = w - cfg.learning_rate * (mo / (1 - cfg.beta1 ** t)) / (math.sqrt(vo / (1 - cfg.beta2 ** t)) + cfg.eps)
+            state[key] = [w, mo, vo]
+    return state, t - t0
+
+
+@pytest.mark.parametrize("shard_rows", [10_000, 100])
+def test_fit_fm_matches_brute_force(spark, shard_rows):
+    k = 3
+    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=5, shard_rows=shard_rows)
+    df = _examples(spark, n=220, seed=11)
+    got = {(r["id"], r["slot"]): (r["w"], r["m"], r["v"]) for r in T.fit_fm(df, cfg, k=k).collect()}
+
+    examples = {r["row_id"]: (r["feat_index"], r["feat_value"], r["label"]) for r in df.collect()}
+    shards = math.ceil(len(examples) / shard_rows)
+    state = {(T.BIAS_ID, 0): [0.0, 0.0, 0.0]}
+    t0 = 0
+    for epoch in range(cfg.epochs):
+        by_shard = {}
+        for r in T.shard_order(df, shards, cfg.seed, epoch).collect():
+            by_shard.setdefault(r["shard"], []).append((r["order"], r["row_id"]))
+        models, steps = [], 0
+        for keyed in by_shard.values():
+            order = [row_id for _, row_id in sorted(keyed)]
+            used = {i for r in order for i in examples[r][0]} | {T.BIAS_ID}
+            start = {(i, c): list(state.get((i, c), [_fm_start(cfg.seed, i, c), 0.0, 0.0]))
+                     for i in used for c in range(k + 1)}
+            model, n_steps = _brute_force_fm(examples, order, cfg, start, t0, k)
+            models.append(model)
+            steps = max(steps, n_steps)
+        t0 += steps
+        touched = {}
+        for model in models:
+            for key, x in model.items():
+                touched.setdefault(key, []).append(x)
+        state = {**state, **{key: [sum(x[j] for x in xs) / len(xs) for j in range(3)] for key, xs in touched.items()}}
+    assert set(got) == set(state)
+    for key, want in state.items():
+        assert got[key] == pytest.approx(tuple(want), rel=1e-8, abs=1e-12), key
+
+
+def test_fm_logits_match_the_factor_formula(spark):
+    params = spark.createDataFrame([(T.BIAS_ID, 0, 0.5), (1, 0, 0.2), (1, 1, 0.3), (1, 2, -0.1), (2, 0, -0.4),
+                                    (2, 1, 0.6), (2, 2, 0.2)], "id bigint, slot int, w double")
+    ex = spark.createDataFrame([(1, [1, 2], [2.0, 1.0], 1), (2, [9], [1.0], 0)],
+                               "row_id bigint, feat_index array<bigint>, feat_value array<double>, label int")
+    got = {r.row_id: r.logit for r in T.fm_logits(T.explode_examples(ex), params).collect()}
+    # example 1: 0.5 + 0.2*2 - 0.4*1 + <f1, f2> * 2 * 1 = 0.5 + 0.4 - 0.4 + (0.18 - 0.02) * 2
+    assert got[1] == pytest.approx(0.5 + 0.32)
+    assert got[2] == pytest.approx(0.5)  # feature 9 has no parameters
