@@ -21,6 +21,8 @@ REFERENCE_SQL: dict[str, str] = {
     "encode_numeric": plans_sql.ENCODE_NUMERIC_SQL,
     "scale_log_square": plans_sql.SCALE_LOG_SQUARE_SQL,
     "scale_log_square_smooth": plans_sql.SCALE_LOG_SQUARE_SMOOTH_SQL,
+    "scale_minmax": plans_sql.SCALE_MINMAX_SQL,
+    "scale_standard": plans_sql.SCALE_STANDARD_SQL,
     "head_rows": plans_sql.HEAD_ROWS_SQL,
     "cardinality_report": plans_sql.CARDINALITY_REPORT_SQL,
     "quantile_edges": plans_sql.QUANTILE_EDGES_SQL,

@@ -97,6 +97,26 @@ WITH raw AS ({READ_DISPLAY_LOG_SQL})
 SELECT row_id, list_transform({_NUM_VALUES}, lambda x: CASE WHEN x > 2 THEN pow(ln(x), 2) ELSE x END) AS scaled FROM raw
 """
 
+# Per-field fits over the parsed count values, in long form (one row per row_id and field position).
+_NUM_LONG = f"""
+raw AS ({READ_DISPLAY_LOG_SQL}),
+v AS (SELECT row_id, {_NUM_VALUES} AS num_value FROM raw),
+long AS (SELECT row_id, generate_subscripts(num_value, 1) AS i, unnest(num_value) AS x FROM v)"""
+
+SCALE_MINMAX_SQL = f"""
+WITH {_NUM_LONG},
+fit AS (SELECT i, min(x) AS lo, max(x) AS hi FROM long GROUP BY i)
+SELECT row_id, list(CASE WHEN hi = lo THEN 0.0 ELSE (x - lo) / (hi - lo) END ORDER BY i) AS scaled
+FROM long JOIN fit USING (i) GROUP BY row_id
+"""
+
+SCALE_STANDARD_SQL = f"""
+WITH {_NUM_LONG},
+fit AS (SELECT i, avg(x) AS mu, sqrt(var_pop(x)) AS sd FROM long GROUP BY i)
+SELECT row_id, list(CASE WHEN sd = 0 THEN 1.0 ELSE (x - mu) / sd + 1.0 END ORDER BY i) AS scaled
+FROM long JOIN fit USING (i) GROUP BY row_id
+"""
+
 HEAD_ROWS_SQL = "SELECT line_no, line FROM display_log ORDER BY line_no LIMIT 1000"
 
 CARDINALITY_REPORT_SQL = f"""
