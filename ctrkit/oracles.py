@@ -26,6 +26,7 @@ REFERENCE_SQL: dict[str, str] = {
     "head_rows": plans_sql.HEAD_ROWS_SQL,
     "cardinality_report": plans_sql.CARDINALITY_REPORT_SQL,
     "quantile_edges": plans_sql.QUANTILE_EDGES_SQL,
+    "bucketize": plans_sql.BUCKETIZE_SQL,
     "auc_exact": plans_sql.AUC_EXACT_SQL,
     "auc_binned": plans_sql.AUC_BINNED_SQL,
     "log_loss": plans_sql.LOG_LOSS_SQL,

@@ -157,6 +157,17 @@ SELECT f.field_pos::INTEGER AS field_pos, f.field, coalesce(edges, []::DOUBLE[])
 FROM f LEFT JOIN edges USING (field)
 """
 
+BUCKETIZE_SQL = f"""
+WITH e AS ({QUANTILE_EDGES_SQL}),
+raw AS ({READ_DISPLAY_LOG_SQL}),
+vals AS (SELECT row_id, [{", ".join(decimal_sql(c) for c in DISPLAY_NUMERIC)}] AS xs FROM raw),
+long AS (SELECT row_id, generate_subscripts(xs, 1) - 1 AS field_pos, unnest(xs) AS x FROM vals)
+SELECT row_id, list((CASE WHEN x IS NULL THEN 0
+                          ELSE 1 + len(list_filter(list_slice(edges, 2, len(edges) - 1), lambda t: t <= x)) END)::INTEGER
+                    ORDER BY field_pos) AS bucket
+FROM long JOIN e USING (field_pos) GROUP BY row_id
+"""
+
 # ---------------------------------------------------------------------------------------------------------------
 # Prediction metrics
 
