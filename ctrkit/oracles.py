@@ -11,6 +11,7 @@ REFERENCE_SQL: dict[str, str] = {
     "normalize_nulls": sources_sql.NORMALIZE_NULLS_SQL,
     "read_search_ad_log": sources_sql.READ_SEARCH_AD_LOG_SQL,
     "drop_malformed": sources_sql.DROP_MALFORMED_SQL,
+    "parse_feature_bag": sources_sql.PARSE_FEATURE_BAG_SQL,
     "drop_inconsistent_labels": sources_sql.DROP_INCONSISTENT_LABELS_SQL,
     "vocab_display": plans_sql.VOCAB_DISPLAY_SQL,
     "vocab_mobile": plans_sql.VOCAB_MOBILE_SQL,

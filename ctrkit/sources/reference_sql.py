@@ -67,6 +67,24 @@ SELECT source, line_no,
 FROM t
 """
 
+# Triple j of a bag is (tokens[3j + 1], tokens[3j + 2]) in 1-based terms; an entry is kept only if no later
+# triple names the same field, so the last repeat wins.
+PARSE_FEATURE_BAG_SQL = f"""
+WITH c AS ({_COMMON_LINES}), s AS ({_SAMPLE_LINES}),
+b AS (
+  SELECT 'common' AS source, line_no, CASE WHEN len(p) >= 3 THEN {_BAG.format(bag='p[3]')} END AS toks FROM c
+  UNION ALL
+  SELECT 'samples', line_no, CASE WHEN len(p) >= 6 THEN {_BAG.format(bag='p[6]')} END FROM s),
+n AS (SELECT source, line_no, toks, coalesce(len(toks), 0) // 3 AS triples FROM b)
+SELECT source, line_no, coalesce(len(toks), 0)::INTEGER AS n_tokens,
+       CASE WHEN toks IS NOT NULL THEN map_from_entries(
+         [{{'key': toks[3 * j + 1], 'value': toks[3 * j + 2]}}
+          FOR j IN range(triples)
+          IF NOT list_contains([toks[3 * q + 1] FOR q IN range(j + 1, triples)], toks[3 * j + 1])])
+       END AS features
+FROM n
+"""
+
 DROP_INCONSISTENT_LABELS_SQL = f"""
 WITH s AS ({_SAMPLE_LINES})
 SELECT line_no, p[2] AS click, p[3] AS purchase FROM s
