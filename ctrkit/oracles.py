@@ -12,6 +12,7 @@ REFERENCE_SQL: dict[str, str] = {
     "read_search_ad_log": sources_sql.READ_SEARCH_AD_LOG_SQL,
     "drop_malformed": sources_sql.DROP_MALFORMED_SQL,
     "parse_feature_bag": sources_sql.PARSE_FEATURE_BAG_SQL,
+    "read_shop_common": sources_sql.READ_SHOP_COMMON_SQL,
     "drop_inconsistent_labels": sources_sql.DROP_INCONSISTENT_LABELS_SQL,
     "vocab_display": plans_sql.VOCAB_DISPLAY_SQL,
     "vocab_mobile": plans_sql.VOCAB_MOBILE_SQL,

@@ -85,6 +85,15 @@ SELECT source, line_no, coalesce(len(toks), 0)::INTEGER AS n_tokens,
 FROM n
 """
 
+READ_SHOP_COMMON_SQL = f"""
+WITH bags AS ({PARSE_FEATURE_BAG_SQL}),
+c AS ({_COMMON_LINES}),
+kept AS (SELECT c.p[1] AS common_key, c.line_no, bags.features FROM c
+         JOIN bags ON bags.source = 'common' AND bags.line_no = c.line_no
+         WHERE len(c.p) >= 3 AND bags.n_tokens >= 3)
+SELECT common_key, arg_max(features, line_no) AS features FROM kept GROUP BY common_key
+"""
+
 DROP_INCONSISTENT_LABELS_SQL = f"""
 WITH s AS ({_SAMPLE_LINES})
 SELECT line_no, p[2] AS click, p[3] AS purchase FROM s
