@@ -13,6 +13,8 @@ REFERENCE_SQL: dict[str, str] = {
     "drop_malformed": sources_sql.DROP_MALFORMED_SQL,
     "parse_feature_bag": sources_sql.PARSE_FEATURE_BAG_SQL,
     "read_shop_common": sources_sql.READ_SHOP_COMMON_SQL,
+    "read_shop_samples": sources_sql.READ_SHOP_SAMPLES_SQL,
+    "join_common_features": sources_sql.JOIN_COMMON_FEATURES_SQL,
     "drop_inconsistent_labels": sources_sql.DROP_INCONSISTENT_LABELS_SQL,
     "vocab_display": plans_sql.VOCAB_DISPLAY_SQL,
     "vocab_mobile": plans_sql.VOCAB_MOBILE_SQL,

@@ -94,6 +94,23 @@ kept AS (SELECT c.p[1] AS common_key, c.line_no, bags.features FROM c
 SELECT common_key, arg_max(features, line_no) AS features FROM kept GROUP BY common_key
 """
 
+READ_SHOP_SAMPLES_SQL = f"""
+WITH bags AS ({PARSE_FEATURE_BAG_SQL}),
+s AS ({_SAMPLE_LINES})
+SELECT s.line_no AS row_id, s.sample_set, CAST(s.p[2] AS INTEGER) AS click, CAST(s.p[3] AS INTEGER) AS purchase,
+       s.p[4] AS common_key, bags.features
+FROM s JOIN bags ON bags.source = 'samples' AND bags.line_no = s.line_no
+WHERE len(s.p) >= 6 AND NOT (s.p[2] = '0' AND s.p[3] = '1') AND bags.n_tokens >= 3
+"""
+
+# map_concat lets the later map win a key clash: the common side.
+JOIN_COMMON_FEATURES_SQL = f"""
+WITH smp AS ({READ_SHOP_SAMPLES_SQL}), com AS ({READ_SHOP_COMMON_SQL})
+SELECT smp.row_id, smp.sample_set, smp.click, smp.purchase, smp.common_key, com.common_key IS NOT NULL AS matched,
+       CASE WHEN com.common_key IS NULL THEN smp.features ELSE map_concat(smp.features, com.features) END AS features
+FROM smp LEFT JOIN com ON smp.common_key = com.common_key
+"""
+
 DROP_INCONSISTENT_LABELS_SQL = f"""
 WITH s AS ({_SAMPLE_LINES})
 SELECT line_no, p[2] AS click, p[3] AS purchase FROM s
