@@ -41,4 +41,5 @@ REFERENCE_SQL: dict[str, str] = {
     "derive_label": plans_sql.DERIVE_LABEL_SQL,
     "label_distribution": plans_sql.LABEL_DISTRIBUTION_SQL,
     "run_log_roundtrip": plans_sql.RUN_LOG_ROUNDTRIP_SQL,
+    "project_fields": plans_sql.PROJECT_FIELDS_SQL,
 }

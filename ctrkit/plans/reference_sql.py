@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from ctrkit.sources.reference_sql import (READ_DISPLAY_LOG_SQL, READ_MOBILE_AD_LOG_SQL, READ_SEARCH_AD_LOG_SQL,
-                                          decimal_sql)
-from ctrkit.spec import DISPLAY_CATEGORICAL, DISPLAY_NUMERIC, MOBILE_FIELDS, SEARCH_FIELDS
+from ctrkit.sources.reference_sql import (JOIN_COMMON_FEATURES_SQL, READ_DISPLAY_LOG_SQL, READ_MOBILE_AD_LOG_SQL,
+                                          READ_SEARCH_AD_LOG_SQL, decimal_sql)
+from ctrkit.spec import DISPLAY_CATEGORICAL, DISPLAY_NUMERIC, MOBILE_FIELDS, SEARCH_FIELDS, SHOP_FIELDS
 
 
 def _fields_values(fields: Sequence[str]) -> str:
@@ -307,3 +307,12 @@ SELECT run_id, epoch, round(coalesce(train_loss, 0.0), 6) AS train_loss, round(c
        round(coalesce(val_loss, 0.0), 6) AS val_loss, round(coalesce(val_auc, 0.0), 6) AS val_auc, logged_at
 FROM train_history
 """
+
+# ---------------------------------------------------------------------------------------------------------------
+# Shop log
+
+PROJECT_FIELDS_SQL = f"""
+WITH j AS ({JOIN_COMMON_FEATURES_SQL})
+SELECT row_id, sample_set, {", ".join(f"coalesce(features['{f}'], '0') AS f{f}" for f in SHOP_FIELDS)}
+FROM j
+"""
