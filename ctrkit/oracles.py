@@ -42,4 +42,5 @@ REFERENCE_SQL: dict[str, str] = {
     "label_distribution": plans_sql.LABEL_DISTRIBUTION_SQL,
     "run_log_roundtrip": plans_sql.RUN_LOG_ROUNDTRIP_SQL,
     "project_fields": plans_sql.PROJECT_FIELDS_SQL,
+    "split_id_weight": plans_sql.SPLIT_ID_WEIGHT_SQL,
 }

@@ -316,3 +316,17 @@ WITH j AS ({JOIN_COMMON_FEATURES_SQL})
 SELECT row_id, sample_set, {", ".join(f"coalesce(features['{f}'], '0') AS f{f}" for f in SHOP_FIELDS)}
 FROM j
 """
+
+_SHOP_COLS = ", ".join(f"f{f}" for f in SHOP_FIELDS)
+
+# Weight: the text after the first colon as a finite plain decimal, else 1.0.
+SPLIT_ID_WEIGHT_SQL = f"""
+WITH p AS ({PROJECT_FIELDS_SQL}),
+long AS (SELECT row_id, field, v FROM (UNPIVOT (SELECT row_id, {_SHOP_COLS} FROM p) ON {_SHOP_COLS}
+                                       INTO NAME field VALUE v)),
+w AS (SELECT row_id, field, v,
+             CASE WHEN strpos(v, ':') > 0 THEN {decimal_sql("substr(v, strpos(v, ':') + 1)")} END AS x FROM long)
+SELECT row_id, field, split_part(v, ':', 1) AS feature_id,
+       CASE WHEN x IS NOT NULL AND isfinite(x) THEN x ELSE 1.0 END AS weight
+FROM w
+"""
