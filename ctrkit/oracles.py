@@ -43,4 +43,5 @@ REFERENCE_SQL: dict[str, str] = {
     "run_log_roundtrip": plans_sql.RUN_LOG_ROUNDTRIP_SQL,
     "project_fields": plans_sql.PROJECT_FIELDS_SQL,
     "split_id_weight": plans_sql.SPLIT_ID_WEIGHT_SQL,
+    "vocab_shop": plans_sql.VOCAB_SHOP_SQL,
 }

@@ -330,3 +330,21 @@ SELECT row_id, field, split_part(v, ':', 1) AS feature_id,
        CASE WHEN x IS NOT NULL AND isfinite(x) THEN x ELSE 1.0 END AS weight
 FROM w
 """
+
+# Ids over training samples: missing tokens are not counted, kept if seen over five times, rank by count then
+# value, each field's range after the previous ones with its rare id first.
+VOCAB_SHOP_SQL = f"""
+WITH s AS ({SPLIT_ID_WEIGHT_SQL}),
+p AS ({PROJECT_FIELDS_SQL}),
+f AS ({_fields_values([f"f{x}" for x in SHOP_FIELDS])}),
+c AS (SELECT s.field, s.feature_id AS value, count(*) AS cnt FROM s JOIN p USING (row_id)
+      WHERE p.sample_set = 'train' AND s.feature_id NOT IN ('', 'nan', 'None', '0') GROUP BY s.field, s.feature_id),
+k AS (SELECT field, value, cnt, row_number() OVER (PARTITION BY field ORDER BY cnt DESC, value) AS r
+      FROM c WHERE cnt > 5),
+sizes AS (SELECT f.field_pos, f.field, (SELECT count(*) FROM k WHERE k.field = f.field) + 1 AS size FROM f),
+offs AS (SELECT field_pos, field,
+                coalesce(sum(size) OVER (ORDER BY field_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+         FROM sizes)
+SELECT offs.field_pos::INTEGER AS field_pos, k.field, k.value, k.cnt::BIGINT AS cnt, (offs.off + k.r)::BIGINT AS feature_id
+FROM k JOIN offs USING (field)
+"""
