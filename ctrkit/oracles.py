@@ -44,4 +44,5 @@ REFERENCE_SQL: dict[str, str] = {
     "project_fields": plans_sql.PROJECT_FIELDS_SQL,
     "split_id_weight": plans_sql.SPLIT_ID_WEIGHT_SQL,
     "vocab_shop": plans_sql.VOCAB_SHOP_SQL,
+    "stratified_kfold": plans_sql.STRATIFIED_KFOLD_SQL,
 }

@@ -348,3 +348,14 @@ offs AS (SELECT field_pos, field,
 SELECT offs.field_pos::INTEGER AS field_pos, k.field, k.value, k.cnt::BIGINT AS cnt, (offs.off + k.r)::BIGINT AS feature_id
 FROM k JOIN offs USING (field)
 """
+
+# Within each label, rows ordered by (h(2018, row_id), row_id); the i-th (0-based) goes to fold i mod 10 + 1.
+# h is the first 15 hex digits of md5('<seed>:<key>') read as a number.
+STRATIFIED_KFOLD_SQL = f"""
+WITH raw AS ({READ_DISPLAY_LOG_SQL}),
+l AS (SELECT row_id, {_trunc_sql('raw_label')} AS label FROM raw),
+h AS (SELECT row_id, label, ('0x' || substr(md5('2018:' || CAST(row_id AS VARCHAR)), 1, 15))::BIGINT AS h FROM l)
+SELECT row_id, label::INTEGER AS label,
+       ((row_number() OVER (PARTITION BY label ORDER BY h, row_id) - 1) % 10 + 1)::INTEGER AS fold
+FROM h
+"""
