@@ -183,9 +183,8 @@ def fit(docs: DataFrame, counts: Counts, sample_docs: int = SAMPLE_DOCS, rounds:
     reach the driver: `SHARDS` arrays of fixed size.
     """
     share = min(1.0, sample_docs / max(1, int(counts.class_tokens[0])))
-    chosen = F.xxhash64(F.lit("sample"), "text") < F.lit(int((share - 0.5) * 2 * (2 ** 63 - 1)))
-    sample = saved(docs.where(chosen | F.lit(share == 1.0)).select("text").repartition(SHARDS, F.xxhash64("text")), "fit-sample")
-    sample = sample.repartition(SHARDS, F.xxhash64("text"))
+    chosen = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < F.lit(math.ceil(1_000_000 * share))
+    sample = saved(docs.where(chosen).select("text"), "fit-sample").repartition(SHARDS, F.xxhash64("text"))
     weights = np.zeros((FEATURES * FEATURE_ROWS + 1, CLASSES), dtype=np.float32)
     weights[-1] = np.log((counts.class_tokens + 1) / (counts.class_tokens.sum() + CLASSES))
     context = docs.sparkSession.sparkContext
