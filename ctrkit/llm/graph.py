@@ -12,13 +12,11 @@ def connected(links: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node it can reach, for every node of `links` (two long columns `a`, `b`).
 
     Each round links every node's larger neighbours, then its smaller ones, to the smallest node around it, until each
-    node hangs on its root alone. This takes few rounds also for long chains. Every round is written to the shared folder; only a
-    count and a sum reach the driver.
+    node hangs on its root alone. This takes few rounds also for long chains. Every round is written to the shared folder; the
+    driver only learns whether another one is needed.
     """
     edges = saved(_smaller_first(links), "links")
-    before = None
-    while before != (now := _signature(edges)):
-        before = now
+    while not _settled(edges):
         edges = saved(_to_smallest_below(_to_smallest_above(edges)), "links")
     roots = edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
@@ -28,8 +26,12 @@ def _smaller_first(links: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
-def _signature(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root, and roots hang on nothing."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(0).alias("hangs")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(1).alias("hangs")))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.count(F.lit(1)).alias("n")).where(
+        "hangs > 1 OR (hangs = 1 AND n > 1)").isEmpty()
 
 
 def _to_smallest_above(edges: DataFrame) -> DataFrame:

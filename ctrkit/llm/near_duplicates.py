@@ -29,6 +29,8 @@ PERCENT = 80
 SHINGLE_WORDS = 2
 #: Most documents, and most shingles, on one side of a tile.
 TILE_DOCS, TILE_SHINGLES = 1024, 1_000_000
+#: Up to so many members of clusters (some 30 bytes each) are sent to every task instead of moving all texts.
+SENT_MEMBERS = 2_000_000
 #: Shingles compared at once within a tile.
 COLUMNS = 8192
 _ODD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -126,10 +128,12 @@ def confirmed_links(docs: DataFrame, sketched: DataFrame, clusters: DataFrame, p
     one_each = sketched.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     members = saved(one_each.join(clusters, "node"), "cluster-members")
-    packs = max(1, members.count() // TILE_DOCS)
+    n_members = members.count()
+    packs = max(1, n_members // TILE_DOCS)
     parts = members.groupBy("root").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("parts"))
     wanted = members.join(parts, "root").select(F.col("doc_id").alias("_id"), "node", "root", "parts")
+    wanted = F.broadcast(wanted) if n_members <= SENT_MEMBERS else wanted
 
     def start():
         def sets(ids, texts, nodes, *more):
