@@ -117,22 +117,23 @@ def count_words(docs: DataFrame) -> DataFrame:
 def gather(words: DataFrame) -> Counts:
     """The sums and the frequent words of a table of counts."""
     tokens, distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-    head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
+    head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    word, kind, n = (head[c].to_numpy() for c in ("word", "kind", "n"))
     by_class = np.zeros((2, CLASSES))
     for row in words.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         by_class[:, row["kind"]] = row["n"], row["words"]
     own = {int(END.view(np.int64)): 0}
-    for row in head:
-        if len(own) < OWN_CLASSES and row["word"] not in own:
-            own[row["word"]] = len(own)
-    for row in head:
-        if row["word"] in own:
-            by_class[:, row["kind"]] -= row["n"], 1
-            by_class[:, own[row["word"]]] += row["n"], 1
-    hashed = np.array([r["word"] for r in head], dtype=np.int64).view(np.uint64)
+    for w in word[:2 * OWN_CLASSES].tolist():
+        if len(own) < OWN_CLASSES:
+            own.setdefault(w, len(own))
+    classes = kind.astype(np.int64)
+    for i in np.flatnonzero(np.isin(word, list(own))).tolist():
+        by_class[:, kind[i]] -= n[i], 1
+        classes[i] = own[int(word[i])]
+        by_class[:, classes[i]] += n[i], 1
+    hashed = word.view(np.uint64)
     order = np.argsort(hashed)
-    return Counts(tokens or 0, distinct, hashed[order], np.array([r["n"] for r in head], dtype=np.int64)[order],
-                  np.array([own.get(r["word"], r["kind"]) for r in head], dtype=np.int64)[order], *by_class)
+    return Counts(tokens or 0, distinct, hashed[order], n[order], classes[order], *by_class)
 
 
 def features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
@@ -204,11 +205,13 @@ def fit(docs: DataFrame, counts: Counts, sample_docs: int = SAMPLE_DOCS, rounds:
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.tobytes()])], names=["n", "weights"])
 
-        learned = sample.mapInArrow(run, "n long, weights binary").collect()
-        common.unpersist()
-        if learned:
-            weights = np.average([np.frombuffer(r["weights"], dtype=np.float32).reshape(weights.shape) for r in learned],
-                                 axis=0, weights=[r["n"] for r in learned]).astype(np.float32)
+        # One shard's weights after the other are added up, so the driver holds two arrays at most.
+        total, tokens = np.zeros_like(weights), 0
+        for row in saved(sample.mapInArrow(run, "n long, weights binary"), "shard-weights").toLocalIterator():
+            total += np.frombuffer(row["weights"], dtype=np.float32).reshape(weights.shape) * np.float32(row["n"])
+            tokens += row["n"]
+        common.destroy()
+        weights = total / np.float32(tokens) if tokens else weights
     return weights
 
 
