@@ -185,7 +185,7 @@ def fit(docs: DataFrame, counts: Counts, sample_docs: int = SAMPLE_DOCS, rounds:
     """
     share = min(1.0, sample_docs / max(1, int(counts.class_tokens[0])))
     chosen = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < F.lit(math.ceil(1_000_000 * share))
-    sample = saved(docs.where(chosen).select("text"), "fit-sample").repartition(SHARDS, F.xxhash64("text"))
+    sample = saved(docs.where(chosen).select("text"), "fit-sample").repartition(SHARDS)
     weights = np.zeros((FEATURES * FEATURE_ROWS + 1, CLASSES), dtype=np.float32)
     weights[-1] = np.log((counts.class_tokens + 1) / (counts.class_tokens.sum() + CLASSES))
     context = docs.sparkSession.sparkContext
