@@ -23,8 +23,8 @@ def display_label(raw: Column) -> Column:
 
 
 def mobile_label(raw: Column) -> Column:
-    """Truncate, then 1 when not zero."""
-    return F.when(_truncated(raw) != 0, F.lit(1)).otherwise(F.lit(0))
+    """Truncate, then 1 when not zero, however large the number is."""
+    return F.when(F.abs(_number(raw)) >= 1, F.lit(1)).otherwise(F.lit(0))
 
 
 def search_label(raw: Column) -> Column:

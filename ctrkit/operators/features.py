@@ -183,10 +183,20 @@ def topk(x: Column, k: int) -> Column:
 
 
 def layer_norm(v: Column, size: int, eps: float) -> Column:
-    """(v - mean) / sqrt(population variance + eps)."""
-    mean = _sum(v) / size
-    var = _sum(F.transform(v, lambda t: (t - mean) * (t - mean))) / size
-    return F.transform(v, lambda t: (t - mean) / F.sqrt(var + eps))
+    """(v - mean) / sqrt(population variance + eps).
+
+    The vector, its mean and its deviation are each bound once as the element of a one-element array; written
+    straight into the lambdas, they would be worked out again for every element.
+    """
+    def deviations(x: Column) -> Column:
+        return F.transform(F.array(_sum(x) / size), lambda mean: F.transform(x, lambda t: t - mean))[0]
+
+    def scaled(d: Column) -> Column:
+        root = F.sqrt(_sum(F.transform(d, lambda t: t * t)) / size + eps)
+        return F.transform(F.array(root), lambda r: F.transform(d, lambda t: t / r))[0]
+
+    centred = F.transform(F.array(v), deviations)
+    return F.transform(centred, scaled)[0]
 
 
 def mean_of(arrays: Sequence[Column]) -> Column:

@@ -140,7 +140,7 @@ def log_network(X, lin, P, cfg):
     E = X.reshape(B, cfg["fields"], cfg["width"])
     L = batch_norm(np.log(np.maximum(np.abs(E), 1e-5)))
     Z = np.einsum("bfd,fn->bnd", L, P["log_w"])
-    h = batch_norm(np.exp(np.clip(Z, -50, 50))).reshape(B, -1)
+    h = batch_norm(np.exp(Z)).reshape(B, -1)
     h = mlp(h, P, "deep", cfg["deep_layers"], bn=True)
     return dense(h, P, "head")[:, 0]
 

@@ -3,7 +3,8 @@
 Exact AUC pre-aggregates to one row per (group, distinct score), then takes running negative counts with the
 bucketed ordering (score bins as order-preserving buckets), so no single task sorts a whole model's scores and a
 score shared by a third of the rows is one row. Binned AUC, log loss and confusion counts are plain
-aggregations with map-side combine. Undefined metrics are null, never 0 or infinity.
+aggregations with map-side combine. Undefined metrics are null, never 0 or infinity; a group whose scores are all
+null keeps its row, with no rows counted.
 """
 
 from __future__ import annotations
@@ -32,14 +33,18 @@ def _neg(label: str) -> Column:
     return F.col(label) == 0
 
 
+def _score_counts(label: str, score: str) -> list[Column]:
+    """Rows, positives and negatives that have a score. Rows without one count nowhere, but keep their group."""
+    scored = F.col(score).isNotNull()
+    return [F.count(score).alias("_n"), F.count_if(scored & _pos(label)).alias("_p"), F.count_if(scored & _neg(label)).alias("_q")]
+
+
 def auc_exact(df: DataFrame, group: Sequence[str] = ("model",), label: str = "label", score: str = "score"):
     """(group..., n, auc): share of (positive, negative) pairs ranked correctly, ties counting one half."""
     group = list(group)
-    valid = _valid(df, score)
-    per = valid.groupBy(*group, score).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(_pos(label)).alias("_p"), F.count_if(_neg(label)).alias("_q"))
+    per = df.groupBy(*group, score).agg(*_score_counts(label, score))
     s = F.col(score)
-    bucket = F.when(F.isnan(s), F.lit(1 << 40)).otherwise(
+    bucket = F.when(s.isNull(), F.lit(-(1 << 45))).when(F.isnan(s), F.lit(1 << 45)).otherwise(
         F.floor(F.least(F.greatest(s, F.lit(-1e9)), F.lit(1e9)) * SCORE_BINS)).cast("long")
     run = sums_before(per, group, [s.asc()], {"neg": F.col("_q")}, bucket=bucket)
     agg = run.groupBy(*group).agg(
@@ -64,9 +69,7 @@ def threshold_bin(score: Column) -> Column:
 def auc_binned(df: DataFrame, group: Sequence[str] = ("model",), label: str = "label", score: str = "score"):
     """(group..., n, auc): trapezoid AUC over thresholds -1e-7, 1/199, ..., 198/199, 1 + 1e-7 of score > t."""
     group = list(group)
-    valid = _valid(df, score)
-    binned = valid.groupBy(*group, threshold_bin(F.col(score)).alias("i")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(_pos(label)).alias("_p"), F.count_if(_neg(label)).alias("_q"))
+    binned = df.groupBy(*group, threshold_bin(F.col(score)).alias("i")).agg(*_score_counts(label, score))
     return _auc_from_bins(binned, group)
 
 
@@ -77,8 +80,8 @@ def _auc_from_bins(binned: DataFrame, group: list[str]) -> DataFrame:
     g = grid.join(binned.select(*group, "i", "_p", "_q"), [*group, "i"], "left")
     from_top = Window.partitionBy(*group).orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, 0)
     g = g.select(*group, "n", "_ptot", "_qtot", "i",
-                 (F.coalesce(F.sum("_p").over(from_top), F.lit(0)) / F.col("_ptot")).alias("tpr"),
-                 (F.coalesce(F.sum("_q").over(from_top), F.lit(0)) / F.col("_qtot")).alias("fpr"))
+                 F.try_divide(F.coalesce(F.sum("_p").over(from_top), F.lit(0)), F.col("_ptot")).alias("tpr"),
+                 F.try_divide(F.coalesce(F.sum("_q").over(from_top), F.lit(0)), F.col("_qtot")).alias("fpr"))
     nxt = Window.partitionBy(*group).orderBy("i")
     g = g.select("*", F.lead("tpr").over(nxt).alias("tpr2"), F.lead("fpr").over(nxt).alias("fpr2"))
     term = (F.col("fpr") - F.col("fpr2")) * (F.col("tpr") + F.col("tpr2")) / 2
@@ -96,9 +99,8 @@ def log_loss_terms(label: str, score: str) -> Column:
 
 def log_loss(df: DataFrame, group: Sequence[str] = ("model",), label: str = "label", score: str = "score"):
     """(group..., n, log_loss): mean binary cross-entropy with p clipped to [1e-15, 1 - 1e-15]."""
-    valid = _valid(df, score)
-    return valid.groupBy(*group).agg(F.count(F.lit(1)).cast("long").alias("n"),
-                                     F.avg(log_loss_terms(label, score)).alias("log_loss"))
+    term = F.when(F.col(score).isNotNull(), log_loss_terms(label, score))
+    return df.groupBy(*group).agg(F.count(score).cast("long").alias("n"), F.avg(term).alias("log_loss"))
 
 
 def _safe_div(a: Column, b: Column) -> Column:
@@ -108,7 +110,7 @@ def _safe_div(a: Column, b: Column) -> Column:
 def confusion(df: DataFrame, group: Sequence[str], label: str, score: str, threshold: float, strict: bool):
     pred = F.col(score) > threshold if strict else F.col(score) >= threshold
     y = _pos(label)
-    return _valid(df, score).groupBy(*group).agg(
+    return df.groupBy(*group).agg(
         F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"),
         F.count_if(~pred & y).alias("fn"), F.count_if(~pred & ~y).alias("tn"))
 
@@ -126,11 +128,10 @@ def threshold_metrics(df: DataFrame, group: Sequence[str] = ("model",), label: s
                       score: str = "score", threshold: float = 0.5) -> DataFrame:
     """Two rows per group: rule 'ge' (score >= t) and 'gt' (score > t), with counts and derived scores."""
     group = list(group)
-    valid = _valid(df, score)
     y = _pos(label)
     ge = F.col(score) >= threshold
     gt = F.col(score) > threshold
-    both = valid.groupBy(*group).agg(
+    both = df.groupBy(*group).agg(
         *[F.count_if(c).alias(n) for n, c in (
             ("tp_ge", ge & y), ("fp_ge", ge & ~y), ("fn_ge", ~ge & y), ("tn_ge", ~ge & ~y),
             ("tp_gt", gt & y), ("fp_gt", gt & ~y), ("fn_gt", ~gt & y), ("tn_gt", ~gt & ~y))])

@@ -43,7 +43,14 @@ class FitConfig:
     beta2: float = 0.999
     eps: float = 1e-7
     seed: int = 0
-    shard_rows: int = 200_000
+    shards: int = 1
+    shard_rows: int = 200_000  # most examples that a shard may hold
+
+    def shards_for(self, n: int) -> int:
+        """The number of shards, which is part of the model: it never follows from the size of the table."""
+        if n > self.shards * self.shard_rows:
+            raise ValueError(f"{n} examples are too many for {self.shards} shards of {self.shard_rows}: raise FitConfig.shards")
+        return self.shards
 
 
 def explode_examples(examples: DataFrame, value: str = "feat_value") -> DataFrame:
@@ -138,16 +145,22 @@ def mix(shard_models: DataFrame, weights: DataFrame) -> DataFrame:
 
 def fit(examples: DataFrame, cfg: FitConfig = FitConfig(), weights: DataFrame | None = None,
         value: str = "feat_value", on_epoch=None) -> DataFrame:
-    """Train on `examples` (row_id, feat_index, value, label) for cfg.epochs; returns the weights table.
+    """Train on `examples` (row_id, feat_index, value, label) for cfg.epochs; returns the weights table."""
+    return fit_on(examples, cfg, weights, 0, value, on_epoch)[0]
+
 
+def fit_on(examples: DataFrame, cfg: FitConfig, weights: DataFrame | None, steps: int, value: str = "feat_value",
+           on_epoch=None) -> tuple[DataFrame, int]:
+    """Train on from `weights` after `steps` optimiser steps; returns the new weights and the steps so far.
+
+    Adam corrects its moments by the number of steps, so a later call has to go on counting.
     `on_epoch(epoch, weights)` runs after each epoch and may return False to stop early.
     """
     spark = examples.sparkSession
-    n = examples.count()
-    shards = max(1, math.ceil(n / max(cfg.shard_rows, 1)))
+    shards = cfg.shards_for(examples.count())
     exploded = explode_examples(examples, value)
     w = weights if weights is not None else empty_weights(spark)
-    t0 = 0
+    t0 = steps
     for epoch in range(cfg.epochs):
         order = shard_order(examples, shards, cfg.seed, epoch)
         shard_models = cut_lineage(epoch_step(exploded, order, w, cfg, t0))
@@ -155,7 +168,7 @@ def fit(examples: DataFrame, cfg: FitConfig = FitConfig(), weights: DataFrame |
         w = cut_lineage(mix(shard_models, w))
         if on_epoch is not None and on_epoch(epoch, w) is False:
             break
-    return w
+    return w, t0
 
 
 def logits(exploded: DataFrame, weights: DataFrame) -> DataFrame:
@@ -272,8 +285,7 @@ def fit_fm(examples: DataFrame, cfg: FitConfig = FitConfig(), k: int = 4, params
     """Train a factorisation machine of width k on `examples`; returns the parameter table (FM_SCHEMA). Same
     epoch plan as `fit`: seeded shards, shard-local Adam in a cogrouped `applyInPandas`, per-(id, slot) mean."""
     spark = examples.sparkSession
-    n = examples.count()
-    shards = max(1, math.ceil(n / max(cfg.shard_rows, 1)))
+    shards = cfg.shards_for(examples.count())
     exploded = explode_examples(examples, value)
     p = params if params is not None else empty_fm(spark)
     t0 = 0

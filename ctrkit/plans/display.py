@@ -154,7 +154,7 @@ def prepare_head(spark: SparkSession, data_dir: str, n: int, out_dir: str | None
 
 def _prepare(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     enc, _, _ = _encoded(spark, "", out_dir, raw=raw)
-    ex = stratified_folds(assemble(enc), "row_id", "label", k=10, seed=FOLD_SEED)
+    ex = stratified_folds(write_read(assemble(enc), f"{out_dir}/encoded"), "row_id", "label", k=10, seed=FOLD_SEED)
     ex = ex.withColumn("feat_value_scaled", F.transform("feat_value", num.log_square))
     written = write_read(ex, f"{out_dir}/examples", partition_by=["fold"])
     return written.select("row_id", "feat_index", "feat_value", "label", F.col("fold").cast("int"),
@@ -197,7 +197,7 @@ def prepare_display_log_bucketed(spark: SparkSession, data_dir: str, buckets: in
         [num.bucket_ids(parse_decimal(F.col(f)), edges.get(i, [])) for i, f in enumerate(DISPLAY_NUMERIC)])]
     ex = enc.select("row_id", F.concat(F.array(*num_ids), F.col("cat_index")).alias("feat_index"),
                     ones(N_NUM + N_CAT).alias("feat_value"), display_label(F.col("raw_label")).alias("label"))
-    ex = stratified_folds(ex, "row_id", "label", k=10, seed=FOLD_SEED)
+    ex = stratified_folds(write_read(ex, f"{out_dir}/encoded"), "row_id", "label", k=10, seed=FOLD_SEED)
     written = write_read(ex, f"{out_dir}/examples", partition_by=["fold"])
     return written.select("row_id", "feat_index", "feat_value", "label", F.col("fold").cast("int"))
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ctrkit.functions.labels import LABEL_RULES, mobile_label
 from ctrkit.operators.encode import encode_categorical
+from ctrkit.operators.numeric import log_square
 from ctrkit.operators.split import stratified_folds
 from ctrkit.operators.vocab import fit_vocabulary
 from ctrkit.operators.vocab import value_counts as count_values
@@ -62,7 +64,7 @@ def prepare_mobile_ad_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     policy = mobile_policy()
     vocab, layout = fit_and_store(raw, MOBILE_FIELDS, policy, out_dir)
     ex = _examples(raw, vocab, layout, policy)
-    ex = stratified_folds(ex, "id", "label", k=10, seed=FOLD_SEED, collapse_copies=True)
+    ex = stratified_folds(write_read(ex, f"{out_dir}/encoded"), "id", "label", k=10, seed=FOLD_SEED, collapse_copies=True)
     written = write_read(ex, f"{out_dir}/examples", partition_by=["fold"])
     return written.select("id", "feat_index", "feat_value", "label", F.col("fold").cast("int"))
 
@@ -99,19 +101,63 @@ CUSTOM_SPEC = DatasetSpec(name="mobile_custom", label="click", categorical=("sit
 def prepare_dataset(df: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
     """Standard load -> fit -> encode -> save flow for any table and a declared spec.
 
-    Nulls and missing-value tokens are normalised, the vocabulary is fitted with the spec's layout, and
+    Missing-value tokens of categorical fields are normalised, the vocabulary is fitted with the spec's layout, and
     `vocabulary`, `layout` and `examples` are written under out_dir. Returns the examples read back.
     """
+    return write_read(encode_declared(df, spec, out_dir), f"{out_dir}/examples")
+
+
+def encode_declared(df: DataFrame, spec: DatasetSpec, out_dir: str) -> DataFrame:
+    """Keys, `feat_index`, `feat_value` and `label` of every row, numeric fields first.
+
+    Numeric field i (from 0) has id i + 1 and its own value, 0.0 if null or not a number; categorical ids start after
+    them. A numeric field that is stored as text is an error.
+    """
     spec.validate(df.columns)
-    wanted = list(dict.fromkeys(([spec.key] if spec.key else []) + [spec.label, *spec.categorical]))
-    raw = normalize_nulls(df.select(*[F.col(c).cast("string").alias(c) for c in wanted]))
-    vocab, layout = fit_and_store(raw, spec.categorical, spec.policy, out_dir)
-    enc = encode_categorical(raw, spec.categorical, vocab, layout, spec.policy, index_name="feat_index",
-                             value_name="feat_value", presence_values=True)
-    rule = LABEL_RULES[spec.label_rule]
-    keep = [spec.key] if spec.key else []
-    ex = enc.select(*keep, "feat_index", "feat_value", rule(F.col(spec.label)).alias("label"))
-    return write_read(ex, f"{out_dir}/examples")
+    text = [c for c in spec.numeric if not isinstance(df.schema[c].dataType, NumericType)]
+    if text:
+        raise ValueError(f"spec {spec.name!r} declares numeric fields that aren't numbers: {text}")
+    policy = spec.policy.with_start(max(spec.policy.start, len(spec.numeric) + 1)) if spec.numeric else spec.policy
+    numbers = [F.nanvl(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in spec.numeric]
+    label = F.coalesce((F.col(spec.label) == spec.label_value).cast("int"), F.lit(0)) if spec.label_value is not None \
+        else LABEL_RULES[spec.label_rule](F.col(spec.label).cast("string"))
+    values = normalize_nulls(df.select(*[F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(spec.categorical)],
+                                       F.struct(*[F.col(c) for c in spec.keys], label.alias("label"),
+                                                F.array(*numbers).cast("array<double>").alias("_numbers")).alias("_row")))
+    raw = values.select("_row", *[F.col(f"_c{i}").alias(c) for i, c in enumerate(spec.categorical)])
+    ids = F.array(*[F.lit(i + 1) for i in range(len(spec.numeric))]).cast("array<bigint>")
+    if spec.categorical:
+        vocab, layout = fit_and_store(raw, spec.categorical, policy, out_dir)
+        raw = encode_categorical(raw, spec.categorical, vocab, layout, policy, index_name="_index", value_name="_value",
+                                 presence_values=True)
+    else:
+        raw = raw.select("_row", F.array().cast("array<bigint>").alias("_index"), F.array().cast("array<double>").alias("_value"))
+    return raw.select(*[F.col(f"_row.{c}").alias(c) for c in spec.keys], F.concat(ids, "_index").alias("feat_index"),
+                      F.concat("_row._numbers", "_value").alias("feat_value"), F.col("_row.label").alias("label"))
+
+
+#: Order lines as examples: which ones are returned, by their amounts, part, supplier and state.
+ORDER_LINES = DatasetSpec(
+    name="order_lines", label="l_returnflag", label_value="R", key=("l_orderkey", "l_linenumber"), policy=mobile_policy(5),
+    numeric=("l_quantity", "l_extendedprice", "l_discount", "l_tax"), categorical=("l_partkey", "l_suppkey", "l_linestatus"))
+
+
+def prepare_typed_table(spark: SparkSession, data_dir: str, spec: DatasetSpec = ORDER_LINES, table: str = "lineitem",
+                        out_dir: str | None = None) -> DataFrame:
+    """A typed table with numeric and categorical fields -> encoded, log-scaled examples in ten folds.
+
+    Writes `vocabulary`, `layout` and `examples` (partitioned by fold) and returns the examples read back.
+    """
+    out_dir = output_dir(spark, "prepare_typed_table", out_dir)
+    ex = write_read(encode_declared(load_table(spark, data_dir, table), spec, out_dir), f"{out_dir}/encoded")
+    n = len(spec.numeric)
+    scaled = F.transform("feat_value", lambda v, i: F.when(i < n, log_square(v)).otherwise(v))
+    keyed = ex.withColumn("_key", F.xxhash64(*ex.columns))
+    folded = stratified_folds(keyed, "_key", "label", k=10, seed=FOLD_SEED, collapse_copies=True)
+    columns = [*spec.keys, "feat_index", "feat_value", "feat_value_scaled", "label", "fold"]
+    written = write_read(folded.withColumn("feat_value_scaled", scaled).select(*columns), f"{out_dir}/examples",
+                         partition_by=["fold"])
+    return written.select(*columns[:-1], F.col("fold").cast("int"))
 
 
 def prepare_custom(spark: SparkSession, data_dir: str, spec: DatasetSpec = CUSTOM_SPEC,

@@ -35,7 +35,7 @@ def prepare_search_ad_log(spark: SparkSession, data_dir: str, out_dir: str | Non
                              value_name="feat_value", presence_values=True)
     ex = enc.select("row_id", "file_name", "feat_index", "feat_value",
                     search_label(F.col("raw_clicks")).alias("label"))
-    ex = stratified_folds(ex, "row_id", "label", k=10, seed=FOLD_SEED)
+    ex = stratified_folds(write_read(ex, f"{out_dir}/encoded"), "row_id", "label", k=10, seed=FOLD_SEED)
     written = write_read(ex, f"{out_dir}/examples", partition_by=["fold"])
     return written.select("row_id", "file_name", "feat_index", "feat_value", "label", F.col("fold").cast("int"))
 

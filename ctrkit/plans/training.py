@@ -7,6 +7,8 @@ that pair's embedding dot product, so the pair weights are the learned gates.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def early_stopping(spark: SparkSession, ex: DataFrame, out_dir: str, cfg: T.FitC
     val = role_rows(ex, "validation")
     train_folds = [3, 4, 5, 6, 7, 8, 9, 10]
     w = T.empty_weights(spark)
-    best_auc, best_path, waited, check = None, None, 0, 0
+    best_auc, best_path, waited, check, steps = None, None, 0, 0, 0
     rows = []
     one_pass = T.FitConfig(**{**cfg.__dict__, "epochs": 1})
     for epoch in range(epochs):
@@ -69,7 +71,7 @@ def early_stopping(spark: SparkSession, ex: DataFrame, out_dir: str, cfg: T.FitC
             if not part.take(1):
                 continue  # an absent training fold is skipped
             check += 1
-            w = T.fit(part, T.FitConfig(**{**one_pass.__dict__, "seed": cfg.seed * 1000 + check}), weights=w)
+            w, steps = T.fit_on(part, T.FitConfig(**{**one_pass.__dict__, "seed": cfg.seed * 1000 + check}), w, steps)
             r = T.evaluate(val, w)
             improved = T.is_better(r["auc"], best_auc)
             if improved:
@@ -147,14 +149,16 @@ def fit_select_refit(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _runs(spark: SparkSession, ex: DataFrame, out_dir: str, n_runs: int, model: str) -> DataFrame:
+    """One row per run. A run whose loss isn't a number has diverged: it is kept with null metrics and left out of
+    the summary. Any other error ends the job, and so do runs that all diverge."""
     rows = []
     for run in range(n_runs):
-        try:
-            _, best = early_stopping(spark, ex, f"{out_dir}/run={run}", T.FitConfig(seed=run), epochs=1)
-            r = T.evaluate(role_rows(ex, "test"), best)
-            rows.append((run, model, r["auc"], r["loss"]))
-        except Exception:
-            rows.append((run, model, None, None))  # a failed run is kept as failed and left out of the summary
+        _, best = early_stopping(spark, ex, f"{out_dir}/run={run}", T.FitConfig(seed=run), epochs=1)
+        r = T.evaluate(role_rows(ex, "test"), best)
+        diverged = r["loss"] is None or not math.isfinite(r["loss"])
+        rows.append((run, model, None, None) if diverged else (run, model, r["auc"], r["loss"]))
+    if rows and all(r[3] is None for r in rows):
+        raise RuntimeError(f"all {n_runs} runs of {model} diverged or had no test rows")
     return spark.createDataFrame(rows, "run_id bigint, model string, test_auc double, test_loss double")
 
 

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(app_name: str = "ctrkit", master: str | None = None, shuffle_partitions: int = 8,
+def build_session(app_name: str = "ctrkit", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution, skew-join splitting and the UI off.
 
+    Shuffles get 8 partitions on a local master; on a cluster the cluster's own setting holds, unless
+    `shuffle_partitions` is given.
+
     On a cluster pass `master=None` and let the launcher decide; `spark.checkpoint.dir` must then name a shared
     folder (HDFS, S3, ...), because jobs cut lineage and write their fitted tables there.
     """
@@ -22,7 +25,6 @@ def build_session(app_name: str = "ctrkit", master: str | None = None, shuffle_p
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +33,8 @@ def build_session(app_name: str = "ctrkit", master: str | None = None, shuffle_p
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if shuffle_partitions or (master or "").startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -123,6 +123,13 @@ def drop_inconsistent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.where(~bad).select("line_no", F.col("click_text").alias("click"), F.col("purchase_text").alias("purchase"))
 
 
+def inconsistent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed sample lines with a purchase but no click, in the columns of `drop_malformed`."""
+    bad = F.col("click_text").eqNullSafe("0") & F.col("purchase_text").eqNullSafe("1")
+    return sample_lines(spark, data_dir).where(F.col("reason").isNull() & bad).select(
+        F.lit("samples").alias("source"), "line_no", F.lit(False).alias("kept"), F.lit("purchase_without_click").alias("reason"))
+
+
 def parse_feature_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop line's bag as a field -> feature map (last repeat wins) with its token count."""
     common = common_lines(spark, data_dir).select(F.lit("common").alias("source"), "line_no", "tokens")

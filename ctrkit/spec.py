@@ -68,7 +68,8 @@ def shop_policy(min_count: int = 5) -> LayoutPolicy:
 class DatasetSpec:
     """What a user declares to run a table through load, encode and save.
 
-    `label_rule` is one of 'display', 'mobile', 'search'. `numeric` fields get fixed ids 1..n and parsed values;
+    `label_rule` is one of 'display', 'mobile', 'search'; with `label_value`, the label is 1 where the column is
+    exactly that text instead. `key` names the columns that are kept as they are. `numeric` fields get fixed ids 1..n and parsed values;
     `categorical` fields are encoded with `policy` (the mobile presence layout by default).
     """
 
@@ -77,11 +78,16 @@ class DatasetSpec:
     categorical: Sequence[str]
     numeric: Sequence[str] = ()
     label_rule: str = "mobile"
-    key: str | None = None
+    label_value: str | None = None
+    key: str | Sequence[str] | None = None
     policy: LayoutPolicy = field(default_factory=mobile_policy)
 
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key or ())
+
     def validate(self, columns: Sequence[str]) -> None:
-        wanted = [self.label, *self.categorical, *self.numeric] + ([self.key] if self.key else [])
+        wanted = [self.label, *self.categorical, *self.numeric, *self.keys]
         missing = [c for c in wanted if c not in columns]
         if missing:
             raise ValueError(f"spec {self.name!r} names columns the table lacks: {missing}")

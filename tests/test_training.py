@@ -45,14 +45,13 @@ def _brute_force(examples, order, cfg, weights, t0):
     return (w, mo, vo), t - t0
 
 
-@pytest.mark.parametrize("shard_rows", [10_000, 100])
-def test_fit_matches_brute_force(spark, shard_rows):
-    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=3, shard_rows=shard_rows)
+@pytest.mark.parametrize("shards", [1, 3])
+def test_fit_matches_brute_force(spark, shards):
+    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=3, shards=shards)
     df = _examples(spark)
     got = {r["id"]: (r["w"], r["m"], r["v"]) for r in T.fit(df, cfg).collect()}
 
     examples = {r["row_id"]: (r["feat_index"], r["feat_value"], r["label"]) for r in df.collect()}
-    shards = math.ceil(len(examples) / shard_rows)
     state = ({T.BIAS_ID: 0.0}, {T.BIAS_ID: 0.0}, {T.BIAS_ID: 0.0})
     t0 = 0
     for epoch in range(cfg.epochs):
@@ -125,15 +124,14 @@ def _brute_force_fm(examples, order, cfg, state, t0, k):
     return state, t - t0
 
 
-@pytest.mark.parametrize("shard_rows", [10_000, 100])
-def test_fit_fm_matches_brute_force(spark, shard_rows):
+@pytest.mark.parametrize("shards", [1, 3])
+def test_fit_fm_matches_brute_force(spark, shards):
     k = 3
-    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=5, shard_rows=shard_rows)
+    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=5, shards=shards)
     df = _examples(spark, n=220, seed=11)
     got = {(r["id"], r["slot"]): (r["w"], r["m"], r["v"]) for r in T.fit_fm(df, cfg, k=k).collect()}
 
     examples = {r["row_id"]: (r["feat_index"], r["feat_value"], r["label"]) for r in df.collect()}
-    shards = math.ceil(len(examples) / shard_rows)
     state = {(T.BIAS_ID, 0): [0.0, 0.0, 0.0]}
     t0 = 0
     for epoch in range(cfg.epochs):
