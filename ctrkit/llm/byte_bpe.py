@@ -48,7 +48,7 @@ BEGINS[SPACE_RUN, IN_SPACE] = False
 #: Letters after an apostrophe that make a contraction.
 ONE_LETTER, TWO_LETTERS = "stmd", ("re", "ve", "ll")
 SCAN_WIDTH = 64
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 300_000
 
 
 @functools.cache
