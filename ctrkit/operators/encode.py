@@ -3,7 +3,8 @@
 Each field is one left equi-join of the wide table to that field's slice of the vocabulary, so a row never has
 to be unpivoted and regrouped. A slice whose kept count (read from the layout, one row per field) is within
 `broadcast_rows` is broadcast and the join stays on the map side; a larger slice is a shuffle join, where
-adaptive execution splits hot values. Nulls never match and take the fallback id without touching the join.
+adaptive execution splits hot values and rows without a value are spread over all tasks. Those never match and take
+the fallback id.
 """
 
 from __future__ import annotations
@@ -63,9 +64,13 @@ def encode_categorical(
         else:
             slice_ = vocab.where(F.col("field_pos") == info["field_pos"]).select(
                 F.col("value").alias(f"_v{i}"), F.col("feature_id").alias(f"_id{i}"))
+            probe = F.col(name)
             if kept[name] <= broadcast_rows:
                 slice_ = F.broadcast(slice_)
-            out = out.join(slice_, out[name] == slice_[f"_v{i}"], "left").drop(f"_v{i}")
+            else:
+                # Rows without a value would all meet in one task; a text that no value has spreads them out.
+                probe = F.coalesce(probe, F.concat(F.lit("\0"), F.xxhash64(*fields).cast("string")))
+            out = out.join(slice_, probe == F.col(f"_v{i}"), "left").drop(f"_v{i}")
         value = F.col(name)
         missing = value.isNull()
         if policy.missing_values:

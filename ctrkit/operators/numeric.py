@@ -40,10 +40,6 @@ def log_square_smooth(x: Column) -> Column:
     return F.when(x > 2, F.pow(F.log(x), 2)).otherwise(x)
 
 
-def scale_array(arr: Column, fn) -> Column:
-    return F.transform(arr, fn)
-
-
 # ---------------------------------------------------------------------------------------------------------------
 # Affine scalers: fit -> small table, transform -> literals
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ctrkit.operators.ordering import positions
 from ctrkit.session import cut_lineage
@@ -95,12 +94,6 @@ def layout_from_sizes(sizes: DataFrame, policy: LayoutPolicy, numeric_first: Dat
     return out
 
 
-def vocab_shared(df: DataFrame, fields: Sequence[str], min_count: int = 5, numeric_fields: int = 0):
-    from ctrkit.spec import shared_policy
-
-    return fit_vocabulary(df, fields, shared_policy(min_count, numeric_fields))
-
-
 def cardinality(df: DataFrame, fields: Sequence[str], policy: LayoutPolicy, large_limit: int = 10000) -> DataFrame:
     """Distinct, kept and rare values and missing rows per field; `large` flags fields over `large_limit` kept."""
     counts = value_counts(df, fields, include_missing=True)
@@ -115,9 +108,3 @@ def cardinality(df: DataFrame, fields: Sequence[str], policy: LayoutPolicy, larg
         F.col("kept_values").cast("long"),
         (F.col("distinct_values") - F.col("kept_values")).cast("long").alias("rare_values"),
         F.col("missing_rows").cast("long"), (F.col("kept_values") > large_limit).alias("large"))
-
-
-EMPTY_VOCAB = T.StructType([
-    T.StructField("field_pos", T.IntegerType()), T.StructField("field", T.StringType()),
-    T.StructField("value", T.StringType()), T.StructField("cnt", T.LongType()),
-    T.StructField("feature_id", T.LongType())])

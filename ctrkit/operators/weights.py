@@ -33,10 +33,6 @@ def stand_in_matrix(name: str, rows: int, cols: int) -> np.ndarray:
     return np.array([[stand_in_weight_py(name, i * cols + j) for j in range(cols)] for i in range(rows)])
 
 
-def dense_table(spark: SparkSession, name: str, matrix: np.ndarray, trainable: bool = True) -> DataFrame:
-    return dense_tables(spark, {name: matrix}, trainable)
-
-
 def dense_tables(spark: SparkSession, matrices: Mapping[str, np.ndarray], trainable: bool = True) -> DataFrame:
     """Several small dense layers as one weight table."""
     rows = []
@@ -61,14 +57,6 @@ def load_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     return weights, config
 
 
-def dense_matrix(weights: DataFrame, name: str) -> np.ndarray:
-    """A small dense layer as a NumPy matrix (rows in order)."""
-    rows = weights.where(F.col("name") == name).select("row", "vec").orderBy("row").collect()
-    if not rows:
-        raise KeyError(f"model has no table {name!r}")
-    return np.array([r["vec"] for r in rows], dtype=float)
-
-
 def dense_matrices(weights: DataFrame, names: Sequence[str]) -> dict[str, np.ndarray]:
     """Several small dense layers read in one pass."""
     rows = weights.where(F.col("name").isin(*names)).select("name", "row", "vec").collect()

@@ -105,3 +105,14 @@ def test_a_table_too_large_for_its_shards_is_an_error():
     with pytest.raises(ValueError):
         T.FitConfig(shards=2, shard_rows=10).shards_for(21)
     assert T.FitConfig(shards=2, shard_rows=10).shards_for(20) == 2
+
+
+def test_encoding_is_the_same_by_broadcast_and_by_shuffle(spark, scratch):
+    from ctrkit.operators.encode import encode_categorical
+    from ctrkit.plans.common import fit_and_store
+
+    rows = spark.createDataFrame([(i, f"v{i % 4}" if i % 3 else None, f"w{i % 2}") for i in range(60)], "id long, a string, b string")
+    vocab, layout = fit_and_store(rows, ["a", "b"], mobile_policy(5), f"{scratch}/encode")
+    both = [{r["id"]: (r["cat_index"], r["cat_value"]) for r in encode_categorical(
+        rows, ["a", "b"], vocab, layout, mobile_policy(5), broadcast_rows=limit).collect()} for limit in (1000, 0)]
+    assert both[0] == both[1] and len(both[0]) == 60
