@@ -1,8 +1,8 @@
 """Encode categorical fields with a fitted vocabulary.
 
 Each field is one left equi-join of the wide table to that field's slice of the vocabulary, so a row never has
-to be unpivoted and regrouped. A slice whose kept count (read from the layout, one row per field) is within
-`broadcast_rows` is broadcast and the join stays on the map side; a larger slice is a shuffle join, where
+to be unpivoted and regrouped. The smallest vocabularies, as many as fit in `broadcast_bytes` together, are sent to every
+task in one broadcast and their joins stay on the map side. Each other field is a shuffle join, where
 adaptive execution splits hot values and rows without a value are spread over all tasks. Those never match and take
 the fallback id.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ctrkit.spec import LayoutPolicy
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
+#: What a vocabulary row takes in a broadcast beside the text of its value.
+ROW_BYTES = 64
 KEY_SEP = "\u0001"
 
 
@@ -25,13 +27,25 @@ def layout_rows(layout: DataFrame) -> list[dict]:
     return [r.asDict() for r in layout.orderBy("field_pos").collect()]
 
 
+def fields_to_broadcast(vocab: DataFrame, broadcast_bytes: int) -> set[int]:
+    """Positions of the fields with the smallest vocabularies, as many as fit in `broadcast_bytes` together."""
+    sizes = vocab.groupBy("field_pos").agg(F.sum(F.octet_length("value") + ROW_BYTES).alias("bytes")).collect()
+    chosen, total = set(), 0
+    for row in sorted(sizes, key=lambda r: (r["bytes"], r["field_pos"])):
+        total += row["bytes"]
+        if total > broadcast_bytes:
+            break
+        chosen.add(row["field_pos"])
+    return chosen
+
+
 def encode_categorical(
     df: DataFrame,
     fields: Sequence[str],
     vocab: DataFrame,
     layout: DataFrame,
     policy: LayoutPolicy,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     index_name: str = "cat_index",
     value_name: str | None = "cat_value",
     presence_values: bool = True,
@@ -41,22 +55,18 @@ def encode_categorical(
     presence_values: 0.0 for a missing value and 1.0 otherwise; when False every value is 1.0.
     """
     rows = {r["field"]: r for r in layout_rows(layout) if r["kind"] == "categorical"}
-    kept = {name: int(rows[name]["size"]) - policy.reserved for name in fields}
-    small = [n for n in fields if kept[n] <= broadcast_rows]
+    small = fields_to_broadcast(vocab, broadcast_bytes)
     # All small fields share one broadcast of their vocabulary rows, keyed by "field_pos<sep>value"; every join
     # probes the same broadcast relation, which is built once and reused.
-    shared = None
-    if small and sum(kept[n] for n in small) <= broadcast_rows:
-        small_pos = [int(rows[n]["field_pos"]) for n in small]
-        shared = F.broadcast(vocab.where(F.col("field_pos").isin(*small_pos)).select(
-            F.concat_ws(KEY_SEP, F.col("field_pos").cast("string"), F.col("value")).alias("_vkey"),
-            F.col("feature_id").alias("_vid")))
+    shared = F.broadcast(vocab.where(F.col("field_pos").isin(*small)).select(
+        F.concat_ws(KEY_SEP, F.col("field_pos").cast("string"), F.col("value")).alias("_vkey"),
+        F.col("feature_id").alias("_vid")))
     out = df
     ids: list[Column] = []
     vals: list[Column] = []
     for i, name in enumerate(fields):
         info = rows[name]
-        if shared is not None and name in small:
+        if info["field_pos"] in small:
             probe = F.concat_ws(KEY_SEP, F.lit(str(info["field_pos"])), F.col(name))
             right = shared.alias(f"_s{i}")
             out = out.join(right, probe == F.col(f"_s{i}._vkey"), "left").select(
@@ -64,12 +74,8 @@ def encode_categorical(
         else:
             slice_ = vocab.where(F.col("field_pos") == info["field_pos"]).select(
                 F.col("value").alias(f"_v{i}"), F.col("feature_id").alias(f"_id{i}"))
-            probe = F.col(name)
-            if kept[name] <= broadcast_rows:
-                slice_ = F.broadcast(slice_)
-            else:
-                # Rows without a value would all meet in one task; a text that no value has spreads them out.
-                probe = F.coalesce(probe, F.concat(F.lit("\0"), F.xxhash64(*fields).cast("string")))
+            # Rows without a value would all meet in one task; a text that no value has spreads them out.
+            probe = F.coalesce(F.col(name), F.concat(F.lit("\0"), F.xxhash64(*fields).cast("string")))
             out = out.join(slice_, probe == F.col(f"_v{i}"), "left").drop(f"_v{i}")
         value = F.col(name)
         missing = value.isNull()

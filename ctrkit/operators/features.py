@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_BYTES = 256 << 20
+#: What a table row takes in a broadcast beside its numbers: the id, the array's header and the hash table's entry.
+ROW_BYTES = 64
 
 
 def lookup(examples: DataFrame, table: DataFrame, feature_space: int, width: int,
@@ -25,7 +27,7 @@ def lookup(examples: DataFrame, table: DataFrame, feature_space: int, width: int
     ex = ex.select(key, F.col("field_pos").cast("int"), F.col("_z.feat_index").alias("_fid"),
                    F.col("_z.feat_value").alias("_fv"))
     emb = table.select(F.col("row").alias("_fid"), F.col("vec").alias("_vec"))
-    if feature_space * width * 8 <= broadcast_bytes:
+    if fits_broadcast(feature_space, width, broadcast_bytes):
         emb = F.broadcast(emb)
     joined = ex.join(emb, "_fid", "left")
     vec = F.transform(F.coalesce(F.col("_vec"), F.array_repeat(F.lit(0.0), width)), lambda v: v * F.col("_fv"))
@@ -60,8 +62,9 @@ def attach_lookup(examples: DataFrame, table: DataFrame, width: int, n_fields: i
     return out.select(*examples.columns, F.flatten(F.array(*vecs)).alias(name))
 
 
-def fits_broadcast(feature_space: int, width: int, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    return feature_space * width * 8 <= broadcast_bytes
+def fits_broadcast(feature_space: int, width: int, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, tables: int = 1) -> bool:
+    """Whether `tables` tables of `feature_space` rows, `width` numbers wide in all, may be sent to every task."""
+    return feature_space * (tables * ROW_BYTES + 8 * width) <= broadcast_bytes
 
 
 def lookup_flat(examples: DataFrame, table: DataFrame, feature_space: int, width: int, n_fields: int,
@@ -92,7 +95,7 @@ def lookup_flat_linear(examples: DataFrame, embedding: DataFrame, linear: DataFr
                        key: str = "row_id") -> DataFrame:
     """(key, x, linear) in one pass over the examples when both tables broadcast; otherwise the two lookups
     are joined on the key."""
-    if fits_broadcast(feature_space, width + 1, broadcast_bytes):
+    if fits_broadcast(feature_space, width + 1, broadcast_bytes, tables=2):
         ex = examples.select(key, "feat_index", "feat_value")
         ex = attach_lookup(ex, embedding, width, n_fields, "x")
         ex = attach_lookup(ex, linear, 1, n_fields, "_w")

@@ -52,14 +52,12 @@ def sums_before(
             BUCKET, F.spark_partition_id())
         keyed = cut_lineage(keyed)
 
-    # One window pass yields both the running sum inside each bucket and the bucket's total; the small totals
-    # table and the join back both read that same exchange, so the input is computed once.
+    # The totals need only the part, the order and the weights, and are summed before they are shuffled. `df` is read
+    # once for them and once for the rows, so callers store a costly `df` first.
     in_bucket = Window.partitionBy(*part, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    whole_bucket = Window.partitionBy(*part, BUCKET)
     local = keyed.select(
-        "*", *[F.coalesce(F.sum(tmp[n]).over(in_bucket), F.lit(0)).alias(f"_loc_{n}") for n in wcols],
-        *[F.sum(tmp[n]).over(whole_bucket).alias(f"_tot_{n}") for n in wcols])
-    totals = local.groupBy(*part, BUCKET).agg(*[F.first(f"_tot_{n}").alias(tmp[n]) for n in wcols])
+        "*", *[F.coalesce(F.sum(tmp[n]).over(in_bucket), F.lit(0)).alias(f"_loc_{n}") for n in wcols])
+    totals = keyed.groupBy(*part, BUCKET).agg(*[F.sum(tmp[n]).alias(tmp[n]) for n in wcols])
     before_bucket = Window.partitionBy(*part).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part, BUCKET, *[F.coalesce(F.sum(tmp[n]).over(before_bucket), F.lit(0)).alias(f"_off_{n}") for n in wcols])

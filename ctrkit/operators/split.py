@@ -3,8 +3,10 @@
 Stratified folds: within each label, rows are put in the order (h(seed, key), key) and the i-th row (0-based)
 goes to fold i mod k + 1, so every class's fold counts differ by at most one and the assignment depends only on
 the data, k and the seed. The top bits of the uniform 60-bit hash are an order-preserving bucket, which makes
-the per-class positions parallel without sampling. Exact copies (same key, same content) are pre-aggregated
-first, so a key repeated a billion times is one row in the shuffle and is expanded back afterwards.
+the per-class positions parallel without sampling. A larger table uses more of these bits, so buckets stay of one size;
+the order, and with it every fold, is the same for any number of bits. Exact copies (same key, same content) are
+pre-aggregated first, so a much repeated key is one row in the shuffle; its copies are written out again in runs of
+bounded length.
 """
 
 from __future__ import annotations
@@ -17,19 +19,37 @@ from pyspark.sql import functions as F
 from ctrkit.functions.hashing import HASH_BITS, portable_hash
 from ctrkit.operators.ordering import sums_before
 
-HASH_BUCKET_BITS = 12
+LEAST_BUCKET_BITS = 12
+BUCKET_ROWS = 1_000_000
+#: Copies of one row that are held in memory at once when they are written out.
+COPIES_AT_ONCE = 100_000
 
 
-def hash_bucket(h: Column) -> Column:
-    return F.shiftright(h, HASH_BITS - HASH_BUCKET_BITS)
+def bucket_bits(rows: int) -> int:
+    """How many leading bits of the hash cut `rows` rows into buckets of about a million at most."""
+    return min(HASH_BITS, max(LEAST_BUCKET_BITS, (rows // BUCKET_ROWS).bit_length()))
+
+
+def hash_bucket(h: Column, rows: int) -> Column:
+    return F.shiftright(h, HASH_BITS - bucket_bits(rows))
+
+
+def numbered_copies(df: DataFrame, copies: str, name: str) -> DataFrame:
+    """Each row `copies` times, numbered from 0 in column `name`."""
+    last = F.col(copies) - 1
+    runs = df.withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_AT_ONCE).cast("long"))))
+    return runs.withColumn(name, F.explode(F.sequence(
+        "_run", F.least(F.col("_run") + COPIES_AT_ONCE - 1, last)))).drop("_run")
 
 
 def stratified_folds(df: DataFrame, key: str, label: str = "label", k: int = 10, seed: int | str = 2018,
-                     collapse_copies: bool = False, fold_name: str = "fold") -> DataFrame:
+                     collapse_copies: bool = False, fold_name: str = "fold", rows: int | None = None) -> DataFrame:
     """Add `fold` in 1..k, stratified by `label`, seeded by h(seed, key).
 
     collapse_copies: rows equal in every column are counted once in the shuffle and expanded afterwards; use it
     when the key is not unique (copies of one key get consecutive positions, hence different folds).
+    rows: about how many rows `df` has, where that is known; otherwise they are counted, which is cheap for a stored
+    table. It decides how finely the work is cut up, never which fold a row gets.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -40,10 +60,10 @@ def stratified_folds(df: DataFrame, key: str, label: str = "label", k: int = 10,
         grouped = df.withColumn("_copies", F.lit(1).cast("long"))
     grouped = grouped.withColumn("_h", portable_hash(seed, F.col(key)))
     ordered = sums_before(grouped, [label], [F.col("_h"), F.col(key)], {"n": F.col("_copies")},
-                          bucket=hash_bucket(F.col("_h")))
+                          bucket=hash_bucket(F.col("_h"), df.count() if rows is None else rows))
     pos = F.col("n_before")
     if collapse_copies:
-        ordered = ordered.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)).alias("_j"))
+        ordered = numbered_copies(ordered, "_copies", "_j")
         pos = pos + F.col("_j")
     return ordered.select(*df.columns, (F.pmod(pos, F.lit(k)) + 1).cast("int").alias(fold_name))
 
@@ -84,7 +104,7 @@ def shuffle_batches(df: DataFrame, key: str = "row_id", role: str = "role", batc
     keyed = df.withColumn("_h", F.when(shuffled, h).otherwise(F.col(key).cast("long")))
     # Evaluation rows are ordered by key: bucket them by key range of the 60-bit space too (keys are non-negative
     # line numbers); the bucket must only never decrease along the order.
-    bucket = F.when(shuffled, hash_bucket(F.col("_h"))).otherwise(F.shiftright(F.col("_h"), 20))
+    bucket = F.when(shuffled, hash_bucket(F.col("_h"), df.count())).otherwise(F.shiftright(F.col("_h"), 20))
     ordered = sums_before(keyed, [role], [F.col("_h"), F.col(key)], {"rows": F.lit(1)}, bucket=bucket)
     pos = F.col("rows_before")
     return ordered.select(*df.columns, F.floor(pos / batch_size).cast("int").alias("batch"), pos.alias("position"))

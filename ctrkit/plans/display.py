@@ -73,7 +73,7 @@ def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 10, seed: int
     """Seeded label-stratified folds 1..k of the display examples."""
     raw = read_display_log(spark, data_dir)
     labelled = raw.select("row_id", display_label(F.col("raw_label")).alias("label"))
-    return stratified_folds(labelled, "row_id", "label", k=k, seed=seed)
+    return stratified_folds(labelled, "row_id", "label", k=k, seed=seed, rows=load_table(spark, data_dir, "display_log").count())
 
 
 def _num_values(spark, data_dir):

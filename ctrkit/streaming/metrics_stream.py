@@ -29,17 +29,23 @@ def _partials(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return bins, losses, skipped
 
 
-def start_metrics_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int = 1,
+def start_metrics_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int = 1000,
                          available_now: bool = True):
-    """Start the stream from Parquet files at `source` (a folder or glob); partials go under state_dir."""
+    """Start the stream from Parquet files at `source` (a folder or glob); partials go under state_dir.
+
+    `max_files_per_trigger` bounds a micro-batch; what is left over comes in the next one.
+    """
     schema = spark.read.parquet(source).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source).select("model", "label", "score", "loss", "batch_id"))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        bins, losses, skipped = _partials(batch)
-        for name, part in (("bins", bins), ("losses", losses), ("skipped", skipped)):
-            part.write.mode("overwrite").parquet(f"{state_dir}/partials/{name}/epoch={epoch_id}")
+        batch.persist()  # all three outputs read it
+        try:
+            for name, part in zip(("bins", "losses", "skipped"), _partials(batch)):
+                part.write.mode("overwrite").parquet(f"{state_dir}/partials/{name}/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_epoch).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

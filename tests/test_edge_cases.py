@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ctrkit.functions.labels import mobile_label
-from ctrkit.operators import features, metrics
+from ctrkit.operators import features, metrics, split
 from ctrkit.operators import training as T
 from ctrkit.plans import mobile, shop
 from ctrkit.sources.logs import drop_inconsistent_labels, sample_lines
@@ -114,5 +114,19 @@ def test_encoding_is_the_same_by_broadcast_and_by_shuffle(spark, scratch):
     rows = spark.createDataFrame([(i, f"v{i % 4}" if i % 3 else None, f"w{i % 2}") for i in range(60)], "id long, a string, b string")
     vocab, layout = fit_and_store(rows, ["a", "b"], mobile_policy(5), f"{scratch}/encode")
     both = [{r["id"]: (r["cat_index"], r["cat_value"]) for r in encode_categorical(
-        rows, ["a", "b"], vocab, layout, mobile_policy(5), broadcast_rows=limit).collect()} for limit in (1000, 0)]
-    assert both[0] == both[1] and len(both[0]) == 60
+        rows, ["a", "b"], vocab, layout, mobile_policy(5), broadcast_bytes=limit).collect()} for limit in (10_000, 150, 0)]
+    assert both[0] == both[1] == both[2] and len(both[0]) == 60
+
+
+def test_folds_do_not_depend_on_the_number_of_buckets(spark):
+    rows = spark.range(500).select("id", (F.col("id") % 3).cast("int").alias("label"))
+    few, many = ({r["id"]: r["fold"] for r in split.stratified_folds(rows, "id", rows=n).collect()} for n in (500, 10 ** 11))
+    assert few == many and len(few) == 500
+    assert [split.bucket_bits(n) for n in (0, 10 ** 9, 4 * 10 ** 11)] == [12, 12, 19]
+
+
+def test_copies_of_a_row_are_numbered_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(split, "COPIES_AT_ONCE", 4)
+    rows = spark.createDataFrame([("a", 9), ("b", 1), ("c", 4)], "k string, n long")
+    got = sorted((r["k"], r["j"]) for r in split.numbered_copies(rows, "n", "j").collect())
+    assert got == [("a", i) for i in range(9)] + [("b", 0)] + [("c", i) for i in range(4)]
