@@ -2,7 +2,7 @@
 
 Input of every kernel: X, a [batch, fields * width] matrix of flattened (field-major) embeddings, `lin`, the
 per-example wide term (zeros when a model has none), and P, the model's dense tables by name. Output: the logit
-per example. Normalisation layers use their stored statistics (stand-ins: mean 0, variance 1), dropout is off.
+per example. Batch normalisation uses the statistics stored with the model, dropout is off.
 The module depends only on NumPy so it travels to Python workers by value.
 """
 
@@ -47,8 +47,10 @@ def layer_norm(x: np.ndarray, eps: float = 1e-3) -> np.ndarray:
     return (x - mu) / np.sqrt(var + eps)
 
 
-def batch_norm(x: np.ndarray, eps: float = 1e-3, mean: float = 0.0, var: float = 1.0) -> np.ndarray:
-    return (x - mean) / np.sqrt(var + eps)
+def batch_norm(x: np.ndarray, P: dict, name: str, eps: float = 1e-3) -> np.ndarray:
+    """Standardise the last axis by the table `<name>_norm`, whose rows are mean, variance, scale and shift."""
+    mean, var, scale, shift = P[f"{name}_norm"]
+    return (x - mean) / np.sqrt(var + eps) * scale + shift
 
 
 def softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
@@ -67,7 +69,7 @@ def mlp(x: np.ndarray, P: dict, prefix: str, depth: int, bn: bool = False, act=r
     for i in range(depth):
         x = act(dense(x, P, f"{prefix}{i}"))
         if bn:
-            x = batch_norm(x)
+            x = batch_norm(x, P, f"{prefix}{i}")
     return x
 
 
@@ -97,13 +99,12 @@ def view_positions(total: int, width: int, block: int, view: int) -> np.ndarray:
 
 
 def cross_net(X, lin, P, cfg):
-    x0 = X
     x = X
     for layer in range(cfg["cross_layers"]):
-        x = x0 * dense(x, P, f"cross{layer}") + x
-    deep = mlp(x0, P, "deep", cfg["deep_layers"])
-    if cfg.get("stacked"):
+        x = X * dense(x, P, f"cross{layer}") + x
+    if cfg["stacked"]:
         return dense(mlp(x, P, "deep", cfg["deep_layers"]), P, "head")[:, 0]
+    deep = mlp(X, P, "deep", cfg["deep_layers"])
     return dense(np.concatenate([x, deep], axis=1), P, "head")[:, 0]
 
 
@@ -137,18 +138,23 @@ def attention(X, lin, P, cfg):
 
 def log_network(X, lin, P, cfg):
     B = X.shape[0]
-    E = X.reshape(B, cfg["fields"], cfg["width"])
-    L = batch_norm(np.log(np.maximum(np.abs(E), 1e-5)))
+    E = X.reshape(B, cfg["fields"], -1)
+    first, second = E[:, :, :cfg["width"]], E[:, :, cfg["width"]:]
+    L = batch_norm(np.log(np.maximum(np.abs(first), 1e-5)), P, "log")
     Z = np.einsum("bfd,fn->bnd", L, P["log_w"])
-    h = batch_norm(np.exp(Z)).reshape(B, -1)
-    h = mlp(h, P, "deep", cfg["deep_layers"], bn=True)
-    return dense(h, P, "head")[:, 0]
+    h = batch_norm(np.exp(Z), P, "exp").reshape(B, -1)
+    out = dense(mlp(h, P, "deep", cfg["deep_layers"], bn=True), P, "head")
+    if not cfg["fused"]:
+        return out[:, 0]
+    # The second embedding table has a deep net of its own; one more layer weighs the two logits.
+    other = dense(mlp(second.reshape(B, -1), P, "second", cfg["deep_layers"], bn=True), P, "second_head")
+    return dense(np.concatenate([out, other], axis=1), P, "fusion")[:, 0]
 
 
 def gated_pairs(X, lin, P, cfg):
     B = X.shape[0]
     E = X.reshape(B, cfg["fields"], cfg["width"])
-    pairs = batch_norm(pair_dots(E)) * (P["gates"][0] * P["mask"][0])
+    pairs = batch_norm(pair_dots(E), P, "pairs") * (P["gates"][0] * P["mask"][0])
     deep = dense(mlp(X, P, "deep", cfg["deep_layers"]), P, "deep_out")[:, 0]
     s = lin + pairs.sum(axis=1) + deep
     return s * P["head_w"][0, 0] + P["head_b"][0, 0]
@@ -186,8 +192,7 @@ def token_mixer(X, lin, P, cfg):
 
 
 def static_sparse(X, lin, P, cfg):
-    B = X.shape[0]
-    x = batch_norm(X)
+    x = batch_norm(X, P, "input")
     views = None
     for blk in range(cfg["blocks"]):
         total = x.shape[1]
@@ -196,14 +201,14 @@ def static_sparse(X, lin, P, cfg):
             g = x[:, view_positions(total, cfg["view_width"], blk + 1, v)]
             h = gelu(dense(g, P, f"b{blk}v{v}_0"))
             h = gelu(dense(h, P, f"b{blk}v{v}_1"))
-            views.append(layer_norm(h))
+            views.append(layer_norm(h + g))
         x = np.concatenate(views, axis=1)
     pooled = np.mean(views, axis=0)
     return dense(relu(dense(pooled, P, "top")), P, "head")[:, 0]
 
 
 def dynamic_sparse(X, lin, P, cfg):
-    x = batch_norm(X)
+    x = batch_norm(X, P, "input")
     alphas = [cfg["alpha"]] * cfg["steps"]
     views = []
     for v in range(cfg["views"]):
@@ -215,7 +220,7 @@ def dynamic_sparse(X, lin, P, cfg):
 
 
 def topk_sparse(X, lin, P, cfg):
-    x = batch_norm(X)
+    x = batch_norm(X, P, "input")
     views = []
     for v in range(cfg["views"]):
         z = x @ P[f"in{v}"]
@@ -226,7 +231,7 @@ def topk_sparse(X, lin, P, cfg):
 
 
 KERNELS = {
-    "cross": cross_net, "cross_mixture": cross_mixture, "attention": attention, "log_network": log_network,
-    "gated_pairs": gated_pairs, "stacked_fm": stacked_fm, "token_mixer": token_mixer,
+    "cross": cross_net, "cross_stacked": cross_net, "cross_mixture": cross_mixture, "attention": attention,
+    "log_network": log_network, "log_network_fused": log_network, "gated_pairs": gated_pairs, "stacked_fm": stacked_fm, "token_mixer": token_mixer,
     "static_sparse": static_sparse, "dynamic_sparse": dynamic_sparse, "topk_sparse": topk_sparse,
 }

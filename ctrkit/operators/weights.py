@@ -33,7 +33,12 @@ def stand_in_matrix(name: str, rows: int, cols: int) -> np.ndarray:
     return np.array([[stand_in_weight_py(name, i * cols + j) for j in range(cols)] for i in range(rows)])
 
 
-def dense_tables(spark: SparkSession, matrices: Mapping[str, np.ndarray], trainable: bool = True) -> DataFrame:
+def neutral_norm(cols: int) -> np.ndarray:
+    """Statistics of a batch normalisation that changes nothing: mean 0, variance 1, scale 1, shift 0."""
+    return np.repeat([[0.0], [1.0], [1.0], [0.0]], cols, axis=1)
+
+
+def dense_tables(spark: SparkSession,matrices: Mapping[str, np.ndarray], trainable: bool = True) -> DataFrame:
     """Several small dense layers as one weight table."""
     rows = []
     for name, matrix in matrices.items():

@@ -35,18 +35,21 @@ def prepared_search(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[D
 
 
 def stand_in_model(spark: SparkSession, feature_space: int, path: str, dense: dict[str, tuple[int, int]],
-                   width: int = D, extra_config: dict | None = None) -> DataFrame:
-    """Build and save a stand-in model: 'embedding' (V x width), 'linear' (V x 1) and the given dense tables."""
-    tables = [W.stand_in_table(spark, "embedding", feature_space, width),
+                   width: int = D, extra_config: dict | None = None, more_embeddings: tuple[str, ...] = ()) -> DataFrame:
+    """Build and save a stand-in model: 'embedding' (V x width), 'linear' (V x 1) and the given dense tables.
+
+    Tables named `<layer>_norm` hold batch statistics and start neutral; `more_embeddings` are built like 'embedding'."""
+    tables = [*(W.stand_in_table(spark, name, feature_space, width) for name in ("embedding", *more_embeddings)),
               W.stand_in_table(spark, "linear", feature_space, 1)]
     if dense:
-        tables.append(W.dense_tables(spark, {name: W.stand_in_matrix(name, rows, cols)
-                                             for name, (rows, cols) in dense.items()}))
+        tables.append(W.dense_tables(spark, {
+            name: W.neutral_norm(cols) if name.endswith("_norm") else W.stand_in_matrix(name, rows, cols)
+            for name, (rows, cols) in dense.items()}))
     weights = tables[0]
     for t in tables[1:]:
         weights = weights.unionByName(t)
     config = {"embedding_width": width, "feature_space": feature_space,
-              "tables": ["embedding", "linear", *dense], **(extra_config or {})}
+              "tables": ["embedding", *more_embeddings, "linear", *dense], **(extra_config or {})}
     W.save_model(weights, config, path)
     return W.load_model(spark, path)[0]
 
@@ -350,10 +353,16 @@ def _dense(name: str, rows: int, cols: int, bias: bool = True) -> dict[str, tupl
     return out
 
 
-def _mlp_tables(prefix: str, widths: list[int]) -> dict:
+def _norm(name: str, cols: int) -> dict[str, tuple[int, int]]:
+    return {f"{name}_norm": (4, cols)}
+
+
+def _mlp_tables(prefix: str, widths: list[int], bn: bool = False) -> dict:
     out = {}
     for i in range(len(widths) - 1):
         out.update(_dense(f"{prefix}{i}", widths[i], widths[i + 1]))
+        if bn:
+            out.update(_norm(f"{prefix}{i}", widths[i + 1]))
     return out
 
 
@@ -367,6 +376,7 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     t.update(_mlp_tables("deep", [Dx, 16, 16]))
     t.update(_dense("head", Dx + 16, 1))
     specs["cross"] = ({"cross_layers": 2, "deep_layers": 2, "stacked": False}, t)
+    specs["cross_stacked"] = ({"cross_layers": 2, "deep_layers": 2, "stacked": True}, t | _dense("head", 16, 1))
     t = {}
     for layer in range(2):
         t[f"gate{layer}_w"] = (Dx, 4)
@@ -382,12 +392,14 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
             t[f"{n}{blk}"] = (D if blk == 0 else 8, 8)
     t.update(_dense("head", N_SEARCH * 8, 1))
     specs["attention"] = ({"fields": N_SEARCH, "width": D, "heads": 2, "units": 8, "blocks": 3}, t)
-    t = {"log_w": (N_SEARCH, 5)}
-    t.update(_mlp_tables("deep", [5 * D, 64, 64, 64]))
+    t = {"log_w": (N_SEARCH, 5)} | _norm("log", D) | _norm("exp", D)
+    t.update(_mlp_tables("deep", [5 * D, 64, 64, 64], bn=True))
     t.update(_dense("head", 64, 1))
-    specs["log_network"] = ({"fields": N_SEARCH, "width": D, "deep_layers": 3}, t)
+    specs["log_network"] = ({"fields": N_SEARCH, "width": D, "deep_layers": 3, "fused": False}, t)
+    specs["log_network_fused"] = ({"fields": N_SEARCH, "width": D, "deep_layers": 3, "fused": True}, t | _mlp_tables(
+        "second", [Dx, 64, 64, 64], bn=True) | _dense("second_head", 64, 1) | _dense("fusion", 2, 1))
     n_pairs = N_SEARCH * (N_SEARCH - 1) // 2
-    t = {"gates": (1, n_pairs)}
+    t = {"gates": (1, n_pairs)} | _norm("pairs", n_pairs)
     t.update(_mlp_tables("deep", [Dx, 16, 16, 16]))
     t.update(_dense("deep_out", 16, 1))
     t.update({"head_w": (1, 1), "head_b": (1, 1)})
@@ -397,7 +409,7 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     t.update(_dense("fmb0_out", 16, 4 * D))
     t.update(_dense("fmb1_0", 8 * 3, 16))
     t.update(_dense("fmb1_out", 16, 4 * D))
-    t.update(_mlp_tables("head_mlp", [8 * D, 32, 32]))
+    t.update(_mlp_tables("head_mlp", [8 * D, 32, 32], bn=True))
     t.update(_dense("head", 32, 1))
     specs["stacked_fm"] = ({"fields": N_SEARCH, "width": D, "layers": 2, "fmb": 4}, t)
     t = {}
@@ -408,7 +420,7 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     t.update(_dense("top", 8, 16))
     t.update(_dense("head", 16, 1))
     specs["token_mixer"] = ({"tokens": 4, "hidden": 8, "blocks": 2}, t)
-    t = {}
+    t = _norm("input", Dx)
     for blk in range(2):
         for v in range(4):
             t.update(_dense(f"b{blk}v{v}_0", 16, 16))
@@ -416,12 +428,12 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     t.update(_dense("top", 16, 16))
     t.update(_dense("head", 16, 1))
     specs["static_sparse"] = ({"blocks": 2, "views": 4, "view_width": 16}, t)
-    t = {}
+    t = _norm("input", Dx)
     for v in range(4):
         t[f"in{v}"], t[f"val{v}"] = (Dx, 16), (Dx, 16)
     t.update(_dense("head", 16, 1))
     specs["dynamic_sparse"] = ({"views": 4, "alpha": 0.1, "steps": 5}, t)
-    t = {}
+    t = _norm("input", Dx)
     for v in range(4):
         t[f"in{v}"] = (Dx, 16)
         t.update(_dense(f"d{v}", 8, 16))
@@ -441,6 +453,13 @@ def score_model(spark: SparkSession, data_dir: str, model: str, out_dir: str | N
         ex, V = prepared_search(spark, data_dir, out_dir)
         weights = stand_in_model(spark, V, f"{out_dir}/model", tables)
         x = feat.lookup_flat_linear(ex, _table(weights, "embedding"), _table(weights, "linear"), V, D, N_SEARCH)
+    elif config.get("fused"):
+        ex, V = prepared_search(spark, data_dir, out_dir)
+        weights = stand_in_model(spark, V, f"{out_dir}/model", tables, more_embeddings=("second_embedding",))
+        # Both tables have a row for each feature id: laid side by side, one lookup serves both.
+        second = _table(weights, "second_embedding").withColumnRenamed("vec", "_second")
+        both = _table(weights, "embedding").join(second, "row").select("row", F.concat("vec", "_second").alias("vec"))
+        x = feat.lookup_flat(ex, both, V, 2 * D, N_SEARCH)
     else:
         ex, V, weights, x = _flat(spark, data_dir, out_dir, tables)
     params = W.dense_matrices(weights, list(tables))
@@ -450,9 +469,9 @@ def score_model(spark: SparkSession, data_dir: str, model: str, out_dir: str | N
     return score_batches(x, model, params, config)
 
 
-def score_cross(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored cross network (two cross layers in parallel with a deep net)."""
-    return score_model(spark, data_dir, "cross")
+def score_cross(spark: SparkSession, data_dir: str, stacked: bool = False) -> DataFrame:
+    """Stored cross network: two cross layers in parallel with a deep net or, if `stacked`, below it."""
+    return score_model(spark, data_dir, "cross_stacked" if stacked else "cross")
 
 
 def score_cross_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,9 +484,10 @@ def score_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_model(spark, data_dir, "attention")
 
 
-def score_log_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored logarithmic-neuron network (5 neurons, 3 x 64 deep layers)."""
-    return score_model(spark, data_dir, "log_network")
+def score_log_network(spark: SparkSession, data_dir: str, fused: bool = False) -> DataFrame:
+    """Stored logarithmic-neuron network (5 neurons, 3 x 64 deep layers); if `fused`, together with a deep net over
+    a second embedding table."""
+    return score_model(spark, data_dir, "log_network_fused" if fused else "log_network")
 
 
 def score_gated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,7 +209,7 @@ def test_model_roundtrip_and_counts(spark, sf0001, scratch):
     assert sum(stats["dense_0"].hist) == 184 and stats["dense_0"].n == 184
 
 
-@pytest.mark.parametrize("name", ["cross", "attention", "dynamic_sparse", "token_mixer"])
+@pytest.mark.parametrize("name", ["cross_stacked", "log_network_fused", "gated_pairs"])
 def test_kernel_scores_are_finite_and_complete(spark, sf0001, scratch, name):
     out = models.score_model(spark, sf0001, name, f"{scratch}/{name}")
     n = spark.read.parquet(f"{scratch}/{name}/search/examples").count()
