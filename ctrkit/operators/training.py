@@ -53,11 +53,12 @@ class FitConfig:
         return self.shards
 
 
-def explode_examples(examples: DataFrame, value: str = "feat_value") -> DataFrame:
-    """(row_id, label, id, val) with one extra bias row per example."""
-    z = examples.select("row_id", "label", F.posexplode(F.arrays_zip("feat_index", value)).alias("_p", "_z"))
-    feats = z.select("row_id", "label", F.col("_z.feat_index").alias("id"), F.col(f"_z.{value}").alias("val"))
-    bias = examples.select("row_id", "label", F.lit(BIAS_ID).cast("long").alias("id"), F.lit(1.0).alias("val"))
+def explode_examples(examples: DataFrame, value: str = "feat_value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(row_id, label, *keep, id, val) with one extra bias row per example."""
+    kept = ["row_id", "label", *keep]
+    z = examples.select(*kept, F.posexplode(F.arrays_zip("feat_index", value)).alias("_p", "_z"))
+    feats = z.select(*kept, F.col("_z.feat_index").alias("id"), F.col(f"_z.{value}").alias("val"))
+    bias = examples.select(*kept, F.lit(BIAS_ID).cast("long").alias("id"), F.lit(1.0).alias("val"))
     return feats.unionByName(bias)
 
 
@@ -71,6 +72,13 @@ def shard_order(examples: DataFrame, shards: int, seed: int, epoch: int, key: st
     return examples.select(key, F.pmod(h, F.lit(shards)).cast("int").alias("shard"), h.alias("order"))
 
 
+def dealt(examples: DataFrame, shards: int, seed: int, epoch: int, value: str) -> DataFrame:
+    """The exploded rows of all examples, each with its example's shard and place, which are worked out in the row."""
+    h = portable_hash(f"{seed}/{epoch}", F.col("row_id"))
+    placed = examples.withColumns({"shard": F.pmod(h, F.lit(shards)).cast("int"), "order": h})
+    return explode_examples(placed, value, ("shard", "order"))
+
+
 def adam_shard(rows: pd.DataFrame, start: pd.DataFrame, cfg: FitConfig, t0: int) -> pd.DataFrame:
     """Sequential mini-batch Adam over one shard's rows (row_id, label, id, val, order), starting from the
     shard's weight slice (id, w, m, v). Batches are `batch_size` consecutive examples in (order, row_id)
@@ -122,9 +130,8 @@ def adam_shard(rows: pd.DataFrame, start: pd.DataFrame, cfg: FitConfig, t0: int)
                          "steps": np.full(len(ids), t - t0, dtype=np.int32)})
 
 
-def epoch_step(exploded: DataFrame, order: DataFrame, weights: DataFrame, cfg: FitConfig, t0: int) -> DataFrame:
-    """One epoch: shard-local Adam from the current weights; returns the shard models (SHARD_SCHEMA)."""
-    rows = exploded.join(order, "row_id").select("shard", "order", "row_id", "label", "id", "val")
+def epoch_step(rows: DataFrame, weights: DataFrame, cfg: FitConfig, t0: int) -> DataFrame:
+    """One epoch over `dealt` rows: shard-local Adam from the current weights; returns the shard models (SHARD_SCHEMA)."""
     # The distinct (shard, id) pairs carry each shard's slice of the weights; a hot id costs one row per shard.
     used = rows.select(F.col("shard").alias("shard"), F.col("id").alias("id")).distinct()
     start = used.join(weights, "id", "left").select(
@@ -158,12 +165,10 @@ def fit_on(examples: DataFrame, cfg: FitConfig, weights: DataFrame | None, steps
     """
     spark = examples.sparkSession
     shards = cfg.shards_for(examples.count())
-    exploded = explode_examples(examples, value)
     w = weights if weights is not None else empty_weights(spark)
     t0 = steps
     for epoch in range(cfg.epochs):
-        order = shard_order(examples, shards, cfg.seed, epoch)
-        shard_models = cut_lineage(epoch_step(exploded, order, w, cfg, t0))
+        shard_models = cut_lineage(epoch_step(dealt(examples, shards, cfg.seed, epoch, value), w, cfg, t0))
         t0 += int(shard_models.agg(F.max("steps")).first()[0] or 0)
         w = cut_lineage(mix(shard_models, w))
         if on_epoch is not None and on_epoch(epoch, w) is False:
@@ -214,6 +219,13 @@ def empty_fm(spark) -> DataFrame:
     return spark.createDataFrame([(BIAS_ID, 0, 0.0, 0.0, 0.0)], FM_SCHEMA)
 
 
+def factor_table(params: DataFrame) -> DataFrame:
+    """The factors of a factorisation machine as an embedding table: `row` (feature id) and `vec`."""
+    by_slot = F.array_sort(F.collect_list(F.struct("slot", "w")))
+    return params.where((F.col("slot") > 0) & (F.col("id") != BIAS_ID)).groupBy(F.col("id").alias("row")).agg(
+        F.transform(by_slot, lambda s: s["w"]).alias("vec"))
+
+
 def _fm_batches(rows: pd.DataFrame):
     """Rows sorted into example order: (local ids, values, example index, first row of each example, labels)."""
     srt = np.lexsort((rows["row_id"].to_numpy(), rows["order"].to_numpy()))
@@ -286,12 +298,10 @@ def fit_fm(examples: DataFrame, cfg: FitConfig = FitConfig(), k: int = 4, params
     epoch plan as `fit`: seeded shards, shard-local Adam in a cogrouped `applyInPandas`, per-(id, slot) mean."""
     spark = examples.sparkSession
     shards = cfg.shards_for(examples.count())
-    exploded = explode_examples(examples, value)
     p = params if params is not None else empty_fm(spark)
     t0 = 0
     for epoch in range(cfg.epochs):
-        order = shard_order(examples, shards, cfg.seed, epoch)
-        rows = exploded.join(order, "row_id").select("shard", "order", "row_id", "label", "id", "val")
+        rows = dealt(examples, shards, cfg.seed, epoch, value)
         used = rows.select(F.col("shard").alias("shard"), F.col("id").alias("id")).distinct()
         slots = used.select("shard", "id", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("slot"))
         init = F.when((F.col("slot") == 0) | (F.col("id") == BIAS_ID), F.lit(0.0)).otherwise(fm_initial(cfg.seed))

@@ -102,28 +102,37 @@ def fit_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None =
                                       "improved boolean, best boolean, test_auc double, test_loss double")
 
 
-def _pair_examples(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, int]:
-    """Search examples plus 55 pair features (ids V..V+54, value = dot product of the two field embeddings)."""
-    ex, V, weights, x = models._flat(spark, data_dir, out_dir)
-    pairs = x.select("row_id", feat.pairwise_dots(F.col("x"), models.N_SEARCH, models.D).alias("_pairs"))
-    n_pairs = len(feat.field_pairs(models.N_SEARCH))
-    pair_ids = F.array(*[F.lit(V + p).cast("long") for p in range(n_pairs)])
-    out = ex.join(pairs, "row_id").select(
+def _pair_examples(ex: DataFrame, factors: DataFrame, V: int, n_fields: int) -> DataFrame:
+    """Examples plus one feature per field pair (ids from V on, value = dot product of the two fields' factors)."""
+    x = feat.lookup_flat(ex, factors, V, models.D, n_fields)
+    pairs = x.select("row_id", feat.pairwise_dots(F.col("x"), n_fields, models.D).alias("_pairs"))
+    pair_ids = F.array(*[F.lit(V + p).cast("long") for p in range(len(feat.field_pairs(n_fields)))])
+    return ex.join(pairs, "row_id").select(
         "row_id", "label", "fold", F.concat("feat_index", pair_ids).alias("feat_index"),
         F.concat("feat_value", "_pairs").alias("feat_value"))
-    return out, V
 
 
 def fit_select_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_ratio: float = 0.5,
                      cfg: T.FitConfig = T.FitConfig(epochs=2)) -> DataFrame:
-    """Learn pair gates on the training folds, keep the top share of pairs (ties kept), then train a fresh
-    model with the others masked out. One row per pair: gate, keep, and the refit model's test metrics."""
+    """`select_pairs` over the search log."""
     out_dir = output_dir(spark, "fit_select_refit", out_dir)
-    ex, V = _pair_examples(spark, data_dir, out_dir)
-    ex = write_read(ex, f"{out_dir}/pair_examples")
+    ex, V = models.prepared_search(spark, data_dir, out_dir)
+    return select_pairs(ex, V, models.N_SEARCH, out_dir, keep_ratio, cfg)
+
+
+def select_pairs(ex: DataFrame, V: int, n_fields: int, out_dir: str, keep_ratio: float, cfg: T.FitConfig) -> DataFrame:
+    """Learn which field pairs matter and train a model with those alone.
+
+    A factorisation machine gives each feature its factors, and a second fit on the training folds gives each pair a gate:
+    the weight of its factors' dot product. The top share of pairs stays (ties kept); a fresh model is trained with the
+    others masked out. One row per pair: gate, keep, and the fresh model's test metrics. `V` is the size of the feature space.
+    """
+    spark = ex.sparkSession
+    factors = write_read(T.factor_table(T.fit_fm(role_rows(ex, "train"), cfg, k=models.D)), f"{out_dir}/factors")
+    ex = write_read(_pair_examples(ex, factors, V, n_fields), f"{out_dir}/pair_examples")
     train, test = role_rows(ex, "train"), role_rows(ex, "test")
     w = T.fit(train, cfg)
-    pairs = feat.field_pairs(models.N_SEARCH)
+    pairs = feat.field_pairs(n_fields)
     gates = w.where(F.col("id") >= V).select((F.col("id") - V).cast("int").alias("pair_index"),
                                              F.col("w").alias("gate"))
     n = len(pairs)

@@ -9,6 +9,7 @@ import pytest
 
 from ctrkit.functions.hashing import portable_hash_py
 from ctrkit.operators import training as T
+from ctrkit.plans.training import select_pairs
 
 
 def _examples(spark, n: int = 260, seed: int = 7):
@@ -158,6 +159,20 @@ def test_fit_fm_matches_brute_force(spark, shards):
         assert got[key] == pytest.approx(tuple(want), rel=1e-8, abs=1e-12), key
 
 
+def test_selection_finds_the_pair_that_decides_the_label(spark, scratch):
+    """The label says whether fields 0 and 2 agree; no other pair, and no field alone, tells anything."""
+    rng = random.Random(2)
+    rows = []
+    for r in range(1500):
+        values = [rng.randrange(3) for _ in range(4)]
+        rows.append((r, [3 * f + v for f, v in enumerate(values)], [1.0] * 4, int(values[0] == values[2]), r % 10 + 1))
+    ex = spark.createDataFrame(rows, "row_id long, feat_index array<bigint>, feat_value array<double>, label int, fold int")
+    cfg = T.FitConfig(epochs=6, batch_size=64, learning_rate=0.05)
+    got = select_pairs(ex, 12, 4, scratch, 1 / 6, cfg).collect()
+    assert [(r["i"], r["j"]) for r in got if r["keep"]] == [(0, 2)] and len(got) == 6
+    assert got[0]["test_auc"] > 0.95
+
+
 def test_fm_logits_match_the_factor_formula(spark):
     params = spark.createDataFrame([(T.BIAS_ID, 0, 0.5), (1, 0, 0.2), (1, 1, 0.3), (1, 2, -0.1), (2, 0, -0.4),
                                     (2, 1, 0.6), (2, 2, 0.2)], "id bigint, slot int, w double")
