@@ -35,14 +35,17 @@ def letters(text: str) -> bytes:
 def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionary text by language, from `text` and `lang` of a bounded sample of labelled rows.
 
-    The sample is the rows whose text hashes lowest, so it does not depend on partitions or order. Each row gives an equal share
-    of the dictionary at most. Rows without text or language teach nothing.
+    Each row gives the start of its text, an equal share of the dictionary at most. The sample is the starts that hash lowest, each taken
+    once however many rows have it, so it depends neither on copies nor on partitions or order. Rows without text or language
+    teach nothing.
     """
     share = max(1, dictionary_bytes // sample_docs)
-    order = Window.partitionBy("lang").orderBy("_h", "text")
     rows = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "lang", F.substring("text", 1, share).alias("text"), F.xxhash64("text").alias("_h"))
-    sample = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_docs).collect()
+        "lang", F.substring("text", 1, share).alias("text")).withColumn("_h", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("_h")
+    # At most `sample_docs` hashes for each language: small enough to be sent to every task.
+    lowest = rows.select("lang", "_h").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_docs)
+    sample = rows.join(F.broadcast(lowest), ["lang", "_h"]).groupBy("lang", "_n").agg(F.min("text").alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r["lang"], r["_n"])):
         texts.setdefault(row["lang"], []).append(row["text"])

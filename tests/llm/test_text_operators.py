@@ -164,6 +164,13 @@ def test_language_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_copies_of_a_text_do_not_fill_a_dictionary(spark):
+    made = invented(60, 4)
+    copies = [(1000 + i, *made[i % 6][1:]) for i in range(300)]
+    alone, among_copies = (language.learn(spark.createDataFrame(r, FIELDS), sample_docs=8) for r in (made, made + copies))
+    assert alone == among_copies and set(alone) == {"en", "de"}
+
+
 def test_mix_meets_its_targets(docs, rows):
     got = mixing.mixed_words(docs).collect()
     assert len(got) == len(rows)
