@@ -55,6 +55,23 @@ def auc_exact(df: DataFrame, group: Sequence[str] = ("model",), label: str = "la
     return agg.select(*group, F.col("n").cast("long"), auc.alias("auc"))
 
 
+def grouped_auc(df: DataFrame, user: str = "user", label: str = "label", score: str = "score") -> DataFrame:
+    """One row: n, users, rated_users, rated_rows, auc, gauc.
+
+    `gauc` is the mean of the users' own exact AUCs, weighted by their rows; only users with both labels are rated. Rows without a
+    user count in `n` and `auc` alone. Undefined values are null.
+    """
+    everyone = auc_exact(df.withColumn("_user", F.lit("")), ["_user"], label, score).select(F.lit(False).alias("own"), "n", "auc")
+    own = auc_exact(df.where(F.col(user).isNotNull()), [user], label, score).select(F.lit(True).alias("own"), "n", "auc")
+    rated = F.col("own") & F.col("auc").isNotNull()
+    rows = F.sum(F.when(rated, F.col("n")))
+    return everyone.unionByName(own).agg(
+        F.coalesce(F.sum(F.when(~F.col("own"), F.col("n"))), F.lit(0)).alias("n"), F.count_if("own").alias("users"),
+        F.count_if(rated).alias("rated_users"), F.coalesce(rows, F.lit(0)).alias("rated_rows"),
+        F.max(F.when(~F.col("own"), F.col("auc"))).alias("auc"),
+        (F.sum(F.when(rated, F.col("n") * F.col("auc"))) / rows).alias("gauc"))
+
+
 def threshold_bin(score: Column) -> Column:
     """Number m of thresholds i/199 (i = 1..198) strictly below the clipped score, by exact comparisons."""
     s = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))

@@ -70,17 +70,20 @@ def prepare_mobile_ad_log(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def encode_holdout(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_HOUR,
-                   out_dir: str | None = None) -> DataFrame:
-    """Encode rows with hour >= cutoff under a vocabulary frozen on the earlier rows (null hour = fit data)."""
+                   out_dir: str | None = None, keep: tuple[str, ...] = ("id", "hour")) -> DataFrame:
+    """Encode rows with hour >= cutoff under a vocabulary frozen on the earlier rows (null hour = fit data).
+
+    The columns in `keep` stay beside the encoded ones."""
     out_dir = output_dir(spark, "encode_holdout", out_dir)
     raw = read_mobile_ad_log(spark, data_dir)
     late = F.col("hour") >= F.lit(cutoff)
     policy = mobile_policy()
     vocab, layout = fit_and_store(raw.where(~F.coalesce(late, F.lit(False))), MOBILE_FIELDS, policy, out_dir)
-    return encode_frozen(raw.where(late), f"{out_dir}/vocabulary", f"{out_dir}/layout")
+    return encode_frozen(raw.where(late), f"{out_dir}/vocabulary", f"{out_dir}/layout", keep)
 
 
-def encode_frozen(rows: DataFrame, vocab_path: str | None, layout_path: str | None) -> DataFrame:
+def encode_frozen(rows: DataFrame, vocab_path: str | None, layout_path: str | None,
+                  keep: tuple[str, ...] = ("id", "hour")) -> DataFrame:
     """Encode mobile rows with a stored vocabulary; unseen or rare values get the field's rare id."""
     if not vocab_path or not layout_path:
         raise ValueError("no fitted vocabulary: fit one before encoding held-out rows")
@@ -90,7 +93,7 @@ def encode_frozen(rows: DataFrame, vocab_path: str | None, layout_path: str | No
         layout = spark.read.parquet(layout_path)
     except Exception as exc:
         raise ValueError(f"no fitted vocabulary at {vocab_path}") from exc
-    return _examples(rows, vocab, layout, mobile_policy(), keep=("id", "hour"))
+    return _examples(rows, vocab, layout, mobile_policy(), keep=keep)
 
 
 # The declared spec of the extension example: four mobile columns, presence layout, minimum count 5.

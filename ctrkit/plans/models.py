@@ -16,6 +16,7 @@ from ctrkit.functions.hashing import portable_hash
 from ctrkit.operators import features as feat
 from ctrkit.operators import metrics as m
 from ctrkit.operators import weights as W
+from ctrkit.operators.split import role_rows, split_roles
 from ctrkit.plans import mobile, search, shop
 from ctrkit.plans.common import output_dir
 from ctrkit.session import cut_lineage
@@ -35,21 +36,23 @@ def prepared_search(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[D
 
 
 def stand_in_model(spark: SparkSession, feature_space: int, path: str, dense: dict[str, tuple[int, int]],
-                   width: int = D, extra_config: dict | None = None, more_embeddings: tuple[str, ...] = ()) -> DataFrame:
+                   width: int = D, extra_config: dict | None = None, more_embeddings: tuple[str, ...] = (),
+                   fitted: dict[str, np.ndarray] | None = None) -> DataFrame:
     """Build and save a stand-in model: 'embedding' (V x width), 'linear' (V x 1) and the given dense tables.
 
-    Tables named `<layer>_norm` hold batch statistics and start neutral; `more_embeddings` are built like 'embedding'."""
+    Tables named `<layer>_norm` hold batch statistics and start neutral; `more_embeddings` are built like 'embedding'.
+    `fitted` tables are stored with their own values."""
     tables = [*(W.stand_in_table(spark, name, feature_space, width) for name in ("embedding", *more_embeddings)),
               W.stand_in_table(spark, "linear", feature_space, 1)]
     if dense:
         tables.append(W.dense_tables(spark, {
             name: W.neutral_norm(cols) if name.endswith("_norm") else W.stand_in_matrix(name, rows, cols)
-            for name, (rows, cols) in dense.items()}))
+            for name, (rows, cols) in dense.items()} | (fitted or {})))
     weights = tables[0]
     for t in tables[1:]:
         weights = weights.unionByName(t)
     config = {"embedding_width": width, "feature_space": feature_space,
-              "tables": ["embedding", *more_embeddings, "linear", *dense], **(extra_config or {})}
+              "tables": ["embedding", *more_embeddings, "linear", *dense, *(fitted or {})], **(extra_config or {})}
     W.save_model(weights, config, path)
     return W.load_model(spark, path)[0]
 
@@ -206,16 +209,26 @@ def prune_interactions(spark: SparkSession, data_dir: str, keep_ratio: float = 0
 
 
 MLP_TABLES = {"dense_0": (N_SEARCH * D, 4), "bias_0": (1, 4), "dense_1": (4, 1), "bias_1": (1, 1)}
+HIDDEN_NORM, NORM_EPS = "dense_0_norm", 1e-3
 
 
-def mlp_logit(x, weights: DataFrame):
-    P = W.dense_matrices(weights, list(MLP_TABLES))
-    w0, b0, w1, b1 = P["dense_0"], P["bias_0"][0], P["dense_1"], P["bias_1"][0]
-    hidden = [feat.relu(feat._dot(x, F.array(*[F.lit(float(v)) for v in w0[:, k]])) + float(b0[k]))
-              for k in range(w0.shape[1])]
-    out = F.lit(float(b1[0]))
+def hidden_sums(x, tables: dict[str, np.ndarray]) -> list:
+    """What reaches each hidden unit: x W0 + b0."""
+    w0, b0 = tables["dense_0"], tables["bias_0"][0]
+    return [feat._dot(x, F.array(*[F.lit(float(v)) for v in w0[:, k]])) + float(b0[k]) for k in range(w0.shape[1])]
+
+
+def mlp_logit(x, weights: DataFrame, normalised: bool = False):
+    """The network's logit. If `normalised`, the hidden sums are standardised by the model's stored statistics first."""
+    P = W.dense_matrices(weights, [*MLP_TABLES, *([HIDDEN_NORM] if normalised else [])])
+    hidden = hidden_sums(x, P)
+    if normalised:
+        mean, variance, scale, shift = P[HIDDEN_NORM]
+        hidden = [(h - float(mean[k])) / float(np.sqrt(variance[k] + NORM_EPS)) * float(scale[k]) + float(shift[k])
+                  for k, h in enumerate(hidden)]
+    out = F.lit(float(P["bias_1"][0][0]))
     for k, h in enumerate(hidden):
-        out = out + h * float(w1[k, 0])
+        out = out + feat.relu(h) * float(P["dense_1"][k, 0])
     return out
 
 
@@ -231,6 +244,42 @@ def score_mlp(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return x.select("row_id", logit.alias("logit")).select("row_id", "logit", sigmoid(F.col("logit")).alias("probability"))
 
 
+def _embedded_by_role(examples: DataFrame, embedding: DataFrame, V: int) -> DataFrame:
+    """`row_id`, `role` and the flattened embedding `x` of saved examples."""
+    rows = split_roles(examples).select(F.struct("row_id", "role").alias("_row"), "feat_index", "feat_value")
+    return feat.lookup_flat(rows, embedding, V, D, N_SEARCH, key="_row").select("_row.*", "x")
+
+
+def hidden_statistics(x: DataFrame, tables: dict[str, np.ndarray]) -> np.ndarray:
+    """Mean and population variance of each hidden sum over all rows of `x`, with scale 1 and shift 0."""
+    sums = x.select(*[h.alias(f"h{k}") for k, h in enumerate(hidden_sums(F.col("x"), tables))])
+    row = sums.agg(*[F.avg(c) for c in sums.columns], *[F.var_pop(c) for c in sums.columns]).first()
+    if row[0] is None:
+        raise ValueError("no training examples: normalisation statistics can't be fitted")
+    means, variances = np.array(row, dtype=float).reshape(2, -1)
+    return np.stack([means, variances, np.ones_like(means), np.zeros_like(means)])
+
+
+def score_saved(spark: SparkSession, examples_path: str, model_path: str) -> DataFrame:
+    """Score prepared examples with a stored network, from their folders alone: nothing is encoded or fitted again."""
+    weights, config = W.load_model(spark, model_path)
+    x = _embedded_by_role(spark.read.parquet(examples_path), _table(weights, "embedding"), config["feature_space"])
+    scored = x.select("row_id", "role", mlp_logit(F.col("x"), weights, normalised=True).alias("logit"))
+    return scored.withColumn("probability", sigmoid(F.col("logit")))
+
+
+def score_saved_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prepare the search log once, store a network with the statistics of its hidden layer over the training folds, and score the
+    saved examples of every role."""
+    out_dir = output_dir(spark, "score_saved_examples", out_dir)
+    ex, V = prepared_search(spark, data_dir, out_dir)
+    embedding = W.stand_in_table(spark, "embedding", V, D)
+    tables = {name: W.stand_in_matrix(name, *shape) for name, shape in MLP_TABLES.items()}
+    train = _embedded_by_role(role_rows(ex, "train"), embedding, V)
+    stand_in_model(spark, V, f"{out_dir}/model", MLP_TABLES, fitted={HIDDEN_NORM: hidden_statistics(train, tables)})
+    return score_saved(spark, f"{out_dir}/search/examples", f"{out_dir}/model")
+
+
 def score_deepfm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored wide + factorisation + deep model: logit = linear + fm + Dense(MLP(x)), no global bias."""
     out_dir = output_dir(spark, "score_deepfm", out_dir)
@@ -271,6 +320,21 @@ def score_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _report(scored)
 
 
+def grouped_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the stored linear model ranks the holdout impressions of each device, and all of them together."""
+    out_dir = output_dir(spark, "grouped_auc", out_dir)
+    hold = mobile.encode_holdout(spark, data_dir, out_dir=f"{out_dir}/holdout", keep=("device_id",))
+    V = _feature_space(spark, f"{out_dir}/holdout/layout")
+    stand_in_model(spark, V, f"{out_dir}/model", {})
+    weights, _ = W.load_model(spark, f"{out_dir}/model")
+    # Repeated impressions count each time, so each row gets a number of its own.
+    rows = cut_lineage(hold.select(F.struct(F.monotonically_increasing_id().alias("n"), F.col("device_id").alias("user"), "label").alias(
+        "_row"), "feat_index", "feat_value"))
+    scored = feat.linear_term(rows, _table(weights, "linear"), V, len(MOBILE_FIELDS), key="_row")
+    # Weights have four decimals: rounding makes equal sums equal whatever the order of their terms.
+    return m.grouped_auc(cut_lineage(scored.select("_row.user", "_row.label", F.round("linear", 4).alias("score"))))
+
+
 def _report(scored: DataFrame) -> DataFrame:
     """One row: n, positives, both AUCs, log loss and accuracy of one scored set (each metric is a one-row
     aggregate, read back and assembled; null when undefined)."""
