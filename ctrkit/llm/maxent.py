@@ -3,8 +3,8 @@
 The probability of a word is that of its class after the words before it, times its share of the class. Frequent words
 are classes of their own; the others are grouped by their last two bytes, which a word unseen in training has too. The
 class follows a softmax whose weights are found by hashing n-gram and skip features of the preceding words. Weights are
-learned by stochastic gradients on several shards at a time, averaged after each round. Word counts cover all training
-text and stay distributed: the most frequent words (a fixed number) are known to every task, the others are joined.
+learned by stochastic gradients over all training text, on many shards at a time, averaged after each round. Word counts
+stay distributed: the most frequent words (a fixed number) are known to every task, the others are joined.
 
 Within a class, a known word has its count less a discount, and what the discounts free goes to unseen words. Over the known words
 and one unseen word for each class, probabilities add up to 1.
@@ -33,8 +33,10 @@ FEATURE_ROWS = 4096
 FEATURES = 4
 DISCOUNT = 0.75
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
-#: Bounds and settings of the fit: documents, shards, rounds, words for each gradient step and its length.
-SAMPLE_DOCS, SHARDS, ROUNDS, STEP_WORDS, STEP = 8192, 12, 3, 4096, 0.15
+#: Settings of the fit: rounds, words for each gradient step and its length.
+ROUNDS, STEP_WORDS, STEP = 3, 4096, 0.15
+#: Partitions are joined to so many shards, or to shards of so many words if that makes more: each has weights of its own to hand on.
+SHARDS, SHARD_WORDS = 12, 16_000_000
 COUNT_WORDS = 4_000_000
 SCORE_WORDS = 16_384
 _SPACE = np.zeros(256, dtype=bool)
@@ -136,10 +138,18 @@ def gather(words: DataFrame) -> Counts:
     return Counts(tokens or 0, distinct, hashed[order], n[order], classes[order], *by_class)
 
 
-def features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
-    """Weight rows of each token: the word before it, the two classes before it, and two pairs further back."""
+def word_rows(hashed: np.ndarray) -> np.ndarray:
+    """The weight row, among those for words, of each word."""
+    return ((hashed >> np.uint64(20)) % np.uint64(FEATURE_ROWS)).astype(np.uint16)
+
+
+def features(words: np.ndarray, classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Weight rows of each token: the word before it, the two classes before it, and two pairs further back.
+
+    `words` has the tokens' `word_rows`, `ends` the places of the texts' ends.
+    """
     n = len(classes)
-    place = np.arange(n) - np.repeat(np.concatenate([[0], tokens.ends[:-1] + 1]), np.diff(tokens.ends, prepend=-1))
+    place = np.arange(n) - np.repeat(np.concatenate([[0], ends[:-1] + 1]), np.diff(ends, prepend=-1))
 
     def back(values: np.ndarray, by: int) -> np.ndarray:
         """The value so many tokens earlier in the same text; before its start, that of an end."""
@@ -148,70 +158,96 @@ def features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
         return np.where(place >= by, out, 0)
 
     one, two, three, four = (back(classes, by) for by in (1, 2, 3, 4))
-    word = (back(tokens.hashed, 1) >> np.uint64(20)).astype(np.int64) % FEATURE_ROWS
-    pairs = [word, one * CLASSES + two, two * CLASSES + three, three * CLASSES + four]
+    pairs = [back(words, 1), one * CLASSES + two, two * CLASSES + three, three * CLASSES + four]
     return np.stack([i * FEATURE_ROWS + p % FEATURE_ROWS for i, p in enumerate(pairs)])
 
 
-def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logs of all classes' probabilities for tokens with these feature rows; the last weight row is the bias."""
-    scores = weights[-1] + weights[rows[0]]
+def class_scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Scores of all classes for tokens with these feature rows, the best one 0; the last weight row is the bias."""
+    scores = weights[-1] + np.take(weights, rows[0], axis=0)
     for row in rows[1:]:
-        scores += weights[row]
+        scores += np.take(weights, row, axis=0)
     scores -= scores.max(axis=1, keepdims=True)
+    return scores
+
+
+def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Natural logs of all classes' probabilities for tokens with these feature rows."""
+    scores = class_scores(weights, rows)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
 def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step on a few tokens, scaled by each weight's gradients so far."""
-    slope = np.exp(class_logs(weights, rows))
+    slope = class_scores(weights, rows)
+    np.exp(slope, out=slope)
+    slope /= slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(classes)), classes] -= 1
+    place = np.zeros(len(weights), dtype=np.int64)
     for row in rows:
-        order = np.argsort(row, kind="stable")
-        used, first = np.unique(row[order], return_index=True)
-        total = np.add.reduceat(slope[order], first, axis=0)
-        squares[used] += total * total
-        weights[used] -= STEP * total / np.sqrt(squares[used])
+        used = np.flatnonzero(np.bincount(row))
+        place[used] = np.arange(len(used)) * CLASSES
+        total = np.zeros(len(used) * CLASSES, dtype=slope.dtype)
+        np.add.at(total, (place[row][:, None] + np.arange(CLASSES)).ravel(), slope.ravel())
+        total = total.reshape(-1, CLASSES)
+        sums = squares[used] + total * total
+        squares[used] = sums
+        weights[used] -= STEP * total / np.sqrt(sums)
     total = slope.sum(axis=0)
     squares[-1] += total * total
     weights[-1] -= STEP * total / np.sqrt(squares[-1])
 
 
-def fit(docs: DataFrame, counts: Counts, sample_docs: int = SAMPLE_DOCS, rounds: int = ROUNDS) -> np.ndarray:
-    """The class weights, learned on at most about `sample_docs` documents.
+def classified(docs: DataFrame, counts: Counts) -> DataFrame:
+    """What the fit needs of all texts, a slice of them in each row: `classes` and `words` (see `word_rows`) of the tokens, and `ends`."""
 
-    In each round every shard goes on from the common weights over its own documents, and the results are averaged. Only weights
-    reach the driver: `SHARDS` arrays of fixed size.
+    def start():
+        def classify(texts):
+            tokens = tokens_of(texts)
+            classes, _ = counts.classes(tokens)
+            parts = classes.astype(np.uint8), word_rows(tokens.hashed), tokens.ends.astype(np.int64)
+            return [[part.tobytes()] for part in parts]
+
+        return classify
+
+    return map_slices(docs.select("text"), start, "classes binary, words binary, ends binary")
+
+
+def fit(docs: DataFrame, counts: Counts, rounds: int = ROUNDS) -> np.ndarray:
+    """The class weights, learned on all documents.
+
+    In each round every shard goes on from the common weights over its own documents, and the results are averaged, each by its
+    number of words. Spark adds up the changes row by row, so the driver gets one array, however many shards there are.
     """
-    share = min(1.0, sample_docs / max(1, int(counts.class_tokens[0])))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < F.lit(math.ceil(1_000_000 * share))
-    sample = saved(docs.where(chosen).select("text"), "fit-sample").repartition(SHARDS)
+    texts = saved(classified(docs, counts), "fit-classes").coalesce(max(SHARDS, counts.tokens // SHARD_WORDS))
     weights = np.zeros((FEATURES * FEATURE_ROWS + 1, CLASSES), dtype=np.float32)
     weights[-1] = np.log((counts.class_tokens + 1) / (counts.class_tokens.sum() + CLASSES))
     context = docs.sparkSession.sparkContext
+    columns = [f"c{i}" for i in range(CLASSES)]
     for _ in range(rounds):
         common = context.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, squares, n = common.value.copy(), np.full_like(common.value, 1.0), 0
             for batch in batches:
-                for first in range(0, batch.num_rows, SLICE_ROWS):
-                    tokens = tokens_of(batch.slice(first, SLICE_ROWS).column(0).to_pylist())
-                    classes, _ = counts.classes(tokens)
-                    rows = features(tokens, classes)
+                for part in zip(*batch.columns):
+                    classes, words, ends = (np.frombuffer(p.as_buffer(), dtype=t) for p, t in zip(part, (np.uint8, np.uint16, np.int64)))
+                    classes = classes.astype(np.int64)
+                    rows = features(words, classes, ends)
                     for low in range(0, len(classes), STEP_WORDS):
                         descend(own, squares, rows[:, low:low + STEP_WORDS], classes[low:low + STEP_WORDS])
                     n += len(classes)
-            if n:
-                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([own.tobytes()])], names=["n", "weights"])
-
-        # One shard's weights after the other are added up, so the driver holds two arrays at most.
-        total, tokens = np.zeros_like(weights), 0
-        for row in saved(sample.mapInArrow(run, "n long, weights binary"), "shard-weights").toLocalIterator():
-            total += np.frombuffer(row["weights"], dtype=np.float32).reshape(weights.shape) * np.float32(row["n"])
-            tokens += row["n"]
+            own -= common.value
+            moved = np.flatnonzero(own.any(axis=1))
+            change = own[moved] * np.float32(n)
+            yield pa.RecordBatch.from_arrays([pa.array(moved.astype(np.int32)), *map(pa.array, change.T.copy())], names=["row", *columns])
+
+        changes = texts.mapInArrow(run, ", ".join(["row int", *(f"{c} float" for c in columns)]))
+        total = changes.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
         common.destroy()
-        weights = total / np.float32(tokens) if tokens else weights
+        if total.num_rows:
+            weights = weights.copy()
+            weights[total["row"].to_numpy()] += np.stack([total[c].to_numpy() for c in columns], axis=1) / counts.tokens
     return weights
 
 
@@ -242,7 +278,7 @@ def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             *columns, texts = columns
             tokens = tokens_of(texts)
             classes, at = counts.classes(tokens)
-            rows = features(tokens, classes)
+            rows = features(word_rows(tokens.hashed), classes, tokens.ends)
             log = np.empty(len(classes))
             for low in range(0, len(classes), SCORE_WORDS):
                 part = slice(low, low + SCORE_WORDS)

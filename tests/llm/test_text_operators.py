@@ -256,6 +256,14 @@ def test_language_model_learns_the_order_of_words(spark):
     assert sum(r["score"] for r in got) > 0.5 * sum(r["base_score"] for r in got)
 
 
+def test_language_model_learns_from_every_document(spark):
+    """Each of four texts has words in an order of its own, which no other of the many documents teaches."""
+    texts = [" ".join(f"{start}{k % 5}" for k in range(400)) for start in "abcd"]
+    docs = spark.createDataFrame([(t,) for t in texts * 40 + ["other"] * 50_000], "text string")
+    got = maxent.scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), docs.repartition(4)).collect()
+    assert len(got) == 4 and all(r["score"] > 0.3 * r["base_score"] for r in got)
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(3).integers(-2 ** 62, 2 ** 62, 5000))
     assert sorted(id_store.PerfectHash.of(keys).slots(keys)) == list(range(len(keys)))
