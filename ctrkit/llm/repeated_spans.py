@@ -2,13 +2,15 @@
 
 Every run of several consecutive sentences with enough words is hashed, and the hashes are compared over all documents. A
 repeated run stays where it comes first, by document and position; elsewhere its sentences are removed. Sentences are cut at
-clause marks too, so that a passage pasted into the middle of a sentence lines up with its other copies after a few
-words.
+clause marks too, and long clauses before words whose hash is the smallest around, so that a passage pasted into the middle of
+a sentence lines up with its other copies after a few words. Any passage of over 50 words holds a whole run, however it is
+punctuated.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -20,14 +22,57 @@ from ctrkit.llm.batches import map_slices, saved
 #: A run has at least so many sentences, and at least so many words.
 SENTENCES = 3
 WORDS = 20
-_SENTENCE = re.compile(r"[^.!?;:,|\n]*(?:[.!?;:,|\n]+\s*|\Z)")
+#: Among so many word boundaries in a row, there is a cut. A cut depends on as many words around it, less one, on either side; then
+#: at most 15 words pass before a run starts, 27 within it and 8 after it.
+WINDOW = 8
+_MARKS = r".!?;:,|\n。｡．！？；：，、؟؛،۔।॥።։"
+_SENTENCE = re.compile(rf"[^{_MARKS}]*(?:[{_MARKS}]+\s*|\Z)")
+#: Chinese and Japanese characters, which have no blanks between words: a cut may be before each, and two count as a word.
+_WIDE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"\s*(?:[{_WIDE}]|[^\s{_WIDE}]+)\s*")
+_ASCII_WORD = re.compile(r"\s*\S+\s*")
+_WIDE_PAIR = re.compile(rf"[{_WIDE}]{{2}}")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
 
 
+def over_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The smallest or largest value of every `WINDOW` (a power of two) values in a row."""
+    by = 1
+    while by < WINDOW:
+        values = choose(values[:-by], values[by:])
+        by *= 2
+    return values
+
+
 def sentences(text: str) -> list[str]:
-    """The sentences and clauses of a text; joined, they are the text."""
-    return [s for s in _SENTENCE.findall(text) if s]
+    """The sentences and clauses of a text, long ones in pieces; joined, they are the text."""
+    clauses = [s for s in _SENTENCE.findall(text) if s]
+    words = list(map((_ASCII_WORD if text.isascii() else _WORD).findall, clauses))
+    flat = list(chain.from_iterable(w for w in words if len(w) > WINDOW))
+    if not flat:
+        return clauses
+    hashed = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in " ".join(flat).lower().split()),
+                         dtype=np.uint64, count=len(flat))
+    # The start of a clause is a cut already: with the smallest value, it spares the words around it.
+    hashed[np.cumsum([0, *(len(w) for w in words if len(w) > WINDOW)])[:-1]] = 0
+    highest = over_windows(np.maximum, np.pad(over_windows(np.minimum, hashed), WINDOW - 1))
+    cuts = [*np.flatnonzero(hashed <= highest).tolist(), len(flat)]
+    pieces, k, end = [], 0, 0
+    for clause, own in zip(clauses, words):
+        if len(own) <= WINDOW:
+            pieces.append(clause)
+            continue
+        end += len(own)
+        while cuts[k] < end:
+            pieces.append("".join(flat[cuts[k]:cuts[k + 1]]))
+            k += 1
+    return pieces
+
+
+def n_words(words: list[str]) -> int:
+    """The number of words, where two characters of a script without blanks count as one."""
+    return sum(1 if w.isascii() else max(1, len(_WIDE_PAIR.findall(w))) for w in words)
 
 
 def runs(text: str, least: int = SENTENCES, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,13 +82,14 @@ def runs(text: str, least: int = SENTENCES, words: int = WORDS) -> tuple[np.ndar
     words belong to no run.
     """
     split = [s.lower().split() for s in sentences(text)]
+    ascii_only = text.isascii()
     place = np.array([i for i, s in enumerate(split) if s], dtype=np.int64)
     n = len(place)
     if n < least:
         return np.zeros(0, dtype=np.int64), place[:0], place[:0]
     hashed = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(s).encode("utf-8", "surrogatepass")) for s in split if s),
                          dtype=np.uint64, count=n)
-    counted = np.concatenate([[0], np.cumsum([len(s) for s in split if s])])
+    counted = np.concatenate([[0], np.cumsum([len(s) if ascii_only else n_words(s) for s in split if s])])
     end = np.maximum(np.searchsorted(counted, counted[:-1] + words), np.arange(n) + least)
     start = np.flatnonzero(end <= n)
     end = end[start]

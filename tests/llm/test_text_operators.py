@@ -298,3 +298,17 @@ def test_repeated_passages_stay_where_they_come_first(spark):
     assert [found[i] for i in (0, 1, 3, 4, 5, 6)] == [texts[i] for i in (0, 1, 3, 4, 5, 6)]
     assert own[2] in found[2]
     assert len(found[2].split()) <= len(own[2].split()) + 10
+
+
+def test_every_shared_passage_of_over_fifty_words_holds_a_run():
+    """Made-up passages without marks, cut anywhere, between words of their own on both sides; also of Chinese characters."""
+    draw = random.Random(8)
+    for k in range(300):
+        made = [f"w{draw.randrange(10 ** (1 + k % 4))}" + draw.choice(["", "", "", "." if k % 3 == 0 else ""]) for _ in range(51)]
+        wide = "".join(chr(draw.randrange(0x4E00, 0x9000)) + ("。" if k % 2 and i % 30 == 29 else "") for i in range(104))
+        for passage, blank in ((" ".join(made), " "), (wide, "")):
+            around = [[blank.join(draw.choice("abcdefg一二三四五六") + str(side) for _ in range(30)) for side in (i, i + 1)] for i in (0, 2)]
+            texts = [f"{a}{blank}{passage}{blank}{b}" for a, b in around]
+            assert all("".join(repeated_spans.sentences(t)) == t for t in texts)
+            one, other = (set(repeated_spans.runs(t)[0].tolist()) for t in texts)
+            assert one & other
