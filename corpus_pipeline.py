@@ -21,9 +21,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates: five-word shingles, four fifths of them shared."""
-    kept = near_duplicates.components(docs, words=5).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id: five-word shingles, four fifths of them shared.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates.components(rows.select(F.col("_row").alias("doc_id"), "text"), words=5)
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("place"))
+    kept = found.join(ids, F.col("_row") == found["doc_id"]).groupBy("component_id").agg(F.min("place").alias("first")).select(
+        F.col("first._row").alias("_kept"))
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*docs.columns)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,3 +18,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sf0001):
     known = byte_bpe.vocabulary(byte_bpe.rank_file())
     texts = {(r["doc_id"], r["text"]) for r in docs.collect()}
     assert {(r["doc_id"], b"".join(known.tokens[i] for i in r["ids"]).decode()) for r in tokens.collect()} == texts
+
+
+def test_near_duplicates_need_no_ids(spark, sf0001):
+    """Made-up texts: clean ones without an id stay, and of copies one row stays, also if they share an id."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[2]), (1, texts[3]), (2, texts[3] + " more"), (None, texts[3])]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), sf0001)
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3])]
