@@ -23,7 +23,9 @@ DICTIONARY_BYTES = 60_000
 LEVEL = 6
 #: Saved bytes against the runner-up that make the answer three times as likely.
 BYTES_PER_STEP = 4.0
-LEAST_SCORE = 0.3
+#: Bytes by which the runner-up must be larger. Of 4,000 labelled texts that taught nothing, this rejects 25 of 31 wrong answers and 7 of
+#: 3,969 right ones.
+LEAST_MARGIN = 3
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -64,22 +66,23 @@ class Compressors:
             self.by_language.append(zstandard.ZstdCompressor(level=level, dict_data=raw, write_content_size=False,
                                                              write_dict_id=False))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and a score from 0 to 1: the share of belief in it if saved bytes are evidence."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The language, a score from 0 to 1 (the share of belief in it if saved bytes are evidence) and the bytes saved against the
+        runner-up, which are without bound if no other language is known."""
         if not self.languages or not any(map(str.isalpha, text or "")):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         data = letters(text)
         sizes = [len(c.compress(data)) for c in self.by_language]
         least = min(sizes)
         belief = 1 / sum(math.exp(max(-700.0, (least - s) / BYTES_PER_STEP)) for s in sizes)
-        return self.languages[sizes.index(least)], belief
+        return self.languages[sizes.index(least)], belief, sorted([*sizes, math.inf])[1] - least
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_score: float = LEAST_SCORE) -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
     """`docs` with `lang_pred`, `score` and `accepted`; only the text is looked at.
 
     `lang_pred` is `und` with score 0 if a text is null or has no letter. Of languages that compress equally well, the
-    first by name is named. `accepted` is false for `und` and for scores under `least_score`.
+    first by name is named. `accepted` is false for `und` and if the runner-up takes less than `least_margin` bytes more.
     """
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     at = docs.columns.index("text")
@@ -90,7 +93,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_score: float
         def predict(*columns):
             found = [compressors.predict(t) for t in columns[at]]
             return [*columns, [f[0] for f in found], [f[1] for f in found],
-                    [f[0] != UNKNOWN and f[1] >= least_score for f in found]]
+                    [f[0] != UNKNOWN and f[2] >= least_margin for f in found]]
 
         return predict
 

@@ -164,6 +164,15 @@ def test_language_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_texts_that_two_languages_fit_equally_well_are_rejected(spark):
+    known = {lang: " ".join(w * 3).encode() for lang, w in WORDS.items()}
+    known["same"] = known["en"]
+    docs = spark.createDataFrame([(" ".join(WORDS["en"]),), (" ".join(WORDS["de"]),)], "text string")
+    assert [r["accepted"] for r in language.identify(docs.coalesce(1), known).collect()] == [False, True]
+    del known["same"]
+    assert all(r["accepted"] for r in language.identify(docs, known).collect())
+
+
 def test_copies_of_a_text_do_not_fill_a_dictionary(spark):
     made = invented(60, 4)
     copies = [(1000 + i, *made[i % 6][1:]) for i in range(300)]
