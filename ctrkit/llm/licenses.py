@@ -1,6 +1,7 @@
 """Licence scan: find passages that state a licence, by word-bigram Dice against known notices.
 
-Every line, every paragraph and the whole text is a passage. A passage and a notice are normalised (lower case,
+Every line, every paragraph and the whole text is a passage, and so is every stretch of a notice's size near a rare word pair
+of that notice, wherever it stands: in a longer line or in a source file's comment. A passage and a notice are normalised (lower case,
 words of letters and digits, version numbers apart) and compared by twice the shared word pairs over the sum of both
 counts. That value can only reach the threshold if the counts are close, so a passage is compared with the notices of
 matching size alone, and most passages with none.
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +97,15 @@ class Notices:
         self.bounds = list(zip(self.all, sizes))
         self.least, self.most = min(s[0] for s in sizes), max(s[1] for s in sizes)
         self.pairs = {pair for _, b in self.all for pair in b}
+        #: By word pair, the notices that it may give away. A stretch that reaches the threshold has one of these pairs at least.
+        self.rare: dict[tuple[str, str], list[int]] = {}
+        for i, (_, b) in enumerate(self.all):
+            missing = 0
+            for pair in sorted(b, key=lambda p: (-len(p[0]) - len(p[1]), p)):
+                self.rare.setdefault(pair, []).append(i)
+                missing += b[pair]
+                if missing > (1 - threshold) * b.total() + 1e-9:
+                    break
 
     def best(self, passage: str) -> tuple[float, str]:
         """The highest likeness to a notice and its licence; (0.0, '') below the threshold. Of equal ones, the first name."""
@@ -110,6 +121,51 @@ class Notices:
         return (score, name) if score >= self.threshold else (0.0, "")
 
 
+    def within(self, text: str) -> list[tuple[float, str]]:
+        """The stretches of a text that state a licence, with their likeness: of overlapping ones, the most alike."""
+        words = normal_words(text)
+        pairs = list(zip(words, words[1:]))
+        near: dict[int, list[int]] = {}
+        if not self.rare.keys().isdisjoint(pairs):
+            for at, pair in enumerate(pairs):
+                for i in self.rare.get(pair, ()):
+                    near.setdefault(i, []).append(at)
+        found = []
+        for i, places in near.items():
+            name, notice = self.all[i]
+            found += [(score, size, name, first) for score, size, first in stretches(pairs, notice, places) if score >= self.threshold]
+        hits: list[tuple[float, str]] = []
+        taken: set[int] = set()
+        for score, size, name, first in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+            if taken.isdisjoint(range(first, first + size)):
+                taken.update(range(first, first + size))
+                hits.append((score, name))
+        return hits
+
+
+def stretches(pairs: list[tuple[str, str]], notice: Counter, places: list[int]) -> Iterator[tuple[float, int, int]]:
+    """Likeness, size and first pair of each stretch of the notice's size around the places (ascending); each is compared once."""
+    size = notice.total()
+    while places:
+        # Places whose stretches overlap are gone through together.
+        last = next((k for k in range(1, len(places)) if places[k] - places[k - 1] >= size), len(places))
+        low, end = max(0, places[0] - size + 1), min(len(pairs), places[last - 1] + size)
+        places = places[last:]
+        have: Counter = Counter()
+        shared = 0
+        for at in range(low, end):
+            pair = pairs[at]
+            if pair in notice:
+                shared += have[pair] < notice[pair]
+                have[pair] += 1
+            if at - size >= low and pairs[at - size] in notice:
+                gone = pairs[at - size]
+                have[gone] -= 1
+                shared -= have[gone] < notice[gone]
+            if at - size + 1 >= low:
+                yield shared / size, size, at - size + 1
+
+
 def passages(text: str) -> set[str]:
     """The distinct lines and paragraphs of a text, and the whole text."""
     return {*text.split("\n"), *_PARAGRAPH.split(text), text}
@@ -119,7 +175,7 @@ def license_scan(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = N
                  threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: `doc_id`, `licenses` (sorted names), `best_license`, `best_score`, `n_passages` that match.
 
-    Without a match (or text) the list is empty, the best licence null, the score and count 0. Rows are handled one by
+    A licence that is only stated within larger passages counts once for each stretch that states it. Without a match (or text) the list is empty, the best licence null, the score and count 0. Rows are handled one by
     one, so repeated rows give repeated results; other columns of `docs` are ignored.
     """
     chosen = notices or NOTICES
@@ -131,6 +187,8 @@ def license_scan(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = N
             rows = []
             for text in texts:
                 hits = [h for h in map(known.best, passages(text or "")) if h[0]]
+                alone = {name for _, name in hits}
+                hits += [h for h in known.within(text or "") if h[1] not in alone]
                 top = max(hits, key=lambda h: (h[0], [-ord(c) for c in h[1]]), default=(0.0, None))
                 rows.append((sorted({name for _, name in hits}), top[1], top[0], len(hits)))
             return [ids, *zip(*rows)]

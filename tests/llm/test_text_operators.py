@@ -104,6 +104,17 @@ def test_license_scan(spark):
     assert [r["best_license"] for r in got.collect()] == ["MIT", None, "GPL", None, None]
 
 
+def test_license_scan_finds_notices_within_larger_passages(spark):
+    mit = licenses.NOTICES["MIT"][2].split()
+    comment = "\n".join(f" * {' '.join(mit[i:i + 9])}" for i in range(0, len(mit), 9))
+    filler = " ".join(f"word{i}" for i in range(300))
+    texts = ["Copyright 2020 Acme. Licensed under the MIT License. All rights reserved.", f"/*\n * {filler}\n{comment}\n * {filler}\n */",
+             f"{filler} This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License. {filler}",
+             f"{filler} licensed under the terms of the city {filler}"]
+    got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r["licenses"] for r in got.collect()] == [["MIT"], ["MIT"], ["CC-BY-SA"], []]
+
+
 def repeated_words(found):
     windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
     uses = Counter(windows)
