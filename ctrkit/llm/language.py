@@ -37,13 +37,14 @@ def letters(text: str) -> bytes:
 def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionary text by language, from `text` and `lang` of a bounded sample of labelled rows.
 
-    Each row gives the start of its text, an equal share of the dictionary at most. The sample is the starts that hash lowest, each taken
-    once however many rows have it, so it depends neither on copies nor on partitions or order. Rows without text or language
-    teach nothing.
+    Each row gives a part of its text, an equal share of the dictionary at most, from a place chosen by hash: many texts open with menus or
+    notices in another language. The sample is the parts that hash lowest, each taken once however many rows have it, so it depends
+    neither on copies nor on partitions or order. Rows without text or language teach nothing.
     """
     share = max(1, dictionary_bytes // sample_docs)
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - share + 1, F.lit(1))).cast("int") + 1
     rows = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "lang", F.substring("text", 1, share).alias("text")).withColumn("_h", F.xxhash64("text"))
+        "lang", F.col("text").substr(start, F.lit(share)).alias("text")).withColumn("_h", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("_h")
     # At most `sample_docs` hashes for each language: small enough to be sent to every task.
     lowest = rows.select("lang", "_h").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_docs)

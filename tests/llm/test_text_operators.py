@@ -184,6 +184,13 @@ def test_texts_that_two_languages_fit_equally_well_are_rejected(spark):
     assert all(r["accepted"] for r in language.identify(docs, known).collect())
 
 
+def test_a_dictionary_learns_more_than_how_texts_open(spark):
+    """Made-up German texts that all open with an English menu."""
+    rows = [(i, "menu " * 400 + " ".join(f"{w}{'abcdefghij'[i % 10]}" for w in WORDS["de"] * 40), "de", None, 0) for i in range(40)]
+    learned = language.learn(spark.createDataFrame(rows, FIELDS))["de"]
+    assert learned.count(b"menu") < 0.8 * len(learned.split())
+
+
 def test_copies_of_a_text_do_not_fill_a_dictionary(spark):
     made = invented(60, 4)
     copies = [(1000 + i, *made[i % 6][1:]) for i in range(300)]
