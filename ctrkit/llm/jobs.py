@@ -1,6 +1,6 @@
-"""The text operators over the `documents` table of a data folder: functions of (spark, data_dir).
+"""The text operators over the `documents` and `pages` tables of a data folder: functions of (spark, data_dir).
 
-`documents` has `doc_id`, `text`, `lang`, `source` and `n_chars`. Every job reads the whole table and whole texts.
+`documents` has `doc_id`, `text`, `lang`, `source` and `n_chars`, `pages` has `page_id`, `url` and `html`. Every job reads the whole table and whole texts.
 Rows kept out of training are told by a checksum of their id, so they are the same in every run.
 """
 
@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrkit.llm import (byte_bpe, fingerprints, host_rules, id_store, language, licenses, maxent, mixing, near_duplicates,
-                        repeated_spans)
+from ctrkit.llm import (byte_bpe, divergence, fingerprints, host_rules, id_store, language, licenses, maxent, mixing, near_duplicates,
+                        repeated_spans, url_filter)
 from ctrkit.session import load_table, run_dir
 
+#: Addresses whose verdict is known: host and start of the path.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
 
 def in_part(of: int, key: str = "doc_id") -> Column:
     """Whether a row belongs to the part that is kept out of training."""
@@ -75,3 +78,14 @@ def store_token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier document or line has."""
     return repeated_spans.without_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules or by its words; the pages' own text tells which words there are."""
+    pages = load_table(spark, data_dir, "pages")
+    return url_filter.judge(pages, pages.select(url_filter.visible_text("html").alias("text")), URL_RULES)
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each apart."""
+    return divergence.audit(load_table(spark, data_dir, "documents"))
