@@ -108,6 +108,19 @@ def _auc_from_bins(binned: DataFrame, group: list[str]) -> DataFrame:
                       F.when((F.col("_ptot") > 0) & (F.col("_qtot") > 0), F.col("_auc")).alias("auc"))
 
 
+def binned_report(df: DataFrame, label: str = "label", score: str = "score") -> dict:
+    """`n`, `auc` (binned) and `loss` (log loss) of one table of predictions, in one pass; what leaves Spark are the counts of 199 bins."""
+    bins = df.where(F.col(score).isNotNull()).groupBy(threshold_bin(F.col(score)).alias("i")).agg(
+        *_score_counts(label, score), F.sum(log_loss_terms(label, score)).alias("_loss")).collect()
+    n, positives, negatives = (sum(b[c] for b in bins) for c in ("_n", "_p", "_q"))
+    area, above = 0.0, 0
+    for b in sorted(bins, key=lambda b: -b["i"]):
+        area += b["_q"] * (above + b["_p"] / 2)
+        above += b["_p"]
+    return {"n": n, "auc": area / positives / negatives if positives and negatives else None,
+            "loss": sum(b["_loss"] for b in bins) / n if n else None}
+
+
 def log_loss_terms(label: str, score: str) -> Column:
     p = F.least(F.greatest(F.col(score), F.lit(EPS)), F.lit(1 - EPS))
     y = F.col(label).cast("double")

@@ -1,341 +1,257 @@
-"""Distributed mini-batch training of the wide (logistic) click model, with Adam and optional L2.
-
-Each epoch is one Spark job, however many batches it holds. Examples are dealt to shards by a seeded hash of
-their key (`shard_rows` examples per shard on average, so a shard's work is bounded whatever the table size);
-every shard runs sequential mini-batch Adam over its own examples in seeded order, starting from the current
-weights of the features it touches, and the epoch ends with per-feature averaging of the shard models
-(iterative parameter mixing). With one shard this is plain sequential mini-batch Adam.
-
-Weights live in a table (id, w, m, v) keyed by feature id, so the model can be as large as the feature space:
-a shard receives only the rows of the features its examples use (a join on (shard, id)), and the mixing is a
-pre-aggregated group-by on id. Each epoch's weights are checkpointed to the shared folder, so a lost executor
-costs at most one epoch and the plan never grows.
+"""Training of click models on any number of examples.
+
+A step goes over one fold. Every task works out the gradients of its examples and sums them by weight row; Spark adds the
+sums up, joins them to the table of weights and writes the next one. So a step is the same whatever the number of tasks (up to the
+rounding of sums), no task or driver holds more than a batch of examples, and a lost executor costs its own tasks.
+
+Weights are a table (`name`, `row`, `vec`, with the optimiser's `m` and `v`). `features` has a row for each feature id. While that
+table is small enough it is sent to every task; beyond `FitConfig.broadcast_bytes` the weights come to the examples in a join. The
+dense tables are as small as the network's layers and are always sent.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrkit.functions.hashing import portable_hash
-from ctrkit.operators import metrics as m
-from ctrkit.session import cut_lineage
+from ctrkit.functions.hashing import stand_in_weight
+from ctrkit.operators import metrics
+from ctrkit.operators.networks import Batch, Network, errors
 
-BIAS_ID = -1
-WEIGHTS_SCHEMA = "id bigint, w double, m double, v double"
-SHARD_SCHEMA = "shard int, id bigint, w double, m double, v double, steps int"
-# Weight tables up to this many rows are broadcast when scoring; larger ones are joined by a shuffle.
-BROADCAST_WEIGHT_ROWS = 2_000_000
+FEATURES, LOSS = "features", "loss"
+STATE_SCHEMA = "name string, row bigint, vec array<double>, m array<double>, v array<double>"
+TRAIN_FOLDS = range(3, 11)
+#: Starting weights of features lie between plus and minus a hundredth.
+START_SHARE = 1 / 20
 
 
 @dataclass(frozen=True)
 class FitConfig:
-    epochs: int = 3
-    batch_size: int = 1024
+    passes: int = 3
+    optimizer: str = "adam"
     learning_rate: float = 0.01
-    l2: float = 0.0
-    beta1: float = 0.9
-    beta2: float = 0.999
-    eps: float = 1e-7
+    l2: float = 0.0  # times each weight, added to its gradient
     seed: int = 0
-    shards: int = 1
-    shard_rows: int = 200_000  # most examples that a shard may hold
-
-    def shards_for(self, n: int) -> int:
-        """The number of shards, which is part of the model: it never follows from the size of the table."""
-        if n > self.shards * self.shard_rows:
-            raise ValueError(f"{n} examples are too many for {self.shards} shards of {self.shard_rows}: raise FitConfig.shards")
-        return self.shards
-
-
-def explode_examples(examples: DataFrame, value: str = "feat_value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """(row_id, label, *keep, id, val) with one extra bias row per example."""
-    kept = ["row_id", "label", *keep]
-    z = examples.select(*kept, F.posexplode(F.arrays_zip("feat_index", value)).alias("_p", "_z"))
-    feats = z.select(*kept, F.col("_z.feat_index").alias("id"), F.col(f"_z.{value}").alias("val"))
-    bias = examples.select(*kept, F.lit(BIAS_ID).cast("long").alias("id"), F.lit(1.0).alias("val"))
-    return feats.unionByName(bias)
-
-
-def empty_weights(spark) -> DataFrame:
-    return spark.createDataFrame([(BIAS_ID, 0.0, 0.0, 0.0)], WEIGHTS_SCHEMA)
-
-
-def shard_order(examples: DataFrame, shards: int, seed: int, epoch: int, key: str = "row_id") -> DataFrame:
-    """(key, shard, order): the seeded shard of each example and its position key within the shard."""
-    h = portable_hash(f"{seed}/{epoch}", F.col(key))
-    return examples.select(key, F.pmod(h, F.lit(shards)).cast("int").alias("shard"), h.alias("order"))
-
-
-def dealt(examples: DataFrame, shards: int, seed: int, epoch: int, value: str) -> DataFrame:
-    """The exploded rows of all examples, each with its example's shard and place, which are worked out in the row."""
-    h = portable_hash(f"{seed}/{epoch}", F.col("row_id"))
-    placed = examples.withColumns({"shard": F.pmod(h, F.lit(shards)).cast("int"), "order": h})
-    return explode_examples(placed, value, ("shard", "order"))
-
-
-def adam_shard(rows: pd.DataFrame, start: pd.DataFrame, cfg: FitConfig, t0: int) -> pd.DataFrame:
-    """Sequential mini-batch Adam over one shard's rows (row_id, label, id, val, order), starting from the
-    shard's weight slice (id, w, m, v). Batches are `batch_size` consecutive examples in (order, row_id)
-    order; the gradient is the batch mean of (p - y) * val plus l2 * w on every touched non-bias id."""
-    shard = int(start["shard"].iloc[0]) if len(start) else int(rows["shard"].iloc[0])
-    ids = start["id"].to_numpy(np.int64)
-    ix = np.argsort(ids, kind="stable")
-    ids = ids[ix]
-    w = start["w"].to_numpy(np.float64)[ix].copy()
-    mo = start["m"].to_numpy(np.float64)[ix].copy()
-    vo = start["v"].to_numpy(np.float64)[ix].copy()
-    if len(rows) == 0:
-        return pd.DataFrame({"shard": [], "id": [], "w": [], "m": [], "v": [], "steps": []})
-    srt = np.lexsort((rows["row_id"].to_numpy(), rows["order"].to_numpy()))
-    row_id = rows["row_id"].to_numpy()[srt]
-    loc = np.searchsorted(ids, rows["id"].to_numpy(np.int64)[srt])
-    val = rows["val"].to_numpy(np.float64)[srt]
-    label = rows["label"].to_numpy(np.float64)[srt]
-    new_ex = np.empty(len(row_id), dtype=bool)
-    new_ex[0] = True
-    new_ex[1:] = row_id[1:] != row_id[:-1]
-    ex = np.cumsum(new_ex) - 1
-    first = np.flatnonzero(new_ex)
-    y = label[first]
-    n_ex = len(first)
-    not_bias = ids != BIAS_ID
-    b = cfg.batch_size
-    t = t0
-    for s in range(0, n_ex, b):
-        e = min(s + b, n_ex)
-        lo = first[s]
-        hi = first[e] if e < n_ex else len(row_id)
-        r_ex = ex[lo:hi] - s
-        r_loc = loc[lo:hi]
-        r_val = val[lo:hi]
-        nb = e - s
-        z = np.bincount(r_ex, weights=w[r_loc] * r_val, minlength=nb)
-        err = 1.0 / (1.0 + np.exp(-z)) - y[s:e]
-        touched, inv = np.unique(r_loc, return_inverse=True)
-        g = np.bincount(inv, weights=err[r_ex] * r_val, minlength=len(touched)) / nb
-        g = g + cfg.l2 * w[touched] * not_bias[touched]
-        t += 1
-        mo[touched] = cfg.beta1 * mo[touched] + (1 - cfg.beta1) * g
-        vo[touched] = cfg.beta2 * vo[touched] + (1 - cfg.beta2) * g * g
-        c1 = 1 - cfg.beta1 ** t
-        c2 = 1 - cfg.beta2 ** t
-        w[touched] = w[touched] - cfg.learning_rate * (mo[touched] / c1) / (np.sqrt(vo[touched] / c2) + cfg.eps)
-    return pd.DataFrame({"shard": np.full(len(ids), shard, dtype=np.int32), "id": ids, "w": w, "m": mo, "v": vo,
-                         "steps": np.full(len(ids), t - t0, dtype=np.int32)})
-
-
-def epoch_step(rows: DataFrame, weights: DataFrame, cfg: FitConfig, t0: int) -> DataFrame:
-    """One epoch over `dealt` rows: shard-local Adam from the current weights; returns the shard models (SHARD_SCHEMA)."""
-    # The distinct (shard, id) pairs carry each shard's slice of the weights; a hot id costs one row per shard.
-    used = rows.select(F.col("shard").alias("shard"), F.col("id").alias("id")).distinct()
-    start = used.join(weights, "id", "left").select(
-        "shard", "id", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("w", "m", "v")])
-
-    def run(r: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-        return adam_shard(r, s, cfg, t0)
-
-    return rows.groupBy("shard").cogroup(start.groupBy("shard")).applyInPandas(run, SHARD_SCHEMA)
-
-
-def mix(shard_models: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per-feature mean of the shard models that touched the feature; untouched features keep their weights."""
-    mixed = shard_models.groupBy("id").agg(*[F.avg(c).alias(c) for c in ("w", "m", "v")])
-    kept = weights.join(mixed.select("id"), "id", "left_anti")
-    return kept.unionByName(mixed)
-
-
-def fit(examples: DataFrame, cfg: FitConfig = FitConfig(), weights: DataFrame | None = None,
-        value: str = "feat_value", on_epoch=None) -> DataFrame:
-    """Train on `examples` (row_id, feat_index, value, label) for cfg.epochs; returns the weights table."""
-    return fit_on(examples, cfg, weights, 0, value, on_epoch)[0]
-
-
-def fit_on(examples: DataFrame, cfg: FitConfig, weights: DataFrame | None, steps: int, value: str = "feat_value",
-           on_epoch=None) -> tuple[DataFrame, int]:
-    """Train on from `weights` after `steps` optimiser steps; returns the new weights and the steps so far.
-
-    Adam corrects its moments by the number of steps, so a later call has to go on counting.
-    `on_epoch(epoch, weights)` runs after each epoch and may return False to stop early.
+    broadcast_bytes: int = 64 << 20
+
+
+def _adam(g: Column, m: Column, v: Column, step: int) -> tuple[Column, Column, Column]:
+    m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+    return m / (1 - 0.9 ** step) / (F.sqrt(v / (1 - 0.999 ** step)) + 1e-7), m, v
+
+
+def _rmsprop(g: Column, m: Column, v: Column, step: int) -> tuple[Column, Column, Column]:
+    v = 0.9 * v + 0.1 * g * g
+    return g / (F.sqrt(v) + 1e-7), m, v
+
+
+def _adagrad(g: Column, m: Column, v: Column, step: int) -> tuple[Column, Column, Column]:
+    v = v + g * g
+    return g / (F.sqrt(v) + 1e-7), m, v
+
+
+def _sgd(g: Column, m: Column, v: Column, step: int) -> tuple[Column, Column, Column]:
+    return g, m, v
+
+
+#: From a gradient and the optimiser's two numbers to the change (times the learning rate) and the new numbers.
+OPTIMIZERS = {"adam": _adam, "rmsprop": _rmsprop, "adagrad": _adagrad, "sgd": _sgd}
+
+
+def starting_weights(spark: SparkSession, network: Network, feature_space: int, seed: int = 0) -> DataFrame:
+    """The weights before the first step; those of features follow from their ids and the seed."""
+    tag = f"{seed}/" if seed else ""
+    row = F.col("row")
+    vec = F.array(stand_in_weight(tag + "linear", row) * START_SHARE,
+                  *[stand_in_weight(tag + "embedding", row * network.factors + c) * START_SHARE for c in range(network.factors)])
+    features = spark.range(feature_space).select(F.lit(FEATURES).alias("name"), F.col("id").alias("row")).withColumn("vec", vec)
+    dense = [(name, i, [float(x) for x in line]) for name, table in {**network.dense, LOSS: np.zeros((1, 1))}.items()
+             for i, line in enumerate(table)]
+    zeros = F.transform("vec", lambda x: F.lit(0.0))
+    return features.unionByName(spark.createDataFrame(dense, "name string, row bigint, vec array<double>")).select(
+        "*", zeros.alias("m"), zeros.alias("v"))
+
+
+class Weights:
+    """A stored table of weights, ready to be used on examples."""
+
+    def __init__(self, state: DataFrame, network: Network, feature_space: int, broadcast_bytes: int = FitConfig.broadcast_bytes,
+                 means: Sequence[np.ndarray] = ()):
+        self.network = network
+        small = feature_space * (1 + network.factors) * 8 <= broadcast_bytes
+        self.features = None if small else state.where(F.col("name") == FEATURES).select("row", "vec")
+        read = (state if small else state.where(F.col("name") != FEATURES)).select("name", "row", "vec").toArrow()
+        names, rows = np.array(read["name"].to_pylist()), read["row"].to_numpy()
+        sizes = np.diff(read["vec"].combine_chunks().offsets.to_numpy())
+        values = read["vec"].combine_chunks().flatten().to_numpy()
+        self.tables = {}
+        for name in dict.fromkeys(names):
+            here = names == name
+            table = values[np.repeat(here, sizes)].reshape(here.sum(), -1)
+            self.tables[str(name)] = table[np.argsort(rows[here])]
+        self.means = list(means)
+
+    @property
+    def loss(self) -> float:
+        """The mean loss of the examples that led to these weights, before they did."""
+        return float(self.tables[LOSS][0, 0])
+
+    def apply(self, examples: DataFrame, work: Callable[[Batch, dict[str, pa.Array]], pa.RecordBatch], schema: str,
+              keep: Sequence[str] = ()) -> DataFrame:
+        """Run `work` on batches of `examples` (`label`, `feat_index`, `feat_value` and what is to be kept) with their weights."""
+        columns = ["label", "feat_index", "feat_value", *keep]
+        examples = examples.select(*columns) if self.features is None else self._joined(examples, keep)
+        shared = examples.sparkSession.sparkContext.broadcast((self.tables, self.means))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables, means = shared.value
+            for arrow in batches:
+                if arrow.num_rows:
+                    data = dict(zip(arrow.schema.names, arrow.columns))
+                    values = _matrix(data["feat_value"])
+                    rows = (tables[FEATURES][_matrix(data["feat_index"])] if "weights" not in data
+                            else _matrix(data["weights"]).reshape(*values.shape, -1))
+                    yield work(Batch(rows, values, data["label"].to_numpy(zero_copy_only=False).astype(float), tables, means), data)
+
+        return examples.mapInArrow(run, schema)
+
+    def _joined(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The examples with the weights of their features, which come in a join."""
+        entries = examples.withColumn("_example", F.monotonically_increasing_id()).select(
+            "_example", "label", *keep, F.posexplode(F.arrays_zip("feat_index", "feat_value")).alias("at", "entry"))
+        field = F.struct("at", "entry.feat_index", "entry.feat_value", "vec")
+        found = entries.join(self.features, F.col("entry.feat_index") == F.col("row")).groupBy("_example").agg(
+            *[F.first(c).alias(c) for c in ("label", *keep)], F.array_sort(F.collect_list(field)).alias("_fields"))
+        return found.select("label", F.col("_fields.feat_index").alias("feat_index"), F.col("_fields.feat_value").alias("feat_value"), *keep,
+                            F.flatten("_fields.vec").alias("weights"))
+
+    def summed(self, examples: DataFrame, part: Callable[[Batch], np.ndarray]) -> np.ndarray:
+        """The sum over all examples of what `part` returns for each batch."""
+        def work(batch: Batch, _: dict) -> pa.RecordBatch:
+            total = part(batch)
+            return pa.record_batch({"at": pa.array(range(len(total)), pa.int32()), "total": total})
+
+        sums = self.apply(examples, work, "at int, total double").groupBy("at").agg(F.sum("total")).collect()
+        return np.array([total for _, total in sorted(sums)])
+
+    def with_means(self, examples: DataFrame, n: int, passes: int) -> Weights:
+        """These weights with the first `passes` sums that the network needs, over `n` examples."""
+        self.means = []
+        for part in self.network.passes[:passes]:
+            self.means = [*self.means, self.summed(examples, part) / n]
+        return self
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def gradient_sums(examples: DataFrame, weights: Weights) -> DataFrame:
+    """`name`, `row` and `sums`: the gradient of the summed loss by each row of weights; `loss` has the sum itself."""
+    network = weights.network
+    width = max([1 + network.factors, *(t.shape[1] for t in network.dense.values())])
+    schema = "name string, row bigint, " + ", ".join(f"g{i} double" for i in range(width))
+
+    def work(batch: Batch, data: dict[str, pa.Array]) -> pa.RecordBatch:
+        logits, back = network.forward(batch)
+        by_entry, by_table = back(errors(logits, batch.labels))
+        ids, at = np.unique(_matrix(data["feat_index"]).ravel(), return_inverse=True)
+        by_entry = by_entry.reshape(len(at), -1)
+        features = np.stack([np.bincount(at, weights=by_entry[:, c], minlength=len(ids)) for c in range(by_entry.shape[1])], axis=1)
+        tables = [(FEATURES, ids, features), *((n, np.arange(len(t)), t) for n, t in by_table.items()),
+                  (LOSS, np.arange(1), log_losses(logits, batch.labels).sum().reshape(1, 1))]
+        sums = np.concatenate([np.pad(t, ((0, 0), (0, width - t.shape[1]))) for _, _, t in tables])
+        return pa.record_batch({"name": np.repeat([n for n, _, _ in tables], [len(t) for _, _, t in tables]).tolist(),
+                                "row": np.concatenate([r for _, r, _ in tables]).astype(np.int64),
+                                **{f"g{i}": sums[:, i] for i in range(width)}})
+
+    by_row = weights.apply(examples, work, schema).groupBy("name", "row").agg(*[F.sum(f"g{i}").alias(f"g{i}") for i in range(width)])
+    return by_row.select("name", "row", F.array(*[f"g{i}" for i in range(width)]).alias("sums"))
+
+
+def log_losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    p = np.clip(errors(logits, 0.0), metrics.EPS, 1 - metrics.EPS)
+    return -(labels * np.log(p) + (1 - labels) * np.log(1 - p))
+
+
+def updated(state: DataFrame, sums: DataFrame, n: int, step: int, cfg: FitConfig) -> DataFrame:
+    """The weights after a step over `n` examples. Rows that no example had keep to the optimiser's rule with a gradient of 0."""
+    rule = OPTIMIZERS[cfg.optimizer]
+
+    def entry(i: Column) -> Column:
+        w, m, v = (F.get(F.col(c), i) for c in ("vec", "m", "v"))
+        change, m, v = rule(F.coalesce(F.get(F.col("sums"), i), F.lit(0.0)) / n + cfg.l2 * w, m, v, step)
+        return F.struct((w - cfg.learning_rate * change).alias("vec"), m.alias("m"), v.alias("v"))
+
+    joined = state.join(sums, ["name", "row"], "left").withColumn(
+        "_new", F.transform(F.sequence(F.lit(0), F.size("vec") - 1), entry))
+    loss = F.transform(F.slice("sums", 1, 1), lambda total: total / n)
+    return joined.select("name", "row", F.when(F.col("name") == LOSS, loss).otherwise(F.col("_new.vec")).alias("vec"),
+                         F.col("_new.m").alias("m"), F.col("_new.v").alias("v"))
+
+
+@dataclass(frozen=True)
+class Step:
+    step: int
+    epoch: int
+    fold: int
+    loss: float  # of the fold, before the update
+    size: int  # examples of the fold
+    path: str  # of the weights after it
+    weights: Weights
+
+
+def untrained(spark: SparkSession, network: Network, feature_space: int, cfg: FitConfig = FitConfig()) -> Weights:
+    return Weights(starting_weights(spark, network, feature_space, cfg.seed), network, feature_space, cfg.broadcast_bytes)
+
+
+def steps(examples: DataFrame, network: Network, feature_space: int, out_dir: str, cfg: FitConfig = FitConfig(),
+          folds: Sequence[int] = TRAIN_FOLDS) -> Iterator[Step]:
+    """Train on `examples` (`label` 0 or 1, `feat_index`, `feat_value`, `fold`), one fold a step, `cfg.passes` times over.
+
+    The weights after each step are a table under `out_dir`, so any of them can be restored. Folds without examples give no step. The
+    caller can look at each step and stop.
     """
     spark = examples.sparkSession
-    shards = cfg.shards_for(examples.count())
-    w = weights if weights is not None else empty_weights(spark)
-    t0 = steps
-    for epoch in range(cfg.epochs):
-        shard_models = cut_lineage(epoch_step(dealt(examples, shards, cfg.seed, epoch, value), w, cfg, t0))
-        t0 += int(shard_models.agg(F.max("steps")).first()[0] or 0)
-        w = cut_lineage(mix(shard_models, w))
-        if on_epoch is not None and on_epoch(epoch, w) is False:
-            break
-    return w, t0
-
-
-def logits(exploded: DataFrame, weights: DataFrame) -> DataFrame:
-    """(row_id, label, logit) for every example of `exploded`. The weight table is broadcast when its row count
-    is under `BROADCAST_WEIGHT_ROWS`; otherwise it is a shuffle join, hot ids left to adaptive skew splitting."""
-    small = weights.count() <= BROADCAST_WEIGHT_ROWS
-    side = weights.select("id", "w")
-    j = exploded.join(F.broadcast(side) if small else side, "id", "left")
-    return j.groupBy("row_id", "label").agg(F.sum(F.coalesce(F.col("w"), F.lit(0.0)) * F.col("val")).alias("logit"))
-
-
-def evaluate(examples: DataFrame, weights: DataFrame, value: str = "feat_value") -> dict:
-    """Loss and binned AUC of the weights on `examples`; null metrics when undefined."""
-    scored = logits(explode_examples(examples, value), weights).select(
-        F.lit("m").alias("model"), "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))).alias("score"))
-    scored = cut_lineage(scored)
-    auc = m.auc_binned(scored).first()
-    ll = m.log_loss(scored).first()
-    return {"n": int(auc["n"]) if auc else 0, "auc": auc["auc"] if auc else None,
-            "loss": ll["log_loss"] if ll else None}
-
-
-def is_better(a: float | None, best: float | None) -> bool:
-    return a is not None and not math.isnan(a) and (best is None or a > best)
-
-
-# Factorisation machine: logit = sum_i w_i x_i + 1/2 sum_c ((sum_i f_ic x_i)^2 - sum_i f_ic^2 x_i^2), the wide
-# part plus the pairwise factor part of the wide-and-factorisation models. Parameters are kept in long form,
-# one row per (feature id, slot): slot 0 is the linear weight, slots 1..k the factor components, so mixing is
-# the same pre-aggregated group-by and the table never holds arrays. The bias has no factors.
-FM_SCHEMA = "id bigint, slot int, w double, m double, v double"
-FM_SHARD_SCHEMA = "shard int, id bigint, slot int, w double, m double, v double, steps int"
-
-
-def fm_initial(seed: int, scale: float = 0.01):
-    """Seeded starting value of a factor component, uniform in [-scale, scale]: a function of (id, slot) only,
-    so every shard that first meets a feature starts it alike."""
-    h = portable_hash(f"fm-init/{seed}", F.concat_ws("/", F.col("id").cast("string"), F.col("slot").cast("string")))
-    return (F.pmod(h, F.lit(20001)) - F.lit(10000)).cast("double") / F.lit(10000.0) * F.lit(scale)
-
-
-def empty_fm(spark) -> DataFrame:
-    return spark.createDataFrame([(BIAS_ID, 0, 0.0, 0.0, 0.0)], FM_SCHEMA)
-
-
-def factor_table(params: DataFrame) -> DataFrame:
-    """The factors of a factorisation machine as an embedding table: `row` (feature id) and `vec`."""
-    by_slot = F.array_sort(F.collect_list(F.struct("slot", "w")))
-    return params.where((F.col("slot") > 0) & (F.col("id") != BIAS_ID)).groupBy(F.col("id").alias("row")).agg(
-        F.transform(by_slot, lambda s: s["w"]).alias("vec"))
-
-
-def _fm_batches(rows: pd.DataFrame):
-    """Rows sorted into example order: (local ids, values, example index, first row of each example, labels)."""
-    srt = np.lexsort((rows["row_id"].to_numpy(), rows["order"].to_numpy()))
-    row_id = rows["row_id"].to_numpy()[srt]
-    new_ex = np.empty(len(row_id), dtype=bool)
-    new_ex[0] = True
-    new_ex[1:] = row_id[1:] != row_id[:-1]
-    first = np.flatnonzero(new_ex)
-    return srt, np.cumsum(new_ex) - 1, first
-
-
-def adam_shard_fm(rows: pd.DataFrame, start: pd.DataFrame, cfg: FitConfig, t0: int, k: int) -> pd.DataFrame:
-    """Sequential mini-batch Adam of a factorisation machine over one shard, from its slice (id, slot, w, m, v)."""
-    if len(rows) == 0:
-        return pd.DataFrame({c: [] for c in ("shard", "id", "slot", "w", "m", "v", "steps")})
-    shard = int(rows["shard"].iloc[0])
-    st = start.sort_values(["id", "slot"], kind="stable")
-    ids = st["id"].to_numpy(np.int64)[::k + 1]
-    # (n_ids, k + 1) arrays: column 0 linear, columns 1..k factors
-    P = st["w"].to_numpy(np.float64).reshape(-1, k + 1).copy()
-    M = st["m"].to_numpy(np.float64).reshape(-1, k + 1).copy()
-    V = st["v"].to_numpy(np.float64).reshape(-1, k + 1).copy()
-    srt, ex, first = _fm_batches(rows)
-    loc = np.searchsorted(ids, rows["id"].to_numpy(np.int64)[srt])
-    val = rows["val"].to_numpy(np.float64)[srt]
-    y = rows["label"].to_numpy(np.float64)[srt][first]
-    n_ex = len(first)
-    has_factor = (ids != BIAS_ID).astype(np.float64)
-    b = cfg.batch_size
-    t = t0
-    for s in range(0, n_ex, b):
-        e = min(s + b, n_ex)
-        lo, hi = first[s], (first[e] if e < n_ex else len(loc))
-        r_ex, r_loc, r_val = ex[lo:hi] - s, loc[lo:hi], val[lo:hi]
-        nb = e - s
-        fx = P[r_loc, 1:] * r_val[:, None]
-        S = np.stack([np.bincount(r_ex, weights=fx[:, c], minlength=nb) for c in range(k)], axis=1)
-        Q = np.bincount(r_ex, weights=(fx * fx).sum(axis=1), minlength=nb)
-        z = np.bincount(r_ex, weights=P[r_loc, 0] * r_val, minlength=nb) + 0.5 * ((S * S).sum(axis=1) - Q)
-        err = (1.0 / (1.0 + np.exp(-z)) - y[s:e])[r_ex]
-        g_rows = np.empty((len(r_loc), k + 1))
-        g_rows[:, 0] = err * r_val
-        g_rows[:, 1:] = err[:, None] * (r_val[:, None] * S[r_ex] - P[r_loc, 1:] * (r_val * r_val)[:, None])
-        touched, inv = np.unique(r_loc, return_inverse=True)
-        G = np.stack([np.bincount(inv, weights=g_rows[:, c], minlength=len(touched)) for c in range(k + 1)],
-                     axis=1) / nb
-        G[:, 1:] *= has_factor[touched][:, None]
-        G = G + cfg.l2 * P[touched] * has_factor[touched][:, None]
-        t += 1
-        M[touched] = cfg.beta1 * M[touched] + (1 - cfg.beta1) * G
-        V[touched] = cfg.beta2 * V[touched] + (1 - cfg.beta2) * G * G
-        c1, c2 = 1 - cfg.beta1 ** t, 1 - cfg.beta2 ** t
-        P[touched] = P[touched] - cfg.learning_rate * (M[touched] / c1) / (np.sqrt(V[touched] / c2) + cfg.eps)
-    n = len(ids)
-    return pd.DataFrame({"shard": np.full(n * (k + 1), shard, dtype=np.int32), "id": np.repeat(ids, k + 1),
-                         "slot": np.tile(np.arange(k + 1, dtype=np.int32), n), "w": P.ravel(), "m": M.ravel(),
-                         "v": V.ravel(), "steps": np.full(n * (k + 1), t - t0, dtype=np.int32)})
-
-
-def _fm_runner(cfg: FitConfig, t0: int, k: int):
-    """The cogroup function with this epoch's settings bound (it must take exactly the two groups)."""
-    def run(r: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-        return adam_shard_fm(r, s, cfg, t0, k)
-    return run
-
-
-def fit_fm(examples: DataFrame, cfg: FitConfig = FitConfig(), k: int = 4, params: DataFrame | None = None,
-           value: str = "feat_value", on_epoch=None) -> DataFrame:
-    """Train a factorisation machine of width k on `examples`; returns the parameter table (FM_SCHEMA). Same
-    epoch plan as `fit`: seeded shards, shard-local Adam in a cogrouped `applyInPandas`, per-(id, slot) mean."""
-    spark = examples.sparkSession
-    shards = cfg.shards_for(examples.count())
-    p = params if params is not None else empty_fm(spark)
-    t0 = 0
-    for epoch in range(cfg.epochs):
-        rows = dealt(examples, shards, cfg.seed, epoch, value)
-        used = rows.select(F.col("shard").alias("shard"), F.col("id").alias("id")).distinct()
-        slots = used.select("shard", "id", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("slot"))
-        init = F.when((F.col("slot") == 0) | (F.col("id") == BIAS_ID), F.lit(0.0)).otherwise(fm_initial(cfg.seed))
-        start = slots.join(p, ["id", "slot"], "left").select(
-            "shard", "id", "slot", F.coalesce("w", init).alias("w"), F.coalesce("m", F.lit(0.0)).alias("m"),
-            F.coalesce("v", F.lit(0.0)).alias("v"))
-
-        shard_models = cut_lineage(rows.groupBy("shard").cogroup(start.groupBy("shard"))
-                                   .applyInPandas(_fm_runner(cfg, t0, k), FM_SHARD_SCHEMA))
-        t0 += int(shard_models.agg(F.max("steps")).first()[0] or 0)
-        mixed = shard_models.groupBy("id", "slot").agg(*[F.avg(c).alias(c) for c in ("w", "m", "v")])
-        p = cut_lineage(p.join(mixed.select("id", "slot"), ["id", "slot"], "left_anti").unionByName(mixed))
-        if on_epoch is not None and on_epoch(epoch, p) is False:
-            break
-    return p
-
-
-def fm_logits(exploded: DataFrame, params: DataFrame) -> DataFrame:
-    """(row_id, label, logit) of a factorisation machine: per (example, slot) sums of w * val and of its square,
-    then one more group-by per example. The parameter table is broadcast when small."""
-    small = params.count() <= BROADCAST_WEIGHT_ROWS
-    side = params.select("id", "slot", "w")
-    j = exploded.join(F.broadcast(side) if small else side, "id", "left")
-    t = F.coalesce(F.col("w"), F.lit(0.0)) * F.col("val")
-    per = j.groupBy("row_id", "label", "slot").agg(F.sum(t).alias("s"), F.sum(t * t).alias("q"))
-    part = F.when(F.col("slot") == 0, F.col("s")).otherwise(F.lit(0.5) * (F.col("s") * F.col("s") - F.col("q")))
-    return per.groupBy("row_id", "label").agg(F.sum(F.coalesce(part, F.lit(0.0))).alias("logit"))
-
-
-def evaluate_fm(examples: DataFrame, params: DataFrame, value: str = "feat_value") -> dict:
-    scored = fm_logits(explode_examples(examples, value), params).select(
-        F.lit("m").alias("model"), "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))).alias("score"))
-    scored = cut_lineage(scored)
-    auc = m.auc_binned(scored).first()
-    ll = m.log_loss(scored).first()
-    return {"n": int(auc["n"]) if auc else 0, "auc": auc["auc"] if auc else None,
-            "loss": ll["log_loss"] if ll else None}
+    sizes = dict(examples.groupBy("fold").count().collect())
+
+    def stored(state: DataFrame, step: int) -> tuple[str, DataFrame]:
+        path = f"{out_dir}/step={step}"
+        state.write.parquet(path)
+        return path, spark.read.schema(STATE_SCHEMA).parquet(path)
+
+    path, state = stored(starting_weights(spark, network, feature_space, cfg.seed), 0)
+    weights = Weights(state, network, feature_space, cfg.broadcast_bytes)
+    step = 0
+    for epoch in range(1, cfg.passes + 1):
+        for fold in folds:
+            if not sizes.get(fold):
+                continue
+            step += 1
+            batch = examples.where(F.col("fold") == fold)
+            weights.with_means(batch, sizes[fold], len(network.passes))
+            path, state = stored(updated(state, gradient_sums(batch, weights), sizes[fold], step, cfg), step)
+            weights = Weights(state, network, feature_space, cfg.broadcast_bytes)
+            yield Step(step, epoch, fold, weights.loss, sizes[fold], path, weights)
+
+
+def scored(examples: DataFrame, weights: Weights, keep: Sequence[str] = ()) -> DataFrame:
+    """`label`, `logit` and `score` (the probability of a click) of each example, next to the columns to keep."""
+    network = weights.network
+    kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in examples.select(*keep).schema)
+
+    def work(batch: Batch, data: dict[str, pa.Array]) -> pa.RecordBatch:
+        logits = network.forward(batch)[0]
+        return pa.record_batch({"label": data["label"], "logit": logits, "score": errors(logits, 0.0), **{c: data[c] for c in keep}})
+
+    return weights.apply(examples, work, "label int, logit double, score double" + kept, keep)
+
+
+def evaluate(examples: DataFrame, weights: Weights) -> dict:
+    """`n`, binned `auc` and log `loss` of a model on `examples`; null when undefined."""
+    return metrics.binned_report(scored(examples, weights))

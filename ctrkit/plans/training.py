@@ -1,190 +1,265 @@
-"""Training jobs: fit, early stopping, gate selection with refit, repeated runs, and the whole run.
+"""Training jobs: click models fitted fold by fold, with early stopping, compared, repeated and cross-validated.
 
-The trained model is the wide click model of `operators.training` over the prepared display examples (scaled
-values) or, for gate selection, the search examples extended with one feature per field pair whose value is
-that pair's embedding dot product, so the pair weights are the learned gates.
+Models are those of `operators.networks`. Fold 1 is for testing, fold 2 for validation, and folds 3 to 10 train, one step each, three times
+over (`FitConfig`). Every job prepares the log once and keeps the weights of all steps under its output folder, so a
+model can be restored; `<name>/model` is the one that the job chose, in the form that the scoring jobs read.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrkit.operators import features as feat
+from ctrkit.operators import metrics, networks
 from ctrkit.operators import training as T
+from ctrkit.operators import weights as W
 from ctrkit.operators.history import run_summary
 from ctrkit.operators.split import role_rows
 from ctrkit.plans import display, models
 from ctrkit.plans.common import output_dir, write_read
 
+N_DISPLAY = display.N_NUM + display.N_CAT
+#: Models of a cross-validation that are trained at the same time: their steps are short, so one alone leaves a cluster idle.
+MODELS_AT_ONCE = 4
+#: A metric is better only if it is higher by more than rounding makes it.
+ROUNDING = 1e-12
+HISTORY = ("step int, epoch int, fold int, train_loss double, val_loss double, val_auc double, best_val_auc double, wait int, "
+           "restored boolean")
 
-def _display_examples(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    ex = display.prepare_display_log(spark, data_dir, f"{out_dir}/prepared")
+
+def display_models() -> dict[str, networks.Network]:
+    """The models that are trained on the display log, by name."""
+    return {"wide": networks.wide(), "fm": networks.pairwise(), "deep_fm": networks.deep(N_DISPLAY)}
+
+
+class Examples(NamedTuple):
+    """Prepared examples with labels 0 and 1, and the number of feature ids."""
+    rows: DataFrame
+    feature_space: int
+
+    def role(self, name: str) -> DataFrame:
+        return role_rows(self.rows, name)
+
+
+def display_examples(spark: SparkSession, data_dir: str, out_dir: str) -> Examples:
+    rows = display.prepare_display_log(spark, data_dir, f"{out_dir}/prepared")
     # Display labels are counts; a click is any positive count.
-    return ex.select("row_id", "feat_index", F.col("feat_value_scaled").alias("feat_value"),
-                     (F.col("label") > 0).cast("int").alias("label"), "fold")
+    rows = rows.select("row_id", "feat_index", F.col("feat_value_scaled").alias("feat_value"),
+                       (F.col("label") > 0).cast("int").alias("label"), "fold")
+    return Examples(rows, models._feature_space(spark, f"{out_dir}/prepared/layout"))
+
+
+def save_network(step: T.Step, spark: SparkSession, path: str) -> None:
+    """A step's weights as a stored model: `linear`, `embedding` and the network's dense tables."""
+    state = spark.read.schema(T.STATE_SCHEMA).parquet(step.path).where(F.col("name") != T.LOSS)
+    features = state.where(F.col("name") == T.FEATURES)
+    tables = [features.select(F.lit("linear").alias("name"), "row", F.slice("vec", 1, 1).alias("vec"))]
+    if step.weights.network.factors:
+        tables.append(features.select(F.lit("embedding").alias("name"), "row", F.slice("vec", 2, step.weights.network.factors).alias("vec")))
+    stored = state.where(F.col("name") != T.FEATURES).select("name", "row", "vec")
+    for table in tables:
+        stored = stored.unionByName(table)
+    W.save_model(stored.withColumn("trainable", F.lit(True)), {"step": step.step, "embedding_width": step.weights.network.factors}, path)
+
+
+def early_stopping(ex: Examples, network: networks.Network, out_dir: str, cfg: T.FitConfig = T.FitConfig(),
+                   patience: int = 3) -> tuple[list[tuple], T.Step | None]:
+    """Train with a check on fold 2 after every step, until `patience` checks in a row bring no better AUC.
+
+    Returns a row of `HISTORY` for each step, and the best step, whose weights are kept as `<out_dir>/model`. An undefined AUC counts
+    as 0. Without training examples there is no step. A network that normalises over its examples uses the statistics of the last fold here.
+    """
+    validation = ex.role("validation")
+    rows, best, best_auc = [], None, -math.inf
+    for step in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/steps", cfg):
+        step.weights.with_means(ex.rows.where(F.col("fold") == step.fold), step.size, network.norm_passes)
+        found = T.evaluate(validation, step.weights)
+        if (found["auc"] or 0.0) > best_auc + ROUNDING:
+            best, best_auc = step, found["auc"] or 0.0
+        wait = step.step - best.step
+        rows.append((step.step, step.epoch, step.fold, step.loss, found["loss"], found["auc"], best_auc, wait))
+        if wait >= patience:
+            break
+    if best is not None:
+        save_network(best, ex.rows.sparkSession, f"{out_dir}/model")
+    return [(*r, r[0] == best.step) for r in rows], best
 
 
-MODELS = ("wide", "fm")
+def train_history_view(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: T.FitConfig = T.FitConfig()) -> DataFrame:
+    """Every step of a factorisation machine's training with its check on fold 2, up to the stop; `restored` marks the step whose weights
+    are kept."""
+    out_dir = output_dir(spark, "train_history", out_dir)
+    rows, _ = early_stopping(display_examples(spark, data_dir, out_dir), networks.pairwise(), out_dir, cfg)
+    return write_read(spark.createDataFrame(rows, HISTORY), f"{out_dir}/history")
+
+
+def fit_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """The history of training with early stopping, with the test metrics of the restored weights on each row."""
+    out_dir = output_dir(spark, "fit_early_stopping", out_dir)
+    ex = display_examples(spark, data_dir, out_dir)
+    rows, best = early_stopping(ex, networks.pairwise(), out_dir, T.FitConfig(seed=seed))
+    test = T.evaluate(ex.role("test"), best.weights) if best else {}
+    return spark.createDataFrame([(*r, test["auc"], test["loss"]) for r in rows], HISTORY + ", test_auc double, test_loss double")
 
 
 def fit_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: T.FitConfig = T.FitConfig(),
-              models: tuple[str, ...] = MODELS, k: int = 4):
-    """Fit the wide model and a factorisation machine of width k on training folds 3..10 by mini-batch Adam;
-    returns validation and test metrics per model and epoch as rows (model, epoch, split, n, auc, loss). Each
-    model's final parameters are written to `<model>/weights`."""
+              names: Sequence[str] = ("wide", "fm")) -> DataFrame:
+    """Train click models on folds 3 to 10 without stopping early. One row per model, pass and held-out part: n, binned AUC and log loss.
+    The last weights are kept as `<model>/model`."""
     out_dir = output_dir(spark, "fit_model", out_dir)
-    ex = _display_examples(spark, data_dir, out_dir)
-    train, val, test = (role_rows(ex, r) for r in ("train", "validation", "test"))
+    known = display_models()
+    if unknown := set(names) - set(known):
+        raise ValueError(f"unknown models {sorted(unknown)}; expected some of {list(known)}")
+    ex = display_examples(spark, data_dir, out_dir)
     rows = []
-    for model in models:
-        if model not in MODELS:
-            raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
-        evaluate = T.evaluate if model == "wide" else T.evaluate_fm
-
-        def record(epoch, w, model=model, evaluate=evaluate):
-            for name, part in (("validation", val), ("test", test)):
-                r = evaluate(part, w)
-                rows.append((model, epoch + 1, name, r["n"], r["auc"], r["loss"]))
-            return True
-
-        w = T.fit(train, cfg, on_epoch=record) if model == "wide" else T.fit_fm(train, cfg, k=k, on_epoch=record)
-        write_read(w, f"{out_dir}/{model}/weights")
+    for name in names:
+        last: dict[int, T.Step] = {}
+        for step in T.steps(ex.rows, known[name], ex.feature_space, f"{out_dir}/{name}/steps", cfg):
+            last[step.epoch] = step
+        for epoch, step in last.items():
+            for part in ("validation", "test"):
+                found = T.evaluate(ex.role(part), step.weights)
+                rows.append((name, epoch, part, found["n"], found["auc"], found["loss"]))
+        if last:
+            save_network(last[max(last)], spark, f"{out_dir}/{name}/model")
     return spark.createDataFrame(rows, "model string, epoch int, split string, n bigint, auc double, loss double")
 
 
-def early_stopping(spark: SparkSession, ex: DataFrame, out_dir: str, cfg: T.FitConfig, patience: int = 3,
-                   epochs: int = 2) -> tuple[list[tuple], DataFrame]:
-    """Train fold by fold, validate on fold 2 after each fold, stop after `patience` checks without a strictly
-    higher binned AUC, and restore the best weights. Returns (check rows, best weights)."""
-    val = role_rows(ex, "validation")
-    train_folds = [3, 4, 5, 6, 7, 8, 9, 10]
-    w = T.empty_weights(spark)
-    best_auc, best_path, waited, check, steps = None, None, 0, 0, 0
+def places(scores: Sequence[float | None]) -> list[int | None]:
+    """Each score's place from the highest, equals sharing one; none for an undefined score."""
+    return [None if s is None else 1 + sum(other is not None and other > s + ROUNDING for other in scores) for s in scores]
+
+
+def compare(ex: Examples, candidates: Mapping[str, networks.Network], out_dir: str, cfg: T.FitConfig = T.FitConfig()) -> DataFrame:
+    """Train each model from fresh weights with early stopping and rank them by their AUC on fold 1."""
     rows = []
-    one_pass = T.FitConfig(**{**cfg.__dict__, "epochs": 1})
-    for epoch in range(epochs):
-        for fold in train_folds:
-            part = ex.where(F.col("fold") == fold)
-            if not part.take(1):
-                continue  # an absent training fold is skipped
-            check += 1
-            w, steps = T.fit_on(part, T.FitConfig(**{**one_pass.__dict__, "seed": cfg.seed * 1000 + check}), w, steps)
-            r = T.evaluate(val, w)
-            improved = T.is_better(r["auc"], best_auc)
-            if improved:
-                best_auc, waited = r["auc"], 0
-                best_path = f"{out_dir}/best/check={check}"
-                write_read(w, best_path)
-            else:
-                waited += 1
-            rows.append((check, epoch + 1, fold, r["auc"], r["loss"], improved))
-            if waited >= patience:
-                break
-        if waited >= patience:
-            break
-    best = spark.read.parquet(best_path) if best_path else w
-    return rows, best
+    for name, network in candidates.items():
+        history, best = early_stopping(ex, network, f"{out_dir}/{name}", cfg)
+        test = T.evaluate(ex.role("test"), best.weights) if best else {"n": ex.role("test").count(), "auc": None, "loss": None}
+        rows.append((name, test["n"], len(history), best and best.step, test["auc"], test["loss"]))
+    ranked = [(*row, place) for row, place in zip(rows, places([r[4] for r in rows]))]
+    return ex.rows.sparkSession.createDataFrame(
+        ranked, "model string, n bigint, steps int, best_step int, test_auc double, test_loss double, place int")
 
 
-def fit_early_stopping(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0):
-    """Per-check validation history of fold-by-fold training with patience 3, and the test metrics of the
-    restored best weights."""
-    out_dir = output_dir(spark, "fit_early_stopping", out_dir)
-    ex = _display_examples(spark, data_dir, out_dir)
-    rows, best = early_stopping(spark, ex, out_dir, T.FitConfig(seed=seed))
-    test = T.evaluate(role_rows(ex, "test"), best)
-    best_check = max((r for r in rows if r[5]), key=lambda r: r[0])[0] if any(r[5] for r in rows) else None
-    out = [(*r, r[0] == best_check, test["auc"], test["loss"]) for r in rows]
-    return spark.createDataFrame(out, "check int, epoch int, fold int, val_auc double, val_loss double, "
-                                      "improved boolean, best boolean, test_auc double, test_loss double")
-
-
-def _pair_examples(ex: DataFrame, factors: DataFrame, V: int, n_fields: int) -> DataFrame:
-    """Examples plus one feature per field pair (ids from V on, value = dot product of the two fields' factors)."""
-    x = feat.lookup_flat(ex, factors, V, models.D, n_fields)
-    pairs = x.select("row_id", feat.pairwise_dots(F.col("x"), n_fields, models.D).alias("_pairs"))
-    pair_ids = F.array(*[F.lit(V + p).cast("long") for p in range(len(feat.field_pairs(n_fields)))])
-    return ex.join(pairs, "row_id").select(
-        "row_id", "label", "fold", F.concat("feat_index", pair_ids).alias("feat_index"),
-        F.concat("feat_value", "_pairs").alias("feat_value"))
-
-
-def fit_select_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_ratio: float = 0.5,
-                     cfg: T.FitConfig = T.FitConfig(epochs=2)) -> DataFrame:
-    """`select_pairs` over the search log."""
-    out_dir = output_dir(spark, "fit_select_refit", out_dir)
-    ex, V = models.prepared_search(spark, data_dir, out_dir)
-    return select_pairs(ex, V, models.N_SEARCH, out_dir, keep_ratio, cfg)
+def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The wide model, the factorisation machine and the deep one on the same folds, each with early stopping, ranked by test AUC."""
+    out_dir = output_dir(spark, "compare_models", out_dir)
+    found = compare(display_examples(spark, data_dir, out_dir), display_models(), out_dir)
+    return write_read(found, f"{out_dir}/comparison")
 
 
-def select_pairs(ex: DataFrame, V: int, n_fields: int, out_dir: str, keep_ratio: float, cfg: T.FitConfig) -> DataFrame:
-    """Learn which field pairs matter and train a model with those alone.
+def repeated_runs(ex: Examples, candidates: Mapping[str, networks.Network], out_dir: str, n_runs: int) -> DataFrame:
+    """Train and test each model `n_runs` times in a single pass, from other starting weights each time.
 
-    A factorisation machine gives each feature its factors, and a second fit on the training folds gives each pair a gate:
-    the weight of its factors' dot product. The top share of pairs stays (ties kept); a fresh model is trained with the
-    others masked out. One row per pair: gate, keep, and the fresh model's test metrics. `V` is the size of the feature space.
+    A run whose loss isn't a number has diverged: it is kept with null metrics and left out of the summary. Any other error ends the job,
+    and so do runs that all diverge.
     """
-    spark = ex.sparkSession
-    factors = write_read(T.factor_table(T.fit_fm(role_rows(ex, "train"), cfg, k=models.D)), f"{out_dir}/factors")
-    ex = write_read(_pair_examples(ex, factors, V, n_fields), f"{out_dir}/pair_examples")
-    train, test = role_rows(ex, "train"), role_rows(ex, "test")
-    w = T.fit(train, cfg)
-    pairs = feat.field_pairs(n_fields)
-    gates = w.where(F.col("id") >= V).select((F.col("id") - V).cast("int").alias("pair_index"),
-                                             F.col("w").alias("gate"))
-    n = len(pairs)
-    if int(n * keep_ratio) < 1:
-        raise ValueError("keep count is zero: raise keep_ratio")
-    full = spark.createDataFrame([(p, i, j) for p, (i, j) in enumerate(pairs)], "pair_index int, i int, j int")
-    gates = full.join(gates, "pair_index", "left").select("pair_index", "i", "j",
-                                                          F.coalesce("gate", F.lit(0.0)).alias("gate"))
-    mask = write_read(feat.prune_mask(gates, keep_ratio).select("pair_index", "i", "j", "gate", "keep"),
-                      f"{out_dir}/mask")
-    kept = [r["pair_index"] for r in mask.where(F.col("keep") == 1).select("pair_index").collect()]
-    keep_ids = F.array(*[F.lit(V + p).cast("long") for p in kept])
-
-    def masked(df):
-        z = F.arrays_zip("feat_index", "feat_value")
-        f = F.filter(z, lambda e: (e["feat_index"] < V) | F.array_contains(keep_ids, e["feat_index"]))
-        return df.select("row_id", "label", F.transform(f, lambda e: e["feat_index"]).alias("feat_index"),
-                         F.transform(f, lambda e: e["feat_value"]).alias("feat_value"))
-
-    fresh = T.fit(masked(train), cfg)
-    r = T.evaluate(masked(test), fresh)
-    return mask.select("*", F.lit(r["auc"]).alias("test_auc"), F.lit(r["loss"]).alias("test_loss"))
-
-
-def _runs(spark: SparkSession, ex: DataFrame, out_dir: str, n_runs: int, model: str) -> DataFrame:
-    """One row per run. A run whose loss isn't a number has diverged: it is kept with null metrics and left out of
-    the summary. Any other error ends the job, and so do runs that all diverge."""
     rows = []
-    for run in range(n_runs):
-        _, best = early_stopping(spark, ex, f"{out_dir}/run={run}", T.FitConfig(seed=run), epochs=1)
-        r = T.evaluate(role_rows(ex, "test"), best)
-        diverged = r["loss"] is None or not math.isfinite(r["loss"])
-        rows.append((run, model, None, None) if diverged else (run, model, r["auc"], r["loss"]))
-    if rows and all(r[3] is None for r in rows):
-        raise RuntimeError(f"all {n_runs} runs of {model} diverged or had no test rows")
-    return spark.createDataFrame(rows, "run_id bigint, model string, test_auc double, test_loss double")
+    for name, network in candidates.items():
+        for run in range(n_runs):
+            _, best = early_stopping(ex, network, f"{out_dir}/{name}/run={run}", T.FitConfig(passes=1, seed=run))
+            test = T.evaluate(ex.role("test"), best.weights) if best else {"auc": None, "loss": None}
+            diverged = test["loss"] is None or not math.isfinite(test["loss"])
+            rows.append((len(rows), name, *((None, None) if diverged else (test["auc"], test["loss"]))))
+        if all(r[3] is None for r in rows if r[1] == name):
+            raise RuntimeError(f"all {n_runs} runs of {name} diverged or had no test rows")
+    return write_read(ex.rows.sparkSession.createDataFrame(rows, "run_id bigint, model string, test_auc double, test_loss double"),
+                      f"{out_dir}/results")
 
 
 def run_experiments(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_runs: int = 2) -> DataFrame:
-    """Repeat training and testing n times on the same folds and summarise mean and spread of AUC and loss."""
+    """Repeat training and testing of every model on the same folds and summarise mean and spread of AUC and loss."""
     out_dir = output_dir(spark, "run_experiments", out_dir)
-    ex = write_read(_display_examples(spark, data_dir, out_dir), f"{out_dir}/examples")
-    results = write_read(_runs(spark, ex, out_dir, n_runs, "wide"), f"{out_dir}/results")
-    return run_summary(results)
+    return run_summary(repeated_runs(display_examples(spark, data_dir, out_dir), display_models(), out_dir, n_runs))
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_runs: int = 2):
-    """Whole run from the raw log: prepare folds, train with early stopping, test, repeat; per-run results with
+def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_runs: int = 2) -> DataFrame:
+    """Whole run from the raw log: prepare folds, train a factorisation machine with early stopping, test, repeat; per-run results with
     the summary's mean and spread on every row."""
     out_dir = output_dir(spark, "train_and_evaluate", out_dir)
-    ex = write_read(_display_examples(spark, data_dir, out_dir), f"{out_dir}/examples")
-    results = write_read(_runs(spark, ex, out_dir, n_runs, "wide"), f"{out_dir}/results")
+    results = repeated_runs(display_examples(spark, data_dir, out_dir), {"fm": networks.pairwise()}, out_dir, n_runs)
     summary = run_summary(results).drop("runs", "failed")
     return results.join(summary, "model", "left").select("run_id", "model", "test_auc", "test_loss", "auc_mean",
                                                          "auc_std", "loss_mean", "loss_std")
+
+
+def cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: T.FitConfig = T.FitConfig(passes=1)) -> DataFrame:
+    """Score every display example with a factorisation machine that never saw it: one model for each fold, trained on all others.
+
+    `reports` under the output folder has the loss and AUC of each fold.
+    """
+    out_dir = output_dir(spark, "cross_validate", out_dir)
+    ex = display_examples(spark, data_dir, out_dir)
+
+    def one_fold(fold: int) -> tuple:
+        network = networks.pairwise()
+        weights = T.untrained(spark, network, ex.feature_space, cfg)
+        for step in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/models/fold={fold}", cfg,
+                            [f for f in range(1, 11) if f != fold]):
+            weights = step.weights
+        found = T.scored(ex.rows.where(F.col("fold") == fold), weights, ["row_id", "fold"])
+        return fold, *metrics.binned_report(write_read(found, f"{out_dir}/scores/held_out={fold}")).values()
+
+    with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
+        reports = list(pool.map(one_fold, range(1, 11)))
+    write_read(spark.createDataFrame(reports, "fold int, n bigint, auc double, loss double"), f"{out_dir}/reports")
+    return spark.read.parquet(f"{out_dir}/scores").select("row_id", "fold", "label", "logit", F.col("score").alias("probability"))
+
+
+def select_pairs(ex: Examples, n_fields: int, out_dir: str, keep_ratio: float = 0.5, cfg: T.FitConfig = T.FitConfig(passes=1)) -> DataFrame:
+    """Learn a gate for each pair of fields together with all other weights, and keep the top share of the pairs (ties at the cut all stay).
+
+    One row per pair: `pair_index`, `i`, `j`, `gate` and `keep`, also stored as `<out_dir>/pairs`.
+    """
+    pairs = feat.field_pairs(n_fields)
+    if int(len(pairs) * keep_ratio) < 1:
+        raise ValueError("keep count is zero: raise keep_ratio")
+    network, last = networks.gated(n_fields, models.D), None
+    for last in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/gates", cfg):
+        pass
+    gates = (last.weights.tables if last else network.dense)["gates"][:, 0]
+    rows = [(p, i, j, float(gate)) for p, ((i, j), gate) in enumerate(zip(pairs, gates))]
+    found = ex.rows.sparkSession.createDataFrame(rows, "pair_index int, i int, j int, gate double")
+    return write_read(feat.prune_mask(found, keep_ratio).select("pair_index", "i", "j", "gate", "keep"), f"{out_dir}/pairs")
+
+
+def search_examples(spark: SparkSession, data_dir: str, out_dir: str) -> Examples:
+    return Examples(*models.prepared_search(spark, data_dir, out_dir))
+
+
+def select_field_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`select_pairs` over the search log."""
+    out_dir = output_dir(spark, "select_field_pairs", out_dir)
+    return select_pairs(search_examples(spark, data_dir, out_dir), models.N_SEARCH, out_dir)
+
+
+def refit(ex: Examples, n_fields: int, out_dir: str, cfg: T.FitConfig = T.FitConfig()) -> DataFrame:
+    """Train a fresh model on the pairs that `select_pairs` stored under `out_dir`, with early stopping; each pair's row gets its test
+    metrics. Normalisation uses the statistics of the training folds, kept as `<out_dir>/statistics`."""
+    spark = ex.rows.sparkSession
+    pairs = spark.read.parquet(f"{out_dir}/pairs")
+    kept = [(r["i"], r["j"]) for r in pairs.where("keep = 1").orderBy("pair_index").collect()]
+    network = networks.gated(n_fields, models.D, kept)
+    _, best = early_stopping(ex, network, f"{out_dir}/refit", cfg)
+    test = {"auc": None, "loss": None}
+    if best:
+        train = ex.role("train")
+        weights = best.weights.with_means(train, train.count(), network.norm_passes)
+        W.dense_tables(spark, {"pair_moments": weights.means[0]}, trainable=False).write.parquet(f"{out_dir}/statistics")
+        test = T.evaluate(ex.role("test"), weights)
+    return pairs.select("*", F.lit(test["auc"]).cast("double").alias("test_auc"), F.lit(test["loss"]).cast("double").alias("test_loss"))
+
+
+def fit_select_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_ratio: float = 0.5) -> DataFrame:
+    """Learn which field pairs of the search log matter, then train a fresh model with those alone and test it."""
+    out_dir = output_dir(spark, "fit_select_refit", out_dir)
+    ex = search_examples(spark, data_dir, out_dir)
+    select_pairs(ex, models.N_SEARCH, out_dir, keep_ratio)
+    return refit(ex, models.N_SEARCH, out_dir)

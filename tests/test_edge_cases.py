@@ -1,4 +1,4 @@
-"""Rules at their edges: one-class models, missing scores, large labels, numeric fields, and training across folds."""
+"""Rules at their edges: one-class models, missing scores, large labels and numeric fields."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ctrkit.functions.labels import mobile_label
 from ctrkit.operators import features, metrics, split
-from ctrkit.operators import training as T
 from ctrkit.plans import mobile, shop
 from ctrkit.sources.logs import drop_inconsistent_labels, sample_lines
 from ctrkit.spec import DatasetSpec, mobile_policy
@@ -42,8 +41,16 @@ def test_every_model_keeps_its_row(scored):
 def test_evaluation_of_a_one_class_set(spark):
     rows = spark.createDataFrame([(1, [5], [1.0], 1), (2, [6], [1.0], 1)],
                                  "row_id long, feat_index array<long>, feat_value array<double>, label int")
-    got = T.evaluate(rows, T.empty_weights(spark))
-    assert got["auc"] is None and got["loss"] == pytest.approx(math.log(2))
+    got = metrics.binned_report(rows.select("label", F.lit(0.5).alias("score")))
+    assert got == {"n": 2, "auc": None, "loss": pytest.approx(math.log(2))}
+    assert metrics.binned_report(rows.select("label", F.lit(None).cast("double").alias("score"))) == {"n": 0, "auc": None, "loss": None}
+
+
+def test_report_in_one_pass_equals_the_two_metrics(spark, sf0001):
+    scores = spark.read.parquet(os.path.join(sf0001, "score_log.parquet")).withColumn("model", F.lit("all"))
+    got = metrics.binned_report(scores)
+    auc, loss = metrics.auc_binned(scores).first(), metrics.log_loss(scores).first()
+    assert got == {"n": auc["n"], "auc": pytest.approx(auc["auc"]), "loss": pytest.approx(loss["log_loss"])}
 
 
 def test_mobile_label_of_large_numbers(spark):
@@ -88,25 +95,6 @@ def test_layer_norm(spark):
     assert row == pytest.approx(list((np.array(v) - np.mean(v)) / np.sqrt(np.var(v) + 1e-8)))
 
 
-def test_training_in_parts_equals_one_run_over_the_same_steps(spark):
-    """Two calls of one epoch each must give what one call of two epochs gives, when both see the same order."""
-    rows = spark.createDataFrame([(i, [i % 5, 5 + i % 3], [1.0, 1.0], int(i % 4 == 0)) for i in range(60)],
-                                 "row_id long, feat_index array<long>, feat_value array<double>, label int")
-    one = T.FitConfig(epochs=1, batch_size=100, seed=1)
-    first, steps = T.fit_on(rows, one, None, 0)
-    second, steps = T.fit_on(rows, one, first, steps)
-    assert steps == 2
-    whole = T.fit(rows, T.FitConfig(epochs=2, batch_size=100, seed=1))
-    got, want = ({r["id"]: r["w"] for r in w.collect()} for w in (second, whole))
-    assert got == pytest.approx(want)
-
-
-def test_a_table_too_large_for_its_shards_is_an_error():
-    with pytest.raises(ValueError):
-        T.FitConfig(shards=2, shard_rows=10).shards_for(21)
-    assert T.FitConfig(shards=2, shard_rows=10).shards_for(20) == 2
-
-
 def test_encoding_is_the_same_by_broadcast_and_by_shuffle(spark, scratch):
     from ctrkit.operators.encode import encode_categorical
     from ctrkit.plans.common import fit_and_store

@@ -1,184 +1,197 @@
-"""Training: shard-local mini-batch Adam with parameter mixing equals a plain-Python brute force."""
+"""Training against plain Python: every step's weights, gradients by finite differences, stopping, and planted signals."""
 
 from __future__ import annotations
 
 import math
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
-
-from ctrkit.functions.hashing import portable_hash_py
-from ctrkit.operators import training as T
-from ctrkit.plans.training import select_pairs
-
-
-def _examples(spark, n: int = 260, seed: int = 7):
-    rng = random.Random(seed)
-    rows = []
-    for r in range(n):
-        k = rng.choice([0, 1, 2, 3, 3, 3])  # some examples carry no feature at all, only the bias
-        ids = [rng.choice([10, 11, 12, 13, 50 + r % 7, 900 + r]) for _ in range(k)]
-        vals = [rng.choice([1.0, 0.0, 2.5, -1.0]) for _ in range(k)]
-        rows.append((r, ids, vals, rng.random() < 0.3 and 1 or 0))
-    return spark.createDataFrame(rows, "row_id long, feat_index array<bigint>, feat_value array<double>, label int")
-
-
-def _brute_force(examples, order, cfg, weights, t0):
-    """Sequential Adam over the given example order, one dict entry per touched feature."""
-    w, mo, vo = (dict(x) for x in weights)
-    t = t0
-    for s in range(0, len(order), cfg.batch_size):
-        batch = [examples[r] for r in order[s:s + cfg.batch_size]]
-        grads = {}
-        for ids, vals, y in batch:
-            feats = list(zip(ids, vals)) + [(T.BIAS_ID, 1.0)]
-            z = sum(w.get(i, 0.0) * v for i, v in feats)
-            err = 1 / (1 + math.exp(-z)) - y
-            for i, v in feats:
-                grads[i] = grads.get(i, 0.0) + err * v
-        t += 1
-        for i, g in grads.items():
-            g = g / len(batch) + (cfg.l2 * w.get(i, 0.0) if i != T.BIAS_ID else 0.0)
-            mo[i] = cfg.beta1 * mo.get(i, 0.0) + (1 - cfg.beta1) * g
-            vo[i] = cfg.beta2 * vo.get(i, 0.0) + (1 - cfg.beta2) * g * g
-            mh, vh = mo[i] / (1 - cfg.beta1 ** t), vo[i] / (1 - cfg.beta2 ** t)
-            w[i] = w.get(i, 0.0) - cfg.learning_rate * mh / (math.sqrt(vh) + cfg.eps)
-    return (w, mo, vo), t - t0
-
-
-@pytest.mark.parametrize("shards", [1, 3])
-def test_fit_matches_brute_force(spark, shards):
-    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=3, shards=shards)
-    df = _examples(spark)
-    got = {r["id"]: (r["w"], r["m"], r["v"]) for r in T.fit(df, cfg).collect()}
-
-    examples = {r["row_id"]: (r["feat_index"], r["feat_value"], r["label"]) for r in df.collect()}
-    state = ({T.BIAS_ID: 0.0}, {T.BIAS_ID: 0.0}, {T.BIAS_ID: 0.0})
-    t0 = 0
-    for epoch in range(cfg.epochs):
-        by_shard = {}
-        for r in T.shard_order(df, shards, cfg.seed, epoch).collect():
-            by_shard.setdefault(r["shard"], []).append((r["order"], r["row_id"]))
-        models, steps = [], 0
-        for keyed in by_shard.values():
-            order = [row_id for _, row_id in sorted(keyed)]
-            used = {i for r in order for i in examples[r][0]} | {T.BIAS_ID}
-            start = tuple({i: d.get(i, 0.0) for i in used} for d in state)
-            model, k = _brute_force(examples, order, cfg, start, t0)
-            models.append(model)
-            steps = max(steps, k)
-        t0 += steps
-        mixed = tuple(dict(d) for d in state)
-        for part in range(3):
-            touched = {}
-            for model in models:
-                for i, x in model[part].items():
-                    touched.setdefault(i, []).append(x)
-            mixed[part].update({i: sum(xs) / len(xs) for i, xs in touched.items()})
-        state = mixed
-    want = {i: (state[0][i], state[1][i], state[2][i]) for i in state[0]}
-    assert set(got) == set(want)
-    for i in want:
-        assert got[i] == pytest.approx(want[i], rel=1e-9, abs=1e-12), i
-
-
-def test_evaluate_scores_every_example(spark):
-    df = _examples(spark, n=120)
-    w = T.fit(df, T.FitConfig(epochs=1, batch_size=16))
-    r = T.evaluate(df, w)
-    assert r["n"] == 120
-    assert 0.0 < r["loss"] < 1.0
-
-
-def _fm_start(seed: int, i: int, slot: int) -> float:
-    if slot == 0 or i == T.BIAS_ID:
-        return 0.0
-    return (portable_hash_py(f"fm-init/{seed}", f"{i}/{slot}") % 20001 - 10000) / 10000 * 0.01
-
-
-def _brute_force_fm(examples, order, cfg, state, t0, k):
-    """Sequential Adam of a factorisation machine; state maps (id, slot) to [w, m, v]."""
-    t = t0
-    for s in range(0, len(order), cfg.batch_size):
-        batch = [examples[r] for r in order[s:s + cfg.batch_size]]
-        grads = {}
-        for ids, vals, y in batch:
-            feats = list(zip(ids, vals)) + [(T.BIAS_ID, 1.0)]
-            sums = [sum(state[(i, c)][0] * v for i, v in feats) for c in range(1, k + 1)]
-            z = sum(state[(i, 0)][0] * v for i, v in feats)
-            z += 0.5 * sum(sums[c - 1] ** 2 - sum((state[(i, c)][0] * v) ** 2 for i, v in feats)
-                           for c in range(1, k + 1))
-            err = 1 / (1 + math.exp(-z)) - y
-            for i, v in feats:
-                grads[(i, 0)] = grads.get((i, 0), 0.0) + err * v
-                for c in range(1, k + 1):
-                    g = err * (v * sums[c - 1] - state[(i, c)][0] * v * v) if i != T.BIAS_ID else 0.0
-                    grads[(i, c)] = grads.get((i, c), 0.0) + g
-        t += 1
-        for key, g in grads.items():
-            w, mo, vo = state[key]
-            g = g / len(batch) + (cfg.l2 * w if key[0] != T.BIAS_ID else 0.0)
-            mo = cfg.beta1 * mo + (1 - cfg.beta1) * g
-            vo = cfg.beta2 * vo + (1 - cfg.beta2) * g * g
-            w = w - cfg.learning_rate * (mo / (1 - cfg.beta1 ** t)) / (math.sqrt(vo / (1 - cfg.beta2 ** t)) + cfg.eps)
-            state[key] = [w, mo, vo]
-    return state, t - t0
-
-
-@pytest.mark.parametrize("shards", [1, 3])
-def test_fit_fm_matches_brute_force(spark, shards):
-    k = 3
-    cfg = T.FitConfig(epochs=2, batch_size=32, learning_rate=0.05, l2=0.01, seed=5, shards=shards)
-    df = _examples(spark, n=220, seed=11)
-    got = {(r["id"], r["slot"]): (r["w"], r["m"], r["v"]) for r in T.fit_fm(df, cfg, k=k).collect()}
-
-    examples = {r["row_id"]: (r["feat_index"], r["feat_value"], r["label"]) for r in df.collect()}
-    state = {(T.BIAS_ID, 0): [0.0, 0.0, 0.0]}
-    t0 = 0
-    for epoch in range(cfg.epochs):
-        by_shard = {}
-        for r in T.shard_order(df, shards, cfg.seed, epoch).collect():
-            by_shard.setdefault(r["shard"], []).append((r["order"], r["row_id"]))
-        models, steps = [], 0
-        for keyed in by_shard.values():
-            order = [row_id for _, row_id in sorted(keyed)]
-            used = {i for r in order for i in examples[r][0]} | {T.BIAS_ID}
-            start = {(i, c): list(state.get((i, c), [_fm_start(cfg.seed, i, c), 0.0, 0.0]))
-                     for i in used for c in range(k + 1)}
-            model, n_steps = _brute_force_fm(examples, order, cfg, start, t0, k)
-            models.append(model)
-            steps = max(steps, n_steps)
-        t0 += steps
-        touched = {}
-        for model in models:
-            for key, x in model.items():
-                touched.setdefault(key, []).append(x)
-        state = {**state, **{key: [sum(x[j] for x in xs) / len(xs) for j in range(3)] for key, xs in touched.items()}}
-    assert set(got) == set(state)
-    for key, want in state.items():
-        assert got[key] == pytest.approx(tuple(want), rel=1e-8, abs=1e-12), key
+from pyspark.sql import functions as F
+
+from ctrkit.functions.hashing import stand_in_weight_py
+from ctrkit.operators import networks, training
+from ctrkit.operators.history import best_step
+from ctrkit.plans import training as jobs
+
+FIELDS = "row_id long, feat_index array<bigint>, feat_value array<double>, label int, fold int"
+V, N_FIELDS = 14, 4
+
+
+def made_up(n: int = 200, seed: int = 7, folds: int = 10) -> list[tuple]:
+    draw = random.Random(seed)
+    return [(r, [draw.choice([0, 1, 2]), draw.choice([3, 4, 5, 6]), draw.choice([7, 8]), 9 + r % 4],
+             [draw.choice([0.0, 1.0, 2.5, -1.0]) for _ in range(N_FIELDS)], int(draw.random() < 0.3), r % folds + 1) for r in range(n)]
+
+
+@pytest.fixture(scope="module")
+def rows():
+    return made_up()
+
+
+@pytest.fixture(scope="module")
+def examples(spark, rows):
+    return spark.createDataFrame(rows, FIELDS).cache()
+
+
+def plain_logit(ids, values, w, factors):
+    e = [[w[i][1 + c] * v for c in range(factors)] for i, v in zip(ids, values)]
+    return sum(w[i][0] * v for i, v in zip(ids, values)) + sum(sum(a * b for a, b in zip(x, y)) for x, y in combinations(e, 2))
+
+
+def plain_steps(rows, factors, cfg, folds=range(3, 11)):
+    """Weights and loss of every step of a factorisation machine, one example and one weight at a time."""
+    w = [[stand_in_weight_py("linear", i) / 20, *(stand_in_weight_py("embedding", i * factors + c) / 20 for c in range(factors))]
+         for i in range(V)]
+    m, v = [[0.0] * (1 + factors) for _ in w], [[0.0] * (1 + factors) for _ in w]
+    step = 0
+    for _ in range(cfg.passes):
+        for fold in folds:
+            batch = [r for r in rows if r[4] == fold]
+            if not batch:
+                continue
+            step, loss, g = step + 1, 0.0, [[0.0] * (1 + factors) for _ in w]
+            for _, ids, values, label, _ in batch:
+                p = 1 / (1 + math.exp(-plain_logit(ids, values, w, factors)))
+                loss -= math.log(p if label else 1 - p)
+                for f, (i, value) in enumerate(zip(ids, values)):
+                    g[i][0] += (p - label) * value
+                    for c in range(factors):
+                        others = sum(w[j][1 + c] * u for k, (j, u) in enumerate(zip(ids, values)) if k != f)
+                        g[i][1 + c] += (p - label) * value * others
+            for i in range(V):
+                for c in range(1 + factors):
+                    d = g[i][c] / len(batch) + cfg.l2 * w[i][c]
+                    if cfg.optimizer == "adam":
+                        m[i][c], v[i][c] = 0.9 * m[i][c] + 0.1 * d, 0.999 * v[i][c] + 0.001 * d * d
+                        d = m[i][c] / (1 - 0.9**step) / (math.sqrt(v[i][c] / (1 - 0.999**step)) + 1e-7)
+                    elif cfg.optimizer == "rmsprop":
+                        v[i][c] = 0.9 * v[i][c] + 0.1 * d * d
+                        d /= math.sqrt(v[i][c]) + 1e-7
+                    elif cfg.optimizer == "adagrad":
+                        v[i][c] += d * d
+                        d /= math.sqrt(v[i][c]) + 1e-7
+                    w[i][c] -= cfg.learning_rate * d
+            yield loss / len(batch), [list(x) for x in w]
+
+
+@pytest.mark.parametrize("optimizer", training.OPTIMIZERS)
+def test_steps_equal_plain_python(examples, rows, scratch, optimizer):
+    cfg = training.FitConfig(passes=1, optimizer=optimizer, learning_rate=0.05, l2=0.01)
+    got = list(training.steps(examples, networks.pairwise(3), V, scratch, cfg))
+    want = list(plain_steps(rows, 3, cfg))
+    assert [(s.step, s.fold) for s in got] == list(zip(range(1, 9), range(3, 11)))
+    for step, (loss, weights) in zip(got, want, strict=True):
+        assert step.loss == pytest.approx(loss)
+        assert step.weights.tables[training.FEATURES] == pytest.approx(np.array(weights), abs=1e-9)
+
+
+def test_tasks_and_joined_weights_change_nothing(examples, scratch):
+    def last(df, name, network, **config):
+        cfg = training.FitConfig(passes=1, **config)
+        return list(training.steps(df, network, V, f"{scratch}/{name}", cfg, [3, 4]))[-1].weights
+
+    for kind, network in (("deep", networks.deep(N_FIELDS, 2)), ("gated", networks.gated(N_FIELDS, 2))):
+        one = last(examples.coalesce(1), f"{kind}-one", network)
+        many = last(examples.repartition(50), f"{kind}-many", network)
+        joined = last(examples, f"{kind}-joined", network, broadcast_bytes=0)
+        assert one.features is None and joined.features is not None
+        features = np.array([r["vec"] for r in joined.features.orderBy("row").collect()])
+        assert many.tables[training.FEATURES] == pytest.approx(one.tables[training.FEATURES], abs=1e-8)
+        assert features == pytest.approx(one.tables[training.FEATURES], abs=1e-8)
+        for name in network.dense:
+            assert many.tables[name] == pytest.approx(one.tables[name], abs=1e-8)
+            assert joined.tables[name] == pytest.approx(one.tables[name], abs=1e-8)
+
+
+@pytest.mark.parametrize("network", [networks.wide(2), networks.pairwise(2), networks.deep(N_FIELDS, 2), networks.gated(N_FIELDS, 2)])
+def test_gradients_are_the_slope_of_the_loss(rows, network):
+    draw = np.random.default_rng(1)
+    table = draw.normal(size=(V, 3)) * 0.4
+    dense = {name: start + draw.normal(size=start.shape) * 0.3 for name, start in network.dense.items()}
+    ids, values = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    labels = np.array([r[3] for r in rows], dtype=float)
+
+    def batch():
+        b = networks.Batch(table[ids], values, labels, dense, [])
+        for part in network.passes:
+            b = b._replace(means=[*b.means, part(b) / len(labels)])
+        return b
+
+    def loss():
+        return training.log_losses(network.forward(batch())[0], labels).sum()
+
+    logits, back = network.forward(batch())
+    by_entry, by_table = back(networks.errors(logits, labels))
+    by_feature = np.zeros_like(table)
+    np.add.at(by_feature, ids.ravel(), by_entry.reshape(-1, 3))
+    for values_of, gradient in [(table, by_feature), *((dense[name], by_table[name]) for name in dense)]:
+        for at in np.ndindex(values_of.shape):
+            kept, ends = values_of[at], []
+            for change in (1e-5, -1e-5):
+                values_of[at] = kept + change
+                ends.append(loss())
+            values_of[at] = kept
+            assert gradient[at] == pytest.approx((ends[0] - ends[1]) / 2e-5, rel=1e-4, abs=1e-4)
+
+
+def test_history_follows_the_stop_rule(spark, examples, scratch):
+    rows, best = jobs.early_stopping(jobs.Examples(examples, V), networks.pairwise(), scratch, training.FitConfig(learning_rate=0.05))
+    history = spark.createDataFrame(rows, jobs.HISTORY)
+    (rule,) = best_step(history.select(F.lit(1).alias("run_id"), F.lit("fm").alias("model"), F.col("step").alias("epoch"), "val_auc",
+                                       F.col("step").alias("log_id"))).collect()
+    last = rows[-1]
+    assert [r[0] for r in rows if r[-1]] == [best.step] == [rule["best_epoch"]]
+    assert rule["stop_epoch"] == (last[0] if last[7] == 3 else None)
+    assert rule["best_val_auc"] == pytest.approx(last[6]) and all(r[7] < 3 for r in rows[:-1])
+    stored = {r["row"]: r["vec"] for r in spark.read.parquet(f"{scratch}/model/weights").where("name = 'embedding'").collect()}
+    assert [stored[i] for i in range(V)] == best.weights.tables[training.FEATURES][:, 1:].tolist()
+
+
+def test_held_out_labels_do_not_matter(spark, rows, scratch):
+    """Folds without examples give no step, and a label is seen by its own fold's steps alone."""
+    some = [r for r in rows if r[4] not in (5, 6)]
+    changed = [(*r[:3], 1 - r[3], r[4]) if r[4] == 1 else r for r in some]
+    ends = []
+    for name, data in (("as-is", some), ("changed", changed)):
+        ends.append(list(training.steps(spark.createDataFrame(data, FIELDS), networks.pairwise(), V, f"{scratch}/{name}",
+                                        training.FitConfig(passes=1))))
+    assert [s.fold for s in ends[0]] == [3, 4, 7, 8, 9, 10]
+    assert ends[0][-1].weights.tables[training.FEATURES] == pytest.approx(ends[1][-1].weights.tables[training.FEATURES], abs=1e-12)
 
 
 def test_selection_finds_the_pair_that_decides_the_label(spark, scratch):
     """The label says whether fields 0 and 2 agree; no other pair, and no field alone, tells anything."""
-    rng = random.Random(2)
+    draw = random.Random(2)
     rows = []
     for r in range(1500):
-        values = [rng.randrange(3) for _ in range(4)]
+        values = [draw.randrange(3) for _ in range(4)]
         rows.append((r, [3 * f + v for f, v in enumerate(values)], [1.0] * 4, int(values[0] == values[2]), r % 10 + 1))
-    ex = spark.createDataFrame(rows, "row_id long, feat_index array<bigint>, feat_value array<double>, label int, fold int")
-    cfg = T.FitConfig(epochs=6, batch_size=64, learning_rate=0.05)
-    got = select_pairs(ex, 12, 4, scratch, 1 / 6, cfg).collect()
-    assert [(r["i"], r["j"]) for r in got if r["keep"]] == [(0, 2)] and len(got) == 6
-    assert got[0]["test_auc"] > 0.95
-
-
-def test_fm_logits_match_the_factor_formula(spark):
-    params = spark.createDataFrame([(T.BIAS_ID, 0, 0.5), (1, 0, 0.2), (1, 1, 0.3), (1, 2, -0.1), (2, 0, -0.4),
-                                    (2, 1, 0.6), (2, 2, 0.2)], "id bigint, slot int, w double")
-    ex = spark.createDataFrame([(1, [1, 2], [2.0, 1.0], 1), (2, [9], [1.0], 0)],
-                               "row_id bigint, feat_index array<bigint>, feat_value array<double>, label int")
-    got = {r.row_id: r.logit for r in T.fm_logits(T.explode_examples(ex), params).collect()}
-    # example 1: 0.5 + 0.2*2 - 0.4*1 + <f1, f2> * 2 * 1 = 0.5 + 0.4 - 0.4 + (0.18 - 0.02) * 2
-    assert got[1] == pytest.approx(0.5 + 0.32)
-    assert got[2] == pytest.approx(0.5)  # feature 9 has no parameters
+    ex = jobs.Examples(spark.createDataFrame(rows, FIELDS).cache(), 12)
+    cfg = training.FitConfig(passes=4, learning_rate=0.05)
+    pairs = jobs.select_pairs(ex, 4, scratch, 1 / 6, cfg).collect()
+    assert [(r["i"], r["j"]) for r in pairs if r["keep"]] == [(0, 2)] and len(pairs) == 6
+    found = jobs.refit(ex, 4, scratch, cfg).first()
+    assert found["test_auc"] > 0.95
+
+
+def test_comparison_prefers_the_model_that_can_learn_the_rule(spark, scratch):
+    draw = random.Random(4)
+    rows = [(r, [a, 2 + b], [1.0, 1.0], int(a == b), r % 10 + 1) for r in range(800) for a, b in [(draw.randrange(2), draw.randrange(2))]]
+    ex = jobs.Examples(spark.createDataFrame(rows, FIELDS).cache(), 4)
+    got = {r["model"]: r for r in jobs.compare(ex, {"wide": networks.wide(), "fm": networks.pairwise()}, scratch,
+                                               training.FitConfig(learning_rate=0.1)).collect()}
+    assert (got["fm"]["place"], got["wide"]["place"]) == (1, 2) and got["fm"]["test_auc"] > 0.95
+    assert got["fm"]["n"] == 80 and got["wide"]["steps"] >= got["wide"]["best_step"]
+
+
+def test_places():
+    assert jobs.places([0.7, None, 0.7 + 1e-14, 0.9, 0.1]) == [2, None, 2, 1, 4]
+
+
+def test_no_training_examples(spark, rows, scratch):
+    ex = jobs.Examples(spark.createDataFrame([r for r in rows if r[4] < 3], FIELDS), V)
+    assert jobs.early_stopping(ex, networks.wide(), scratch) == ([], None)
+    (row,) = jobs.compare(ex, {"wide": networks.wide()}, f"{scratch}/compared").collect()
+    assert (row["n"], row["steps"], row["best_step"], row["test_auc"], row["place"]) == (20, 0, None, None, None)
