@@ -77,13 +77,18 @@ def starting_weights(spark: SparkSession, network: Network, feature_space: int,
         "*", zeros.alias("m"), zeros.alias("v"))
 
 
+def fits(feature_space: int, network: Network, broadcast_bytes: int) -> bool:
+    """Whether the weights of all features may be sent to every task."""
+    return feature_space * (1 + network.factors) * 8 <= broadcast_bytes
+
+
 class Weights:
     """A stored table of weights, ready to be used on examples."""
 
     def __init__(self, state: DataFrame, network: Network, feature_space: int, broadcast_bytes: int = FitConfig.broadcast_bytes,
                  means: Sequence[np.ndarray] = ()):
         self.network = network
-        small = feature_space * (1 + network.factors) * 8 <= broadcast_bytes
+        small = fits(feature_space, network, broadcast_bytes)
         self.features = None if small else state.where(F.col("name") == FEATURES).select("row", "vec")
         read = (state if small else state.where(F.col("name") != FEATURES)).select("name", "row", "vec").toArrow()
         names, rows = np.array(read["name"].to_pylist()), read["row"].to_numpy()
@@ -219,10 +224,11 @@ def steps(examples: DataFrame, network: Network, feature_space: int, out_dir: st
     """
     spark = examples.sparkSession
     sizes = dict(examples.groupBy("fold").count().collect())
+    small = fits(feature_space, network, cfg.broadcast_bytes)
 
     def stored(state: DataFrame, step: int) -> tuple[str, DataFrame]:
         path = f"{out_dir}/step={step}"
-        state.write.parquet(path)
+        (state.coalesce(1) if small else state).write.parquet(path)
         return path, spark.read.schema(STATE_SCHEMA).parquet(path)
 
     path, state = stored(starting_weights(spark, network, feature_space, cfg.seed), 0)
@@ -235,7 +241,8 @@ def steps(examples: DataFrame, network: Network, feature_space: int, out_dir: st
             step += 1
             batch = examples.where(F.col("fold") == fold)
             weights.with_means(batch, sizes[fold], len(network.passes))
-            path, state = stored(updated(state, gradient_sums(batch, weights), sizes[fold], step, cfg), step)
+            sums = gradient_sums(batch, weights)
+            path, state = stored(updated(state, F.broadcast(sums) if small else sums, sizes[fold], step, cfg), step)
             weights = Weights(state, network, feature_space, cfg.broadcast_bytes)
             yield Step(step, epoch, fold, weights.loss, sizes[fold], path, weights)
 
