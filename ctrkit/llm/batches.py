@@ -7,14 +7,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from ctrkit.session import run_dir
 
 #: Rows handed to a function at once, so that a batch of long texts is not held several times over.
-SLICE_ROWS = 1000
+SLICE_ROWS = 250
 
 
 def schema_of(spark_schema: str) -> StructType:
@@ -42,6 +43,27 @@ def map_slices(df: DataFrame, start: Callable[[], Callable], schema: str) -> Dat
     return df.mapInArrow(run, schema)
 
 
+def worked_out(inputs: dict[str, Column], start: Callable[[], Callable], schema: str) -> Column:
+    """A struct column that Python works out from `inputs`; all other columns of the row stay where they are.
+
+    `start()` runs once per task and returns a function as in `map_slices`, which here gives one row for each row.
+    """
+    kind = schema_of(schema)
+    out = to_arrow_schema(kind)
+
+    @F.arrow_udf(returnType=kind)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = start()
+        for batch in batches:
+            parts = []
+            for first in range(0, len(batch), SLICE_ROWS):
+                columns = function(*[c.to_pylist() for c in batch.slice(first, SLICE_ROWS).flatten()])
+                parts.append(pa.StructArray.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, out)], fields=list(out)))
+            yield pa.concat_arrays(parts) if parts else pa.array([], type=pa.struct(list(out)))
+
+    return run(F.struct(*[c.alias(name) for name, c in inputs.items()]))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a table in the shared folder and read it back: later steps use it without computing it again."""
     path = run_dir(df.sparkSession, name)

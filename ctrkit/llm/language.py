@@ -11,10 +11,10 @@ import math
 import re
 
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ctrkit.llm.batches import map_slices
+from ctrkit.llm.batches import worked_out
 
 UNKNOWN = "und"
 #: Bounds of the labelled sample: rows for each language, and bytes kept of them in its dictionary.
@@ -79,23 +79,25 @@ class Compressors:
         return self.languages[sizes.index(least)], belief, sorted([*sizes, math.inf])[1] - least
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """`docs` with `lang_pred`, `score` and `accepted`; only the text is looked at.
+def verdict(text: Column, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> Column:
+    """A struct of `lang_pred`, `score` and `accepted` for a text.
 
-    `lang_pred` is `und` with score 0 if a text is null or has no letter. Of languages that compress equally well, the
+    `lang_pred` is `und` with score 0 if the text is null or has no letter. Of languages that compress equally well, the
     first by name is named. `accepted` is false for `und` and if the runner-up takes less than `least_margin` bytes more.
     """
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    at = docs.columns.index("text")
-
     def start():
         compressors = Compressors(dictionaries)
 
-        def predict(*columns):
-            found = [compressors.predict(t) for t in columns[at]]
-            return [*columns, [f[0] for f in found], [f[1] for f in found],
-                    [f[0] != UNKNOWN and f[2] >= least_margin for f in found]]
+        def predict(texts):
+            found = [compressors.predict(t) for t in texts]
+            return [f[0] for f in found], [f[1] for f in found], [f[0] != UNKNOWN and f[2] >= least_margin for f in found]
 
         return predict
 
-    return map_slices(docs, start, f"{fields}, lang_pred string, score double, accepted boolean")
+    return worked_out({"text": text}, start, "lang_pred string, score double, accepted boolean")
+
+
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
+    """`docs` with the `verdict` on its text as columns `lang_pred`, `score` and `accepted`, in place of any that it has."""
+    found = verdict(F.col("text"), dictionaries, least_margin)
+    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "accepted")})

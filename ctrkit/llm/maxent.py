@@ -252,7 +252,7 @@ def fit(docs: DataFrame, counts: Counts, rounds: int = ROUNDS) -> np.ndarray:
 
 
 def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """`docs` without its text, with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
+    """`docs` without its text, with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`, in place of any that it has.
 
     Both scores are log10 probabilities of the whole text with its end: `base_score` by single words with one added to each
     count, `score` by the model. Words are compared by 64-bit hashes. Without training text, every word is unseen.
@@ -261,7 +261,7 @@ def scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = gather(words)
     weights = fit(training, counts)
     known = docs.sparkSession.sparkContext.broadcast((counts, weights))
-    rest = [c for c in docs.columns if c != "text"]
+    rest = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
     none = math.log10(counts.tokens + counts.distinct + 1)
 

@@ -129,13 +129,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document comes once for each time that the mix takes at least half of it, so each source has its target to
     within one document for each pass. Documents without words are left out.
     """
-    keyed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    size = F.expr(f"CAST(regexp_count(coalesce(text, ''), '{WORD}') AS BIGINT)")
-    sizes = saved(keyed.select(F.col("_row").alias("row"), "source", size.alias("size"),
-                               F.xxhash64("doc_id", "text").alias("_h")), "mix-sizes")
+    keyed = saved(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_row")), "mix-documents")
+    size = F.expr(f"CAST(regexp_count(coalesce(doc.text, ''), '{WORD}') AS BIGINT)")
+    sizes = saved(keyed.select(F.col("_row").alias("row"), "doc.source", size.alias("size"),
+                               F.xxhash64("doc.doc_id", "doc.text").alias("_h")), "mix-sizes")
     targets = saved(source_targets(sizes), "mix-targets")
     taken = mix(sizes, targets).groupBy("row", "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     copies = taken.join(sizes.select("row", "size"), "row").where(2 * F.col("words") >= F.col("size"))
     ordered = keyed.join(copies.select(F.col("row").alias("_row"), "slot", "pass"), "_row")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ordered.repartitionByRange(tasks, "slot", "_row").sortWithinPartitions("slot", "_row").select(*docs.columns)
+    return ordered.repartitionByRange(tasks, "slot", "_row").sortWithinPartitions("slot", "_row").select("doc.*")

@@ -32,7 +32,7 @@ TILE_DOCS, TILE_SHINGLES = 1024, 1_000_000
 #: Up to so many members of clusters (some 30 bytes each) are sent to every task instead of moving all texts.
 SENT_MEMBERS = 2_000_000
 #: Shingles compared at once within a tile.
-COLUMNS = 8192
+COLUMNS = 2048
 _ODD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 

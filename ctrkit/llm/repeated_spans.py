@@ -17,11 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrkit.llm.batches import map_slices, saved
+from ctrkit.llm.batches import map_slices, saved, schema_of, worked_out
 
 #: A run has at least so many sentences, and at least so many words.
 SENTENCES = 3
 WORDS = 20
+#: A run with a larger share of all runs is common: there can be no more than a thousand of these, so they are sent to every task.
+COMMON_SHARE = 1 / 1000
+CUT = "text string, n_sentences long, n_removed long, removed_words long"
 #: Among so many word boundaries in a row, there is a cut. A cut depends on as many words around it, less one, on either side; then
 #: at most 15 words pass before a run starts, 27 within it and 8 after it.
 WINDOW = 8
@@ -121,41 +124,46 @@ def hashed_runs(docs: DataFrame) -> DataFrame:
 def later_copies(found: DataFrame) -> DataFrame:
     """For each document, `spans`: first and last sentence of its runs that occurred before.
 
-    Runs are first counted, which merges equal ones before they are shuffled; only the repeated ones are then ordered. Rows equal
-    in id and text are one document.
+    Runs are first counted, which merges equal ones before they are shuffled; only the repeated ones are then ordered. Common runs
+    are looked up without a shuffle, so none of them fills a task. Rows equal in id and text are one document.
     """
-    repeated = found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
-    copies = saved(found.join(repeated, "run"), "repeated-runs")
+    repeated = saved(found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "run-counts")
+    common = F.col("n") > (repeated.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
+    sent, shuffled = repeated.where(common).select("run"), repeated.where(~common).select("run")
+    copies = saved(found.join(F.broadcast(sent), "run").withColumn("common", F.lit(True)).unionByName(
+        found.join(F.broadcast(sent), "run", "left_anti").join(shuffled, "run").withColumn("common", F.lit(False))), "repeated-runs")
     place = F.struct("doc_id", "text_hash", "first")
-    earliest = copies.groupBy("run").agg(F.min(place).alias("earliest"))
-    return copies.join(earliest, "run").where(~place.eqNullSafe(F.col("earliest"))).groupBy("doc_id", "text_hash").agg(
+    later = []
+    for part in (True, False):
+        runs_here = copies.where(F.col("common") == part)
+        earliest = runs_here.groupBy("run").agg(F.min(place).alias("earliest"))
+        later.append(runs_here.join(F.broadcast(earliest) if part else earliest, "run").where(~place.eqNullSafe(F.col("earliest"))))
+    return later[0].unionByName(later[1]).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with `text` cut, and with `n_sentences`, `n_removed` and `removed_words`.
-
-    Documents come by id, null first. A text with nothing to remove, empty or null, stays as it is; one that holds only earlier
-    text becomes empty. No row is dropped.
-    """
+def cut(docs: DataFrame) -> DataFrame:
+    """Each row of `docs` as struct `doc`, and what is left of its text as struct `cut`: `text`, `n_sentences`, `n_removed` and
+    `removed_words`."""
     copies = later_copies(saved(hashed_runs(docs), "sentence-runs"))
-    marked = docs.withColumn("_mark", F.xxhash64("text"))
-    joined = marked.join(copies.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "spans"),
-                         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_mark") == F.col("_hash")), "left")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    at = docs.columns.index("text")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    joined = rows.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash")), "left")
 
     def start():
-        def cut(*columns):
-            *columns, spans = columns
-            done = [remove(t, s) for t, s in zip(columns[at], spans)]
-            columns[at] = [d[0] for d in done]
-            return *columns, *([d[i] for d in done] for i in (1, 2, 3))
+        return lambda texts, spans: zip(*[remove(t, s) for t, s in zip(texts, spans)])
+
+    return joined.select("doc", worked_out({"text": F.col("doc.text"), "spans": F.col("spans")}, start, CUT).alias("cut"))
 
-        return cut
 
-    return map_slices(joined.select(*docs.columns, "spans"), start,
-                      f"{fields}, n_sentences long, n_removed long, removed_words long")
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with `text` cut, and with `n_sentences`, `n_removed` and `removed_words`, in place of any that it has.
+
+    Documents come by id, null first. A text with nothing to remove, empty or null, stays as it is; one that holds only earlier
+    text becomes empty. No row is dropped.
+    """
+    new = [f.name for f in schema_of(CUT)]
+    kept = [F.col("cut.text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c == "text" or c not in new]
+    return cut(docs).select(*kept, *[F.col(f"cut.{c}") for c in new if c != "text"])
 
 
 def remove(text: str | None, spans: list[dict] | None) -> tuple[str | None, int, int, int]:
