@@ -17,7 +17,7 @@ from ctrkit.session import load_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; those without letters or with a narrow margin go."""
-    return language.identify(docs, language.learn(docs)).where("accepted").select(*docs.columns)
+    return docs.where(language.verdict(F.col("text"), language.learn(docs))["accepted"])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,18 +25,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows are told apart by a number of their own, so ids may be missing or repeated.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = near_duplicates.components(rows.select(F.col("_row").alias("doc_id"), "text"), words=5)
-    ids = rows.select("_row", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("place"))
-    kept = found.join(ids, F.col("_row") == found["doc_id"]).groupBy("component_id").agg(F.min("place").alias("first")).select(
-        F.col("first._row").alias("_kept"))
-    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").select(*docs.columns)
+    rows = saved(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    found = near_duplicates.components(rows.select(F.col("row").alias("doc_id"), "doc.text"), words=5)
+    ids = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("none"), "doc.doc_id", "row").alias("place"))
+    kept = found.join(ids, F.col("row") == found["doc_id"]).groupBy("component_id").agg(F.min("place").alias("first")).select(
+        F.col("first.row").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document has; `n_chars` follows the text."""
-    return repeated_spans.without_repeats(docs).withColumn(
-        "n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    new = {"text": F.col("cut.text"), "n_chars": F.char_length("cut.text").cast("long")}
+    return repeated_spans.cut(docs).select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
