@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def saved_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """`df` as a saved table that is deleted at the end of the block. What is needed of it later has to be saved by then."""
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def words_of(text: str | None) -> list[bytes]:
     """UTF-8 words between blanks, tabs and line breaks (x20, x09 to x0D), with A-Z in lower case."""
     return (text or "").encode("utf-8", "surrogatepass").lower().split()

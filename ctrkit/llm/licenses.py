@@ -4,7 +4,8 @@ Every line, every paragraph and the whole text is a passage, and so is every str
 of that notice, wherever it stands: in a longer line or in a source file's comment. A passage and a notice are normalised (lower case,
 words of letters and digits, version numbers apart) and compared by twice the shared word pairs over the sum of both
 counts. That value can only reach the threshold if the counts are close, so a passage is compared with the notices of
-matching size alone, and most passages with none.
+matching size alone, and most passages with none. Some licences' notices differ in a word or two, so a passage must also have its
+notice's telling words, and a passage that denies a licence doesn't state it.
 """
 
 from __future__ import annotations
@@ -18,54 +19,87 @@ from pyspark.sql import functions as F
 
 from ctrkit.llm.batches import map_slices
 
-#: Notices by licence: the short forms found in documents and source files, and the opening text of the full licences.
+_PERMISSION = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+    "subject to the following conditions:")
+_AS_IS = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR "
+    "ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH "
+    "THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+_REDISTRIBUTION = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met:")
+_BSD_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution.")
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+    "the above copyright notice and this permission notice appear in all copies.")
+
+
+def _gnu(name: str, thing: str = "program", version: int = 3) -> tuple[str, ...]:
+    """The notices of a GNU licence: in one line, and as its authors recommend for source files."""
+    return (
+        f"This work is licensed under the {name}, version {version}.", f"Licensed under the {name}, version {version}.",
+        f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free "
+        f"Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    return (f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+            f"This work is licensed under Creative Commons {long} 4.0.")
+
+
+#: Notices by licence: the short forms found in documents and source files, and the texts of the licences that are short themselves.
 NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions:",
-    ),
+        "Released under the MIT License.", "Licensed under the MIT License.", _PERMISSION,
+        f"{_PERMISSION} The above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        f"Software. {_AS_IS}"),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "BSD": (
-        "Licensed under the BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
-    ),
+        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    "GPL": _gnu("GNU General Public License"),
+    "LGPL": _gnu("GNU Lesser General Public License", "library"),
+    "AGPL": _gnu("GNU Affero General Public License"),
+    "BSD": ("Licensed under the BSD License.", _REDISTRIBUTION, f"{_REDISTRIBUTION} {_BSD_CLAUSES}"),
     "MPL": (
+        "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+        "https://www.eclipse.org/legal/epl-2.0/"),
+    "ISC": ("Licensed under the ISC License.", _ISC),
+    "Zlib": (
+        "Licensed under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+        "redistribute it freely, subject to the following restrictions:"),
+    "Unlicense": (
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+        "means."),
+    "CC0": (
+        "Released under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    "CC-BY": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+#: Words that tell licences with nearly the same notices apart: a passage must have those of its notice and no others.
+TELLING = frozenset("affero apache bsd eclipse isc lesser mit mozilla nc nd noderivatives noncommercial sa sharealike zlib".split())
+#: Words that deny what follows them; the last is left of "isn't".
+DENYING = frozenset(("not", "never", "t"))
 THRESHOLD = 0.8
 _WORD = re.compile(r"[^\W_]+")
 _NUMBER = re.compile(r"\b\d+(?:\.\d+)*\b")
@@ -91,7 +125,10 @@ class Notices:
 
     def __init__(self, notices: dict[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
-        self.all = [(name, bigrams(normal_words(text))) for name in sorted(notices) for text in notices[name]]
+        words = [(name, normal_words(text)) for name in sorted(notices) for text in notices[name]]
+        self.all = [(name, bigrams(w)) for name, w in words]
+        self.telling = [TELLING.intersection(w) for _, w in words]
+        self.denials = [sum(x in DENYING for x in w) for _, w in words]
         reach = threshold / (2 - threshold)
         sizes = [(b.total() * reach, b.total() / reach) for _, b in self.all]
         self.bounds = list(zip(self.all, sizes))
@@ -107,6 +144,13 @@ class Notices:
                 if missing > (1 - threshold) * b.total() + 1e-9:
                     break
 
+    def names(self, i: int, words: list[str]) -> bool:
+        """Whether words that are close to notice `i` also have its telling words."""
+        return TELLING.intersection(words) == self.telling[i]
+
+    def denies(self, i: int, words: list[str]) -> bool:
+        return sum(w in DENYING for w in words) > self.denials[i]
+
     def best(self, passage: str) -> tuple[float, str]:
         """The highest likeness to a notice and its licence; (0.0, '') below the threshold. Of equal ones, the first name."""
         words = normal_words(passage)
@@ -116,11 +160,11 @@ class Notices:
         found = bigrams(words)
         if found.keys().isdisjoint(self.pairs):
             return 0.0, ""
-        scores = [(dice(found, b), name) for (name, b), (low, high) in self.bounds if low <= n <= high]
+        scores = [(dice(found, b), name) for i, ((name, b), (low, high)) in enumerate(self.bounds)
+                  if low <= n <= high and self.names(i, words) and not self.denies(i, words)]
         score, name = max(scores, key=lambda s: s[0], default=(0.0, ""))
         return (score, name) if score >= self.threshold else (0.0, "")
 
-
     def within(self, text: str) -> list[tuple[float, str]]:
         """The stretches of a text that state a licence, with their likeness: of overlapping ones, the most alike."""
         words = normal_words(text)
@@ -133,13 +177,16 @@ class Notices:
         found = []
         for i, places in near.items():
             name, notice = self.all[i]
-            found += [(score, size, name, first) for score, size, first in stretches(pairs, notice, places) if score >= self.threshold]
+            found += [(score, size, name, first, i) for score, size, first in stretches(pairs, notice, places)
+                      if score >= self.threshold and self.names(i, words[first:first + size + 1])]
         hits: list[tuple[float, str]] = []
         taken: set[int] = set()
-        for score, size, name, first in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+        for score, size, name, first, i in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
             if taken.isdisjoint(range(first, first + size)):
                 taken.update(range(first, first + size))
-                hits.append((score, name))
+                # A denial stands within the stretch or right before it.
+                if not self.denies(i, words[max(0, first - 1):first + size + 1]):
+                    hits.append((score, name))
         return hits
 
 
@@ -175,8 +222,8 @@ def license_scan(docs: DataFrame, notices: dict[str, tuple[str, ...]] | None = N
                  threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: `doc_id`, `licenses` (sorted names), `best_license`, `best_score`, `n_passages` that match.
 
-    A licence that is only stated within larger passages counts once for each stretch that states it. Without a match (or text) the list is empty, the best licence null, the score and count 0. Rows are handled one by
-    one, so repeated rows give repeated results; other columns of `docs` are ignored.
+    A licence that is only stated within larger passages counts once for each stretch that states it. Without a match (or text) the
+    list is empty, the best licence null, the score and count 0. Rows are handled one by one, so repeated rows give repeated results; other columns of `docs` are ignored.
     """
     chosen = notices or NOTICES
 

@@ -25,6 +25,8 @@ GOLDEN = 0.6180339887498949
 #: Parts of the unit interval by which slots find their source.
 CELLS = 4096
 SLOTS_PER_BUCKET = 65536
+#: Up to so many places of documents (some 24 bytes each) are sent to every task.
+SENT_PLACES = 2_000_000
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -136,6 +138,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     targets = saved(source_targets(sizes), "mix-targets")
     taken = mix(sizes, targets).groupBy("row", "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     copies = taken.join(sizes.select("row", "size"), "row").where(2 * F.col("words") >= F.col("size"))
-    ordered = keyed.join(copies.select(F.col("row").alias("_row"), "slot", "pass"), "_row")
+    places = saved(copies.select(F.col("row").alias("_row"), "slot", "pass"), "mix-places")
+    # Few places are sent to every task, so that the texts move once only, to their places.
+    ordered = keyed.join(F.broadcast(places) if places.count() <= SENT_PLACES else places, "_row")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return ordered.repartitionByRange(tasks, "slot", "_row").sortWithinPartitions("slot", "_row").select("doc.*")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrkit.llm.batches import hashes, map_slices, saved, words_of
+from ctrkit.llm.batches import hashes, map_slices, saved, saved_for_now, words_of
 from ctrkit.llm.graph import connected
 
 BANDS, ROWS = 64, 8
@@ -192,8 +192,9 @@ def components(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WOR
     Two documents are linked if they share `percent` of the union of their shingles. A text that is null or has no words has an empty
     set and is linked with nothing. Repeated rows are copies of each other. A row without `doc_id` has no component.
     """
-    sketched = saved(sketches(docs, words), "sketches")
-    clusters = connected(candidate_links(sketched))
+    with saved_for_now(sketches(docs, words), "sketches") as sketched:
+        clusters = connected(candidate_links(sketched))
+        sketched = saved(sketched.drop("bands"), "sets")
     links = saved(confirmed_links(docs, sketched, clusters, percent, words), "confirmed")
     roots = connected(links)
     smallest = sketched.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("_id"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrkit.llm.batches import map_slices, saved, schema_of, worked_out
+from ctrkit.llm.batches import map_slices, saved, saved_for_now, schema_of, worked_out
 
 #: A run has at least so many sentences, and at least so many words.
 SENTENCES = 3
@@ -145,7 +145,8 @@ def later_copies(found: DataFrame) -> DataFrame:
 def cut(docs: DataFrame) -> DataFrame:
     """Each row of `docs` as struct `doc`, and what is left of its text as struct `cut`: `text`, `n_sentences`, `n_removed` and
     `removed_words`."""
-    copies = later_copies(saved(hashed_runs(docs), "sentence-runs"))
+    with saved_for_now(hashed_runs(docs), "sentence-runs") as found:
+        copies = saved(later_copies(found), "spans")
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     joined = rows.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash")), "left")
 

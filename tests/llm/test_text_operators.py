@@ -104,6 +104,23 @@ def test_license_scan(spark):
     assert [r["best_license"] for r in got.collect()] == ["MIT", None, "GPL", None, None]
 
 
+def test_each_notice_states_its_own_licence_alone(spark):
+    """Alone, within a sentence, and as a source file's comment."""
+    notices = [(name, text) for name, texts in licenses.NOTICES.items() for text in texts]
+    around = ["{}", "Copyright 2020 Acme. {} All rights reserved by the town of Springfield and its people.", "# A module.\n# {}\nimport this"]
+    texts = [shape.format(text) for _, text in notices for shape in around]
+    got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    wrong = [(texts[i], r["licenses"]) for i, r in enumerate(got) if r["licenses"] != [notices[i // len(around)][0]]]
+    assert not wrong
+
+
+def test_a_denied_or_unknown_licence_is_none(spark):
+    texts = ["This work is not licensed under the MIT License.", "It isn't licensed under the Apache License, Version 2.0. Ask us.",
+             "Licensed under the Acme License.", "This work is licensed under the GNU Free Documentation License, version 3."]
+    got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["licenses"] for r in got] == [[]] * len(texts)
+
+
 def test_license_scan_finds_notices_within_larger_passages(spark):
     mit = licenses.NOTICES["MIT"][2].split()
     comment = "\n".join(f" * {' '.join(mit[i:i + 9])}" for i in range(0, len(mit), 9))
