@@ -49,9 +49,12 @@ def normalize_mobile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_mobile_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headed mobile-ad log: the label text at position 1 as raw_label, the 23 other columns as they are."""
-    raw = load_table(spark, data_dir, "mobile_ad_log", spread=True)
-    cols = [null_if_token(F.col(c)).alias("raw_label" if c == "click" else c) for c in MOBILE_COLUMNS]
-    return raw.select(*cols)
+    return mobile_ad_rows(load_table(spark, data_dir, "mobile_ad_log", spread=True))
+
+
+def mobile_ad_rows(raw: DataFrame) -> DataFrame:
+    """The rows of a mobile-ad log, stored or streamed, with missing-value tokens as nulls."""
+    return raw.select(*[null_if_token(F.col(c)).alias("raw_label" if c == "click" else c) for c in MOBILE_COLUMNS])
 
 
 def search_separators(lines: DataFrame) -> DataFrame:
