@@ -207,6 +207,7 @@ class Step:
     fold: int
     loss: float  # of the fold, before the update
     size: int  # examples of the fold
+    means: list[np.ndarray]  # what the network's passes found before the update
     path: str  # of the weights after it
     weights: Weights
 
@@ -241,10 +242,10 @@ def steps(examples: DataFrame, network: Network, feature_space: int, out_dir: st
             step += 1
             batch = examples.where(F.col("fold") == fold)
             weights.with_means(batch, sizes[fold], len(network.passes))
-            sums = gradient_sums(batch, weights)
+            sums, means = gradient_sums(batch, weights), weights.means
             path, state = stored(updated(state, F.broadcast(sums) if small else sums, sizes[fold], step, cfg), step)
             weights = Weights(state, network, feature_space, cfg.broadcast_bytes)
-            yield Step(step, epoch, fold, weights.loss, sizes[fold], path, weights)
+            yield Step(step, epoch, fold, weights.loss, sizes[fold], means, path, weights)
 
 
 def scored(examples: DataFrame, weights: Weights, keep: Sequence[str] = ()) -> DataFrame:

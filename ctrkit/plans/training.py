@@ -213,6 +213,38 @@ def cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out_dir}/scores").select("row_id", "fold", "label", "logit", F.col("score").alias("probability"))
 
 
+def sparse_history(ex: Examples, network: networks.Network, blocks: int, views: int, out_dir: str, cfg: T.FitConfig = T.FitConfig()) -> DataFrame:
+    """Train a network of sparse views and keep its inhibition, scales and share of zeros at every step.
+
+    One row per step, block and view: `alphas` and `gammas` after the step's update, and `zero_share`, the zeros among the view's
+    kept values before it. Under `out_dir`, `model` has the last weights, `statistics` those of the embeddings over the training folds, and
+    `report` the loss and AUC on fold 1.
+    """
+    spark, rows, step = ex.rows.sparkSession, [], None
+    for step in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/steps", cfg):
+        zeros = step.means[1][2 * network.factors:].reshape(blocks, views)
+        for block in range(blocks):
+            for view in range(views):
+                alphas, gammas = (step.weights.tables[f"{name}_{block + 1}_{view}"][0].tolist() for name in ("alphas", "gammas"))
+                rows.append((step.step, block + 1, view, alphas, gammas, float(zeros[block, view])))
+    if step is not None:
+        train = ex.role("train")
+        weights = step.weights.with_means(train, train.count(), network.norm_passes)
+        save_network(step, spark, f"{out_dir}/model")
+        W.dense_tables(spark, {"embedding_moments": weights.means[0]}, trainable=False).write.parquet(f"{out_dir}/statistics")
+        found = T.evaluate(ex.role("test"), weights)
+        write_read(spark.createDataFrame([tuple(found.values())], "n bigint, auc double, loss double"), f"{out_dir}/report")
+    return write_read(spark.createDataFrame(
+        rows, "step int, block int, view int, alphas array<double>, gammas array<double>, zero_share double"), f"{out_dir}/history")
+
+
+def train_sparse_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`sparse_history` of two blocks of eight views over the display log."""
+    out_dir = output_dir(spark, "train_sparse_model", out_dir)
+    ex = display_examples(spark, data_dir, out_dir)
+    return sparse_history(ex, networks.sparse(N_DISPLAY, blocks=2, views=8), 2, 8, out_dir)
+
+
 def select_pairs(ex: Examples, n_fields: int, out_dir: str, keep_ratio: float = 0.5, cfg: T.FitConfig = T.FitConfig(passes=1)) -> DataFrame:
     """Learn a gate for each pair of fields together with all other weights, and keep the top share of the pairs (ties at the cut all stay).
 

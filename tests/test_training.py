@@ -105,7 +105,8 @@ def test_tasks_and_joined_weights_change_nothing(examples, scratch):
             assert joined.tables[name] == pytest.approx(one.tables[name], abs=1e-8)
 
 
-@pytest.mark.parametrize("network", [networks.wide(2), networks.pairwise(2), networks.deep(N_FIELDS, 2), networks.gated(N_FIELDS, 2)])
+@pytest.mark.parametrize("network", [networks.wide(2), networks.pairwise(2), networks.deep(N_FIELDS, 2), networks.gated(N_FIELDS, 2),
+                                     networks.sparse(N_FIELDS, 2, blocks=2, views=2, width=3, rounds=2)])
 def test_gradients_are_the_slope_of_the_loss(rows, network):
     draw = np.random.default_rng(1)
     table = draw.normal(size=(V, 3)) * 0.4
@@ -136,6 +137,42 @@ def test_gradients_are_the_slope_of_the_loss(rows, network):
             assert gradient[at] == pytest.approx((ends[0] - ends[1]) / 2e-5, rel=1e-4, abs=1e-4)
 
 
+def test_sparse_views_follow_their_formula(rows):
+    """One example at a time, in plain steps, with random values in every table."""
+    draw = np.random.default_rng(5)
+    network = networks.sparse(N_FIELDS, 2, blocks=2, views=3, width=4, rounds=3)
+    dense = {name: start + draw.normal(size=start.shape) * 0.4 for name, start in network.dense.items()}
+    table = draw.normal(size=(V, 3))
+    ids, values = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    batch = networks.Batch(table[ids], values, np.zeros(len(rows)), dense, [])
+    got = network.forward(batch._replace(means=[network.passes[0](batch) / len(rows)]))[0]
+    e = table[ids][..., 1:] * values[..., None]
+    e = (e - e.mean(axis=(0, 1))) / np.sqrt(e.var(axis=(0, 1)) + 1e-3) * dense["input_factor"] + dense["input_shift"]
+    for example, logit in zip(e, got):
+        x = example.ravel()
+        for block in (1, 2):
+            views = []
+            for v in range(3):
+                p = {name: dense[f"{name}_{block}_{v}"] for name in ("A", "B", "C", "c", "alphas", "gammas", "factor", "shift")}
+                s = np.maximum(x @ p["A"], 0)
+                for alpha in p["alphas"][0]:
+                    s = np.maximum(s - alpha * s.mean(), 0)
+                t = p["gammas"][0] * s * (x @ p["B"])
+                u = t @ p["C"] + p["c"][0]
+                r = t + np.array([0.5 * a * (1 + math.erf(a / math.sqrt(2))) for a in u])
+                views.append((r - r.mean()) / math.sqrt(r.var() + 1e-6) * p["factor"][0] + p["shift"][0])
+            x = np.concatenate(views)
+        assert logit == pytest.approx((np.mean(views, axis=0) @ dense["D"] + dense["d"])[0, 0])
+
+
+def test_sparse_history_has_every_step_and_view(spark, examples, scratch):
+    network = networks.sparse(N_FIELDS, 2, blocks=2, views=2, width=3, rounds=2)
+    got = jobs.sparse_history(jobs.Examples(examples, V), network, 2, 2, scratch, training.FitConfig(passes=1)).collect()
+    assert sorted((r["step"], r["block"], r["view"]) for r in got) == [(s, b, v) for s in range(1, 9) for b in (1, 2) for v in (0, 1)]
+    assert all(0 <= r["zero_share"] <= 1 and len(r["alphas"]) == 2 and len(r["gammas"]) == 3 for r in got)
+    assert any(r["alphas"] != [0.1, 0.1] for r in got) and spark.read.parquet(f"{scratch}/report").first()["n"] == 20
+
+
 def test_history_follows_the_stop_rule(spark, examples, scratch):
     rows, best = jobs.early_stopping(jobs.Examples(examples, V), networks.pairwise(), scratch, training.FitConfig(learning_rate=0.05))
     history = spark.createDataFrame(rows, jobs.HISTORY)
