@@ -3,7 +3,7 @@
 Input of every kernel: X, a [batch, fields * width] matrix of flattened (field-major) embeddings, `lin`, the
 per-example wide term (zeros when a model has none), and P, the model's dense tables by name. Output: the logit
 per example. Batch normalisation uses the statistics stored with the model, dropout is off.
-The module depends only on NumPy so it travels to Python workers by value.
+The module travels to Python workers by value.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import sys
 
 import numpy as np
 
+from ctrkit.operators.networks import SparseBlock
+
 try:
     from pyspark import cloudpickle
 
@@ -73,13 +75,6 @@ def mlp(x: np.ndarray, P: dict, prefix: str, depth: int, bn: bool = False, act=r
     return x
 
 
-def competitive(x: np.ndarray, alphas, gamma: float = 1.0) -> np.ndarray:
-    x = relu(x)
-    for a in alphas:
-        x = relu(x - a * x.mean(axis=-1, keepdims=True))
-    return gamma * x
-
-
 def pair_dots(E: np.ndarray) -> np.ndarray:
     n = E.shape[1]
     i, j = np.triu_indices(n, k=1)
@@ -127,7 +122,7 @@ def attention(X, lin, P, cfg):
     F_, d, H, U = cfg["fields"], cfg["width"], cfg["heads"], cfg["units"]
     E = X.reshape(B, F_, d)
     for blk in range(cfg["blocks"]):
-        q, k, v, r = (relu(E @ P[f"{n}{blk}"]) for n in ("q", "k", "v", "r"))
+        q, k, v, r = (relu(dense(E, P, f"{n}{blk}")) for n in ("q", "k", "v", "r"))
         # Heads are contiguous runs of the flattened field x unit matrix (a reshape without a transpose).
         qh, kh, vh = (t.reshape(B, H, F_, U // H) for t in (q, k, v))
         att = softmax(qh @ kh.transpose(0, 1, 3, 2) / np.sqrt(U // H))
@@ -185,7 +180,7 @@ def token_mixer(X, lin, P, cfg):
     for blk in range(cfg["blocks"]):
         mixed = h.reshape(B, T, T, Dh // T).transpose(0, 2, 1, 3).reshape(B, T, Dh)
         h = layer_norm(h + mixed)
-        ff = np.stack([gelu(h[:, t, :] @ P[f"ff{blk}_{t}_a"]) @ P[f"ff{blk}_{t}_b"] for t in range(T)], axis=1)
+        ff = np.stack([dense(gelu(dense(h[:, t, :], P, f"ff{blk}_{t}_up")), P, f"ff{blk}_{t}_down") for t in range(T)], axis=1)
         h = layer_norm(h + ff)
     pooled = h.mean(axis=1)
     return dense(relu(dense(pooled, P, "top")), P, "head")[:, 0]
@@ -208,15 +203,12 @@ def static_sparse(X, lin, P, cfg):
 
 
 def dynamic_sparse(X, lin, P, cfg):
+    """Blocks of sparse views as they are trained: inhibition and scales come from the stored model."""
     x = batch_norm(X, P, "input")
-    alphas = [cfg["alpha"]] * cfg["steps"]
-    views = []
-    for v in range(cfg["views"]):
-        s = competitive(x @ P[f"in{v}"], alphas)
-        s = s * (x @ P[f"val{v}"])
-        views.append(layer_norm(s, eps=1e-6))
-    fused = np.mean([layer_norm(v, eps=1e-6) for v in views], axis=0)
-    return dense(fused, P, "head")[:, 0]
+    for block in range(1, cfg["blocks"] + 1):
+        views = SparseBlock(x, P, block, cfg["views"]).out
+        x = views.transpose(1, 0, 2).reshape(len(x), -1)
+    return (views.mean(axis=0) @ P["D"] + P["d"])[:, 0]
 
 
 def topk_sparse(X, lin, P, cfg):

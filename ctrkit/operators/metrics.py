@@ -186,8 +186,9 @@ def metrics_report(df: DataFrame, group: Sequence[str] = ("model",), label: str
     group = list(group)
     auc = auc_exact(df, group, label, score)
     ll = log_loss(df, group, label, score).drop("n")
+    scored = sum(F.col(c) for c in ("tp", "fp", "fn", "tn"))
     thr = threshold_metrics(df, group, label, score).where(F.col("rule") == "ge").select(
-        *group, "accuracy", "precision", "recall", "f1")
+        *group, *[F.when(scored > 0, F.col(c)).alias(c) for c in ("accuracy", "precision", "recall", "f1")])
     mbl = mean_batch_loss(df, group, score, loss, batch)
     out = auc.join(ll, group, "left").join(thr, group, "left").join(mbl, group, "left")
     return out.select(*group, "n", "auc", "log_loss", "accuracy", "precision", "recall", "f1", "mean_batch_loss")

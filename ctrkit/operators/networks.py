@@ -164,7 +164,7 @@ def _erf(x: np.ndarray) -> np.ndarray:
     return np.frompyfunc(math.erf, 1, 1)(x).astype(float)
 
 
-class _Block:
+class SparseBlock:
     """One block of sparse views for a batch: `out` and, after `back`, the gradients of its tables.
 
     A view projects the input, keeps what stands out of its own mean after several rounds, times a second projection of the input,
@@ -225,9 +225,9 @@ def _sparse_layers(b: Batch, blocks: int, views: int):
     scale = np.sqrt(np.maximum(square - mean ** 2, 0) + NORM_EPS)
     normal = (e - mean) / scale
     x = (normal * b.dense["input_factor"] + b.dense["input_shift"]).reshape(len(e), -1)
-    layers: list[_Block] = []
+    layers: list[SparseBlock] = []
     for block in range(1, blocks + 1):
-        layers.append(_Block(x, b.dense, block, views))
+        layers.append(SparseBlock(x, b.dense, block, views))
         x = layers[-1].out.transpose(1, 0, 2).reshape(len(e), -1)
     pooled = layers[-1].out.mean(axis=0)
     logits = (pooled @ b.dense["D"] + b.dense["d"])[:, 0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ctrkit.functions.hashing import portable_hash
 from ctrkit.operators import features as feat
 from ctrkit.operators import metrics as m
+from ctrkit.operators import networks
 from ctrkit.operators import weights as W
 from ctrkit.operators.split import role_rows, split_roles
 from ctrkit.plans import mobile, search, shop
@@ -52,7 +53,7 @@ def stand_in_model(spark: SparkSession, feature_space: int, path: str, dense: di
     for t in tables[1:]:
         weights = weights.unionByName(t)
     config = {"embedding_width": width, "feature_space": feature_space,
-              "tables": ["embedding", *more_embeddings, "linear", *dense, *(fitted or {})], **(extra_config or {})}
+              "tables": list(dict.fromkeys(["embedding", *more_embeddings, "linear", *dense, *(fitted or {})])), **(extra_config or {})}
     W.save_model(weights, config, path)
     return W.load_model(spark, path)[0]
 
@@ -82,9 +83,9 @@ def linear_term(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return feat.linear_term(ex, _table(weights, "linear"), V, N_SEARCH)
 
 
-def _flat(spark, data_dir, out_dir, dense=None):
+def _flat(spark, data_dir, out_dir, dense=None, fitted=None):
     ex, V = prepared_search(spark, data_dir, out_dir)
-    weights = stand_in_model(spark, V, f"{out_dir}/model", dense or {})
+    weights = stand_in_model(spark, V, f"{out_dir}/model", dense or {}, fitted=fitted)
     return ex, V, weights, feat.lookup_flat(ex, _table(weights, "embedding"), V, D, N_SEARCH)
 
 
@@ -292,17 +293,18 @@ def score_deepfm(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return out.select("row_id", "logit", sigmoid(F.col("logit")).alias("probability"))
 
 
-def _linear_probabilities(examples: DataFrame, weights: DataFrame, V: int, key: str, n_fields: int) -> DataFrame:
+def _linear_probabilities(examples: DataFrame, weights: DataFrame, V: int, key: str, n_fields: int, digits: int = 15) -> DataFrame:
+    """`key`, `label` and `score`. Logits are rounded to `digits`: where all terms have so many at most, equal sums become ties."""
     table = _table(weights, "linear")
     if feat.fits_broadcast(V, 1):
         # Map-side: the label stays on the row, no join back by key.
         ex = feat.attach_lookup(examples.select(key, "label", "feat_index", "feat_value"), table, 1, n_fields, "_w")
         logit = F.aggregate(F.col("_w"), F.lit(0.0), lambda a, b: a + b)
-        return ex.select(key, "label", sigmoid(logit).alias("score"))
+        return ex.select(key, "label", sigmoid(F.round(logit, digits)).alias("score"))
     lin = feat.linear_term(examples, table, V, key=key)
     scored = examples.select(key, "label").join(lin, key, "left")
     logit = F.coalesce(F.col("linear"), F.lit(0.0))
-    return scored.select(key, "label", sigmoid(logit).alias("score"))
+    return scored.select(key, "label", sigmoid(F.round(logit, digits)).alias("score"))
 
 
 def score_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -315,7 +317,7 @@ def score_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     keyed = hold.withColumn("_k", F.monotonically_increasing_id())
     keyed = cut_lineage(keyed)
     scored = _linear_probabilities(keyed, W.load_model(spark, f"{out_dir}/model")[0], V, "_k",
-                                    len(MOBILE_FIELDS)).withColumn(
+                                    len(MOBILE_FIELDS), digits=4).withColumn(
         "model", F.lit("linear"))
     return _report(scored)
 
@@ -453,7 +455,7 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     t = {}
     for blk in range(3):
         for n in ("q", "k", "v", "r"):
-            t[f"{n}{blk}"] = (D if blk == 0 else 8, 8)
+            t.update(_dense(f"{n}{blk}", D if blk == 0 else 8, 8))
     t.update(_dense("head", N_SEARCH * 8, 1))
     specs["attention"] = ({"fields": N_SEARCH, "width": D, "heads": 2, "units": 8, "blocks": 3}, t)
     t = {"log_w": (N_SEARCH, 5)} | _norm("log", D) | _norm("exp", D)
@@ -480,7 +482,7 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     for tok in range(4):
         t.update(_dense(f"tok{tok}", Dx // 4, 8))
         for blk in range(2):
-            t[f"ff{blk}_{tok}_a"], t[f"ff{blk}_{tok}_b"] = (8, 16), (16, 8)
+            t.update(_dense(f"ff{blk}_{tok}_up", 8, 16) | _dense(f"ff{blk}_{tok}_down", 16, 8))
     t.update(_dense("top", 8, 16))
     t.update(_dense("head", 16, 1))
     specs["token_mixer"] = ({"tokens": 4, "hidden": 8, "blocks": 2}, t)
@@ -492,11 +494,8 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     t.update(_dense("top", 16, 16))
     t.update(_dense("head", 16, 1))
     specs["static_sparse"] = ({"blocks": 2, "views": 4, "view_width": 16}, t)
-    t = _norm("input", Dx)
-    for v in range(4):
-        t[f"in{v}"], t[f"val{v}"] = (Dx, 16), (Dx, 16)
-    t.update(_dense("head", 16, 1))
-    specs["dynamic_sparse"] = ({"views": 4, "alpha": 0.1, "steps": 5}, t)
+    t = _norm("input", Dx) | {name: table.shape for name, table in sparse_tables().items()}
+    specs["dynamic_sparse"] = ({"blocks": 2, "views": 8}, t)
     t = _norm("input", Dx)
     for v in range(4):
         t[f"in{v}"] = (Dx, 16)
@@ -506,6 +505,12 @@ def _model_specs() -> dict[str, tuple[dict, dict]]:
     return specs
 
 
+def sparse_tables() -> dict[str, np.ndarray]:
+    """The tables of two blocks of eight sparse views, as training starts with them."""
+    tables = networks.sparse(N_SEARCH, D, blocks=2, views=8).dense
+    return {name: table for name, table in tables.items() if not name.startswith("input_")}
+
+
 def score_model(spark: SparkSession, data_dir: str, model: str, out_dir: str | None = None,
                 gate_mask: list[int] | None = None) -> DataFrame:
     """Score every search example with a stored model of the given kind (see `_model_specs`)."""
@@ -525,7 +530,7 @@ def score_model(spark: SparkSession, data_dir: str, model: str, out_dir: str | N
         both = _table(weights, "embedding").join(second, "row").select("row", F.concat("vec", "_second").alias("vec"))
         x = feat.lookup_flat(ex, both, V, 2 * D, N_SEARCH)
     else:
-        ex, V, weights, x = _flat(spark, data_dir, out_dir, tables)
+        ex, V, weights, x = _flat(spark, data_dir, out_dir, tables, sparse_tables() if model == "dynamic_sparse" else None)
     params = W.dense_matrices(weights, list(tables))
     if model == "gated_pairs":
         n_pairs = tables["gates"][1]

@@ -232,7 +232,7 @@ v AS ({_VALID}),
 bl AS (SELECT model, avg(m) AS mean_batch_loss FROM
        (SELECT model, batch_id, avg(loss) AS m FROM v WHERE loss IS NOT NULL GROUP BY model, batch_id) GROUP BY model)
 SELECT a.model, a.n, a.auc, l.log_loss, t.accuracy, t.precision, t.recall, t.f1, bl.mean_batch_loss
-FROM a LEFT JOIN l USING (model) LEFT JOIN t USING (model) LEFT JOIN bl USING (model)
+FROM a LEFT JOIN l USING (model) LEFT JOIN (SELECT * FROM t WHERE tp + fp + fn + tn > 0) t USING (model) LEFT JOIN bl USING (model)
 """
 
 RUN_SUMMARY_SQL = """

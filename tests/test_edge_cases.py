@@ -35,7 +35,9 @@ def test_every_model_keeps_its_row(scored):
     assert loss["unscored"] == (0, None)
     assert loss["clicks"][1] == pytest.approx(-(math.log(0.7) + math.log(0.4)) / 2)
     assert metrics.threshold_metrics(scored).count() == 6
-    assert metrics.metrics_report(scored).count() == 3
+    report = {r["model"]: r for r in metrics.metrics_report(scored).collect()}
+    assert set(report) == set(loss) and report["clicks"]["recall"] == 0.5
+    assert [report["unscored"][c] for c in ("accuracy", "precision", "recall", "f1")] == [None] * 4
 
 
 def test_evaluation_of_a_one_class_set(spark):

@@ -81,7 +81,7 @@ def cross_mixture(x, P):
 def attention(x, P):
     rows = by_field(x)
     for block in range(3):
-        q, k, v, r = ([relu(times(e, P[f"{n}{block}"])) for e in rows] for n in "qkvr")
+        q, k, v, r = ([relu(dense(e, P, f"{n}{block}")) for e in rows] for n in "qkvr")
         heads = [[by_field(sum(m, [])[h * 44:(h + 1) * 44]) for m in (q, k, v)] for h in range(2)]
         mixed = []
         for hq, hk, hv in heads:
@@ -134,7 +134,7 @@ def token_mixer(x, P):
     for block in range(2):
         mixed = [sum((t[2 * i:2 * i + 2] for t in h), []) for i in range(4)]
         h = [own_norm(plus(a, b)) for a, b in zip(h, mixed)]
-        h = [own_norm(plus(t, times(gelu(times(t, P[f"ff{block}_{i}_a"])), P[f"ff{block}_{i}_b"]))) for i, t in enumerate(h)]
+        h = [own_norm(plus(t, dense(gelu(dense(t, P, f"ff{block}_{i}_up")), P, f"ff{block}_{i}_down"))) for i, t in enumerate(h)]
     return dense(relu(dense([a / 4 for a in plus(*h)], P, "top")), P, "head")[0]
 
 
@@ -152,14 +152,19 @@ def static_sparse(x, P):
 
 def dynamic_sparse(x, P):
     x = stored_norm(x, P, "input")
-    views = []
-    for v in range(4):
-        s = relu(times(x, P[f"in{v}"]))
-        for _ in range(5):
-            mean = sum(s) / len(s)
-            s = relu([a - 0.1 * mean for a in s])
-        views.append(own_norm(own_norm([a * b for a, b in zip(s, times(x, P[f"val{v}"]))], 1e-6), 1e-6))
-    return dense([a / 4 for a in plus(*views)], P, "head")[0]
+    for block in (1, 2):
+        views = []
+        for v in range(8):
+            at = f"{block}_{v}"
+            s = relu(times(x, P[f"A_{at}"]))
+            for alpha in P[f"alphas_{at}"][0]:
+                mean = sum(s) / len(s)
+                s = relu([a - alpha * mean for a in s])
+            t = [g * a * b for g, a, b in zip(P[f"gammas_{at}"][0], s, times(x, P[f"B_{at}"]))]
+            normal = own_norm(plus(t, gelu(plus(times(t, P[f"C_{at}"]), P[f"c_{at}"][0]))), 1e-6)
+            views.append([f * a + b for f, a, b in zip(P[f"factor_{at}"][0], normal, P[f"shift_{at}"][0])])
+        x = sum(views, [])
+    return plus(times([a / 8 for a in plus(*views)], P["D"]), P["d"][0])[0]
 
 
 def topk_sparse(x, P):
