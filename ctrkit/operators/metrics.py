@@ -39,10 +39,19 @@ def _score_counts(label: str, score: str) -> list[Column]:
     return [F.count(score).alias("_n"), F.count_if(scored & _pos(label)).alias("_p"), F.count_if(scored & _neg(label)).alias("_q")]
 
 
+def score_counts(df: DataFrame, group: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """(group..., score, _n, _p, _q): rows, positives and negatives of each distinct score."""
+    return df.groupBy(*group, score).agg(*_score_counts(label, score))
+
+
 def auc_exact(df: DataFrame, group: Sequence[str] = ("model",), label: str = "label", score: str = "score"):
     """(group..., n, auc): share of (positive, negative) pairs ranked correctly, ties counting one half."""
+    return auc_from_counts(score_counts(df, group, label, score), group, score)
+
+
+def auc_from_counts(per: DataFrame, group: Sequence[str], score: str = "score") -> DataFrame:
+    """`auc_exact` from the table of `score_counts`."""
     group = list(group)
-    per = df.groupBy(*group, score).agg(*_score_counts(label, score))
     s = F.col(score)
     bucket = F.when(s.isNull(), F.lit(-(1 << 45))).when(F.isnan(s), F.lit(1 << 45)).otherwise(
         F.floor(F.least(F.greatest(s, F.lit(-1e9)), F.lit(1e9)) * SCORE_BINS)).cast("long")
@@ -133,6 +142,13 @@ def log_loss(df: DataFrame, group: Sequence[str] = ("model",), label: str = "lab
     return df.groupBy(*group).agg(F.count(score).cast("long").alias("n"), F.avg(term).alias("log_loss"))
 
 
+def log_loss_from_counts(per: DataFrame, group: Sequence[str], score: str = "score") -> DataFrame:
+    """(group..., log_loss) from the table of `score_counts`, for labels that are all 0 or 1."""
+    p = F.least(F.greatest(F.col(score), F.lit(EPS)), F.lit(1 - EPS))
+    total = F.sum(-F.col("_p") * F.log(p) - F.col("_q") * F.log(1 - p))
+    return per.groupBy(*group).agg(F.try_divide(total, F.sum("_n")).alias("log_loss"))
+
+
 def _safe_div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a.cast("double") / b.cast("double")).otherwise(F.lit(0.0))
 

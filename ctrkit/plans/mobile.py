@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ctrkit.functions.labels import LABEL_RULES, mobile_label
+from ctrkit.operators import vocab_store
 from ctrkit.operators.encode import encode_categorical
 from ctrkit.operators.numeric import log_square
 from ctrkit.operators.split import stratified_folds
@@ -18,7 +19,7 @@ from ctrkit.operators.vocab import fit_vocabulary
 from ctrkit.operators.vocab import value_counts as count_values
 from ctrkit.plans.common import fit_and_store, output_dir, write_read
 from ctrkit.session import load_table
-from ctrkit.sources.logs import normalize_mobile_nulls, normalize_nulls, read_mobile_ad_log
+from ctrkit.sources.logs import mobile_ad_rows, normalize_mobile_nulls, normalize_nulls, read_mobile_ad_log
 from ctrkit.spec import MOBILE_FIELDS, DatasetSpec, mobile_policy, shared_policy
 
 FOLD_SEED = 2018
@@ -96,6 +97,28 @@ def encode_frozen(rows: DataFrame, vocab_path: str | None, layout_path: str | No
     return _examples(rows, vocab, layout, mobile_policy(), keep=keep)
 
 
+def refresh_vocabulary(spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_HOUR, until: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Fit a vocabulary on the rows before `cutoff`, then add the newly frequent values of each later day, so that a stored model stays valid.
+
+    The vocabulary is written after each day. With the `out_dir` of an earlier run, only days after its last are read. Days after
+    `until` are left for a later run.
+    """
+    out_dir = output_dir(spark, "refresh_vocabulary", out_dir)
+    log = load_table(spark, data_dir, "mobile_ad_log", spread=True)
+    late, day = F.coalesce(F.col("hour") >= F.lit(cutoff), F.lit(False)), F.substring("hour", 1, 6)
+    if not vocab_store.steps(spark, out_dir):
+        vocab_store.start(mobile_ad_rows(log).where(~late), MOBILE_FIELDS, mobile_policy(), out_dir)
+    last = vocab_store.steps(spark, out_dir)[-1]["step"]
+    days = mobile_ad_rows(log).where(late).select(day.alias("day")).where(F.col("day") > last).distinct()
+    for name in sorted(r["day"] for r in days.collect()):  # one short text a day
+        if until is None or name <= until:
+            # The raw hour is compared first: that condition reaches the file scan.
+            rows = mobile_ad_rows(log.where(F.col("hour").startswith(name))).where(late & (day == name))
+            vocab_store.add(rows, MOBILE_FIELDS, name, out_dir)
+    return vocab_store.vocabulary(spark, out_dir).select("field", "value", "feature_id", F.col("added").alias("added_day"), "cnt")
+
+
 # The declared spec of the extension example: four mobile columns, presence layout, minimum count 5.
 CUSTOM_SPEC = DatasetSpec(name="mobile_custom", label="click", categorical=("site_id", "app_id", "device_model", "hour"),
                           label_rule="mobile", key="id", policy=mobile_policy(5))

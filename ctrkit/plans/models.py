@@ -8,8 +8,10 @@ shipping it; the jobs still read the stored tables, as a user's trained model wo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrkit.functions.hashing import portable_hash
@@ -337,6 +339,48 @@ def grouped_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return m.grouped_auc(cut_lineage(scored.select("_row.user", "_row.label", F.round("linear", 4).alias("score"))))
 
 
+def field_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much worse the stored linear model ranks the holdout impressions when one field is missing in all of them.
+
+    Every row is looked up once; leaving a field out subtracts its term. One row per field; metrics are null without rows, and AUCs
+    also with a single label.
+    """
+    out_dir = output_dir(spark, "field_importance", out_dir)
+    hold = mobile.encode_holdout(spark, data_dir, out_dir=f"{out_dir}/holdout")
+    V = _feature_space(spark, f"{out_dir}/holdout/layout")
+    stand_in_model(spark, V, f"{out_dir}/model", {})
+    weights, _ = W.load_model(spark, f"{out_dir}/model")
+    rows = cut_lineage(hold.select(F.struct(F.monotonically_increasing_id().alias("n"), "label").alias("_row"), "feat_index", "feat_value"))
+    terms = feat.lookup_flat(rows, _table(weights, "linear"), V, 1, len(MOBILE_FIELDS), key="_row")
+    return importance(terms.select("_row.label", F.col("x").alias("terms")), MOBILE_FIELDS)
+
+
+def importance(terms: DataFrame, fields: Sequence[str], digits: int = 4) -> DataFrame:
+    """`field`, `auc`, `auc_without`, `loss`, `loss_without` and `place` from the `terms` of each row's logit, one a field, and its `label`.
+
+    Logits are rounded to `digits`, which makes equal sums ties. Equal scores are counted before they are shuffled.
+    """
+    spark = terms.sparkSession
+    whole = F.aggregate("terms", F.lit(0.0), lambda a, b: a + b)
+    left_out = F.array(F.struct(F.lit(-1).alias("field_pos"), F.lit(0.0).alias("term")),
+                       *[F.struct(F.lit(i).alias("field_pos"), F.get("terms", F.lit(i)).alias("term")) for i in range(len(fields))])
+    each = terms.select("label", whole.alias("logit"), F.inline(left_out)).select(
+        "label", "field_pos", sigmoid(F.round(F.col("logit") - F.col("term"), digits)).alias("score"))
+    counts = cut_lineage(m.score_counts(each, ["field_pos"]))
+    found = cut_lineage(m.auc_from_counts(counts, ["field_pos"]).join(m.log_loss_from_counts(counts, ["field_pos"]), "field_pos"))
+    # One row a field from here on, and one for all fields together.
+    names = spark.createDataFrame([(-1, None), *enumerate(fields)], "field_pos int, field string")
+    all_rows = Window.partitionBy(F.lit(0))
+    together = F.col("field").isNull()
+    rows = names.join(found, "field_pos", "left").select(
+        "field", F.col("auc").alias("auc_without"), F.col("log_loss").alias("loss_without"),
+        F.max(F.when(together, F.col("auc"))).over(all_rows).alias("auc"), F.max(F.when(together, F.col("log_loss"))).over(all_rows).alias("loss"),
+        F.collect_list(F.when(~together, F.col("auc"))).over(all_rows).alias("others"))
+    lower = F.filter("others", lambda a: a < F.col("auc_without") - 1e-12)
+    return rows.where(~together).select("field", "auc", "auc_without", "loss", "loss_without",
+                                        F.when(F.col("auc_without").isNotNull(), F.size(lower) + 1).alias("place"))
+
+
 def _report(scored: DataFrame) -> DataFrame:
     """One row: n, positives, both AUCs, log loss and accuracy of one scored set (each metric is a one-row
     aggregate, read back and assembled; null when undefined)."""

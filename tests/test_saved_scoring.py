@@ -74,3 +74,36 @@ def test_statistics_need_training_examples(spark):
     tables = {n: W.stand_in_matrix(n, *s) for n, s in models.MLP_TABLES.items()}
     with pytest.raises(ValueError, match="no training examples"):
         models.hidden_statistics(spark.createDataFrame([], "x array<double>").where(F.lit(True)), tables)
+
+
+def test_field_importance_of_the_mobile_log(spark, odd, scratch):
+    from ctrkit.plans import mobile
+    from ctrkit.spec import MOBILE_FIELDS
+
+    got = {r["field"]: r for r in models.field_importance(spark, odd, scratch).collect()}
+    hold = mobile.encode_holdout(spark, odd).collect()
+    weights = {r["row"]: r["vec"][0] for r in W.load_model(spark, f"{scratch}/model")[0].where("name = 'linear'").collect()}
+    terms = np.array([[weights[i] * v for i, v in zip(r["feat_index"], r["feat_value"])] for r in hold])
+    labels = np.array([r["label"] for r in hold])
+
+    def expected(logits):
+        logits = np.round(logits, 4)
+        return _auc(list(zip(labels, logits))), np.mean(np.log1p(np.exp(np.where(labels == 1, -logits, logits))))
+
+    whole = expected(terms.sum(axis=1))
+    without = [expected(terms.sum(axis=1) - terms[:, i]) for i in range(len(MOBILE_FIELDS))]
+    assert len(got) == len(MOBILE_FIELDS)
+    for name, (auc, loss) in zip(MOBILE_FIELDS, without):
+        row = got[name]
+        assert (row["auc"], row["loss"], row["auc_without"], row["loss_without"]) == pytest.approx((*whole, auc, loss))
+        assert row["place"] == 1 + sum(other < auc - 1e-12 for other, _ in without)
+
+
+def test_field_importance_without_both_labels(spark):
+    schema = "label int, terms array<double>"
+    none = models.importance(spark.createDataFrame([], schema), ["a", "b"]).collect()
+    assert [tuple(r) for r in sorted(none)] == [("a", None, None, None, None, None), ("b", None, None, None, None, None)]
+    clicks = models.importance(spark.createDataFrame([(1, [0.1, 0.0]), (1, [0.2, 0.0])], schema), ["a", "b"]).collect()
+    rows = {r["field"]: r for r in clicks}
+    assert rows["a"]["auc"] is None and rows["a"]["place"] is None
+    assert rows["b"]["loss_without"] == rows["b"]["loss"] < rows["a"]["loss_without"] == pytest.approx(np.log(2))
