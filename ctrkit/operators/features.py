@@ -9,7 +9,7 @@ other operator here works on one example's vectors in place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -202,6 +202,12 @@ def layer_norm(v: Column, size: int, eps: float) -> Column:
     return F.transform(centred, scaled)[0]
 
 
+def scale_shift(v: Column, scale: Sequence[float], shift: Sequence[float]) -> Column:
+    """v times `scale` plus `shift`, entry by entry."""
+    scaled = F.zip_with(v, F.array(*[F.lit(float(s)) for s in scale]), lambda t, s: t * s)
+    return F.zip_with(scaled, F.array(*[F.lit(float(s)) for s in shift]), lambda t, s: t + s)
+
+
 def mean_of(arrays: Sequence[Column]) -> Column:
     out = arrays[0]
     for a in arrays[1:]:
@@ -209,6 +215,25 @@ def mean_of(arrays: Sequence[Column]) -> Column:
     return F.transform(out, lambda t: t / len(arrays))
 
 
+def squeeze_excite(views: Column, width: int, tables: Mapping[str, np.ndarray]) -> Column:
+    """Sum of the views (an array of vectors), each times a weight between 0 and 1 that is worked out from the means of all views.
+
+    The means pass a narrow rectified layer (`squeeze_w`, `squeeze_b`) and a logistic one with an output a view (`excite_w`, `excite_b`).
+    """
+    def layer(x: Column, name: str, activation) -> Column:
+        w, b = tables[f"{name}_w"], tables[f"{name}_b"][0]
+        return F.array(*[activation(_dot(x, F.array(*[F.lit(float(v)) for v in w[:, k]])) + float(b[k])) for k in range(w.shape[1])])
+
+    def merged(v: Column) -> Column:
+        means = F.transform(v, lambda one: _sum(one) / width)
+        gates = layer(layer(means, "squeeze", relu), "excite", lambda c: 1 / (1 + F.exp(-c)))
+        # Weights and views are bound together once, as the only element of an array.
+        scaled = F.transform(F.array(gates), lambda g: F.zip_with(v, g, lambda one, s: F.transform(one, lambda t: t * s)))[0]
+        return F.aggregate(scaled, F.array_repeat(F.lit(0.0), width), lambda a, one: F.zip_with(a, one, lambda p, q: p + q))
+
+    return F.transform(F.array(views), merged)[0]
+
+
 def zero_share(v: Column) -> tuple[Column, Column]:
     return F.size(v), F.size(F.filter(v, lambda t: t == 0.0))
 

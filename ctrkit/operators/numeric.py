@@ -44,34 +44,55 @@ def log_square_smooth(x: Column) -> Column:
 # Affine scalers: fit -> small table, transform -> literals
 
 
-def fit_minmax(values: DataFrame, array_col: str, n_fields: int) -> DataFrame:
-    """Per field min and max over all rows: (field_pos, min, max)."""
-    ex = values.select(F.posexplode(array_col).alias("field_pos", "x"))
-    return ex.groupBy("field_pos").agg(F.min("x").alias("min"), F.max("x").alias("max")).orderBy("field_pos")
+def fit_minmax(values: DataFrame, array_col: str, n_fields: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per field min and max over all rows, or over each group of `by`: (by..., field_pos, min, max)."""
+    ex = values.select(*by, F.posexplode(array_col).alias("field_pos", "x"))
+    return ex.groupBy(*by, "field_pos").agg(F.min("x").alias("min"), F.max("x").alias("max")).orderBy(*by, "field_pos")
 
 
-def fit_standard(values: DataFrame, array_col: str, n_fields: int) -> DataFrame:
-    """Per field mean and population standard deviation: (field_pos, mean, sd)."""
-    ex = values.select(F.posexplode(array_col).alias("field_pos", "x"))
-    return ex.groupBy("field_pos").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd")).orderBy("field_pos")
+def fit_standard(values: DataFrame, array_col: str, n_fields: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per field mean and population standard deviation, as in `fit_minmax`: (by..., field_pos, mean, sd)."""
+    ex = values.select(*by, F.posexplode(array_col).alias("field_pos", "x"))
+    return ex.groupBy(*by, "field_pos").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd")).orderBy(*by, "field_pos")
 
 
-def apply_minmax(arr: Column, fitted: DataFrame) -> Column:
-    rows = fitted.orderBy("field_pos").collect()
-    lo = F.array(*[F.lit(float(r["min"])) for r in rows])
-    hi = F.array(*[F.lit(float(r["max"])) for r in rows])
+def minmax(arr: Column, lo: Column, hi: Column) -> Column:
+    """Each value's place between its field's bounds; 0 where these are equal."""
     return F.transform(arr, lambda x, i: F.when(F.get(hi, i) == F.get(lo, i), F.lit(0.0))
                        .otherwise((x - F.get(lo, i)) / (F.get(hi, i) - F.get(lo, i))))
 
 
-def apply_standard(arr: Column, fitted: DataFrame) -> Column:
-    rows = fitted.orderBy("field_pos").collect()
-    mu = F.array(*[F.lit(float(r["mean"])) for r in rows])
-    sd = F.array(*[F.lit(float(r["sd"])) for r in rows])
+def standard(arr: Column, mu: Column, sd: Column) -> Column:
+    """Each value standardised and shifted by one; 1 for a constant field."""
     return F.transform(arr, lambda x, i: F.when(F.get(sd, i) == 0, F.lit(1.0))
                        .otherwise((x - F.get(mu, i)) / F.get(sd, i) + F.lit(1.0)))
 
 
+def _literals(fitted: DataFrame, names: Sequence[str]) -> list[Column]:
+    rows = fitted.orderBy("field_pos").collect()
+    return [F.array(*[F.lit(float(r[n])) for r in rows]) for n in names]
+
+
+def apply_minmax(arr: Column, fitted: DataFrame) -> Column:
+    return minmax(arr, *_literals(fitted, ("min", "max")))
+
+
+def apply_standard(arr: Column, fitted: DataFrame) -> Column:
+    return standard(arr, *_literals(fitted, ("mean", "sd")))
+
+
+#: How each affine scaler is fitted and applied, and what it stores for a field.
+SCALERS = {"minmax": (fit_minmax, minmax, ("min", "max")), "standard": (fit_standard, standard, ("mean", "sd"))}
+
+
+def apply_by(df: DataFrame, array_col: str, fitted: DataFrame, by: str, method: str, name: str = "scaled") -> DataFrame:
+    """`df` with its values scaled as fitted for their group of `by` (a fold, say): few groups, so the fit is sent to every task."""
+    _, scale, (a, b) = SCALERS[method]
+    each = fitted.groupBy(F.col(by).alias("_by")).agg(F.array_sort(F.collect_list(F.struct("field_pos", a, b))).alias("_fit"))
+    joined = df.join(F.broadcast(each), F.col(by) == F.col("_by"))
+    return joined.withColumn(name, scale(F.col(array_col), F.col("_fit")[a], F.col("_fit")[b])).drop("_by", "_fit")
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Quantile edges
 

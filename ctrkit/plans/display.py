@@ -109,6 +109,21 @@ def scale_standard(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return v.select("row_id", num.apply_standard(F.col("num_value"), fitted).alias("scaled"))
 
 
+def scale_folds(spark: SparkSession, data_dir: str, method: str = "standard", out_dir: str | None = None) -> DataFrame:
+    """The 13 count values of each example, scaled by what was fitted on its own fold ('minmax' or 'standard'); the fits are saved.
+
+    No fold sees another's values, so a fold held out for tests leaves no trace in the training examples.
+    """
+    if method not in num.SCALERS:
+        raise ValueError(f"unknown scaler {method!r}")
+    out_dir = output_dir(spark, "scale_folds", out_dir)
+    raw = read_display_log(spark, data_dir)
+    values = raw.select("row_id", num.numeric_values(raw, DISPLAY_NUMERIC).alias("num_value"), display_label(F.col("raw_label")).alias("label"))
+    folded = write_read(stratified_folds(write_read(values, f"{out_dir}/values"), "row_id", "label", k=10, seed=FOLD_SEED), f"{out_dir}/folded")
+    fitted = write_read(num.SCALERS[method][0](folded, "num_value", N_NUM, by=["fold"]), f"{out_dir}/{method}")
+    return num.apply_by(folded, "num_value", fitted, "fold", method).select("row_id", F.col("fold").cast("int"), "scaled")
+
+
 def _present_numeric(raw: DataFrame) -> DataFrame:
     """One double column per count field; null when missing or unparseable."""
     return raw.select("row_id", *[parse_decimal(F.col(f)).alias(f) for f in DISPLAY_NUMERIC])
@@ -229,7 +244,7 @@ def shuffle_batches(spark: SparkSession, data_dir: str, batch_size: int = 1024,
 
 __all__ = [
     "vocab_display", "encode_numeric", "encode_categorical", "assemble_examples", "stratified_kfold",
-    "scale_log_square", "scale_log_square_smooth", "scale_minmax", "scale_standard", "quantile_edges",
+    "scale_log_square", "scale_log_square_smooth", "scale_minmax", "scale_standard", "scale_folds", "quantile_edges",
     "quantile_edges_approx", "bucketize", "cardinality_report", "head_rows", "prepare_display_log",
     "prepare_display_log_bucketed", "split_roles", "shuffle_batches", "layout_from_sizes", "cut_lineage",
 ]

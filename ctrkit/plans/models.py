@@ -147,23 +147,36 @@ def topk_sparsify(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return x.select("row_id", feat.topk(F.col("x"), k).alias("vec"))
 
 
+#: What merging two views by learned weights stores: scale and shift of each view's normalisation, and two small layers.
+FUSE_TABLES = {"view_scale": (2, 16), "view_shift": (2, 16), "squeeze_w": (2, 1), "squeeze_b": (1, 1), "excite_w": (1, 2), "excite_b": (1, 2)}
+
+
 def fuse_views(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "mean",
                width: int = 16) -> DataFrame:
-    """Layer-normalise the two static views (eps 1e-6) and merge them by mean or concatenation."""
+    """Layer-normalise the two static views (eps 1e-6) and merge them by mean, concatenation or 'squeeze': a sum weighted by the views
+    themselves, with stored layers and a stored scale and shift of each view."""
+    if mode not in ("mean", "concat", "squeeze"):
+        raise ValueError(f"unknown fuse mode {mode!r}")
     out_dir = output_dir(spark, "fuse_views", out_dir)
-    x = _flat(spark, data_dir, out_dir)[3]
+    learned = {n: (rows, width if n.startswith("view_") else cols) for n, (rows, cols) in FUSE_TABLES.items()} if mode == "squeeze" else None
+    _, _, weights, x = _flat(spark, data_dir, out_dir, learned)
     total = N_SEARCH * D
     views = [feat.layer_norm(feat.gather(F.col("x"), feat.view_indices(total, width, 1, v)), width, 1e-6)
              for v in range(2)]
-    if mode == "mean":
-        fused = feat.mean_of(views)
-    elif mode == "concat":
-        fused = F.concat(*views)
+    if mode == "squeeze":
+        tables = W.dense_matrices(weights, list(learned))
+        views = [feat.scale_shift(v, tables["view_scale"][k], tables["view_shift"][k]) for k, v in enumerate(views)]
+        fused = feat.squeeze_excite(F.array(*views), width, tables)
     else:
-        raise ValueError(f"unknown fuse mode {mode!r}")
+        fused = feat.mean_of(views) if mode == "mean" else F.concat(*views)
     return x.select("row_id", fused.alias("vec"))
 
 
+def fuse_views_weighted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The two views merged with weights that each example's views decide."""
+    return fuse_views(spark, data_dir, out_dir, mode="squeeze")
+
+
 def batch_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "field",
                     eps: float = 1e-3) -> DataFrame:
     """Standardise embedded rows by whole-table statistics per field (or per embedding dimension)."""

@@ -84,3 +84,34 @@ def test_flat_lookup_and_linear_agree_across_join_strategies(spark):
         both = {r.row_id: (r.x, r.linear) for r in feat.lookup_flat_linear(ex, table, lin, 5, 2, 2, budget).collect()}
         assert {k: v[0] for k, v in both.items()} == want_x
         assert {k: v[1] for k, v in both.items()} == pytest.approx(want_lin)
+
+
+def test_squeeze_excite_matches_numpy(spark):
+    rng = np.random.default_rng(11)
+    shapes = {"squeeze_w": (4, 2), "squeeze_b": (1, 2), "excite_w": (2, 4), "excite_b": (1, 4)}
+    tables = {name: rng.normal(size=shape) for name, shape in shapes.items()}
+    rows = rng.normal(size=(6, 4, 3))
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "i int, v array<array<double>>")
+    got = {r["i"]: r["y"] for r in df.select("i", feat.squeeze_excite(F.col("v"), 3, tables).alias("y")).collect()}
+    hidden = np.maximum(0, rows.mean(axis=2) @ tables["squeeze_w"] + tables["squeeze_b"])
+    gates = 1 / (1 + np.exp(-(hidden @ tables["excite_w"] + tables["excite_b"])))
+    assert np.allclose([got[i] for i in range(6)], (rows * gates[:, :, None]).sum(axis=1))
+
+
+def test_views_merged_with_stored_weights(spark, sf0001, scratch):
+    from ctrkit.operators import weights as W
+    from ctrkit.plans import models
+
+    got = {r["row_id"]: r["vec"] for r in models.fuse_views_weighted(spark, sf0001, scratch).collect()}
+    stored = W.load_model(spark, f"{scratch}/model")[0]
+    t = W.dense_matrices(stored, list(models.FUSE_TABLES))
+    embedding = {r["row"]: np.array(r["vec"]) for r in stored.where("name = 'embedding'").collect()}
+    rows = spark.read.parquet(f"{scratch}/search/examples").select("row_id", "feat_index", "feat_value").collect()
+    x = np.array([np.concatenate([embedding[i] * v for i, v in zip(r["feat_index"], r["feat_value"])]) for r in rows])
+    views = np.stack([x[:, feat.view_indices(44, 16, 1, v)] for v in range(2)], axis=1)
+    views = (views - views.mean(axis=2, keepdims=True)) / np.sqrt(views.var(axis=2, keepdims=True) + 1e-6)
+    views = views * t["view_scale"] + t["view_shift"]
+    hidden = np.maximum(0, views.mean(axis=2) @ t["squeeze_w"] + t["squeeze_b"])
+    gates = 1 / (1 + np.exp(-(hidden @ t["excite_w"] + t["excite_b"])))
+    assert len(got) == len(rows)
+    assert np.allclose([got[r["row_id"]] for r in rows], (views * gates[:, :, None]).sum(axis=1))
