@@ -10,6 +10,7 @@ punctuated.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -34,6 +35,7 @@ _SENTENCE = re.compile(rf"[^{_MARKS}]*(?:[{_MARKS}]+\s*|\Z)")
 _WIDE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _WORD = re.compile(rf"\s*(?:[{_WIDE}]|[^\s{_WIDE}]+)\s*")
 _ASCII_WORD = re.compile(r"\s*\S+\s*")
+_WIDE_ONE = re.compile(rf"[{_WIDE}]")
 _WIDE_PAIR = re.compile(rf"[{_WIDE}]{{2}}")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
@@ -48,6 +50,21 @@ def over_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     return values
 
 
+def cuts(hashed: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where long clauses are cut, given the hashes of their words in a row and where each clause starts."""
+    hashed = hashed.copy()
+    # The start of a clause is a cut already: with the smallest value, it spares the words around it.
+    hashed[first] = 0
+    highest = over_windows(np.maximum, np.pad(over_windows(np.minimum, hashed), WINDOW - 1))
+    return np.flatnonzero(hashed <= highest)
+
+
+def word_hashes(words: Iterable[str]) -> np.ndarray:
+    """A 64-bit hash of each word; words hold no blanks."""
+    encoded = " ".join(words).encode("utf-8", "surrogatepass").split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), dtype=np.uint64, count=len(encoded))
+
+
 def sentences(text: str) -> list[str]:
     """The sentences and clauses of a text, long ones in pieces; joined, they are the text."""
     clauses = [s for s in _SENTENCE.findall(text) if s]
@@ -55,24 +72,47 @@ def sentences(text: str) -> list[str]:
     flat = list(chain.from_iterable(w for w in words if len(w) > WINDOW))
     if not flat:
         return clauses
-    hashed = np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in " ".join(flat).lower().split()),
-                         dtype=np.uint64, count=len(flat))
-    # The start of a clause is a cut already: with the smallest value, it spares the words around it.
-    hashed[np.cumsum([0, *(len(w) for w in words if len(w) > WINDOW)])[:-1]] = 0
-    highest = over_windows(np.maximum, np.pad(over_windows(np.minimum, hashed), WINDOW - 1))
-    cuts = [*np.flatnonzero(hashed <= highest).tolist(), len(flat)]
+    first = np.cumsum([0, *(len(w) for w in words if len(w) > WINDOW)])[:-1]
+    at = [*cuts(word_hashes(" ".join(flat).lower().split()), first).tolist(), len(flat)]
     pieces, k, end = [], 0, 0
     for clause, own in zip(clauses, words):
         if len(own) <= WINDOW:
             pieces.append(clause)
             continue
         end += len(own)
-        while cuts[k] < end:
-            pieces.append("".join(flat[cuts[k]:cuts[k + 1]]))
+        while at[k] < end:
+            pieces.append("".join(flat[at[k]:at[k + 1]]))
             k += 1
     return pieces
 
 
+def measured(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+    """The words of a text and its sentences, as numbers.
+
+    These are the hash of each word; for each sentence with words, and for the end, its first word and the number of words before it
+    (as `n_words` counts); the place of each such sentence in `sentences`; and the number of all sentences. Only texts of scripts without blanks have to be
+    cut into pieces for this.
+    """
+    if _WIDE_ONE.search(text):
+        split = [s.lower().split() for s in sentences(text)]
+        start = np.cumsum([0, *(len(s) for s in split if s)])
+        counted = np.cumsum([0, *(n_words(s) for s in split if s)])
+        return word_hashes(chain.from_iterable(split)), start, counted, np.flatnonzero(list(map(len, split))), len(split)
+    split = [s.lower().split() for s in _SENTENCE.findall(text) if s]
+    n = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    before = np.cumsum(n) - n
+    hashed = word_hashes(chain.from_iterable(split))
+    start = before[(n > 0) & (n <= WINDOW)]
+    long = n > WINDOW
+    if long.any():
+        words = np.flatnonzero(np.repeat(long, n))
+        start = np.sort(np.concatenate([start, words[cuts(hashed[words], np.cumsum(n[long]) - n[long])]]))
+    blank = before[n == 0]
+    place = np.arange(len(start)) + np.searchsorted(blank, start, side="right")
+    start = np.append(start, len(hashed))
+    return hashed, start, start, place, len(place) + len(blank)
+
+
 def n_words(words: list[str]) -> int:
     """The number of words, where two characters of a script without blanks count as one."""
     return sum(1 if w.isascii() else max(1, len(_WIDE_PAIR.findall(w))) for w in words)
@@ -81,25 +121,20 @@ def n_words(words: list[str]) -> int:
 def runs(text: str, least: int = SENTENCES, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first and last sentence of the shortest long-enough run from each sentence. Case and blanks don't count.
 
-    Hashes of runs are differences of a running polynomial, so the work doesn't depend on their length. Sentences without
+    Hashes of runs are differences of a running polynomial over their words, so the work doesn't depend on their length. Sentences without
     words belong to no run.
     """
-    split = [s.lower().split() for s in sentences(text)]
-    ascii_only = text.isascii()
-    place = np.array([i for i, s in enumerate(split) if s], dtype=np.int64)
+    hashed, first_word, counted, place, _ = measured(text)
     n = len(place)
     if n < least:
         return np.zeros(0, dtype=np.int64), place[:0], place[:0]
-    hashed = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(s).encode("utf-8", "surrogatepass")) for s in split if s),
-                         dtype=np.uint64, count=n)
-    counted = np.concatenate([[0], np.cumsum([len(s) if ascii_only else n_words(s) for s in split if s])])
     end = np.maximum(np.searchsorted(counted, counted[:-1] + words), np.arange(n) + least)
     start = np.flatnonzero(end <= n)
     end = end[start]
-    power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _BASE)]))
-    unpower = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _UNBASE)]))
+    power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashed), _BASE)]))
+    unpower = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashed), _UNBASE)]))
     running = np.concatenate([[np.uint64(0)], np.cumsum(hashed * power[:-1])])
-    value = (running[end] - running[start]) * unpower[start]
+    value = (running[first_word[end]] - running[first_word[start]]) * unpower[first_word[start]]
     value = (value ^ (value >> np.uint64(32))) * _BASE + (end - start).astype(np.uint64)
     return value.view(np.int64), place[start], place[end - 1]
 
@@ -169,9 +204,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def remove(text: str | None, spans: list[dict] | None) -> tuple[str | None, int, int, int]:
     """The text without the sentences of the spans, and the numbers of sentences, removed ones and removed words."""
-    parts = sentences(text or "")
     if not spans:
-        return text, len(parts), 0, 0
+        return text, measured(text or "")[-1], 0, 0
+    parts = sentences(text)
     depth = np.zeros(len(parts) + 1, dtype=np.int64)
     for span in spans:
         depth[span["first"]] += 1

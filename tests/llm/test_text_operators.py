@@ -356,3 +356,18 @@ def test_every_shared_passage_of_over_fifty_words_holds_a_run():
             assert all("".join(repeated_spans.sentences(t)) == t for t in texts)
             one, other = (set(repeated_spans.runs(t)[0].tolist()) for t in texts)
             assert one & other
+
+
+@pytest.mark.parametrize("text", ["", " \n \n", "a b c. " * 9, " x.\n\n\n y, z; " * 8, " ".join(f"w{i}" for i in range(70)), "漢字仮名 a b。" * 20,
+                                  "Ä b " * 40 + "\n \n c. d", "a \x1c b. \x1f c, d e f g " * 5])
+def test_sentences_as_numbers_match_their_texts(text):
+    from ctrkit.llm import repeated_spans as spans
+
+    pieces = spans.sentences(text)
+    words = [p.lower().split() for p in pieces]
+    hashed, start, counted, place, n = spans.measured(text)
+    assert "".join(pieces) == text and n == len(pieces)
+    assert list(place) == [i for i, w in enumerate(words) if w]
+    assert list(hashed) == list(spans.word_hashes(w for own in words for w in own))
+    assert list(np.diff(start)) == [len(w) for w in words if w]
+    assert list(np.diff(counted)) == [spans.n_words(w) for w in words if w]
