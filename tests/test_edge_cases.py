@@ -108,6 +108,30 @@ def test_encoding_is_the_same_by_broadcast_and_by_shuffle(spark, scratch):
     assert both[0] == both[1] == both[2] and len(both[0]) == 60
 
 
+def test_fields_with_many_values_do_not_share_a_table(spark):
+    from ctrkit.operators.encode import distinct_seed, fields_to_broadcast
+
+    sizes = {0: 3, 1: 40, 2: 2, 3: 5, 4: 90}
+    vocab = spark.createDataFrame([(pos, f"v{i:03}") for pos, n in sizes.items() for i in range(n)], "field_pos int, value string")
+    row = 64 + 4
+    assert fields_to_broadcast(vocab, 1000 * row, 10 * row) == [[2, 0, 3], [1], [4]]
+    assert fields_to_broadcast(vocab, 60 * row, 10 * row) == [[2, 0, 3], [1]]
+    assert fields_to_broadcast(vocab, row, 10 * row) == []
+    assert distinct_seed(vocab) == 0
+
+
+def test_a_value_with_the_key_of_another_takes_the_fallback_id(spark, scratch, monkeypatch):
+    from ctrkit.operators import encode
+    from ctrkit.plans.common import fit_and_store
+
+    monkeypatch.setattr(encode, "value_key", lambda pos, value, seed: F.length(value).cast("long") + 100 * pos + F.lit(seed) * 0)
+    rows = spark.createDataFrame([(i, "x" if i < 20 else "y" if i < 22 else "long") for i in range(40)], "id long, a string")
+    vocab, layout = fit_and_store(rows, ["a"], mobile_policy(5), f"{scratch}/same_key")
+    got = {r["a"]: r["cat_index"][0] for r in encode.encode_categorical(rows, ["a"], vocab, layout, mobile_policy(5)).collect()}
+    ids = {r["value"]: r["feature_id"] for r in vocab.collect()}
+    assert set(ids) == {"x", "long"} and got == {**ids, "y": layout.first()["fallback_id"]}
+
+
 def test_folds_do_not_depend_on_the_number_of_buckets(spark):
     rows = spark.range(500).select("id", (F.col("id") % 3).cast("int").alias("label"))
     few, many = ({r["id"]: r["fold"] for r in split.stratified_folds(rows, "id", rows=n).collect()} for n in (500, 10 ** 11))
