@@ -132,6 +132,15 @@ def test_a_value_with_the_key_of_another_takes_the_fallback_id(spark, scratch, m
     assert set(ids) == {"x", "long"} and got == {**ids, "y": layout.first()["fallback_id"]}
 
 
+def test_lines_are_numbered_without_storing_them_again(spark, scratch, monkeypatch):
+    from ctrkit.operators import ordering
+    from ctrkit.sources import files
+
+    path = files.write_aligned_text(spark.range(300), [F.col("id")], {"text": F.col("id").cast("string")}, f"{scratch}/numbered", 5)["text"]
+    monkeypatch.setattr(ordering, "cut_lineage", lambda df: pytest.fail("lines were stored again"))
+    assert sorted(tuple(r) for r in files.read_numbered_lines(spark, path).collect()) == [(i, str(i)) for i in range(300)]
+
+
 def test_folds_do_not_depend_on_the_number_of_buckets(spark):
     rows = spark.range(500).select("id", (F.col("id") % 3).cast("int").alias("label"))
     few, many = ({r["id"]: r["fold"] for r in split.stratified_folds(rows, "id", rows=n).collect()} for n in (500, 10 ** 11))
