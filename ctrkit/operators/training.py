@@ -4,18 +4,22 @@ A step goes over one fold. Every task works out the gradients of its examples an
 sums up, joins them to the table of weights and writes the next one. So a step is the same whatever the number of tasks (up to the
 rounding of sums), no task or driver holds more than a batch of examples, and a lost executor costs its own tasks.
 
-Weights are a table (`name`, `row`, `vec`, with the optimiser's `m` and `v`). `features` has a row for each feature id. While that
-table is small enough it is sent to every task; beyond `FitConfig.broadcast_bytes` the weights come to the examples in a join. The
-dense tables are as small as the network's layers and are always sent.
+Weights are a table (`name`, `row`, `vec`, with the optimiser's `m` and `v`). `features` has a row for each feature id. Only while that
+table is very small (`FitConfig.broadcast_bytes`) it goes through the driver to every task, as each step sends it anew. Beyond that a block
+of examples asks for the weights of its own features in a join, each feature once, and the table is stored in buckets, so that no
+step has to move it. The dense tables are as small as the network's layers and are always sent.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,10 @@ STATE_SCHEMA = "name string, row bigint, vec array<double>, m array<double>, v a
 TRAIN_FOLDS = range(3, 11)
 #: Starting weights of features lie between plus and minus a hundredth.
 START_SHARE = 1 / 20
+#: What a row of weights takes on its way through the driver beside its numbers.
+ROW_BYTES = 64
+#: Arrow batches of examples that ask for their weights together: more of them share more features, but take more memory.
+BLOCK_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -37,7 +45,7 @@ class FitConfig:
     learning_rate: float = 0.01
     l2: float = 0.0  # times each weight, added to its gradient
     seed: int = 0
-    broadcast_bytes: int = 64 << 20
+    broadcast_bytes: int = 1 << 20
 
 
 def _adam(g: Column, m: Column, v: Column, step: int) -> tuple[Column, Column, Column]:
@@ -79,7 +87,7 @@ def starting_weights(spark: SparkSession, network: Network, feature_space: int,
 
 def fits(feature_space: int, network: Network, broadcast_bytes: int) -> bool:
     """Whether the weights of all features may be sent to every task."""
-    return feature_space * (1 + network.factors) * 8 <= broadcast_bytes
+    return feature_space * ((1 + network.factors) * 8 + ROW_BYTES) <= broadcast_bytes
 
 
 class Weights:
@@ -87,9 +95,9 @@ class Weights:
 
     def __init__(self, state: DataFrame, network: Network, feature_space: int, broadcast_bytes: int = FitConfig.broadcast_bytes,
                  means: Sequence[np.ndarray] = ()):
-        self.network = network
+        self.state, self.network = state, network
         small = fits(feature_space, network, broadcast_bytes)
-        self.features = None if small else state.where(F.col("name") == FEATURES).select("row", "vec")
+        self.features = None if small else state.where(F.col("name") == FEATURES).select("name", "row", "vec")
         read = (state if small else state.where(F.col("name") != FEATURES)).select("name", "row", "vec").toArrow()
         names, rows = np.array(read["name"].to_pylist()), read["row"].to_numpy()
         sizes = np.diff(read["vec"].combine_chunks().offsets.to_numpy())
@@ -108,32 +116,55 @@ class Weights:
 
     def apply(self, examples: DataFrame, work: Callable[[Batch, dict[str, pa.Array]], pa.RecordBatch], schema: str,
               keep: Sequence[str] = ()) -> DataFrame:
-        """Run `work` on batches of `examples` (`label`, `feat_index`, `feat_value` and what is to be kept) with their weights."""
-        columns = ["label", "feat_index", "feat_value", *keep]
-        examples = examples.select(*columns) if self.features is None else self._joined(examples, keep)
+        """Run `work` on batches of `examples` (`label`, `feat_index`, `feat_value` and what is to be kept) with their weights.
+
+        `examples` can also be what `gathered` returned for them.
+        """
         shared = examples.sparkSession.sparkContext.broadcast((self.tables, self.means))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def one(arrow: pa.RecordBatch, ids: np.ndarray | None, vectors: np.ndarray) -> pa.RecordBatch:
             tables, means = shared.value
+            data = dict(zip(arrow.schema.names, arrow.columns))
+            at = _matrix(data["feat_index"])
+            rows = vectors[at if ids is None else np.searchsorted(ids, at)]
+            return work(Batch(rows, _matrix(data["feat_value"]), data["label"].to_numpy(zero_copy_only=False).astype(float), tables, means), data)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for arrow in batches:
                 if arrow.num_rows:
-                    data = dict(zip(arrow.schema.names, arrow.columns))
-                    values = _matrix(data["feat_value"])
-                    rows = (tables[FEATURES][_matrix(data["feat_index"])] if "weights" not in data
-                            else _matrix(data["weights"]).reshape(*values.shape, -1))
-                    yield work(Batch(rows, values, data["label"].to_numpy(zero_copy_only=False).astype(float), tables, means), data)
-
-        return examples.mapInArrow(run, schema)
-
-    def _joined(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The examples with the weights of their features, which come in a join."""
-        entries = examples.withColumn("_example", F.monotonically_increasing_id()).select(
-            "_example", "label", *keep, F.posexplode(F.arrays_zip("feat_index", "feat_value")).alias("at", "entry"))
-        field = F.struct("at", "entry.feat_index", "entry.feat_value", "vec")
-        found = entries.join(self.features, F.col("entry.feat_index") == F.col("row")).groupBy("_example").agg(
-            *[F.first(c).alias(c) for c in ("label", *keep)], F.array_sort(F.collect_list(field)).alias("_fields"))
-        return found.select("label", F.col("_fields.feat_index").alias("feat_index"), F.col("_fields.feat_value").alias("feat_value"), *keep,
-                            F.flatten("_fields.vec").alias("weights"))
+                    yield one(arrow, None, shared.value[0][FEATURES])
+
+        def run_block(block: pa.Table) -> pa.Table:
+            block = block.sort_by("row")
+            vectors = block["vec"].slice(1).combine_chunks()
+            with pa.ipc.open_stream(block["examples"][0].as_buffer()) as stored:
+                return pa.Table.from_batches([one(arrow, block["row"].to_numpy()[1:], _matrix(vectors)) for arrow in stored])
+
+        if self.features is None:
+            return examples.select("label", "feat_index", "feat_value", *keep).mapInArrow(run, schema)
+        blocks = examples if "block" in examples.columns else self.gathered(examples, keep)
+        return blocks.groupBy("block").applyInArrow(run_block, schema)
+
+    def gathered(self, examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Blocks of examples with the weights of their features: `block`, `row`, `vec` and `examples`.
+
+        A block has a row for each of its features, and one with a negative `row` for the examples themselves, in Arrow's format.
+        """
+        def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() << 33
+            for block, some in enumerate(batched((b for b in batches if b.num_rows), BLOCK_BATCHES), first):
+                ids = np.unique(np.concatenate([_matrix(b["feat_index"]).ravel() for b in some]))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, some[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stored:
+                    for b in some:
+                        stored.write_batch(b)
+                yield pa.record_batch({
+                    "name": pa.repeat(FEATURES, len(ids) + 1), "row": np.append(ids, -1 - block), "block": np.full(len(ids) + 1, block),
+                    "examples": pa.array([None] * len(ids) + [sink.getvalue().to_pybytes()], pa.binary())})
+
+        asked = examples.select("label", "feat_index", "feat_value", *keep).mapInArrow(
+            wanted, "name string, row bigint, block bigint, examples binary")
+        return asked.join(self.features.hint("merge"), ["name", "row"], "left").select("block", "row", "vec", "examples").repartition("block")
 
     def summed(self, examples: DataFrame, part: Callable[[Batch], np.ndarray]) -> np.ndarray:
         """The sum over all examples of what `part` returns for each batch."""
@@ -184,6 +215,23 @@ def log_losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return -(labels * np.log(p) + (1 - labels) * np.log(1 - p))
 
 
+def stored(state: DataFrame, path: str, small: bool) -> DataFrame:
+    """Write a table of weights and return it read back. A large one is in buckets of its rows, so joins leave it where it is."""
+    spark = state.sparkSession
+    if small:
+        state.coalesce(1).write.parquet(path)
+        return spark.read.schema(STATE_SCHEMA).parquet(path)
+    table = f"weights_{uuid.uuid4().hex}"
+    state.write.format("parquet").bucketBy(_buckets(spark), "name", "row").option("path", path).saveAsTable(table)
+    read = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the name: the files are at a path of their own and stay
+    return read
+
+
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def updated(state: DataFrame, sums: DataFrame, n: int, step: int, cfg: FitConfig) -> DataFrame:
     """The weights after a step over `n` examples. Rows that no example had keep to the optimiser's rule with a gradient of 0."""
     rule = OPTIMIZERS[cfg.optimizer]
@@ -217,33 +265,37 @@ def untrained(spark: SparkSession, network: Network, feature_space: int, cfg: Fi
 
 
 def steps(examples: DataFrame, network: Network, feature_space: int, out_dir: str, cfg: FitConfig = FitConfig(),
-          folds: Sequence[int] = TRAIN_FOLDS) -> Iterator[Step]:
+          folds: Sequence[int] = TRAIN_FOLDS, start: Step | None = None) -> Iterator[Step]:
     """Train on `examples` (`label` 0 or 1, `feat_index`, `feat_value`, `fold`), one fold a step, `cfg.passes` times over.
 
     The weights after each step are a table under `out_dir`, so any of them can be restored. Folds without examples give no step. The
-    caller can look at each step and stop.
+    caller can look at each step and stop. Training goes on from the weights of `start` where that is given.
     """
     spark = examples.sparkSession
     sizes = dict(examples.groupBy("fold").count().collect())
     small = fits(feature_space, network, cfg.broadcast_bytes)
 
-    def stored(state: DataFrame, step: int) -> tuple[str, DataFrame]:
-        path = f"{out_dir}/step={step}"
-        (state.coalesce(1) if small else state).write.parquet(path)
-        return path, spark.read.schema(STATE_SCHEMA).parquet(path)
-
-    path, state = stored(starting_weights(spark, network, feature_space, cfg.seed), 0)
+    if start:
+        state = start.weights.state
+    else:
+        first = starting_weights(spark, network, feature_space, cfg.seed)
+        state = stored(first if small else first.repartition(_buckets(spark), "name", "row"), f"{out_dir}/step=0", small)
     weights = Weights(state, network, feature_space, cfg.broadcast_bytes)
-    step = 0
+    step = start.step if start else 0
     for epoch in range(1, cfg.passes + 1):
         for fold in folds:
             if not sizes.get(fold):
                 continue
             step += 1
             batch = examples.where(F.col("fold") == fold)
+            if kept := not small and bool(network.passes):
+                batch = weights.gathered(batch).persist()  # each pass needs the same weights
             weights.with_means(batch, sizes[fold], len(network.passes))
             sums, means = gradient_sums(batch, weights), weights.means
-            path, state = stored(updated(state, F.broadcast(sums) if small else sums, sizes[fold], step, cfg), step)
+            path = f"{out_dir}/step={step}"
+            state = stored(updated(state, F.broadcast(sums) if small else sums.hint("merge"), sizes[fold], step, cfg), path, small)
+            if kept:
+                batch.unpersist()
             weights = Weights(state, network, feature_space, cfg.broadcast_bytes)
             yield Step(step, epoch, fold, weights.loss, sizes[fold], means, path, weights)
 

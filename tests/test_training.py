@@ -198,6 +198,18 @@ def test_held_out_labels_do_not_matter(spark, rows, scratch):
     assert ends[0][-1].weights.tables[training.FEATURES] == pytest.approx(ends[1][-1].weights.tables[training.FEATURES], abs=1e-12)
 
 
+def test_feature_weights_stay_off_the_driver(spark, scratch):
+    """At the default settings, tens of thousands of features are trained where their weights are stored."""
+    n_features = 50_000
+    rows = [(r, [r * 7 % n_features, r * 11 % n_features], [1.0, 2.0], r % 2, r % 10 + 1) for r in range(300)]
+    (step,) = training.steps(spark.createDataFrame(rows, FIELDS), networks.pairwise(), n_features, scratch, training.FitConfig(passes=1), [3])
+    assert training.FEATURES not in step.weights.tables
+    moved = training.updated(step.weights.state, training.gradient_sums(spark.createDataFrame(rows, FIELDS), step.weights).hint("merge"),
+                             300, 2, training.FitConfig())
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "Bucketed: true" in plan and plan.count("Exchange") == 3  # features asked for, blocks, gradients
+
+
 def test_selection_finds_the_pair_that_decides_the_label(spark, scratch):
     """The label says whether fields 0 and 2 agree; no other pair, and no field alone, tells anything."""
     draw = random.Random(2)
