@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,22 +194,32 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
 def cross_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None, cfg: T.FitConfig = T.FitConfig(passes=1)) -> DataFrame:
     """Score every display example with a factorisation machine that never saw it: one model for each fold, trained on all others.
 
-    `reports` under the output folder has the loss and AUC of each fold.
+    Folds train in ascending order, so all models have the same steps up to the first fold that one of them leaves out. These are taken
+    once (`models/shared`), and each model goes on from there. `reports` under the output folder has the loss and AUC of each fold.
     """
     out_dir = output_dir(spark, "cross_validate", out_dir)
-    ex = display_examples(spark, data_dir, out_dir)
+    return held_out_scores(display_examples(spark, data_dir, out_dir), networks.pairwise(), out_dir, cfg)
+
+
+def held_out_scores(ex: Examples, network: networks.Network, out_dir: str, cfg: T.FitConfig = T.FitConfig(passes=1)) -> DataFrame:
+    """Each example's score by the model that was trained without its fold."""
+    spark, one_pass = ex.rows.sparkSession, replace(cfg, passes=1)
 
-    def one_fold(fold: int) -> tuple:
-        network = networks.pairwise()
-        weights = T.untrained(spark, network, ex.feature_space, cfg)
-        for step in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/models/fold={fold}", cfg,
-                            [f for f in range(1, 11) if f != fold]):
+    def one_fold(fold: int, start: T.Step | None) -> tuple:
+        weights = start.weights if start else T.untrained(spark, network, ex.feature_space, cfg)
+        order = [f for _ in range(cfg.passes) for f in range(1, 11) if f != fold]
+        for step in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/models/fold={fold}", one_pass, order[fold - 1:], start):
             weights = step.weights
         found = T.scored(ex.rows.where(F.col("fold") == fold), weights, ["row_id", "fold"])
         return fold, *metrics.binned_report(write_read(found, f"{out_dir}/scores/held_out={fold}")).values()
 
     with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
-        reports = list(pool.map(one_fold, range(1, 11)))
+        last, models_begun = None, []
+        for step in T.steps(ex.rows, network, ex.feature_space, f"{out_dir}/models/shared", one_pass, range(1, 10)):
+            models_begun += [pool.submit(one_fold, fold, last) for fold in range(len(models_begun) + 1, step.fold + 1)]
+            last = step
+        models_begun += [pool.submit(one_fold, fold, last) for fold in range(len(models_begun) + 1, 11)]
+        reports = [model.result() for model in models_begun]
     write_read(spark.createDataFrame(reports, "fold int, n bigint, auc double, loss double"), f"{out_dir}/reports")
     return spark.read.parquet(f"{out_dir}/scores").select("row_id", "fold", "label", "logit", F.col("score").alias("probability"))
 

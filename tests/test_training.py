@@ -210,6 +210,20 @@ def test_feature_weights_stay_off_the_driver(spark, scratch):
     assert "Broadcast" not in plan and "Bucketed: true" in plan and plan.count("Exchange") == 3  # features asked for, blocks, gradients
 
 
+def test_each_fold_is_scored_by_a_model_without_it(spark, rows, scratch):
+    """Models that share their first steps give the scores of models trained one by one; folds 4 and 5 have no examples."""
+    some = [r for r in rows if r[4] not in (4, 5)]
+    ex = jobs.Examples(spark.createDataFrame(some, FIELDS).cache(), V)
+    got = {r["row_id"]: r for r in jobs.held_out_scores(ex, networks.pairwise(), scratch).collect()}
+    assert got.keys() == {r[0] for r in some}
+    for fold in (1, 3, 6, 10):
+        *_, (_, weights) = plain_steps(some, 4, training.FitConfig(passes=1), [f for f in range(1, 11) if f != fold])
+        for row_id, ids, values, label, own in some:
+            if own == fold:
+                assert got[row_id]["logit"] == pytest.approx(plain_logit(ids, values, weights, 4), abs=1e-9)
+                assert (got[row_id]["fold"], got[row_id]["label"]) == (fold, label)
+
+
 def test_selection_finds_the_pair_that_decides_the_label(spark, scratch):
     """The label says whether fields 0 and 2 agree; no other pair, and no field alone, tells anything."""
     draw = random.Random(2)
