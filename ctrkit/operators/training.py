@@ -35,7 +35,7 @@ START_SHARE = 1 / 20
 #: What a row of weights takes on its way through the driver beside its numbers.
 ROW_BYTES = 64
 #: Arrow batches of examples that ask for their weights together: more of them share more features, but take more memory.
-BLOCK_BATCHES = 3
+BLOCK_BATCHES = 8
 
 
 @dataclass(frozen=True)
