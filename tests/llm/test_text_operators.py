@@ -308,6 +308,30 @@ def test_language_model_learns_from_every_document(spark):
     assert len(got) == 4 and all(r["score"] > 0.3 * r["base_score"] for r in got)
 
 
+def test_language_model_step_adds_up_every_token():
+    """A gradient step equals one that adds token by token, for rare, frequent and constant feature rows."""
+    draw = np.random.default_rng(5)
+    for n, kinds in ((1, 1), (700, 1), (3000, 40), (4096, 4096)):
+        rows = np.stack([i * maxent.FEATURE_ROWS + draw.integers(0, kinds, n) for i in range(maxent.FEATURES)])
+        classes = draw.integers(0, maxent.CLASSES, n)
+        weights = draw.normal(0, 30 if n == 700 else 1, (maxent.FEATURES * maxent.FEATURE_ROWS + 1, maxent.CLASSES)).astype(np.float32)
+        scores = weights[rows].sum(axis=0, dtype=float) + weights[-1]
+        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+        chance /= chance.sum(axis=1, keepdims=True)
+        room = maxent.new_room()
+        logs = maxent.class_logs(weights, rows, classes, room)
+        assert logs == pytest.approx(np.log(np.maximum(chance[np.arange(n), classes], 1e-300)), rel=1e-3, abs=1e-3)
+        chance[np.arange(n), classes] -= 1
+        total = np.zeros(weights.shape)
+        for row in rows:
+            np.add.at(total, row, chance)
+        total[-1] = chance.sum(axis=0)
+        squares = np.ones_like(weights)
+        want = weights - maxent.STEP * total / np.sqrt(1 + total ** 2)
+        maxent.descend(weights, squares, rows, classes, room)
+        assert np.allclose(weights, want, atol=1e-3) and np.allclose(squares, 1 + total ** 2, rtol=1e-3, atol=1e-3)
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(3).integers(-2 ** 62, 2 ** 62, 5000))
     assert sorted(id_store.PerfectHash.of(keys).slots(keys)) == list(range(len(keys)))
