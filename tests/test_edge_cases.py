@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,6 +149,24 @@ def test_folds_do_not_depend_on_the_number_of_buckets(spark):
     assert [split.bucket_bits(n) for n in (0, 10 ** 9, 4 * 10 ** 11)] == [12, 12, 19]
 
 
+def test_larger_tables_get_their_folds_from_more_tasks(spark, monkeypatch):
+    rows = spark.range(2000).select("id", (F.col("id") % 3).cast("int").alias("label"))
+    want = {r["id"]: r["fold"] for r in split.stratified_folds(rows, "id").collect()}
+    monkeypatch.setattr(split, "TASK_ROWS", 50)
+    got = split.stratified_folds(rows, "id").withColumn("task", F.spark_partition_id()).collect()
+    assert {r["id"]: r["fold"] for r in got} == want
+    assert max(Counter(r["task"] for r in got).values()) <= 200
+
+
+def test_folds_group_copies_once(spark, scratch, monkeypatch):
+    spark.createDataFrame([("a", 1)] * 30 + [("b", 0)] * 5, "id string, label int").write.parquet(f"{scratch}/rows")
+    for task_rows in (100, 10):
+        monkeypatch.setattr(split, "TASK_ROWS", task_rows)
+        folds = split.stratified_folds(spark.read.parquet(f"{scratch}/rows"), "id", k=10, collapse_copies=True)
+        assert sorted(Counter((r["id"], r["fold"]) for r in folds.collect()).values()) == [1] * 5 + [3] * 10
+        assert folds._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [id") == 1
+
+
 def test_copies_of_a_row_are_numbered_without_gaps(spark, monkeypatch):
     monkeypatch.setattr(split, "COPIES_AT_ONCE", 4)
     rows = spark.createDataFrame([("a", 9), ("b", 1), ("c", 4)], "k string, n long")
