@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ctrkit.operators import history as hist
 from ctrkit.operators import metrics as m
-from ctrkit.plans.common import output_dir
+from ctrkit.plans.common import output_dir, side_by_side
 from ctrkit.session import load_table
 
 
@@ -55,13 +55,12 @@ def label_distribution(spark: SparkSession, data_dir: str, out_dir: str | None =
     from ctrkit.plans import display, mobile, search, shop
 
     base = output_dir(spark, "label_distribution", out_dir)
-    parts = [
-        display.prepare_display_log(spark, data_dir, f"{base}/display").select(F.lit("display").alias("dataset"), "label"),
-        mobile.prepare_mobile_ad_log(spark, data_dir, f"{base}/mobile").select(F.lit("mobile").alias("dataset"), "label"),
-        search.prepare_search_ad_log(spark, data_dir, f"{base}/search").select(F.lit("search").alias("dataset"), "label"),
-        shop.prepare_shop_log(spark, data_dir, f"{base}/shop").select(
-            F.concat(F.lit("shop_"), F.col("sample_set")).alias("dataset"), "label"),
-    ]
+    parts = side_by_side(
+        lambda: display.prepare_display_log(spark, data_dir, f"{base}/display").select(F.lit("display").alias("dataset"), "label"),
+        lambda: mobile.prepare_mobile_ad_log(spark, data_dir, f"{base}/mobile").select(F.lit("mobile").alias("dataset"), "label"),
+        lambda: search.prepare_search_ad_log(spark, data_dir, f"{base}/search").select(F.lit("search").alias("dataset"), "label"),
+        lambda: shop.prepare_shop_log(spark, data_dir, f"{base}/shop").select(
+            F.concat(F.lit("shop_"), F.col("sample_set")).alias("dataset"), "label"))
     allx = parts[0]
     for p in parts[1:]:
         allx = allx.unionByName(p)
@@ -95,12 +94,13 @@ def dataset_info(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     from ctrkit.plans import display, mobile, search
 
     base = output_dir(spark, "dataset_info", out_dir)
-    frames = []
-    for name, fn in (("display", display.prepare_display_log), ("mobile", mobile.prepare_mobile_ad_log),
-                     ("search", search.prepare_search_ad_log)):
-        d = f"{base}/{name}"
-        ex = fn(spark, data_dir, d)
-        space = spark.read.parquet(f"{d}/layout").agg(F.max("feature_space")).first()[0]
+    frames, names = [], ("display", "mobile", "search")
+    prepared = side_by_side(
+        lambda: display.prepare_display_log(spark, data_dir, f"{base}/display"),
+        lambda: mobile.prepare_mobile_ad_log(spark, data_dir, f"{base}/mobile"),
+        lambda: search.prepare_search_ad_log(spark, data_dir, f"{base}/search"))
+    for name, ex in zip(names, prepared):
+        space = spark.read.parquet(f"{base}/{name}/layout").agg(F.max("feature_space")).first()[0]
         info = ex.agg(
             F.count(F.lit(1)).alias("rows"), F.min(F.size("feat_index")).alias("min_width"),
             F.max(F.size("feat_index")).alias("max_width"),

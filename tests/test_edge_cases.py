@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ctrkit.functions.labels import mobile_label
 from ctrkit.operators import features, metrics, split
-from ctrkit.plans import mobile, shop
+from ctrkit.plans import display, mobile, reports, search, shop
 from ctrkit.sources.logs import drop_inconsistent_labels, sample_lines
 from ctrkit.spec import DatasetSpec, mobile_policy
 
@@ -167,6 +168,20 @@ def test_folds_group_copies_once(spark, scratch, monkeypatch):
         assert folds._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [id") == 1
 
 
+def test_logs_are_prepared_side_by_side(spark, scratch, monkeypatch):
+    all_begun = threading.Barrier(3, timeout=60)
+
+    def prepare(spark, data_dir, out_dir):
+        all_begun.wait()
+        spark.createDataFrame([(9,)], "feature_space long").write.parquet(f"{out_dir}/layout")
+        return spark.createDataFrame([([1, 8], [0.5, 1.0])], "feat_index array<long>, feat_value array<double>")
+
+    for module, name in ((display, "prepare_display_log"), (mobile, "prepare_mobile_ad_log"), (search, "prepare_search_ad_log")):
+        monkeypatch.setattr(module, name, prepare)
+    got = [tuple(r) for r in reports.dataset_info(spark, "", scratch).collect()]
+    assert got == [(name, 1, 2, 2, 1, 8, 0.5, 1.0, 9) for name in ("display", "mobile", "search")]
+
+
 def test_copies_of_a_row_are_numbered_without_gaps(spark, monkeypatch):
     monkeypatch.setattr(split, "COPIES_AT_ONCE", 4)
     rows = spark.createDataFrame([("a", 9), ("b", 1), ("c", 4)], "k string, n long")
